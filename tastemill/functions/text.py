@@ -1,69 +1,23 @@
-"""From a text to its term counts, row by row and without a shuffle."""
+"""Terms of texts, their weights and their similarity, row by row and without a shuffle."""
 
 from __future__ import annotations
 
-import math
-import zlib
-from collections.abc import Callable, Sequence
-
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tastemill.functions.evaluation import constant, let
+from tastemill.kernels.terms import pair_cosines
 
 # A term is a maximal run of two or more Unicode letters, numbers or underscores.
 TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
-# The smooth IDF of a term that one of two documents holds; a term that both hold has 1.
-_LONE_TERM_IDF = 1 + math.log(1.5)
-
 
 def terms(text: Column) -> Column:
     """The lower-cased terms of a text, in order; a null text has none."""
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TERM_PATTERN), 0)
 
 
-def per_run(keys: Column, summarise: Callable[[Column, Column], Column]) -> Column:
-    """``summarise(start, length)`` for each run of equal values in the sorted array ``keys``.
-
-    ``keys`` is read once per element, so pass a stored column or a value bound with ``let``.
-    """
-    places = F.transform(keys, lambda _, place: place)
-    starts = F.filter(places, lambda place: ~keys[place].eqNullSafe(F.get(keys, place - 1)))
-
-    def summaries(starts: Column) -> Column:
-        return F.transform(
-            starts, lambda start, run: summarise(start, F.coalesce(F.get(starts, run + 1), F.size(keys)) - start)
-        )
-
-    return let(starts, summaries)
-
-
-def term_bag(text: Column, stop_words: Sequence[str] = ()) -> Column:
-    """The distinct terms of a text less ``stop_words``, as ``array<struct<term, n>>`` in code point order."""
-    kept = terms(text)
-    if stop_words:
-        kept = F.filter(kept, lambda term: ~term.isin(*stop_words))
-
-    def counted(ordered: Column) -> Column:
-        return per_run(ordered, lambda start, length: F.struct(ordered[start].alias("term"), length.alias("n")))
-
-    return let(F.sort_array(kept), counted)
-
-
-def position_in(words: Sequence[str], term: Column) -> Column:
-    """The place of ``term`` among ``words`` from 0, or null.
-
-    Spark searches a map literal from end to end, so the words are dealt into many tiny maps by
-    checksum. A lookup then takes constant time, also inside a lambda, where no join can reach.
-    """
-    slots: list[dict[str, int]] = [{} for _ in range(len(words) // 2 + 1)]
-    for place, word in enumerate(words):
-        slots[zlib.crc32(word.encode()) % len(slots)][word] = place
-    slot = F.get(constant(slots, "array<map<string, int>>"), (F.crc32(term) % len(slots)).cast("int"))
-    return F.try_element_at(slot, term)
-
-
 def smooth_idf(df: Column, n_documents: Column | int) -> Column:
     """Inverse document frequency, smoothed as if one more document held every term."""
     return F.log((n_documents + 1) / (df + 1)) + 1
@@ -75,35 +29,9 @@ def pair_cosine(first: Column, second: Column) -> Column:
     It is 0 if just one text has terms, and null if neither has or a text is null.
     """
 
-    def tagged(text: Column, side: str, other_side: str) -> Column:
-        def entry(counted: Column) -> Column:
-            counts = {side: counted["n"].cast("double"), other_side: F.lit(0.0)}
-            return F.struct(counted["term"].alias("term"), counts["a"].alias("a"), counts["b"].alias("b"))
-
-        return F.transform(term_bag(text), entry)
-
-    def total(values: Column, term: Callable[[Column], Column]) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + term(value))
-
-    def cosine(entries: Column, shared: Column) -> Column:
-        def squared_length(side: str) -> Column:
-            everything = total(entries, lambda entry: entry[side] * entry[side])
-            common = total(shared, lambda entry: entry[side] * entry[side])
-            return common + (everything - common) * _LONE_TERM_IDF**2
-
-        product = total(shared, lambda entry: entry["a"] * entry["b"])
-        similarity = F.least(product / F.sqrt(squared_length("a") * squared_length("b")), F.lit(1.0))
-        return F.when(F.size(shared) > 0, similarity).when(F.size(entries) > 0, 0.0)
-
-    def shared_terms(entries: Column) -> Column:
-        """A term of both texts sorts into two neighbouring entries, that of the second text first."""
-
-        def joined(entry: Column, place: Column) -> Column:
-            before = F.get(entries, place - 1)
-            return F.when(before["term"] == entry["term"], F.struct(entry["a"].alias("a"), before["b"].alias("b")))
-
-        return F.filter(F.transform(entries, joined), lambda entry: entry.isNotNull())
+    @F.arrow_udf("double")
+    def cosine(first_terms: pa.Array, second_terms: pa.Array) -> pa.Array:
+        n_terms = pc.add(first_terms.value_lengths(), second_terms.value_lengths()).to_numpy()
+        return pa.array(pair_cosines(first_terms, second_terms), mask=n_terms == 0)
 
-    both = F.sort_array(F.concat(tagged(first, "a", "b"), tagged(second, "b", "a")))
-    similarity = let(both, lambda entries: let(shared_terms(entries), lambda shared: cosine(entries, shared)))
-    return F.when(first.isNotNull() & second.isNotNull(), similarity)
+    return F.when(F.isnotnull(first) & F.isnotnull(second), cosine(terms(first), terms(second)))

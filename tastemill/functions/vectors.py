@@ -1,7 +1,7 @@
 """Vectors as columns.
 
 A dense vector is an ``array<double>``. A sparse one is a ``struct<indices, values>`` of two
-arrays, by ascending index; while it is being built it is an array of ``struct<index, value>``.
+arrays, by ascending index.
 """
 
 from __future__ import annotations
@@ -29,30 +29,17 @@ def is_finite(values: Column) -> Column:
     return F.forall(values, lambda value: value.isNotNull() & (F.abs(value) <= sys.float_info.max))
 
 
-def unit(values: Column) -> Column:
-    """An array, empty or not all zero, scaled to Euclidean length 1."""
-    length = F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value))
-    return let(length, lambda length: F.transform(values, lambda value: value / length))
-
-
 def direction(values: Column) -> Column:
-    """Like :func:`unit`, but safe for entries so large or small that their squares leave the range of a double."""
-    largest = F.greatest(F.array_max(values), -F.array_min(values))
-    return let(let(largest, lambda largest: F.transform(values, lambda value: value / largest)), unit)
-
+    """A non-zero dense vector scaled to length 1, even if its squares would leave the range of a double."""
 
-def entry(index: Column, value: Column) -> Column:
-    """One entry of a sparse vector that is being built."""
-    return F.struct(index.cast("int").alias("index"), value.cast("double").alias("value"))
+    def divided(values: Column, divisor: Column) -> Column:
+        return let(divisor, lambda divisor: F.transform(values, lambda value: value / divisor))
 
+    def length(values: Column) -> Column:
+        return F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value))
 
-def unit_sparse(entries: Column) -> Column:
-    """The sparse vector of length 1 that points as the non-zero ``entries`` do; empty if there are none."""
-
-    def packed(entries: Column) -> Column:
-        return F.struct(entries["index"].alias("indices"), let(entries["value"], unit).alias("values"))
-
-    return let(entries, packed)
+    largest = F.greatest(F.array_max(values), -F.array_min(values))
+    return let(divided(values, largest), lambda tamed: divided(tamed, length(tamed)))
 
 
 def explode_sparse(vector: Column, index_name: str, value_name: str) -> Column:

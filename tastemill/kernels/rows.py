@@ -13,7 +13,7 @@ def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return lists.value_lengths().to_numpy().astype(np.intp), lists.flatten().to_numpy()
 
 
-def to_lists(lengths: np.ndarray, values: np.ndarray) -> pa.ListArray:
+def to_lists(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """The inverse of :func:`from_lists`."""
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
 
@@ -98,6 +98,23 @@ class SparseRows:
         """The same rows with only the entries where the mask is true."""
         return SparseRows(self.row_sums(entries.astype(np.intp)), self.indices[entries], self.values[entries], self.width)
 
+    def with_values(self, values: np.ndarray) -> SparseRows:
+        """The same entries with other values."""
+        return SparseRows(self.lengths, self.indices, values, self.width)
+
+    def unit(self) -> SparseRows:
+        """Every row that has entries, scaled to Euclidean length 1."""
+        return self.with_values(self.values / self.per_entry(np.sqrt(self.squared_lengths())))
+
+    def column_sizes(self) -> np.ndarray:
+        """The number of rows that have an entry in each column."""
+        return np.bincount(self.indices, minlength=self.width)
+
+    def to_arrow(self) -> pa.StructArray:
+        """The rows as a column of sparse vectors."""
+        lists = [to_lists(self.lengths, self.indices.astype(np.int32)), to_lists(self.lengths, self.values)]
+        return pa.StructArray.from_arrays(lists, ["indices", "values"])
+
     def to_dense(self) -> np.ndarray:
         """The rows as a plain matrix."""
         matrix = np.zeros((len(self), self.width))

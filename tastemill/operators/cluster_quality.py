@@ -127,10 +127,11 @@ def silhouette_by_label(silhouettes: DataFrame, label: str) -> DataFrame:
     return overall.where(F.size("labels") > 1).select(F.inline("labels"), "overall_silhouette")
 
 
-def heaviest_terms(weights: np.ndarray, terms: Sequence[str], n: int = TOP_TERMS) -> list[list[tuple[str, float]]]:
+def heaviest_terms(centres: np.ndarray, vocabulary: Vocabulary, n: int = TOP_TERMS) -> list[list[tuple[str, float]]]:
     """The ``n`` heaviest terms of each centre with their weights; ties go to the earlier term."""
     return [
-        [(terms[index], float(centre[index])) for index in np.argsort(-centre, kind="stable")[:n]] for centre in weights
+        [(vocabulary.terms[index].as_py(), float(centre[index])) for index in np.argsort(-centre, kind="stable")[:n]]
+        for centre in centres
     ]
 
 

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.hashing import draw
-from tastemill.functions.text import position_in
-from tastemill.operators.features import Corpus, Vocabulary, term_statistics
+from tastemill.operators.features import Corpus, Vocabulary, choose_terms
 from tastemill.operators.joins import lookup
 from tastemill.operators.ordering import with_position
 from tastemill.sources.scratch import checkpoint_measuring
@@ -26,10 +25,10 @@ def shuffled(posts: DataFrame, seed: int) -> DataFrame:
 
 def corpus_shape(corpus: Corpus) -> DataFrame:
     """One row: the numbers of posts, categories and terms, and the width and fill of the document-term matrix."""
-    statistics, seen = checkpoint_measuring(term_statistics(corpus.bags), n_terms=F.count("*"))
-    vocabulary = Vocabulary.from_statistics(statistics, corpus.n_documents)
-    known = F.filter("bag", lambda counted: position_in(vocabulary.terms, counted["term"]).isNotNull())
-    return corpus.bags.select("category", F.size(known).alias("entries")).agg(
+    statistics, seen = checkpoint_measuring(corpus.term_statistics(), n_terms=F.count("*"))
+    vocabulary = Vocabulary.from_table(choose_terms(statistics, corpus.n_documents))
+    posts = corpus.vectors(vocabulary).select("category", F.size("vector.indices").alias("entries"))
+    return posts.agg(
         F.count("*").alias("n_posts"),
         F.count_distinct("category").alias("n_categories"),
         F.lit(seen["n_terms"]).cast("bigint").alias("n_terms"),

@@ -1,24 +1,31 @@
 """From texts to sparse unit vectors, over a chosen vocabulary or over hash buckets.
 
-Only fitting shuffles, and only term counts that each task has already added up. Turning a text
-into its vector is a column expression, so it also runs on streams.
+Only fitting shuffles, and only term counts that each task has already added up. A text becomes a
+vector in the task that reads it, so that step also runs on streams.
+
+MLlib's stages would give other numbers: its IDF lacks the added 1, its hashing has no signs, and
+its vocabulary breaks ties by chance.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.errors import ModelTooLargeError
-from tastemill.functions.evaluation import constant, let, once
-from tastemill.functions.hashing import digest_number
-from tastemill.functions.text import per_run, position_in, smooth_idf, term_bag
-from tastemill.functions.vectors import entry, unit_sparse
+from tastemill.functions.evaluation import constant
+from tastemill.functions.text import smooth_idf, terms
+from tastemill.kernels.rows import SparseRows, to_lists
+from tastemill.kernels.terms import TermLists
 from tastemill.operators.ordering import top_ranked
-from tastemill.sources.scratch import checkpoint_measuring
+from tastemill.operators.reductions import MODEL_BYTES, sum_over_tasks
+from tastemill.sources.scratch import checkpoint
 
 N_FEATURES = 10_000
 MIN_DF = 2
@@ -37,14 +44,66 @@ def stop_list(stop_words: DataFrame) -> list[str]:
     return sorted({word for (word,) in words})
 
 
-def with_bags(documents: DataFrame, text: str, stop_words: Sequence[str] = ()) -> DataFrame:
-    """Replace the column ``text`` by ``bag``, the counts of its terms."""
-    return documents.withColumn("bag", term_bag(F.col(text), stop_words)).drop(text)
+@dataclass(frozen=True)
+class Corpus:
+    """``documents``, a table or a stream with a column of ``terms``, and the ``stop_words`` to leave out."""
+
+    documents: DataFrame
+    stop_words: tuple[str, ...] = ()
+
+    @classmethod
+    def of(cls, documents: DataFrame, text: str, stop_words: Sequence[str] = ()) -> Corpus:
+        """Tokenise the column ``text``; the other columns are kept."""
+        return cls(documents.withColumn("terms", terms(F.col(text))).drop(text), tuple(stop_words))
+
+    def stored(self) -> Corpus:
+        """The same corpus, checkpointed. Terms take more room than their text, so this pays only over many passes."""
+        return replace(self, documents=checkpoint(self.documents))
+
+    @cached_property
+    def n_documents(self) -> int:
+        """The number of documents, those without terms included."""
+        return self.documents.count()
+
+    def term_counts(self) -> DataFrame:
+        """One row per document and distinct ``term``, with the number ``n`` of its occurrences there."""
+        stop_words = self.stop_words
+
+        @F.arrow_udf("array<struct<term string, n bigint>>")
+        def counted(lists: pa.Array) -> pa.Array:
+            batch = TermLists(lists, stop_words)
+            counts = batch.counts()
+            columns = [batch.distinct.take(counts.indices), counts.values.astype(np.int64)]
+            return to_lists(counts.lengths, pa.StructArray.from_arrays(columns, ["term", "n"]))
+
+        return self.documents.select("*", F.inline(counted("terms"))).drop("terms")
+
+    def term_statistics(self) -> DataFrame:
+        """Per ``term``, the number ``df`` of documents that hold it and its ``occurrences`` in all of them."""
+        stop_words = self.stop_words
 
+        def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in (TermLists(rows["terms"], stop_words) for rows in batches):
+                counts = batch.counts()
+                df = counts.column_sizes()
+                occurrences = np.bincount(counts.indices, counts.values, counts.width).astype(np.int64)
+                yield pa.record_batch({"term": batch.distinct, "df": df, "occurrences": occurrences}).filter(df > 0)
 
-def term_statistics(bags: DataFrame) -> DataFrame:
-    """Per ``term``, the number ``df`` of documents that hold it and its ``occurrences`` in all of them."""
-    return bags.select(F.inline("bag")).groupBy("term").agg(F.count("*").alias("df"), F.sum("n").alias("occurrences"))
+        partial = self.documents.select("terms").mapInArrow(per_batch, "term string, df bigint, occurrences bigint")
+        return partial.groupBy("term").agg(F.sum("df").alias("df"), F.sum("occurrences").alias("occurrences"))
+
+    def vectors(self, features: Features) -> DataFrame:
+        """The documents with their sparse unit ``vector``; it is empty where no feature is left."""
+        stop_words = self.stop_words
+
+        @F.arrow_udf("struct<indices array<int>, values array<double>>")
+        def vectorise(lists: pa.Array) -> pa.Array:
+            weights = features.counts(TermLists(lists, stop_words))
+            if features.idf is not None:
+                weights = weights.with_values(np.abs(weights.values) * features.idf.take(weights.indices))
+            return weights.unit().to_arrow()
+
+        return self.documents.withColumn("vector", vectorise("terms")).drop("terms")
 
 
 def choose_terms(
@@ -62,42 +121,25 @@ def choose_terms(
     return chosen.select("term", (F.col("rank") - 1).alias("feature_idx"), "df", "occurrences", idf.alias("idf"))
 
 
-@dataclass(frozen=True)
-class Corpus:
-    """Documents tokenised once: checkpointed rows with a ``bag``, and their number."""
-
-    bags: DataFrame
-    n_documents: int
-
-    @classmethod
-    def of(cls, documents: DataFrame, text: str, stop_words: Sequence[str] = ()) -> Corpus:
-        """Tokenise the column ``text``; the other columns are kept."""
-        bags, seen = checkpoint_measuring(with_bags(documents, text, stop_words), n=F.count("*"))
-        return cls(bags, seen["n"])
-
-
 @dataclass(frozen=True)
 class Vocabulary:
     """Features that are ``terms``, in code point order, weighted by their ``idf`` unless that is ``None``."""
 
-    terms: list[str]
-    idf: list[float] | None
+    terms: pa.Array
+    idf: np.ndarray | None
 
     @classmethod
     def fit(cls, corpus: Corpus, n_features: int = N_FEATURES) -> Vocabulary:
         """Choose at most ``n_features`` terms of the corpus."""
-        return cls.from_statistics(term_statistics(corpus.bags), corpus.n_documents, n_features)
-
-    @classmethod
-    def from_statistics(cls, statistics: DataFrame, n_documents: int, n_features: int = N_FEATURES) -> Vocabulary:
-        """Choose them from the :func:`term_statistics` of ``n_documents`` documents."""
-        return cls.from_table(choose_terms(statistics, n_documents, n_features))
+        return cls.from_table(choose_terms(corpus.term_statistics(), corpus.n_documents, n_features))
 
     @classmethod
     def from_table(cls, chosen: DataFrame) -> Vocabulary:
-        """From the ``term`` and ``idf`` of terms that were chosen before."""
+        """From the ``term`` and ``idf`` of the rows of :func:`choose_terms`."""
         ordered = chosen.select("term", "idf").toArrow().sort_by("term")
-        return cls(ordered["term"].to_pylist(), ordered["idf"].to_pylist())
+        if ordered.nbytes > MODEL_BYTES:
+            raise ModelTooLargeError(f"the vocabulary needs more than {MODEL_BYTES >> 20} MB in every task")
+        return cls(ordered["term"].combine_chunks(), ordered["idf"].to_numpy())
 
     @property
     def width(self) -> int:
@@ -110,13 +152,11 @@ class Vocabulary:
 
     def term_at(self, index: Column) -> Column:
         """The term of a feature index."""
-        return constant(self.terms, "array<string>")[index]
+        return constant(self.terms.to_pylist(), "array<string>")[index]
 
-    def vector(self, bag: Column) -> Column:
-        """The unit vector of a bag; empty if it has no vocabulary term."""
-        counts = F.transform(bag, lambda counted: entry(position_in(self.terms, counted["term"]), counted["n"]))
-        known = F.filter(counts, lambda count: count["index"].isNotNull())
-        return unit_sparse(known if self.idf is None else _weighted(known, self.idf))
+    def counts(self, batch: TermLists) -> SparseRows:
+        """A batch of documents by features."""
+        return batch.vocabulary_counts(self.terms)
 
 
 @dataclass(frozen=True)
@@ -128,7 +168,7 @@ class HashBuckets:
     """
 
     width: int = N_FEATURES
-    idf: list[float] | None = None
+    idf: np.ndarray | None = None
 
     def __post_init__(self) -> None:
         _require_feature_count(self.width)
@@ -136,35 +176,18 @@ class HashBuckets:
     @classmethod
     def fit(cls, corpus: Corpus, width: int = N_FEATURES) -> HashBuckets:
         """Buckets with the IDF that they have in the corpus."""
-        used = corpus.bags.select(F.inline(cls(width).signed_counts(F.col("bag")))).select("index")
-        # Counting every bucket once more gives the unused ones a row too.
-        every = corpus.bags.sparkSession.range(width, numPartitions=1).select(F.col("id").cast("int"))
-        idf = used.union(every).groupBy("index").agg(smooth_idf(F.count("*") - 1, corpus.n_documents).alias("idf"))
-        return cls(width, idf.toArrow().sort_by("index")["idf"].to_pylist())
-
-    def signed_counts(self, bag: Column) -> Column:
-        """The entries of a bag's buckets whose signed counts do not cancel out."""
-
-        def placed(counted: Column) -> Column:
-            # Eight hex digits of the digest choose the bucket and the ninth the sign.
-            def from_digits(digits: Column) -> Column:
-                return entry(F.shiftright(digits, 4) % self.width, (1 - 2 * (digits % 2)) * counted["n"])
-
-            return let(digest_number(counted["term"], 9), from_digits)
-
-        def added_up(entries: Column) -> Column:
-            def bucket(start: Column, length: Column) -> Column:
-                colliding = F.slice(entries, start + 1, length)
-                return entry(entries[start]["index"], F.aggregate(colliding, F.lit(0.0), lambda n, e: n + e["value"]))
+        buckets, stop_words = cls(width), corpus.stop_words
 
-            return let(entries["index"], lambda buckets: per_run(buckets, bucket))
+        def frequencies(batches: Iterator[pa.RecordBatch], _: None) -> Iterator[np.ndarray]:
+            for rows in batches:
+                yield np.append(buckets.counts(TermLists(rows["terms"], stop_words)).column_sizes(), len(rows))
 
-        return F.filter(let(F.sort_array(F.transform(bag, placed)), added_up), lambda count: count["value"] != 0)
+        *df, n_documents = sum_over_tasks(corpus.documents.select("terms"), frequencies, (width + 1,))
+        return cls(width, np.log((n_documents + 1) / (np.array(df) + 1)) + 1)
 
-    def vector(self, bag: Column) -> Column:
-        """The unit vector of a bag; empty if nothing is left of it."""
-        counts = self.signed_counts(bag)
-        return unit_sparse(counts if self.idf is None else _weighted(counts, self.idf))
+    def counts(self, batch: TermLists) -> SparseRows:
+        """A batch of documents by features."""
+        return batch.hashed_counts(self.width)
 
 
 Features = Vocabulary | HashBuckets
@@ -178,16 +201,6 @@ def fit_features(corpus: Corpus, hashing: bool, idf: bool, n_features: int = N_F
     return vocabulary if idf else vocabulary.without_idf()
 
 
-def with_vectors(bags: DataFrame, features: Features) -> DataFrame:
-    """Replace ``bag`` by the sparse ``vector`` that ``features`` make of it."""
-    return bags.withColumn("vector", once(features.vector(F.col("bag")))).drop("bag")
-
-
-def _weighted(counts: Column, idf: list[float]) -> Column:
-    weights = constant(idf, "array<double>")
-    return F.transform(counts, lambda count: entry(count["index"], F.abs(count["value"]) * weights[count["index"]]))
-
-
 def _require_feature_count(n_features: int) -> None:
     if not 1 <= n_features <= MOST_FEATURES:
         raise ValueError(f"the number of features must be between 1 and {MOST_FEATURES}")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tastemill.concurrency import together
 from tastemill.operators.centres import LabelGroups, group_by_label, with_nearest_centre
 from tastemill.operators.cluster_quality import agreement, heaviest_terms, sampled_silhouettes, silhouette_by_label
-from tastemill.operators.features import Corpus, Features, Vocabulary, with_vectors
+from tastemill.operators.features import Corpus, Features, Vocabulary
 from tastemill.operators.kmeans import Fit, first_good_fit
 from tastemill.operators.lsa import LatentSpace, fit_latent_space
 from tastemill.operators.vector_table import VectorTable
@@ -43,7 +43,7 @@ class PostSpace:
     @classmethod
     def of(cls, corpus: Corpus, features: Features, shuffle_seed: int | None = None) -> PostSpace:
         """Vectorise a :func:`post_corpus`."""
-        return cls(VectorTable.of(with_vectors(corpus.bags, features), "post_id", features.width, shuffle_seed), features)
+        return cls(VectorTable.of(corpus.vectors(features), "post_id", features.width, shuffle_seed), features)
 
     @classmethod
     def tfidf(cls, corpus: Corpus) -> PostSpace:
@@ -73,7 +73,7 @@ class PostSpace:
         """Each centre's heaviest terms with their weights; hash buckets cannot name any."""
         if not isinstance(self.features, Vocabulary):
             return None
-        return heaviest_terms(self.latent.to_features(centres) if self.latent else centres, self.features.terms)
+        return heaviest_terms(self.latent.to_features(centres) if self.latent else centres, self.features)
 
 
 def quality_scores(assigned: VectorTable) -> dict[str, float | None]:

@@ -33,11 +33,11 @@ def sum_over_tasks(
     model: Any = None,
     tasks: int | None = None,
 ) -> np.ndarray:
-    """Add up the arrays of ``shape`` that ``addends(batches, model)`` yields in each task over stored ``rows``.
+    """Add up the arrays of ``shape`` that ``addends(batches, model)`` yields in each task over ``rows``.
 
-    ``model``, made of arrays about that size, is broadcast. The tasks' sums are fetched directly
-    while they stay under ``DIRECT_BYTES`` together. Beyond that they are cut into slices that are
-    added up in a shuffle, so that a single array arrives however many tasks there are.
+    ``model``, made of arrays about that size, is broadcast. The tasks' sums are cut into slices
+    that are added up in a shuffle, so that a single array arrives however many tasks there are. The
+    shuffle is spared if the number of ``tasks`` is known and keeps them under ``DIRECT_BYTES``.
     """
     size = require_model_size(shape)
     shared = rows.sparkSession.sparkContext.broadcast(model)
@@ -47,7 +47,7 @@ def sum_over_tasks(
         yield _as_batch({start: total[start : start + _SLICE_NUMBERS] for start in range(0, total.size, _SLICE_NUMBERS)})
 
     slices = rows.mapInArrow(sum_task, _SLICE_SCHEMA)
-    if (tasks or rows.rdd.getNumPartitions()) * size > DIRECT_BYTES:
+    if tasks is None or tasks * size > DIRECT_BYTES:
         reducers = math.ceil(math.prod(shape) / _SLICE_NUMBERS)
         slices = slices.repartition(reducers, "start").mapInArrow(_add_slices, _SLICE_SCHEMA)
 

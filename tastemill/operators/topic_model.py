@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.evaluation import constant
 from tastemill.kernels.rows import as_rows
 from tastemill.operators.centres import with_nearest_centre
-from tastemill.operators.features import Vocabulary, with_bags, with_vectors
+from tastemill.operators.features import Corpus, Vocabulary
 from tastemill.operators.post_space import PostSpace, post_corpus
 from tastemill.sources.store import Store, publish
 from tastemill.sources.tables import small_table
@@ -40,15 +40,16 @@ class TopicModel:
 
         No stop list is needed, since the vocabulary holds no stop word.
         """
-        vectors = with_vectors(with_bags(posts.select("post_id", "body"), "body"), self.vocabulary)
+        vectors = Corpus.of(posts.select("post_id", "body"), "body").vectors(self.vocabulary)
         name = constant(self.names, "array<string>")[F.col("cluster")]
         return with_nearest_centre(vectors, self.centres).select("post_id", name.alias("cluster"), "squared_distance")
 
     def save(self, spark: SparkSession, path: str, mode: str = "error") -> None:
         """Publish the tables ``vocabulary`` and ``centres`` at ``path``."""
+        weighted_terms = zip(self.vocabulary.terms.to_pylist(), self.vocabulary.idf)
         with publish(spark, path, mode) as output:
             output.write_all(
-                vocabulary=small_table(spark, zip(self.vocabulary.terms, self.vocabulary.idf), _VOCABULARY_SCHEMA),
+                vocabulary=small_table(spark, weighted_terms, _VOCABULARY_SCHEMA),
                 centres=small_table(spark, zip(self.names, self.centres), _CENTRES_SCHEMA),
             )
 
