@@ -2,22 +2,42 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
-import pyarrow.compute as pc
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tastemill.kernels.terms import pair_cosines
+from tastemill.functions.evaluation import let
 
 # A term is a maximal run of two or more Unicode letters, numbers or underscores.
 TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
+# The smooth IDF of a term that one of two documents holds; a term that both hold has 1.
+LONE_TERM_IDF = 1 + math.log(1.5)
+
 
 def terms(text: Column) -> Column:
     """The lower-cased terms of a text, in order; a null text has none."""
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TERM_PATTERN), 0)
 
 
+def tally(term_list: Column) -> Column:
+    """Each distinct ``term`` of a list with its count ``n``: the length of its run in the sorted list."""
+
+    def runs(ordered: Column) -> Column:
+        def counted(ends: Column) -> Column:
+            def run(end: Column, number: Column) -> Column:
+                length = end - F.coalesce(F.get(ends, number - 1), F.lit(-1))
+                return F.struct(ordered[end].alias("term"), length.cast("bigint").alias("n"))
+
+            return F.transform(ends, run)
+
+        places = F.transform(ordered, lambda _, place: place)
+        return let(F.filter(places, lambda place: ~ordered[place].eqNullSafe(F.get(ordered, place + 1))), counted)
+
+    return let(F.sort_array(term_list), runs)
+
+
 def smooth_idf(df: Column, n_documents: Column | int) -> Column:
     """Inverse document frequency, smoothed as if one more document held every term."""
     return F.log((n_documents + 1) / (df + 1)) + 1
@@ -29,9 +49,22 @@ def pair_cosine(first: Column, second: Column) -> Column:
     It is 0 if just one text has terms, and null if neither has or a text is null.
     """
 
-    @F.arrow_udf("double")
-    def cosine(first_terms: pa.Array, second_terms: pa.Array) -> pa.Array:
-        n_terms = pc.add(first_terms.value_lengths(), second_terms.value_lengths()).to_numpy()
-        return pa.array(pair_cosines(first_terms, second_terms), mask=n_terms == 0)
+    def weight(own: Column, other: Column) -> Column:
+        return F.coalesce(own, F.lit(0)) * F.when(other.isNull(), LONE_TERM_IDF).otherwise(1.0)
+
+    def sums(ab: Column, aa: Column, bb: Column) -> Column:
+        return F.struct(ab.alias("ab"), aa.alias("aa"), bb.alias("bb"))
+
+    def add(so_far: Column, weights: Column) -> Column:
+        a, b = weights[0], weights[1]
+        return sums(so_far["ab"] + a * b, so_far["aa"] + a * a, so_far["bb"] + b * b)
+
+    def cosine(total: Column) -> Column:
+        shared = F.least(total["ab"] / F.sqrt(total["aa"] * total["bb"]), F.lit(1.0))
+        return F.when(total["ab"] > 0, shared).when(total["aa"] + total["bb"] > 0, 0.0)
 
-    return F.when(F.isnotnull(first) & F.isnotnull(second), cosine(terms(first), terms(second)))
+    counts = (F.map_from_entries(tally(terms(text))) for text in (first, second))
+    per_term = F.map_zip_with(*counts, lambda _, a, b: F.array(weight(a, b), weight(b, a)))
+    zero = F.lit(0.0)
+    similarity = F.aggregate(F.map_values(per_term), sums(zero, zero, zero), add, cosine)
+    return F.when(first.isNotNull() & second.isNotNull(), similarity)

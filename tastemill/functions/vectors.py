@@ -19,11 +19,21 @@ def dot(left: str, right: str, width: int) -> Column:
     return F.expr(" + ".join(f"`{left}`[{dim}] * `{right}`[{dim}]" for dim in range(width))) + 0.0
 
 
+def length_of(vector: str, width: int) -> Column:
+    """The Euclidean length of a dense column."""
+    return F.sqrt(dot(vector, vector, width))
+
+
 def zeros(width: int) -> Column:
     """The dense zero vector."""
     return F.array_repeat(F.lit(0.0), width)
 
 
+def is_zero(vector: str) -> Column:
+    """Whether all entries of a dense column are 0."""
+    return F.forall(vector, lambda value: value == 0)
+
+
 def is_finite(values: Column) -> Column:
     """Whether no entry of an array is null, NaN or infinite."""
     return F.forall(values, lambda value: value.isNotNull() & (F.abs(value) <= sys.float_info.max))

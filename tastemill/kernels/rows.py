@@ -96,7 +96,8 @@ class SparseRows:
 
     def keep(self, entries: np.ndarray) -> SparseRows:
         """The same rows with only the entries where the mask is true."""
-        return SparseRows(self.row_sums(entries.astype(np.intp)), self.indices[entries], self.values[entries], self.width)
+        lengths = self.row_sums(entries.astype(np.intp))
+        return SparseRows(lengths, self.indices[entries], self.values[entries], self.width)
 
     def with_values(self, values: np.ndarray) -> SparseRows:
         """The same entries with other values."""

@@ -1,9 +1,8 @@
-"""Counting the terms of one batch of tokenised documents."""
+"""From one batch of tokenised documents to rows of counts. Each distinct term is looked up or hashed just once."""
 
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -12,60 +11,28 @@ import pyarrow.compute as pc
 
 from tastemill.kernels.rows import SparseRows
 
-# The smooth IDF of a term that one of two documents holds; a term that both hold has 1.
-_LONE_TERM_IDF = 1 + math.log(1.5)
 
+def vocabulary_counts(documents: pa.ListArray, vocabulary: pa.Array) -> SparseRows:
+    """Documents by the terms of ``vocabulary``."""
+    columns = pc.index_in(documents.flatten(), vocabulary).fill_null(-1).to_numpy()
+    return _added_up(documents, columns, columns >= 0, len(vocabulary))
 
-class TermLists:
-    """Documents as lists of terms. Each of the batch's ``distinct`` terms is looked up or hashed just once."""
 
-    def __init__(self, lists: pa.Array, stop_words: Sequence[str] = ()):
-        encoded = lists.flatten().dictionary_encode()
-        self.distinct = encoded.dictionary
-        self._places = encoded.indices.to_numpy()
-        self._lengths = lists.value_lengths().to_numpy()
-        self._is_kept = ~pc.is_in(self.distinct, pa.array(stop_words, pa.string())).to_numpy(zero_copy_only=False)
+def hashed_counts(documents: pa.ListArray, width: int, stop_words: Sequence[str]) -> SparseRows:
+    """Documents by buckets. Eight hex digits of a term's MD5 digest choose its bucket, and the ninth its sign."""
+    occurrences = documents.flatten().dictionary_encode()
+    distinct, places = occurrences.dictionary, occurrences.indices.to_numpy()
+    digests = (hashlib.md5(term.encode(), usedforsecurity=False) for term in distinct.to_numpy(zero_copy_only=False))
+    first_eight, ninth = np.divmod(np.fromiter((int(digest.hexdigest()[:9], 16) for digest in digests), np.int64), 16)
+    signs = np.where(ninth % 2, -1, 1)
+    signs[pc.is_in(distinct, pa.array(stop_words, pa.string())).to_numpy(zero_copy_only=False)] = 0
+    return _added_up(documents, (first_eight % width).take(places), signs.take(places), width)
 
-    def counts(self) -> SparseRows:
-        """Documents by the ``distinct`` terms."""
-        return self._tally(np.arange(len(self.distinct)), 1, len(self.distinct))
 
-    def vocabulary_counts(self, vocabulary: pa.Array) -> SparseRows:
-        """Documents by the terms of ``vocabulary``."""
-        columns = pc.index_in(self.distinct, vocabulary).fill_null(-1).to_numpy()
-        return self._tally(columns, columns >= 0, len(vocabulary))
-
-    def hashed_counts(self, width: int) -> SparseRows:
-        """Documents by buckets. Eight hex digits of a term's MD5 digest choose its bucket, and the ninth its sign."""
-        terms = self.distinct.to_numpy(zero_copy_only=False)
-        digests = b"".join(hashlib.md5(term.encode(), usedforsecurity=False).digest() for term in terms)
-        nine_digits = (np.frombuffer(digests, ">u8")[::2] >> 28).astype(np.int64)
-        return self._tally((nine_digits >> 4) % width, 1 - 2 * (nine_digits & 1), width)
-
-    def _tally(self, columns: np.ndarray, signs: np.ndarray | int, width: int) -> SparseRows:
-        """Let every occurrence add its term's sign, -1, 0 or 1, to its term's column."""
-        signs = signs * self._is_kept
-        # The sign rides in the lowest bit of the cell's number, so that one plain sort groups the cells.
-        marks = np.repeat(2 * width * np.arange(len(self._lengths)), self._lengths)
-        marks += (2 * columns + (signs < 0)).take(self._places)
-        marks = np.sort(marks[(signs != 0).take(self._places)])
-        starts = np.flatnonzero(np.diff(marks >> 1, prepend=-1))
-        totals = np.add.reduceat(1.0 - 2 * (marks & 1), starts)
-        rows, indices = np.divmod(marks[starts[totals != 0]] >> 1, width)
-        return SparseRows(np.bincount(rows, minlength=len(self._lengths)), indices, totals[totals != 0], width)
-
-
-def pair_cosines(first: pa.Array, second: pa.Array) -> np.ndarray:
-    """The TF-IDF cosine of each two term lists, taken as a corpus of their own; 0 if they share nothing."""
-    counts = TermLists(pa.concat_arrays([first, second])).counts()
-    a, b = counts.take(slice(len(first))), counts.take(slice(len(first), None))
-    cells = (side.entry_rows() * side.width + side.indices for side in (a, b))
-    _, in_a, in_b = np.intersect1d(*cells, assume_unique=True, return_indices=True)
-    pairs = a.entry_rows()[in_a]
-
-    def length(side: SparseRows, shared: np.ndarray) -> np.ndarray:
-        common = np.bincount(pairs, side.values[shared] ** 2, len(side))
-        return np.sqrt(common + (side.squared_lengths() - common) * _LONE_TERM_IDF**2)
-
-    products = np.bincount(pairs, a.values[in_a] * b.values[in_b], len(first))
-    return np.minimum(products / np.maximum(length(a, in_a) * length(b, in_b), 1), 1)
+def _added_up(documents: pa.ListArray, columns: np.ndarray, amounts: np.ndarray, width: int) -> SparseRows:
+    """Let every occurrence of a term add its amount to its column of its document's row."""
+    cells = np.repeat(np.arange(len(documents)) * width, documents.value_lengths().to_numpy()) + columns
+    cells, members = np.unique(cells[amounts != 0], return_inverse=True)
+    totals = np.bincount(members, amounts[amounts != 0]).astype(float)
+    rows, indices = np.divmod(cells[totals != 0], width)
+    return SparseRows(np.bincount(rows, minlength=len(documents)), indices, totals[totals != 0], width)

@@ -30,7 +30,8 @@ MOST_GROUPS = 10_000
 def group_sums(rows: Rows, groups: np.ndarray, n_groups: int) -> np.ndarray:
     """A batch's share of :class:`Groups`: per group the sum of its vectors, its size and its squared lengths."""
     sizes = np.bincount(groups, minlength=n_groups)
-    return np.column_stack([rows.sum_by(groups, n_groups), sizes, np.bincount(groups, rows.squared_lengths(), n_groups)])
+    squared_lengths = np.bincount(groups, rows.squared_lengths(), n_groups)
+    return np.column_stack([rows.sum_by(groups, n_groups), sizes, squared_lengths])
 
 
 @dataclass(frozen=True)
@@ -119,7 +120,8 @@ def with_nearest_centre(rows: DataFrame, centres: np.ndarray, measure_to: np.nda
         columns = [pa.array(clusters, pa.int32()), pa.array(distances[np.arange(len(matrix)), clusters])]
         return pa.StructArray.from_arrays(columns, ["cluster", "squared_distance"])
 
-    return rows.where(F.lit(len(centres) > 0)).withColumn("_nearest", find("vector")).select(*rows.columns, "_nearest.*")
+    assignable = rows.where(F.lit(len(centres) > 0))
+    return assignable.withColumn("_nearest", find("vector")).select(*rows.columns, "_nearest.*")
 
 
 def draw_centres(table: VectorTable, k: int, seed: int) -> list[tuple[object, float | None]]:

@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from tastemill.errors import MissingInputError
 from tastemill.functions.vectors import dot, zeros
 from tastemill.operators.joins import lookup
+from tastemill.sources.filesystem import Folder, required_input
 from tastemill.sources.store import Store, Version, publish
 from tastemill.sources.tables import SCHEMAS
 
+# Where MLlib's two APIs save the vectors of users and of items.
+_RDD_API_FOLDERS = ("data/user", "data/product")
+_DATAFRAME_API_FOLDERS = ("userFactors", "itemFactors")
+
 
 @dataclass(frozen=True)
 class Setting:
@@ -67,11 +72,22 @@ class FactorModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FactorModel:
-        """The model that was last published at ``path``."""
+        """The model that was last published at ``path``, or the one that MLlib itself saved there."""
         store = Store(spark, path)
-        if not store.versions:
+        if store.versions:
+            return cls.read(store.latest())
+        entries = Folder(spark, path).names()
+        if "metadata" not in entries:
             raise MissingInputError(f"there is no saved model at {path}; train one first")
-        return cls.read(store.latest())
+
+        def vectors(folder: str, key: str) -> DataFrame:
+            with required_input(f"{path}/{folder}"):
+                saved = spark.read.parquet(f"{path}/{folder}")
+            return saved.select(F.col("id").cast("bigint").alias(key), F.col("features").cast("array<double>"))
+
+        (rank,) = spark.read.schema("rank int").json(f"{path}/metadata").first()
+        users, songs = _RDD_API_FOLDERS if "data" in entries else _DATAFRAME_API_FOLDERS
+        return cls(vectors(users, "user_idx"), vectors(songs, "song_idx"), rank)
 
 
 def zero_filled(ids: DataFrame, vectors: DataFrame, rank: int) -> DataFrame:

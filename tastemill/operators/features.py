@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from tastemill.errors import ModelTooLargeError
 from tastemill.functions.evaluation import constant
-from tastemill.functions.text import smooth_idf, terms
-from tastemill.kernels.rows import SparseRows, to_lists
-from tastemill.kernels.terms import TermLists
+from tastemill.functions.text import smooth_idf, tally, terms
+from tastemill.kernels.rows import SparseRows
+from tastemill.kernels.terms import hashed_counts, vocabulary_counts
 from tastemill.operators.ordering import top_ranked
 from tastemill.operators.reductions import MODEL_BYTES, sum_over_tasks
 from tastemill.sources.scratch import checkpoint
@@ -67,38 +67,27 @@ class Corpus:
 
     def term_counts(self) -> DataFrame:
         """One row per document and distinct ``term``, with the number ``n`` of its occurrences there."""
-        stop_words = self.stop_words
-
-        @F.arrow_udf("array<struct<term string, n bigint>>")
-        def counted(lists: pa.Array) -> pa.Array:
-            batch = TermLists(lists, stop_words)
-            counts = batch.counts()
-            columns = [batch.distinct.take(counts.indices), counts.values.astype(np.int64)]
-            return to_lists(counts.lengths, pa.StructArray.from_arrays(columns, ["term", "n"]))
-
-        return self.documents.select("*", F.inline(counted("terms"))).drop("terms")
+        counts = self.documents.select("*", F.inline(tally(F.col("terms")))).drop("terms")
+        return counts.where(~F.col("term").isin(list(self.stop_words)))
 
     def term_statistics(self) -> DataFrame:
         """Per ``term``, the number ``df`` of documents that hold it and its ``occurrences`` in all of them."""
-        stop_words = self.stop_words
-
-        def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in (TermLists(rows["terms"], stop_words) for rows in batches):
-                counts = batch.counts()
-                df = counts.column_sizes()
-                occurrences = np.bincount(counts.indices, counts.values, counts.width).astype(np.int64)
-                yield pa.record_batch({"term": batch.distinct, "df": df, "occurrences": occurrences}).filter(df > 0)
-
-        partial = self.documents.select("terms").mapInArrow(per_batch, "term string, df bigint, occurrences bigint")
-        return partial.groupBy("term").agg(F.sum("df").alias("df"), F.sum("occurrences").alias("occurrences"))
+        # A document lists all its terms and then its distinct ones, so one aggregation by term yields both counts.
+        lists = F.posexplode(F.array("terms", F.array_distinct("terms"))).alias("is_distinct", "listed")
+        return (
+            self.documents.select(lists)
+            .select("is_distinct", F.explode("listed").alias("term"))
+            .where(~F.col("term").isin(list(self.stop_words)))
+            .groupBy("term")
+            .agg(F.sum("is_distinct").alias("df"), F.sum(1 - F.col("is_distinct")).alias("occurrences"))
+        )
 
     def vectors(self, features: Features) -> DataFrame:
         """The documents with their sparse unit ``vector``; it is empty where no feature is left."""
-        stop_words = self.stop_words
 
         @F.arrow_udf("struct<indices array<int>, values array<double>>")
-        def vectorise(lists: pa.Array) -> pa.Array:
-            weights = features.counts(TermLists(lists, stop_words))
+        def vectorise(documents: pa.Array) -> pa.Array:
+            weights = features.counts(documents)
             if features.idf is not None:
                 weights = weights.with_values(np.abs(weights.values) * features.idf.take(weights.indices))
             return weights.unit().to_arrow()
@@ -154,19 +143,20 @@ class Vocabulary:
         """The term of a feature index."""
         return constant(self.terms.to_pylist(), "array<string>")[index]
 
-    def counts(self, batch: TermLists) -> SparseRows:
+    def counts(self, documents: pa.ListArray) -> SparseRows:
         """A batch of documents by features."""
-        return batch.vocabulary_counts(self.terms)
+        return vocabulary_counts(documents, self.terms)
 
 
 @dataclass(frozen=True)
 class HashBuckets:
     """Features that are ``width`` hash buckets, which need no vocabulary.
 
-    Each term adds to its bucket with a sign of its own, so that collisions cancel on average.
-    With an ``idf``, the sums are made positive and then weighted.
+    Each term but the ``stop_words`` adds to its bucket with a sign of its own, so that collisions
+    cancel on average. With an ``idf``, the sums are made positive and then weighted.
     """
 
+    stop_words: tuple[str, ...] = ()
     width: int = N_FEATURES
     idf: np.ndarray | None = None
 
@@ -176,18 +166,18 @@ class HashBuckets:
     @classmethod
     def fit(cls, corpus: Corpus, width: int = N_FEATURES) -> HashBuckets:
         """Buckets with the IDF that they have in the corpus."""
-        buckets, stop_words = cls(width), corpus.stop_words
+        buckets = cls(corpus.stop_words, width)
 
         def frequencies(batches: Iterator[pa.RecordBatch], _: None) -> Iterator[np.ndarray]:
             for rows in batches:
-                yield np.append(buckets.counts(TermLists(rows["terms"], stop_words)).column_sizes(), len(rows))
+                yield np.append(buckets.counts(rows["terms"]).column_sizes(), len(rows))
 
         *df, n_documents = sum_over_tasks(corpus.documents.select("terms"), frequencies, (width + 1,))
-        return cls(width, np.log((n_documents + 1) / (np.array(df) + 1)) + 1)
+        return replace(buckets, idf=np.log((n_documents + 1) / (np.array(df) + 1)) + 1)
 
-    def counts(self, batch: TermLists) -> SparseRows:
+    def counts(self, documents: pa.ListArray) -> SparseRows:
         """A batch of documents by features."""
-        return batch.hashed_counts(self.width)
+        return hashed_counts(documents, self.width, self.stop_words)
 
 
 Features = Vocabulary | HashBuckets
@@ -196,7 +186,7 @@ Features = Vocabulary | HashBuckets
 def fit_features(corpus: Corpus, hashing: bool, idf: bool, n_features: int = N_FEATURES) -> Features:
     """One of the four kinds of features: terms or hash buckets, with IDF weights or without."""
     if hashing:
-        return HashBuckets.fit(corpus, n_features) if idf else HashBuckets(n_features)
+        return HashBuckets.fit(corpus, n_features) if idf else HashBuckets(corpus.stop_words, n_features)
     vocabulary = Vocabulary.fit(corpus, n_features)
     return vocabulary if idf else vocabulary.without_idf()
 

@@ -19,7 +19,7 @@ from tastemill.concurrency import concurrent_map
 from tastemill.kernels.centres import means_or, nearest, spread_out_centres
 from tastemill.kernels.rows import Rows
 from tastemill.operators.centres import Groups, group_by_label, group_sums, with_nearest_centre
-from tastemill.operators.vector_table import VectorTable
+from tastemill.operators.vector_table import VectorTable, sample_vectors
 
 log = logging.getLogger(__name__)
 
@@ -102,7 +102,8 @@ def as_one_group(table: VectorTable) -> Groups:
 
 def random_start(table: VectorTable, k: int, seed: int) -> np.ndarray:
     """A k-means++ start, drawn from ``START_SAMPLE`` random vectors, or three per centre if that is more."""
-    return spread_out_centres(table.sample(max(START_SAMPLE, 3 * k), seed), k, seed)
+    sample = sample_vectors(table.rows, table.key, table.width, max(START_SAMPLE, 3 * k), seed)
+    return spread_out_centres(sample, k, seed)
 
 
 def full_kmeans(
@@ -122,7 +123,7 @@ def full_kmeans(
             break
         for run, following in zip(means, _scan(table, [(means[run], centres[run]) for run in means])):
             moving = following.moved / max(table.count, 1)
-            log.debug("run %d, round %d: cost %.6f, then %.2f%% move", run, finished_rounds, costs[run][-1], 100 * moving)
+            log.debug("run %d, round %d: cost %.6f, %.2f%% move", run, finished_rounds, costs[run][-1], 100 * moving)
             if finished_rounds < max_rounds:
                 costs[run].append(following.cost)
             if moving <= tolerance or finished_rounds == max_rounds:
@@ -186,8 +187,8 @@ def refine_labels(table: VectorTable, label: str, report_cost: Callable[[int, fl
 
 def restarted_kmeans(table: VectorTable, k: int, runs: int, seed: int) -> DataFrame:
     """Each row's ``cluster`` in every ``run`` from a start of its own, with the run's ``cost`` and ``is_best``."""
-    seeds = range(seed, seed + runs)
-    fits = full_kmeans(table, list(concurrent_map(table.rows.sparkSession, partial(random_start, table, k), seeds, runs)))
+    starts = concurrent_map(table.rows.sparkSession, partial(random_start, table, k), range(seed, seed + runs), runs)
+    fits = full_kmeans(table, list(starts))
     costs = [fit.clusters.within() for fit in fits]
 
     def outcome(run: int) -> DataFrame:

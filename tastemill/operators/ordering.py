@@ -48,7 +48,7 @@ def with_running_totals(rows: DataFrame, order: Order, **counts: Column) -> Data
 
 def top_ranked(rows: DataFrame, order: Order, n: int) -> DataFrame:
     """The first ``n`` rows in ``order``, with a ``rank`` from 1. No task passes on more than ``n`` rows."""
-    return rows.orderBy(*order).limit(n).withColumn("rank", (F.monotonically_increasing_id() + 1).cast("int"))
+    return rows.orderBy(*order).limit(n).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
 def top_per_group(rows: DataFrame, group: str, order: Order, n: int) -> DataFrame:

@@ -21,7 +21,12 @@ VALIDATION_TENTHS = 2
 
 def ratings_from_lines(checked: DataFrame) -> DataFrame:
     """Add up the valid ones of checked tuple-text lines per user and song."""
-    totals = accepted(checked).groupBy(*INDEX_PAIR).agg(F.sum("plays").alias("plays"))
+    return ratings_from_plays(accepted(checked))
+
+
+def ratings_from_plays(records: DataFrame) -> DataFrame:
+    """Add up play records per user and song."""
+    totals = records.groupBy(*INDEX_PAIR).agg(F.sum("plays").alias("plays"))
     return totals.withColumn("preference", preference(F.col("plays")))
 
 
@@ -44,7 +49,8 @@ def set_size_measures() -> dict[str, Column]:
 
 def by_side(ratings: DataFrame, *kept: str) -> DataFrame:
     """Each rating twice, as ``side`` and ``idx`` of its user and of its song, with the ``kept`` columns."""
-    return ratings.unpivot(list(kept), [F.col("user_idx").alias("user"), F.col("song_idx").alias("song")], "side", "idx")
+    sides = [F.col("user_idx").alias("user"), F.col("song_idx").alias("song")]
+    return ratings.unpivot(list(kept), sides, "side", "idx")
 
 
 def profile_lines(checked: DataFrame) -> DataFrame:

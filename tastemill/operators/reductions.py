@@ -44,7 +44,8 @@ def sum_over_tasks(
 
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(addends(batches, shared.value), np.zeros(shape)).ravel()
-        yield _as_batch({start: total[start : start + _SLICE_NUMBERS] for start in range(0, total.size, _SLICE_NUMBERS)})
+        starts = range(0, total.size, _SLICE_NUMBERS)
+        yield _as_batch({start: total[start : start + _SLICE_NUMBERS] for start in starts})
 
     slices = rows.mapInArrow(sum_task, _SLICE_SCHEMA)
     if tasks is None or tasks * size > DIRECT_BYTES:

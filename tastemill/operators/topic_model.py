@@ -14,7 +14,7 @@ from tastemill.kernels.rows import as_rows
 from tastemill.operators.centres import with_nearest_centre
 from tastemill.operators.features import Corpus, Vocabulary
 from tastemill.operators.post_space import PostSpace, post_corpus
-from tastemill.sources.store import Store, publish
+from tastemill.sources.store import Store, Version, publish
 from tastemill.sources.tables import small_table
 
 _VOCABULARY_SCHEMA = "term string, idf double"
@@ -44,7 +44,7 @@ class TopicModel:
         name = constant(self.names, "array<string>")[F.col("cluster")]
         return with_nearest_centre(vectors, self.centres).select("post_id", name.alias("cluster"), "squared_distance")
 
-    def save(self, spark: SparkSession, path: str, mode: str = "error") -> None:
+    def save(self, spark: SparkSession, path: str, mode: str = "error") -> Version:
         """Publish the tables ``vocabulary`` and ``centres`` at ``path``."""
         weighted_terms = zip(self.vocabulary.terms.to_pylist(), self.vocabulary.idf)
         with publish(spark, path, mode) as output:
@@ -52,6 +52,7 @@ class TopicModel:
                 vocabulary=small_table(spark, weighted_terms, _VOCABULARY_SCHEMA),
                 centres=small_table(spark, zip(self.names, self.centres), _CENTRES_SCHEMA),
             )
+        return output
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TopicModel:

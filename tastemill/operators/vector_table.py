@@ -28,6 +28,12 @@ def usable_vectors(rows: DataFrame, column: str, width: int) -> DataFrame:
     return usable.withColumnRenamed(column, "vector").withColumn("vector", F.col("vector").cast("array<double>"))
 
 
+def sample_vectors(rows: DataFrame, key: str, width: int, size: int, seed: int) -> Rows:
+    """The vectors of ``size`` random rows; the same for a seed however the rows are divided."""
+    drawn = rows.select(key, "vector").orderBy(draw(key, seed), key).limit(size)
+    return as_rows(drawn.toArrow()["vector"], width)
+
+
 @dataclass(frozen=True)
 class VectorTable:
     """``count`` rows, each with a unique ``key`` and a dense or sparse ``vector`` of ``width`` entries."""
@@ -60,11 +66,6 @@ class VectorTable:
             for number, count in enumerate(seen.values())
         ]
 
-    def sample(self, size: int, seed: int) -> Rows:
-        """The vectors of ``size`` random rows; the same for a seed however the table is divided."""
-        drawn = self.rows.orderBy(draw(self.key, seed), self.key).limit(size).select("vector")
-        return as_rows(drawn.toArrow()["vector"], self.width)
-
     def total(
         self, addends: Callable[[Iterator[Rows], Any], Iterable[np.ndarray]], shape: tuple[int, ...], model: Any = None
     ) -> np.ndarray:

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.concurrency import concurrent_map
+from tastemill.concurrency import concurrent_map, together
 from tastemill.operators.dictionaries import build_dictionaries
 from tastemill.operators.factors import FactorModel, Setting
 from tastemill.operators.joins import lookup
@@ -100,11 +100,10 @@ def _list(encoded: Version, model: FactorModel, tracks: DataFrame, n: int, outpu
     ratings = encoded.read("ratings")
     fans = ratings.where(F.col("preference") == 1).select("user_idx").distinct()
     titled = encoded.read("songs").join(titles_by_id(tracks), "song_id")
-    users, songs = concurrent_map(
+    users, songs = together(
         ratings.sparkSession,
-        stage,
-        (model.users.join(fans, "user_idx").join(encoded.read("users"), "user_idx"), model.songs.join(titled, "song_idx")),
-        at_once=2,
+        lambda: stage(model.users.join(fans, "user_idx").join(encoded.read("users"), "user_idx")),
+        lambda: stage(model.songs.join(titled, "song_idx")),
     )
     # Song indexes follow the order of the ids, so ties fall to the lower id.
     lists = output.write("indexed_lists", top_songs(FactorModel(users, songs, model.rank), ratings, n))

@@ -14,9 +14,10 @@ from tastemill.operators.kmeans import RunningCentres, refine_labels, restarted_
 from tastemill.operators.lsa import fit_latent_space
 from tastemill.operators.topic_model import TopicModel
 from tastemill.operators.vector_table import VectorTable, usable_vectors
-from tastemill.plans.cluster import SEED, ClusterOptions, cluster_posts, compare_options
+from tastemill.plans.cluster import SEED, ClusterOptions, cluster_posts, compare_options, describe_clusters
 from tastemill.queries import inputs
 from tastemill.sources.scratch import new_folder
+from tastemill.sources.store import Version
 from tastemill.sources.tables import EMBEDDING_WIDTH, FACTOR_RANK, load, small_table
 from tastemill.streaming.documents import assign_posts, learn_centres
 from tastemill.streaming.feeds import replay
@@ -29,22 +30,27 @@ RESTARTS = 5
 
 def cluster_posts_minibatch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The default job: the posts of four categories, as TF-IDF vectors, under mini-batch k-means."""
-    return _clustered(spark, sf_dir, ClusterOptions(categories=inputs.DEFAULT_CATEGORIES))
+    return _cluster_job(spark, sf_dir, ClusterOptions(categories=inputs.DEFAULT_CATEGORIES)).read("clusters")
 
 
 def cluster_posts_kmeans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All posts, as TF-IDF vectors, under full k-means."""
-    return _clustered(spark, sf_dir, ClusterOptions(minibatch=False))
+    return _cluster_job(spark, sf_dir, ClusterOptions(minibatch=False)).read("clusters")
 
 
 def cluster_posts_lsa(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All posts, reduced to 20 latent coordinates, under mini-batch k-means."""
-    return _clustered(spark, sf_dir, ClusterOptions(lsa=COMPONENTS))
+    return _cluster_job(spark, sf_dir, ClusterOptions(lsa=COMPONENTS)).read("clusters")
 
 
 def cluster_posts_hashed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All posts, as hashed counts with IDF weights, under mini-batch k-means."""
-    return _clustered(spark, sf_dir, ClusterOptions(hashing=True))
+    return _cluster_job(spark, sf_dir, ClusterOptions(hashing=True)).read("clusters")
+
+
+def describe_post_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the default job found: each cluster's size, its main category with its share, and its 10 top terms."""
+    return describe_clusters(_cluster_job(spark, sf_dir, ClusterOptions(categories=inputs.DEFAULT_CATEGORIES)))
 
 
 def cluster_option_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -154,9 +160,9 @@ def stream_minibatch_centres(spark: SparkSession, sf_dir: str) -> DataFrame:
     return replay(embeddings, partial(learn_centres, k=max(n_labels, 1), width=EMBEDDING_WIDTH, seed=SEED))
 
 
-def _clustered(spark: SparkSession, sf_dir: str, options: ClusterOptions) -> DataFrame:
+def _cluster_job(spark: SparkSession, sf_dir: str, options: ClusterOptions) -> Version:
     posts, stop_words = inputs.posts(spark, sf_dir), inputs.stop_words(spark, sf_dir)
-    return cluster_posts(posts, stop_words, options, new_folder(spark, "clusters")).read("clusters")
+    return cluster_posts(posts, stop_words, options, new_folder(spark, "clusters"))
 
 
 def _embeddings(spark: SparkSession, sf_dir: str) -> VectorTable:

@@ -44,7 +44,8 @@ CLUSTER_AGREEMENT = f"""
     WITH {_ASSIGNED},
     counted AS (
         SELECT count(*) OVER () AS n, count(*) OVER (PARTITION BY label) AS in_label,
-               count(*) OVER (PARTITION BY cluster) AS in_cluster, count(*) OVER (PARTITION BY label, cluster) AS in_both
+               count(*) OVER (PARTITION BY cluster) AS in_cluster,
+               count(*) OVER (PARTITION BY label, cluster) AS in_both
         FROM assigned WHERE label IS NOT NULL
     ),
     sums AS (
@@ -103,7 +104,8 @@ STREAM_ASSIGN_POSTS = f"""
     ),
     distances AS (
         SELECT post_id, cluster,
-               (post_id IN (SELECT post_id FROM weights))::INTEGER + length - 2 * coalesce(product, 0) AS squared_distance
+               (post_id IN (SELECT post_id FROM weights))::INTEGER + length - 2 * coalesce(product, 0)
+                   AS squared_distance
         FROM (posts CROSS JOIN lengths) LEFT JOIN products USING (post_id, cluster)
     )
     SELECT * FROM distances

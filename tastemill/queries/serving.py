@@ -12,6 +12,7 @@ from tastemill.operators.model_quality import baseline_comparison, hit_rates, in
 from tastemill.operators.ratings import with_set_name
 from tastemill.operators.recommendations import closest_songs, report_lines, titled_top_songs, top_songs, unplayed_songs
 from tastemill.operators.titles import with_titles
+from tastemill.operators.training import folded_in
 from tastemill.plans.ingest import ingest_mapping, ingest_tracks
 from tastemill.plans.recommend import recommend_for_everyone, recommend_for_listeners
 from tastemill.queries import inputs
@@ -93,6 +94,12 @@ def recommend_from_saved_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     return output.read("lists")
 
 
+def recommend_from_play_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Titled lists from what the asking listeners like in their own play records, so new listeners get one too."""
+    requests, titles = load(spark, sf_dir, "profile_plays"), stage(inputs.titles(spark, sf_dir))
+    return titled_top_songs(folded_in(inputs.saved_model(spark, sf_dir), requests), requests, titles)
+
+
 def recommendation_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each asking listener's readable report: their play records, then their numbered recommendations."""
     requests, titles = load(spark, sf_dir, "profile_plays"), stage(inputs.titles(spark, sf_dir))

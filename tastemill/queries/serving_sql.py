@@ -101,7 +101,8 @@ TOP20_HIT_RATE = f"""
 
 UNSEEN_CANDIDATES = f"""
     WITH {TITLES}
-    SELECT user_idx, titles.song_idx FROM (SELECT DISTINCT user_idx FROM profile_plays WHERE user_idx IS NOT NULL), titles
+    SELECT user_idx, titles.song_idx
+    FROM (SELECT DISTINCT user_idx FROM profile_plays WHERE user_idx IS NOT NULL), titles
     EXCEPT SELECT user_idx, song_idx FROM profile_plays
 """
 
@@ -114,8 +115,10 @@ RECOMMENDATION_REPORT = f"""
     lines(user_idx, section, place, line) AS (
         SELECT DISTINCT user_idx, 1, 0, 'UserId ' || user_idx || ''' s play records: ' FROM profile_plays
         UNION ALL
-        SELECT user_idx, 2, song_idx, '"' || coalesce(title, 'None') || '" is played ' || coalesce(sum(plays), 0) || ' times'
-        FROM profile_plays LEFT JOIN titles USING (song_idx) WHERE song_idx IS NOT NULL GROUP BY user_idx, song_idx, title
+        SELECT user_idx, 2, song_idx,
+               '"' || coalesce(title, 'None') || '" is played ' || coalesce(sum(plays), 0) || ' times'
+        FROM profile_plays LEFT JOIN titles USING (song_idx) WHERE song_idx IS NOT NULL
+        GROUP BY user_idx, song_idx, title
         UNION ALL
         SELECT DISTINCT user_idx, 3, 0, 'Songs recommended for userid ' || user_idx || ':' FROM profile_plays
         UNION ALL

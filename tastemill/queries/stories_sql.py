@@ -37,7 +37,8 @@ _CLEANED = f"""{_STORIES},
     )"""
 
 STORY_HITS = f"""
-    WITH {_STORIES} SELECT page_id, position, title, url, points, num_comments, author, created_at_i, object_id FROM hits
+    WITH {_STORIES}
+    SELECT page_id, position, title, url, points, num_comments, author, created_at_i, object_id FROM hits
 """
 
 EXPORT_STORIES_CSV = f"""
@@ -50,7 +51,8 @@ EXPORT_STORIES_CSV = f"""
 STREAM_STORIES = f"WITH {_CLEANED} SELECT * FROM cleaned"
 
 UPSERT_STORIES = f"""
-    WITH {_STORIES} SELECT object_id, title, url, points, num_comments, author, created_at_i, page_id, n_hits FROM stories
+    WITH {_STORIES}
+    SELECT object_id, title, url, points, num_comments, author, created_at_i, page_id, n_hits FROM stories
 """
 
 PAGE_BOUNDARIES = f"""

@@ -17,6 +17,12 @@ RATING_STATS = f"""
     FROM ratings
 """
 
+SPLIT_SIZES = f"""WITH {RATINGS}
+    SELECT count(*) FILTER (set_name = 'training') AS n_training,
+           count(*) FILTER (set_name = 'validation') AS n_validation,
+           count(*) FILTER (set_name = 'test') AS n_test
+    FROM split"""
+
 COLD_START_COVERAGE = f"""
     WITH {RATINGS},
     marked AS (

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.sources.store import Store, Version, publish
-from tastemill.sources.tables import SCHEMAS
+from tastemill.sources.tables import SCHEMAS, read_table
 
 _LONGEST_FOLDER_NAME = 80
 
@@ -28,9 +28,13 @@ def write_corpus(posts: DataFrame, path: str, mode: str = "error") -> Version:
 
 
 def read_corpus(spark: SparkSession, path: str, categories: Sequence[str] | None = None) -> DataFrame:
-    """The stored posts of the named categories; all posts if none are named."""
-    posts = Store(spark, path).latest().read("posts", f"{SCHEMAS['posts']}, category_folder string")
-    if categories:
-        folders = [_folder_of(F.lit(category)) for category in categories]
-        posts = posts.where(F.col("category_folder").isin(folders) & F.col("category").isin(*categories))
-    return posts.drop("category_folder")
+    """The posts of the named categories, or all if none are named, from a stored corpus or plain Parquet files."""
+    store = Store(spark, path)
+    if store.versions:
+        posts = store.latest().read("posts", f"{SCHEMAS['posts']}, category_folder string")
+        if categories:
+            posts = posts.where(F.col("category_folder").isin([_folder_of(F.lit(name)) for name in categories]))
+        posts = posts.drop("category_folder")
+    else:
+        posts = read_table(spark, path, "posts")
+    return posts.where(F.col("category").isin(*categories)) if categories else posts

@@ -35,18 +35,20 @@ def count_lines_per_file(feed: Feed, output_path: str) -> DataFrame:
 def announce_preferences(feed: Feed, output_path: str, min_plays: int = LIKING_PLAYS) -> DataFrame:
     """Announce each user and song once, in the batch in which its plays reach ``min_plays``.
 
-    The running totals are the stream's state. They never expire, since a row may be any time late.
+    The running totals and the announced pairs are the stream's state, so a batch costs no more as
+    the history grows. They never expire, since a row may be any time late.
     """
     store = Store(feed.spark, output_path)
     plays = complete_triplets(feed.read("triplets")).where(F.col("plays") >= 1)
-    liked = plays.groupBy(*PAIR).agg(F.sum("plays").alias("plays")).where(F.col("plays") >= min_plays).select(*PAIR)
+    totals = plays.groupBy(*PAIR).agg(F.sum("plays").alias("plays"))
+    # Spark 4.1 cannot open the RocksDB states of both steps in one task. Another order of the keys parts them.
+    newly_liked = totals.where(F.col("plays") >= min_plays).select(*PAIR).dropDuplicates(["song_id", "user_id"])
 
-    def commit(label: str, updated: DataFrame) -> None:
-        announced = store.union("announcements", _ANNOUNCEMENT_SCHEMA)
+    def commit(label: str, announcements: DataFrame) -> None:
         with store.commit(label) as version:
-            version.write("announcements", updated.join(announced, list(PAIR), "anti"))
+            version.write("announcements", announcements)
 
-    feed.commit_batches(liked, store, commit)
+    feed.commit_batches(newly_liked, store, commit)
     return store.union("announcements", _ANNOUNCEMENT_SCHEMA)
 
 

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.session import build_session
+from tastemill.sources.tables import small_table
+from tests.settings import NO_BROADCASTS, NO_COALESCING, changed_settings
 
 
 @pytest.fixture(scope="session")
@@ -33,15 +36,14 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture
-def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
-    """Change settings of the session for one test."""
-    before: dict[str, str] = {}
+@pytest.fixture(scope="session")
+def table(spark: SparkSession) -> Callable[..., DataFrame]:
+    """Makes a DataFrame of some tuples and a schema."""
+    return partial(small_table, spark)
 
-    def change(name: str, value: str) -> None:
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
 
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+@pytest.fixture
+def like_a_cluster(spark: SparkSession) -> Iterator[None]:
+    """Nothing is small enough to be broadcast or to end up in a single partition."""
+    with changed_settings(spark, NO_BROADCASTS | NO_COALESCING):
+        yield

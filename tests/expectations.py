@@ -51,7 +51,8 @@ def stream_encode_triplets(result: pd.DataFrame, folder: str) -> None:
 
 def triplets_to_recommendations(result: pd.DataFrame, folder: str) -> None:
     pairs = frame(f"WITH {inputs_sql.PAIRS} SELECT *, plays >= 3 AS liked FROM pairs", folder)
-    titles = frame(f"FROM ({serving_sql.SCAN_TRACK_LINES}) ORDER BY track_id, title", folder).groupby("song_id").title.first()
+    tracks = frame(f"FROM ({serving_sql.SCAN_TRACK_LINES}) ORDER BY track_id, title", folder)
+    titles = tracks.groupby("song_id").title.first()
     ratings = Ratings(pairs, "user_id", "song_id")
     liked = ratings.matrix("liked")
     users, songs = brute.fit_factors(liked)
@@ -84,7 +85,8 @@ def predict_held_out(result: pd.DataFrame, folder: str) -> None:
     split = brute.split_ratings(folder)
     training = Ratings(split[split.set_name == "training"])
     held_out = split[split.set_name != "training"]
-    expected = held_out.assign(score=training.scores(*brute.fit_factors(training.matrix("preference")), held_out)).dropna()
+    model = brute.fit_factors(training.matrix("preference"))
+    expected = held_out.assign(score=training.scores(*model, held_out)).dropna()
     both = result.merge(expected, on=["user_idx", "song_idx", "set_name", "preference"], suffixes=("", "_expected"))
     assert len(result) == len(both) == len(expected)
     assert np.isfinite(both.score).all()
@@ -126,10 +128,27 @@ def approx_recommend_all_users(result: pd.DataFrame, folder: str) -> None:
     _assert_ranked(result, "user_idx", "song_idx")
     assert result.groupby("user_idx").size().to_dict() == exact.size().to_dict()
     assert result.merge(brute.split_ratings(folder)).empty
-    assert_allclose(result.score, (users.loc[result.user_idx].to_numpy() * songs.loc[result.song_idx]).sum(axis=1), atol=1e-12)
+    products = users.loc[result.user_idx].to_numpy() * songs.loc[result.song_idx]
+    assert_allclose(result.score, products.sum(axis=1), atol=1e-12)
     assert np.mean(result.score.to_numpy() >= exact.min()[result.user_idx].to_numpy() - 1e-12) >= 0.9
 
 
+def recommend_from_play_records(result: pd.DataFrame, folder: str) -> None:
+    records = frame("FROM profile_plays WHERE user_idx IS NOT NULL AND song_idx IS NOT NULL", folder)
+    songs, titles = brute.saved_vectors(folder, "song"), frame(serving_sql.SONG_TITLES, folder).set_index("song_idx")
+    plays = records.groupby(["user_idx", "song_idx"]).plays.sum().unstack().reindex(columns=songs.index)
+    plays = plays[(plays >= 3).any(axis=1)]
+    scores = brute.best_vectors((plays >= 3).to_numpy(float), songs.to_numpy()) @ songs.T
+    scores = scores.set_axis(plays.index).where(plays.isna() & songs.index.isin(titles.index))
+
+    _assert_ranked(result, "user_idx", "song_idx")
+    assert set(result.user_idx) == set(plays.index)
+    assert result.title.tolist() == titles.title[result.song_idx].tolist()
+    for user, listed in result.sort_values("rank").groupby("user_idx"):
+        assert_allclose(listed.score, scores.loc[user].dropna().nlargest(20), atol=1e-12)
+        assert_allclose(listed.score, scores.loc[user, listed.song_idx], atol=1e-12)
+
+
 def shuffle_corpus(result: pd.DataFrame, folder: str) -> None:
     _by_post(result, documents(folder))
     assert sorted(result.position) == list(range(len(result)))
@@ -149,6 +168,17 @@ def cluster_posts_minibatch(result: pd.DataFrame, folder: str) -> None:
     _assert_clustered(result, documents(folder, FOUR_CATEGORIES), settled=0.9)
 
 
+def describe_post_clusters(result: pd.DataFrame, folder: str) -> None:
+    posts = documents(folder, FOUR_CATEGORIES)
+    names, centres = posts.category_means(posts.vectors)
+    assert result.cluster.is_unique and result.n_posts.sum() == len(posts.ids)
+    assert result.main_share.between(1 / len(names), 1).all() and set(result.main_category) <= set(names)
+    assert all(len(set(terms) & set(posts.features)) == 10 for terms in result.top_terms)
+    clearest = result.loc[(result.n_posts * result.main_share**4).idxmax()]
+    typical = pd.DataFrame(centres, names, posts.features).loc[clearest.main_category].nlargest(10)
+    assert len(set(clearest.top_terms) & set(typical.index)) >= 3
+
+
 def cluster_posts_kmeans(result: pd.DataFrame, folder: str) -> None:
     _assert_clustered(result, documents(folder), settled=0.98)
 
@@ -165,15 +195,16 @@ def cluster_posts_lsa(result: pd.DataFrame, folder: str) -> None:
 
 
 def cluster_story_titles(result: pd.DataFrame, folder: str) -> None:
-    as_posts = f"SELECT object_id AS post_id, NULL::VARCHAR AS category, title AS body FROM ({stories_sql.UPSERT_STORIES})"
-    titles = documents(folder, as_posts)
+    as_posts = "SELECT object_id AS post_id, NULL::VARCHAR AS category, title AS body"
+    titles = documents(folder, f"{as_posts} FROM ({stories_sql.UPSERT_STORIES})")
     assert sorted(result.object_id) == sorted(titles.ids)
     result = result.set_index("object_id").loc[titles.ids]
     assert result.n_terms.tolist() == np.count_nonzero(titles.vectors, axis=1).tolist()
     assert result.cluster.isna().tolist() == (result.n_terms == 0).tolist()
     points, clusters = titles.vectors[result.n_terms > 0], result.cluster.dropna()
     assert clusters.between(0, 7).all() and brute.settled_share(points, clusters) >= 0.98
-    assert len(points) <= 50 or brute.between_squares(points, clusters) >= 10 / len(points) * brute.total_squares(points)
+    if len(points) > 50:
+        assert brute.between_squares(points, clusters) >= 10 / len(points) * brute.total_squares(points)
 
 
 def cluster_option_comparison(result: pd.DataFrame, folder: str) -> None:

@@ -1,31 +1,57 @@
-"""Every ready-made query, and how its result is judged: by its SQL if it has one, else by its expectation."""
+"""Running the ready-made queries side by side, and judging a result by the query's SQL or else its expectation."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from dataclasses import dataclass
 from importlib import import_module
 
 import pyarrow as pa
+import pytest
+from pyspark.sql import SparkSession
 
-from tastemill.queries import clusters, plays, serving, stories, text, training
+from tastemill.queries.catalogue import QUERIES
 from tests import expectations
 from tests.comparing import assert_same_rows, run_sql
 
-QUERIES: dict[str, Callable] = {
-    name: query
-    for module in (plays, training, serving, stories, text, clusters)
-    for name, query in vars(module).items()
-    if getattr(query, "__module__", None) == module.__name__ and not name.startswith("_")
-}
+QUERIES_AT_ONCE = 6
+
+
+@dataclass(frozen=True)
+class Results:
+    """The results of queries that are running over a ``folder`` of tables."""
+
+    folder: str
+    running: dict[str, Future]
+
+    def __getitem__(self, name: str) -> pa.Table:
+        return self.running[name].result()
+
+    def assert_right(self, name: str) -> None:
+        sql = sql_of(name)
+        if sql:
+            assert_same_rows(self[name], run_sql(sql, self.folder))
+        else:
+            getattr(expectations, name)(self[name].to_pandas(), self.folder)
 
 
 def sql_of(name: str) -> str | None:
     return getattr(import_module(f"{QUERIES[name].__module__}_sql"), name.upper(), None)
 
 
-def assert_right(name: str, result: pa.Table, folder: str) -> None:
-    sql = sql_of(name)
-    if sql:
-        assert_same_rows(result, run_sql(sql, folder))
-    else:
-        getattr(expectations, name)(result.to_pandas(), folder)
+@contextmanager
+def running_queries(spark: SparkSession, folder: str, request: pytest.FixtureRequest) -> Iterator[Results]:
+    """Start the queries that the selected tests of the requesting module have as their parameter ``name``."""
+    selected = (item for item in request.session.items if item.module is request.module and hasattr(item, "callspec"))
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+
+    def run(name: str) -> pa.Table:
+        return QUERIES[name](spark, folder).toArrow()
+
+    with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+        try:
+            yield Results(folder, {name: pool.submit(run, name) for name in names})
+        finally:
+            pool.shutdown(cancel_futures=True)

@@ -2,10 +2,16 @@
 
 import pytest
 
-from tests.query_checks import QUERIES, assert_right
+from tastemill.queries.catalogue import QUERIES
+from tests.query_checks import running_queries
+
+
+@pytest.fixture(scope="module")
+def results(spark, data_root, request):
+    with running_queries(spark, str(data_root / "sf0.01"), request) as running:
+        yield running
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_on_sample_tables(spark, data_root, name):
-    folder = str(data_root / "sf0.01")
-    assert_right(name, QUERIES[name](spark, folder).toArrow(), folder)
+def test_query_on_sample_tables(results, name):
+    results.assert_right(name)
