@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from types import ModuleType
 from typing import Any
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.operators.features import stop_list
@@ -64,11 +65,13 @@ def number(kind: type, least: float, most: float = float("inf")) -> Callable[[st
 
 
 def stop_words(spark: SparkSession, args: Namespace) -> list[str]:
-    """The words that the ``STOP_WORDS`` argument names."""
-    return stop_list(read_table(spark, args.stop_words, "stop_words")) if args.stop_words else []
+    """The words that the ``STOP_WORDS`` argument names, or else MLlib's English ones."""
+    if args.stop_words:
+        return stop_list(read_table(spark, args.stop_words, "stop_words"))
+    return StopWordsRemover.loadDefaultStopWords("english")
 
 
 OUTPUT = argument("output", help="where to publish the result")
 SAVE_MODE = argument("--mode", choices=SAVE_MODES, default="error", help="what to do if the output exists")
-STOP_WORDS = argument("--stop-words", metavar="PATH", help="Parquet files with the column 'word'; by default none")
+STOP_WORDS = argument("--stop-words", metavar="PATH", help="Parquet files with the column 'word' (default: English)")
 TRIPLETS = argument("triplets", help="Parquet files of user_id, song_id, plays and delivery")

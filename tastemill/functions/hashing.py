@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def digest_number(text: Column, digits: int = 8) -> Column:
-    """The first hex ``digits`` of the text's MD5 digest, as a number that any other tool can reproduce."""
-    return F.conv(F.md5(text).substr(1, digits), 16, 10).cast("bigint")
+def digest_number(text: Column) -> Column:
+    """The first 32 bits of the text's MD5 digest, as a number that any other tool can reproduce."""
+    return F.conv(F.md5(text).substr(1, 8), 16, 10).cast("bigint")
 
 
 def draw(key: Column | str, seed: int) -> Column:

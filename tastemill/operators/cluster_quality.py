@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.functions.hashing import digest_number
 from tastemill.functions.vectors import explode_sparse
 from tastemill.kernels.centres import TIE_DECIMALS
 from tastemill.kernels.products import InvertedIndex
 from tastemill.kernels.rows import Rows, SparseRows, as_rows
 from tastemill.operators.centres import group_by_label
 from tastemill.operators.features import Vocabulary
-from tastemill.operators.ordering import top_per_group
+from tastemill.operators.ordering import least_drawn, top_per_group
 from tastemill.operators.reductions import require_model_size
 from tastemill.operators.vector_table import VectorTable
 
@@ -76,8 +75,9 @@ def sampled_silhouettes(table: VectorTable, label: str, size: int = SILHOUETTE_S
     """
     require_model_size((size, size))
     width = table.width
-    labelled = table.rows.where(F.col(label).isNotNull())
-    sample = labelled.orderBy(F.md5(F.col(table.key).cast("string")), table.key).limit(size).select(label, "vector")
+    labelled, key = table.rows.where(F.col(label).isNotNull()), F.col(table.key).cast("string")
+    drawn = least_drawn(labelled, labelled.count(), size, digest_number(key) / 2**32, F.md5(key))
+    sample = drawn.select(label, "vector")
 
     def measure(sample: pa.Table) -> pa.Table:
         labels = sample[label].combine_chunks()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.concurrency import concurrent_map
-from tastemill.operators.joins import lookup
+from tastemill.operators.joins import lookup, narrowed
 from tastemill.operators.ordering import with_position
 
 SIDES = ("user", "song")
@@ -38,6 +38,10 @@ class Dictionaries(NamedTuple):
         """Add ``user_idx`` and ``song_idx`` to rows that have both ids."""
         return lookup(triplets, **{f"{side}_id": self.of(side).select(f"{side}_id", f"{side}_idx") for side in SIDES})
 
+    def narrowed_to(self, triplets: DataFrame) -> Dictionaries:
+        """At least the entries that ``triplets`` refer to."""
+        return self.per_side(triplets.sparkSession, lambda side: narrowed(self.of(side), triplets, f"{side}_id"))
+
     def stacked(self) -> DataFrame:
         """Both dictionaries as one table of ``side``, ``raw_id`` and ``idx``."""
         users, songs = (
@@ -69,17 +73,18 @@ def build_dictionaries(triplets: DataFrame) -> Dictionaries:
     return Dictionaries.per_side(triplets.sparkSession, number)
 
 
-def new_entries(triplets: DataFrame, known: Dictionaries) -> Dictionaries:
+def new_entries(triplets: DataFrame, known: Dictionaries, met: Dictionaries | None = None) -> Dictionaries:
     """Entries for the ids of ``triplets`` that the stored ``known`` lacks, with the next free indexes.
 
     They are ordered by ``first_delivery`` and then by id, so numbering several deliveries at once
-    gives what numbering them one after the other would.
+    gives what numbering them one after the other would. ``met`` is ``known`` narrowed to the triplets.
     """
 
     def number(side: str) -> DataFrame:
         raw_id, idx = f"{side}_id", f"{side}_idx"
         arrived = triplets.groupBy(raw_id).agg(F.min("delivery").alias("first_delivery"))
-        numbered = with_position(arrived.join(known.of(side), raw_id, "anti"), ["first_delivery", raw_id], idx)
+        unknown = arrived.join((met or known).of(side), raw_id, "anti")
+        numbered = with_position(unknown, ["first_delivery", raw_id], idx)
         return numbered.select(raw_id, (F.col(idx) + known.of(side).count()).alias(idx), "first_delivery")
 
     return Dictionaries.per_side(triplets.sparkSession, number)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.errors import MissingInputError
 from tastemill.functions.vectors import dot, zeros
-from tastemill.operators.joins import lookup
+from tastemill.operators.joins import lookup, narrowed
 from tastemill.sources.filesystem import Folder, required_input
 from tastemill.sources.store import Store, Version, publish
 from tastemill.sources.tables import SCHEMAS
@@ -52,6 +52,11 @@ class FactorModel:
         )
         return scored.select(*pairs.columns, dot("_user", "_song", self.rank).alias("score"))
 
+    def narrowed_to(self, pairs: DataFrame) -> FactorModel:
+        """At least the vectors that ``pairs`` refer to."""
+        users, songs = narrowed(self.users, pairs, "user_idx"), narrowed(self.songs, pairs, "song_idx")
+        return replace(self, users=users, songs=songs)
+
     def write(self, version: Version) -> FactorModel:
         """Store vectors and setting in ``version``, and return the model as stored."""
         version.write_all(user_factors=self.users, song_factors=self.songs)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.partitioning import broadcast_threshold, estimated_bytes
+from tastemill.sources.scratch import stage
 
 HOT_SHARE = 0.005
 SALTS = 128
@@ -31,6 +32,16 @@ def lookup(facts: DataFrame, how: str = "inner", **dimensions: DataFrame) -> Dat
     return facts
 
 
+def narrowed(dimension: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """A large ``dimension`` without the keys that ``batch`` lacks, so that a small batch need not shuffle all of it.
+
+    The batch's keys are stored first. Spark then knows their true size and broadcasts them only if they fit.
+    """
+    if estimated_bytes(dimension) <= broadcast_threshold(dimension):
+        return dimension
+    return stage(dimension.join(stage(batch.select(key).distinct()), key, "semi"))
+
+
 def hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[str, list[int]]:
     """Per key column, the hashes of at most ``1 / HOT_SHARE`` values, among them all the hot ones."""
     if not keys:

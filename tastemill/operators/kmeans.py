@@ -102,7 +102,7 @@ def as_one_group(table: VectorTable) -> Groups:
 
 def random_start(table: VectorTable, k: int, seed: int) -> np.ndarray:
     """A k-means++ start, drawn from ``START_SAMPLE`` random vectors, or three per centre if that is more."""
-    sample = sample_vectors(table.rows, table.key, table.width, max(START_SAMPLE, 3 * k), seed)
+    sample = sample_vectors(table.rows, table.key, table.width, table.count, max(START_SAMPLE, 3 * k), seed)
     return spread_out_centres(sample, k, seed)
 
 

@@ -51,6 +51,15 @@ def top_ranked(rows: DataFrame, order: Order, n: int) -> DataFrame:
     return rows.orderBy(*order).limit(n).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
+def least_drawn(rows: DataFrame, count: int, size: int, draw: Column, *tie_breaks: Column | str) -> DataFrame:
+    """A sample: the ``size`` of ``count`` rows with the least ``draw``, a pseudo-random number between 0 and 1.
+
+    A plain limit would gather ``size`` rows from every task. Only about twice ``size`` rows in all
+    pass the filter here, and the chance that too few do is below 1e-40.
+    """
+    return rows.where(draw * count < 2 * size + 200).orderBy(draw, *tie_breaks).limit(size)
+
+
 def top_per_group(rows: DataFrame, group: str, order: Order, n: int) -> DataFrame:
     """Each group's first ``n`` rows in ``order``, with a ``rank`` from 1.
 

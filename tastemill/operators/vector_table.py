@@ -13,13 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tastemill.functions.hashing import draw
+from tastemill.functions.hashing import draw, uniform_draw
 from tastemill.functions.vectors import is_finite
 from tastemill.kernels.rows import Rows, as_rows
+from tastemill.operators.ordering import least_drawn
 from tastemill.operators.reductions import sum_over_tasks
 from tastemill.sources.scratch import checkpoint_measuring, stage_measuring
 
+# On every pass each task starts up and hands in sums of the model's size. So a small table is read
+# by few tasks, and a huge one by long tasks: at most this many, or two per core if that is more.
 ENTRIES_WORTH_A_TASK = 200_000
+MOST_TASKS = 2000
 
 
 def usable_vectors(rows: DataFrame, column: str, width: int) -> DataFrame:
@@ -28,9 +32,9 @@ def usable_vectors(rows: DataFrame, column: str, width: int) -> DataFrame:
     return usable.withColumnRenamed(column, "vector").withColumn("vector", F.col("vector").cast("array<double>"))
 
 
-def sample_vectors(rows: DataFrame, key: str, width: int, size: int, seed: int) -> Rows:
-    """The vectors of ``size`` random rows; the same for a seed however the rows are divided."""
-    drawn = rows.select(key, "vector").orderBy(draw(key, seed), key).limit(size)
+def sample_vectors(rows: DataFrame, key: str, width: int, count: int, size: int, seed: int) -> Rows:
+    """The vectors of ``size`` random rows out of ``count``; the same for a seed however the rows are divided."""
+    drawn = least_drawn(rows.select(key, "vector"), count, size, uniform_draw(key, seed), key)
     return as_rows(drawn.toArrow()["vector"], width)
 
 
@@ -53,9 +57,9 @@ class VectorTable:
         is_sparse = isinstance(rows.schema["vector"].dataType, StructType)
         entries = F.size("vector.values" if is_sparse else "vector") + 1
         stored, seen = checkpoint_measuring(rows, count=F.count("*"), entries=F.sum(entries))
-        # A task's start-up is paid on every pass, so a small table is read by few of them.
-        tasks = max(min(stored.rdd.getNumPartitions(), math.ceil((seen["entries"] or 0) / ENTRIES_WORTH_A_TASK)), 1)
-        return cls(stored, key, width, seen["count"], tasks)
+        worthwhile = math.ceil((seen["entries"] or 0) / ENTRIES_WORTH_A_TASK)
+        most = max(MOST_TASKS, 2 * rows.sparkSession.sparkContext.defaultParallelism)
+        return cls(stored, key, width, seen["count"], max(min(stored.rdd.getNumPartitions(), worthwhile, most), 1))
 
     def divided(self, part: Column, n_parts: int) -> list[VectorTable]:
         """The rows whose ``part`` is 0, 1 and so on. They are filed by part, so reading one skips the others."""

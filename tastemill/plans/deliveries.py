@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.concurrency import together
+from tastemill.errors import JobError
 from tastemill.operators.dictionaries import ENTRY_SCHEMA, Dictionaries, new_entries
 from tastemill.operators.play_profiles import SKETCH_SCHEMA, delivery_sketches, distinct_estimates
 from tastemill.operators.plays import TOTALS_SCHEMA, as_totals, check_triplets, combine_totals, complete_triplets
@@ -64,8 +65,10 @@ def summarise_deliveries(triplets: DataFrame, path: str) -> DataFrame:
 
 
 def _pending(triplets: DataFrame, store: Store) -> list[int]:
-    deliveries = sorted(delivery for (delivery,) in triplets.select("delivery").distinct().collect())
-    return [delivery for delivery in deliveries if not store.has(_label(delivery))]
+    deliveries = [delivery for (delivery,) in triplets.select("delivery").distinct().collect()]
+    if None in deliveries:
+        raise JobError("some triplets have no delivery number, without which they cannot be taken exactly once")
+    return [delivery for delivery in sorted(deliveries) if not store.has(_label(delivery))]
 
 
 def _label(delivery: int) -> str:

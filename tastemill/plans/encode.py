@@ -12,6 +12,7 @@ from tastemill.sources.records import (
     check_fit_for_tuple_text,
     check_triplet_lines,
     encoded_line,
+    keeping_only_if_rejected,
     mapping_line,
     rejected,
     rejected_lines,
@@ -28,10 +29,11 @@ def encode_play_files(
     """Publish the dictionaries ``users`` and ``songs``, the indexed ``triplets`` and a ``quarantine``."""
     with publish(spark, output_path, mode) as output:
         checked = check_triplet_lines(read_lines(spark, source), separator)
-        triplets = _set_aside(checked, accepted(checked).select("user_id", "song_id", "plays"), output)
+        checked = stage(keeping_only_if_rejected(checked, "line"))
+        triplets = accepted(checked).select("user_id", "song_id", "plays")
         dictionaries = build_dictionaries(triplets)
         encoded = dictionaries.encode(triplets).select("user_idx", "user_id", "song_id", "plays", "song_idx")
-        output.write_all(**dictionaries._asdict(), triplets=encoded)
+        output.write_all(**dictionaries._asdict(), triplets=encoded, quarantine=rejected_lines(checked))
     return output
 
 
@@ -40,11 +42,10 @@ def index_play_lines(
 ) -> Version:
     """Publish ``lines``, each valid one under its user's index and again under its song's, and a ``quarantine``."""
     with publish(spark, output_path, mode) as output:
-        checked = check_triplet_lines(read_lines(spark, source), separator)
-        valid = accepted(checked).select("user_id", "song_id", stripped("line").alias("line"))
-        lines = _set_aside(checked, valid, output)
+        checked = stage(check_triplet_lines(read_lines(spark, source), separator))
+        lines = accepted(checked).select("user_id", "song_id", stripped("line").alias("line"))
         indexed = by_side(build_dictionaries(lines).encode(lines), "line")
-        output.write("lines", indexed.select("side", "idx", "line"))
+        output.write_all(lines=indexed.select("side", "idx", "line"), quarantine=rejected_lines(checked))
     return output
 
 
@@ -66,9 +67,3 @@ def export_tuple_text(triplets: DataFrame, output_path: str, mode: str = "error"
             lambda: output.write("quarantine", rejected(checked)),
         )
     return output
-
-
-def _set_aside(checked: DataFrame, valid: DataFrame, output: Version) -> DataFrame:
-    """Quarantine the bad lines and stage the ``valid`` ones, so that later passes parse no text."""
-    steps = lambda: stage(valid), lambda: output.write("quarantine", rejected_lines(checked))
-    return together(checked.sparkSession, *steps)[0]

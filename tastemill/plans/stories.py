@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from itertools import pairwise
 
@@ -20,9 +21,13 @@ from tastemill.operators.stories import (
     unreadable_pages,
 )
 from tastemill.sources.merged_table import MergedTable
+from tastemill.sources.records import keeping_only_if_rejected
+from tastemill.sources.scratch import stage
 from tastemill.sources.store import Version, publish
 from tastemill.sources.story_files import read_pages, write_stories_csv
 
+log = logging.getLogger(__name__)
+
 _BATCH_LABEL = "through-page-"
 
 
@@ -40,7 +45,7 @@ def export_stories(spark: SparkSession, input_path: str, output_path: str) -> Ve
     Hits that name no story are kept in ``quarantined_hits``.
     """
     with publish(spark, output_path, "overwrite") as output:
-        checked = check_pages(read_pages(spark, input_path))
+        checked = stage(keeping_only_if_rejected(check_pages(read_pages(spark, input_path)), "body"))
         hits = page_hits(checked)
         together(
             spark,
@@ -70,8 +75,11 @@ def merge_pages(pages: DataFrame, path: str, n_batches: int = 3) -> DataFrame:
     """
     table = story_table(pages.sparkSession, path)
     if table.store.versions:
-        pages = pages.where(F.col("page_id") > int(table.store.latest().label.removeprefix(_BATCH_LABEL)))
-    first, last = pages.agg(F.min("page_id"), F.max("page_id")).first()
+        merged_through = int(table.store.latest().label.removeprefix(_BATCH_LABEL))
+        pages = pages.where(F.isnull("page_id") | (F.col("page_id") > merged_through))
+    first, last, unnumbered = pages.agg(F.min("page_id"), F.max("page_id"), F.count_if(F.isnull("page_id"))).first()
+    if unnumbered:
+        log.warning("%d records have no page_id, belong to no batch and are left out", unnumbered)
     for low, high in pairwise(_cuts(first, last, n_batches) if first is not None else ()):
         merge_page_batch(table, f"{_BATCH_LABEL}{high - 1}", pages.where(F.col("page_id").between(low, high - 1)))
     return table.read()

@@ -43,6 +43,11 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
     return rejected(checked).select(*(name for name in checked.columns if name in _PROVENANCE))
 
 
+def keeping_only_if_rejected(checked: DataFrame, raw: str) -> DataFrame:
+    """Empty the bulky column ``raw`` in the rows without a fault, so that all rows are cheap to store."""
+    return checked.withColumn(raw, F.when(F.col("status") != OK, F.col(raw)))
+
+
 def stripped(line: Column | str) -> Column:
     """A line without its outer blanks."""
     return F.btrim(line, F.lit(OUTER_BLANKS))

@@ -10,7 +10,7 @@ from tastemill.sources.filesystem import required_input
 
 
 class TextFiles(NamedTuple):
-    """A path together with the text that ends its lines. A plain path means line feeds."""
+    """A path together with the text that ends its lines. A plain path is read with any of LF, CRLF and CR."""
 
     path: str
     line_end: str = "\n"
@@ -21,7 +21,7 @@ TextSource = str | TextFiles
 
 def read_lines(spark: SparkSession, source: TextSource) -> DataFrame:
     """``file_name`` and ``line`` of every line of a file, folder or glob."""
-    path, line_end = source if isinstance(source, TextFiles) else TextFiles(source)
+    path, line_end = source if isinstance(source, TextFiles) else (source, None)
     with required_input(path):
         lines = spark.read.schema("line string").text(path, lineSep=line_end)
     return lines.select("_metadata.file_name", "line")

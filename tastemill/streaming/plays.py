@@ -57,10 +57,12 @@ def encode_arrivals(feed: Feed, output_path: str) -> DataFrame:
     store = Store(feed.spark, output_path)
 
     def commit(label: str, triplets: DataFrame) -> None:
-        known = store.union("entries", ENTRY_SCHEMA)
-        added = new_entries(triplets, Dictionaries.unstacked(known)).stacked()
+        known = Dictionaries.unstacked(store.union("entries", ENTRY_SCHEMA))
+        met = known.narrowed_to(triplets)
+        added = new_entries(triplets, known, met)
+        extended = Dictionaries(*map(DataFrame.unionByName, met, added))
         with store.commit(label) as version:
-            version.write_all(entries=added, triplets=Dictionaries.unstacked(known.unionByName(added)).encode(triplets))
+            version.write_all(entries=added.stacked(), triplets=extended.encode(triplets))
 
     feed.commit_batches(complete_triplets(feed.read("triplets")), store, commit)
     return store.union("triplets", _ENCODED_SCHEMA)
@@ -72,14 +74,15 @@ def monitor_model_error(feed: Feed, output_path: str, model: FactorModel) -> Dat
 
     def commit(label: str, lines: DataFrame) -> None:
         checked = check_encoded_lines(lines)
-        error = F.col("score") - preference(F.col("plays"))
-        scored = model.score(accepted(checked), "left").select(
+        valid, error = accepted(checked), F.col("score") - preference(F.col("plays"))
+        scored = model.narrowed_to(valid).score(valid, "left")
+        tallies = scored.select(
             "song_idx",
             F.lit(1).alias("n_lines"),
             F.col("score").isNotNull().cast("int").alias("n_scored"),
             (error * error).alias("squared_error"),
         )
-        errors.merge(label, scored, quarantine=rejected_lines(checked))
+        errors.merge(label, tallies, quarantine=rejected_lines(checked))
 
     feed.commit_batches(feed.read("encoded_lines"), errors.store, commit)
     rmse = F.sqrt(F.try_divide("squared_error", "n_scored"))

@@ -138,7 +138,7 @@ def test_commands_that_publish_a_table(spark, run, inputs, tmp_path, command, ta
         ("stream-story-days {inputs}/story_* {output}", "n_stories"),
         ("stream-terms {inputs}/posts* {output}", "idf"),
         ("stream-centres {inputs}/embeddings* {output} --clusters 2", "n_assigned"),
-        ("fit-topics {inputs}/posts.parquet {output}/m; stream-topics {output}/m {inputs}/posts* {output}/o", "cluster"),
+        ("fit-topics {inputs}/posts.parquet {output}; stream-topics {output} {inputs}/posts* {output}/o", "cluster"),
         ("query split_sizes {inputs}", "n_validation"),
     ],
 )

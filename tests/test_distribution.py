@@ -7,9 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemill.errors import ModelTooLargeError
+from tastemill.functions.hashing import uniform_draw
 from tastemill.operators import centres, features, reductions
 from tastemill.operators.joins import lookup
-from tastemill.operators.ordering import top_ranked, with_position, with_position_within, with_running_totals
+from tastemill.operators.ordering import (
+    least_drawn,
+    top_ranked,
+    with_position,
+    with_position_within,
+    with_running_totals,
+)
 from tastemill.operators.vector_table import VectorTable
 from tastemill.queries.catalogue import QUERIES
 from tests.comparing import tuples
@@ -60,6 +67,12 @@ def test_top_ranked(spark, n):
     ]
 
 
+@pytest.mark.parametrize(("count", "size"), [(0, 5), (7, 10), (100_000, 1), (100_000, 500)])
+def test_filtering_before_the_limit_does_not_change_a_sample(spark, count, size):
+    rows, draw = spark.range(count), uniform_draw("id", seed=3)
+    assert least_drawn(rows, count, size, draw).collect() == rows.orderBy(draw).limit(size).collect()
+
+
 @pytest.mark.parametrize("tasks", [None, 5])
 def test_sums_over_tasks_with_and_without_a_shuffle(spark, tasks):
     model = np.arange(3.0 * 5000).reshape(3, 5000)

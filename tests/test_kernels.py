@@ -4,13 +4,14 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from numpy.testing import assert_allclose, assert_array_equal
 
 from tastemill.kernels.centres import spread_out_centres
-from tastemill.kernels.products import InvertedIndex
+from tastemill.kernels.products import BoundingIndex, InvertedIndex, products_reaching
 from tastemill.kernels.rows import DenseRows, SparseRows, as_rows
 from tastemill.kernels.selection import best_per_owner, contenders
 from tastemill.kernels.signatures import band_keys, prefixes
@@ -48,6 +49,18 @@ def test_inverted_index_gives_all_dot_products(left, right):
     assert_allclose(InvertedIndex(sparse(right)).products(sparse(left)), left @ right.T)
 
 
+@pytest.mark.parametrize("least", [0.05, 0.5, 0.9])
+def test_bounds_lose_no_pair_that_reaches_the_threshold(least):
+    counts = np.random.default_rng(0).poisson(0.03 + 0.5 / np.arange(1, 401), (600, 400))
+    counts[:50] += 2 * counts[50:100]
+    rows = sparse(counts.astype(float)).unit()
+    true = rows.to_dense() @ rows.to_dense().T
+    assert (BoundingIndex(rows, least).products(rows) >= true - 1e-12).all()
+    left, right, products = map(np.concatenate, zip(*products_reaching(rows, rows, least + 1e-9)))
+    assert_array_equal([left, right], np.nonzero(true >= least + 1e-9))
+    assert_allclose(products, true[left, right])
+
+
 @repeatably
 @given(
     matrices(-np.inf, -1.0, 0.0, 1.0, 1 + 1e-12, 2.0, rows=st.integers(1, 5), columns=st.integers(1, 300)),

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
-from tastemill.errors import ConflictError
+from tastemill.errors import ConflictError, JobError
 from tastemill.operators.factors import Setting
 from tastemill.operators.least_squares import HalfRound
 from tastemill.operators.training import Trainer
@@ -29,8 +29,8 @@ LIKED = np.random.default_rng(0).integers(0, 2, (12, 8))
 
 @pytest.fixture
 def triplets(table):
-    rows = [("m", "x", 2, 1), ("m", "x", 1, 2), ("a", "y", 5, 2), (None, "z", 1, 2), ("a", "y", -4, 3), ("b", "x", 0, 3)]
-    return table(rows, SCHEMAS["triplets"])
+    second = [("m", "x", 1, 2), ("a", "y", 5, 2), (None, "z", 1, 2)]
+    return table([("m", "x", 2, 1), *second, ("a", "y", -4, 3), ("b", "x", 0, 3)], SCHEMAS["triplets"])
 
 
 @pytest.fixture
@@ -74,6 +74,11 @@ def test_play_totals_take_each_delivery_once(spark, triplets, tmp_path):
     assert tuples(quarantine) == [(None, "z", 1, 2, "no_user")]
 
 
+def test_rows_without_a_delivery_are_refused(table, tmp_path):
+    with pytest.raises(JobError, match="no delivery number"):
+        merge_play_totals(table([("a", "x", 1, 1), ("a", "x", 1, None)], SCHEMAS["triplets"]), tmp_path)
+
+
 def test_dictionaries_never_change_an_index(triplets, tmp_path):
     with stopped_at("delivery-3"):
         extend_dictionaries(triplets, tmp_path)

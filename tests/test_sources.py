@@ -12,6 +12,7 @@ from tastemill.errors import ConflictError, JobError, MissingInputError, OutputE
 from tastemill.plans.encode import export_tuple_text
 from tastemill.plans.ingest import ingest_mapping, ingest_ratings, ingest_tracks, ingest_triplets
 from tastemill.sources.corpus import read_corpus, write_corpus
+from tastemill.sources.landing import land_lines
 from tastemill.sources.merged_table import MergedTable, adding_up_by
 from tastemill.sources.scratch import checkpoint, shared_folder, stage
 from tastemill.sources.store import Store, publish
@@ -74,6 +75,13 @@ def test_tuple_text_is_read_back_as_it_was_written(spark, table, tmp_path):
     assert tuples(text.read("quarantine"), "status") == [("bad_count",), ("bad_id",), ("bad_id",)]
 
 
+def test_line_ends(spark, table, tmp_path):
+    (tmp_path / "mixed.txt").write_bytes(b"a\r\nb\nc\r\n")
+    assert tuples(read_lines(spark, str(tmp_path)), "line") == [("a",), ("b",), ("c",)]
+    for records in ([("",), ("a\r",), ("b\rc",)], [("\n",), ("a\r\nb",)]):
+        assert tuples(read_lines(spark, land_lines(table(records, "line string"))), "line") == records
+
+
 def test_missing_inputs_are_named(spark, tmp_path):
     path = f"{tmp_path}/absent"
     for read in (lambda: read_lines(spark, path), lambda: load(spark, path, "triplets"), Store(spark, path).latest):
