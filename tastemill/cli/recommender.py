@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemill.cli.commands import OUTPUT, SAVE_MODE, TRIPLETS, argument, command, number
 from tastemill.errors import EmptyInputError
 from tastemill.operators.factors import FactorModel, Setting
+from tastemill.operators.partitioning import reusable
 from tastemill.operators.ratings import ratings_from_lines
 from tastemill.operators.recommendations import LIST_LENGTH
 from tastemill.plans.recommend import recommend_for_everyone, recommend_for_listeners, recommend_from_triplets
@@ -91,8 +92,8 @@ def recommend(spark: SparkSession, args: Namespace) -> Version:
 )
 def recommend_all(spark: SparkSession, args: Namespace) -> Version:
     """Give every user of a model the best songs that they have not rated."""
-    model = FactorModel.load(spark, args.model)
-    return recommend_for_everyone(model, _ratings(spark, args), args.output, args.mode, args.top, args.approximate)
+    model, played = FactorModel.load(spark, args.model), reusable(_ratings(spark, args))
+    return recommend_for_everyone(model, played, args.output, args.mode, args.top, args.approximate)
 
 
 @command(

@@ -131,12 +131,12 @@ def draw_centres(table: VectorTable, k: int, seed: int) -> list[tuple[object, fl
     a random race at a speed equal to that distance, and so wins with just the right chance; only
     the winner of each task leaves it. Fewer than ``k`` come back if the distinct vectors run out.
     """
-    drawn, centres = [], np.zeros((0, table.width))
+    rows, drawn, centres = table.rows.coalesce(table.tasks), [], np.zeros((0, table.width))
     for turn in range(k):
         if turn:
-            field = with_nearest_centre(table.rows, centres).where(F.col("squared_distance") > 1e-9)
+            field = with_nearest_centre(rows, centres).where(F.col("squared_distance") > 1e-9)
         else:
-            field = table.rows.withColumn("squared_distance", F.lit(1.0))
+            field = rows.withColumn("squared_distance", F.lit(1.0))
         time = -F.log(uniform_draw(table.key, seed + turn)) / F.col("squared_distance")
         winner = field.select(table.key, "vector", "squared_distance").orderBy(time, table.key).limit(1).toArrow()
         if not winner.num_rows:

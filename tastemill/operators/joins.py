@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.operators.partitioning import broadcast_threshold, estimated_bytes
+from tastemill.operators.partitioning import is_small
 from tastemill.sources.scratch import stage
 
 HOT_SHARE = 0.005
@@ -22,10 +22,9 @@ def lookup(facts: DataFrame, how: str = "inner", **dimensions: DataFrame) -> Dat
     A join with a side under the session's broadcast threshold is left to Spark. For the others, one
     pass over ``facts`` finds the keys that hold more than ``HOT_SHARE`` of the rows. The facts of
     such a key are salted over ``SALTS`` tasks and only its dimension rows are repeated. Milder
-    skew is left to adaptive execution.
+    skew is left to adaptive execution. Since large ``facts`` are read twice, costly ones should be stored.
     """
-    threshold, size = broadcast_threshold(facts), estimated_bytes(facts)
-    shuffled = [key for key, dimension in dimensions.items() if min(size, estimated_bytes(dimension)) > threshold]
+    shuffled = [key for key, dimension in dimensions.items() if not (is_small(dimension) or is_small(facts))]
     hot = hot_keys(facts, shuffled)
     for key, dimension in dimensions.items():
         facts = _salted_join(facts, dimension, key, how, hot[key]) if hot.get(key) else facts.join(dimension, key, how)
@@ -37,7 +36,7 @@ def narrowed(dimension: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
     The batch's keys are stored first. Spark then knows their true size and broadcasts them only if they fit.
     """
-    if estimated_bytes(dimension) <= broadcast_threshold(dimension):
+    if is_small(dimension):
         return dimension
     return stage(dimension.join(stage(batch.select(key).distinct()), key, "semi"))
 

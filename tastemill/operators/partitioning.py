@@ -1,21 +1,24 @@
-"""Size estimates, and the spreading of inputs that Spark cannot split."""
+"""Choices that depend on how large a DataFrame is. They go by the planner's estimate and run no job for it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tastemill.sources.scratch import stage
+
 _BYTES_WORTH_A_TASK = 256 << 10
 _BYTES_SPLIT_BY_THE_READER = 256 << 20
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark's planner assumes for ``rows``. It runs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def is_small(rows: DataFrame) -> bool:
+    """Whether the session would broadcast ``rows`` as a side of a join."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= threshold
 
 
-def broadcast_threshold(rows: DataFrame) -> int:
-    """The size up to which the session of ``rows`` broadcasts a side of a join; negative for never."""
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def reusable(rows: DataFrame) -> DataFrame:
+    """Costly ``rows`` that will be read more than once: staged, unless they are small enough to compute again."""
+    return rows if is_small(rows) else stage(rows)
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -24,8 +27,12 @@ def spread(rows: DataFrame) -> DataFrame:
     Such an input is often one Parquet row group, which a single task would have to parse alone.
     Large inputs come in many splits and are returned as they are.
     """
-    size = estimated_bytes(rows)
+    size = _estimated_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
     if size >= _BYTES_SPLIT_BY_THE_READER or tasks <= max(len(rows.inputFiles()), 1):
         return rows
     return rows.repartition(tasks)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.operators.factors import FactorModel
 from tastemill.operators.features import Corpus, stop_list
-from tastemill.operators.partitioning import spread
+from tastemill.operators.partitioning import reusable, spread
 from tastemill.operators.post_space import PostSpace, post_corpus
 from tastemill.operators.ratings import ratings_from_lines
 from tastemill.operators.titles import titles_by_index
@@ -27,6 +27,11 @@ def ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ratings_from_lines(rating_lines(spark, sf_dir))
 
 
+def reusable_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ratings, for a query that passes over them more than once."""
+    return reusable(ratings(spark, sf_dir))
+
+
 def tracks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The valid rows of the track catalogue."""
     return accepted(check_track_lines(load(spark, sf_dir, "track_lines"))).drop("line_id", "line")

@@ -45,29 +45,29 @@ def song_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def played_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every user's play records with their titles, or a stand-in."""
-    return with_titles(inputs.ratings(spark, sf_dir).drop("preference"), inputs.titles(spark, sf_dir))
+    return with_titles(inputs.reusable_ratings(spark, sf_dir).drop("preference"), inputs.titles(spark, sf_dir))
 
 
 def audit_model_inputs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where ratings, model, song dictionary and catalogue do not fit together."""
-    parts = (inputs.saved_model, inputs.ratings, inputs.mapping, inputs.titles)
+    parts = (inputs.saved_model, inputs.reusable_ratings, inputs.mapping, inputs.titles)
     return input_findings(*(part(spark, sf_dir) for part in parts))
 
 
 def score_rated_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each rating that the model can score, with its score and error."""
-    scored = inputs.saved_model(spark, sf_dir).score(inputs.ratings(spark, sf_dir).drop("plays"))
+    scored = inputs.saved_model(spark, sf_dir).score(inputs.reusable_ratings(spark, sf_dir).drop("plays"))
     return scored.withColumn("error", F.col("score") - F.col("preference"))
 
 
 def saved_model_rmse(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The model's RMSE on all ratings, against preferences and against raw counts."""
-    return rmse_by_mode(inputs.saved_model(spark, sf_dir), inputs.ratings(spark, sf_dir))
+    return rmse_by_mode(inputs.saved_model(spark, sf_dir), inputs.reusable_ratings(spark, sf_dir))
 
 
 def mean_baseline_improvement(spark: SparkSession, sf_dir: str) -> DataFrame:
     """By how much the model beats, on the test set, a baseline that always predicts the mean."""
-    return baseline_comparison(inputs.saved_model(spark, sf_dir), with_set_name(inputs.ratings(spark, sf_dir)))
+    return baseline_comparison(inputs.saved_model(spark, sf_dir), with_set_name(inputs.reusable_ratings(spark, sf_dir)))
 
 
 def top20_hit_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -109,13 +109,13 @@ def recommendation_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def recommend_all_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 best unplayed songs for every user of the model, as written to a table."""
-    model, played = inputs.saved_model(spark, sf_dir), inputs.ratings(spark, sf_dir)
+    model, played = inputs.saved_model(spark, sf_dir), inputs.reusable_ratings(spark, sf_dir)
     return recommend_for_everyone(model, played, new_folder(spark, "lists")).read("lists")
 
 
 def approx_recommend_all_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A nearly best list of 20 for every user, from the regions of the catalogue that suit them."""
-    return top_songs(inputs.saved_model(spark, sf_dir), inputs.ratings(spark, sf_dir), approximate=True)
+    return top_songs(inputs.saved_model(spark, sf_dir), inputs.reusable_ratings(spark, sf_dir), approximate=True)
 
 
 def similar_songs(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 import threading
 from uuid import uuid4
@@ -19,7 +21,7 @@ _choosing_folder = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then gets a temporary folder that lasts as long as the process.
     """
     context = spark.sparkContext
     with _choosing_folder:
@@ -33,7 +35,9 @@ def shared_folder(spark: SparkSession) -> str:
 def _local_fallback(master: str) -> str:
     if not re.fullmatch(r"local(\[.*\])?", master):
         raise JobError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return tempfile.mkdtemp(prefix="tastemill-")
+    folder = tempfile.mkdtemp(prefix="tastemill-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -55,6 +55,15 @@ def test_positions_within_a_group_that_spans_many_partitions(table):
     assert tuples(numbered) == [(group, value, value // 7) for group, value in rows]
 
 
+def test_indexes_and_salted_joins_outlast_the_loss_of_all_shuffle_output(spark):
+    facts = spark.range(0, 30_000, 1, 7).select((F.col("id") * (F.col("id") % 2)).alias("key"))
+    indexed = lookup(facts, key=with_position(facts.distinct(), ["key"], "idx"))
+    before = sorted(indexed.collect())
+    executor = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert sorted(indexed.collect()) == before == [(0, 0)] * 15_000 + [(2 * idx - 1, idx) for idx in range(1, 15_001)]
+
+
 def test_running_totals_carry_over_partitions(spark):
     totals = with_running_totals(spark.range(100), [F.desc("id")], total=F.col("id"))
     assert tuples(totals) == sorted(zip(range(99, -1, -1), accumulate(range(99, -1, -1))))
