@@ -16,32 +16,30 @@ from tastemill.sources.text_files import read_lines
 
 SEPARATORS = {"tab": "\t", "comma": ",", "by-name": None}
 
-_PLAY_FILES = (
-    argument("input", help="text files of user id, song id and count"),
-    argument("--separator", choices=SEPARATORS, default="by-name", help="by default commas in *.csv, otherwise tabs"),
-)
+_INPUT = argument("input", help="text files of user id, song id and count")
+_SEPARATOR = argument("--separator", choices=SEPARATORS, default="by-name", help="default: commas in *.csv, else tabs")
 _STORED_TABLE = argument("table", help="the stored table, which is started if it does not exist")
 
 
-@command(*_PLAY_FILES)
+@command(_INPUT, _SEPARATOR)
 def count(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count the valid, the often-played and the rejected lines of play-count files."""
     return count_plays(spark, args.input, SEPARATORS[args.separator])
 
 
-@command(_PLAY_FILES[0], OUTPUT, SAVE_MODE)
+@command(_INPUT, OUTPUT, SAVE_MODE)
 def validate(spark: SparkSession, args: Namespace) -> Version:
     """Part play-count files into typed triplets and a quarantine of bad lines."""
     return ingest_triplets(read_lines(spark, args.input), args.output, args.mode)
 
 
-@command(*_PLAY_FILES, OUTPUT, SAVE_MODE)
+@command(_INPUT, _SEPARATOR, OUTPUT, SAVE_MODE)
 def encode(spark: SparkSession, args: Namespace) -> Version:
     """Turn play-count files into indexed triplets and the dictionaries of users and songs."""
     return encode_play_files(spark, args.input, args.output, args.mode, SEPARATORS[args.separator])
 
 
-@command(*_PLAY_FILES, OUTPUT, SAVE_MODE)
+@command(_INPUT, _SEPARATOR, OUTPUT, SAVE_MODE)
 def index_lines(spark: SparkSession, args: Namespace) -> Version:
     """List each play-count line once under its user's index and once under its song's."""
     return index_play_lines(spark, args.input, args.output, args.mode, SEPARATORS[args.separator])

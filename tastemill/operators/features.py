@@ -1,7 +1,8 @@
 """From texts to sparse unit vectors, over a chosen vocabulary or over hash buckets.
 
 Only fitting shuffles, and only term counts that each task has already added up. A text becomes a
-vector in the task that reads it, so that step also runs on streams.
+vector in the task that reads it, so that step also runs on streams. It is done in Arrow batches:
+with built-in functions it would take a join and a shuffle of every occurrence of every term.
 
 MLlib's stages would give other numbers: its IDF lacks the added 1, its hashing has no signs, and
 its vocabulary breaks ties by chance.
