@@ -3,15 +3,44 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tastemill.operators.partitioning import is_small
-from tastemill.sources.scratch import stage
+from tastemill.sources.scratch import stage, stage_measuring
 
 HOT_SHARE = 0.005
 SALTS = 128
+MOST_BROADCAST_BYTES = 32 << 20
+
+_BYTES_PER_HASHED_ROW = 40
+
+
+@dataclass(frozen=True)
+class Side:
+    """A stored side of a join, whose size was measured while it was written."""
+
+    rows: DataFrame
+    count: int
+    size_in_bytes: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Side:
+        row_bytes = _bytes_of(F.struct("*"), rows.schema) + _BYTES_PER_HASHED_ROW
+        staged, found = stage_measuring(rows, count=F.count("*"), size=F.sum(row_bytes))
+        return cls(staged, found["count"], found["size"] or 0)
+
+    def onto(self, facts: DataFrame, key: str, how: str = "inner", skewed: bool = False) -> DataFrame:
+        """``facts`` joined with this side: by broadcast up to ``MOST_BROADCAST_BYTES``, by a shuffle beyond.
+
+        If ``facts`` may be ``skewed``, that shuffle salts their hot keys as :func:`lookup` does.
+        """
+        if self.size_in_bytes <= MOST_BROADCAST_BYTES:
+            return facts.join(F.broadcast(self.rows), key, how)
+        return lookup(facts, how, **{key: self.rows}) if skewed else facts.join(self.rows, key, how)
 
 
 def lookup(facts: DataFrame, how: str = "inner", **dimensions: DataFrame) -> DataFrame:
@@ -55,3 +84,15 @@ def _salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str, hot
     salted = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))))
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About how much memory Spark's row format needs for ``value``."""
+    word = F.lit(8).cast("bigint")
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), word)
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, word * 3, lambda size, x: size + _bytes_of(x, kind.elementType)), word)
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(word * 2 + F.octet_length(value), word)
+    return word

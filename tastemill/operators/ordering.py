@@ -26,8 +26,8 @@ _ROW_IN_PARTITION = 2**33 - 1
 def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Add each row's place in ``order``, from 0 and without gaps."""
     ordered = _pinned(rows, order)
-    before = _totals_before(ordered, {name: F.lit(1)})[name]
-    return ordered.withColumn(name, before + F.col("_row")).drop("_part", "_row")
+    before, _ = _totals_before(ordered, {name: F.lit(1)})
+    return ordered.withColumn(name, before[name] + F.col("_row")).drop("_part", "_row")
 
 
 def with_position_within(rows: DataFrame, group: str, order: Order, name: str) -> DataFrame:
@@ -40,10 +40,10 @@ def with_position_within(rows: DataFrame, group: str, order: Order, name: str) -
 def with_running_totals(rows: DataFrame, order: Order, **counts: Column) -> DataFrame:
     """Add, under each keyword, the sum of its integer expression over this row and those before it."""
     ordered = _pinned(rows, order)
-    before = _totals_before(ordered, counts)
+    before, partitions = _totals_before(ordered, counts)
     so_far = Window.partitionBy("_part").orderBy("_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = {name: before[name] + F.sum(count).over(so_far) for name, count in counts.items()}
-    return ordered.withColumns(totals).drop("_part", "_row")
+    return ordered.repartitionById(partitions, "_part").withColumns(totals).drop("_part", "_row")
 
 
 def top_ranked(rows: DataFrame, order: Order, n: int) -> DataFrame:
@@ -74,16 +74,14 @@ def _pinned(rows: DataFrame, order: Order) -> DataFrame:
     return checkpoint(rows.orderBy(*order).withColumns(place))
 
 
-def _totals_before(ordered: DataFrame, counts: dict[str, Column]) -> dict[str, Column]:
-    """For each count, its sum over all partitions before the row's own."""
-    partitions = ordered.rdd.getNumPartitions()
-    if partitions <= 1:
-        return {name: F.lit(0).cast("bigint") for name in counts}
+def _totals_before(ordered: DataFrame, counts: dict[str, Column]) -> tuple[dict[str, Column], int]:
+    """For each count, its sum over all partitions before the row's own; and the number of partitions."""
     per_partition = ordered.groupBy("_part").agg(*(F.sum(count).alias(name) for name, count in counts.items()))
     found = {row["_part"]: row for row in per_partition.collect()}
+    partitions = max(found, default=0) + 1
 
     def offsets(name: str) -> Column:
         totals = (found[part][name] or 0 if part in found else 0 for part in range(partitions))
         return constant(list(accumulate(totals, initial=0)), "array<bigint>")
 
-    return {name: offsets(name)[F.col("_part")] for name in counts}
+    return {name: offsets(name)[F.col("_part")] for name in counts}, partitions

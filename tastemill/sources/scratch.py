@@ -8,6 +8,7 @@ import shutil
 import tempfile
 import threading
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -16,6 +17,7 @@ from tastemill.errors import JobError
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
+_staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,8 +61,19 @@ def stage(rows: DataFrame, *folder_columns: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "staged")
-    rows.write.partitionBy(*folder_columns).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.partitionBy(*folder_columns).parquet(path, compression="zstd")
+    staged = spark.read.schema(rows.schema).parquet(path)
+    _staged_folders[staged] = path
+    return staged
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`stage` returned and that nothing will read again. Other DataFrames are ignored."""
+    for table in tables:
+        if folder := _staged_folders.pop(table, None):
+            context = table.sparkSession.sparkContext
+            path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(folder)
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def checkpoint_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
