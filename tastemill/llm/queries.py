@@ -7,13 +7,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.llm import decontamination, mixing, personal_data, quality, secret_scan
-from tastemill.llm.corpus import load
+from tastemill.llm import decontamination, mixing, near_duplicates, personal_data, quality, secret_scan
+from tastemill.llm.corpus import in_fold, load
+from tastemill.llm.html_text import BlockClassifier
+from tastemill.llm.labelled_pages import labelled_pages
+from tastemill.llm.language_id import LanguageIdentifier
+from tastemill.llm.language_model import LanguageModel
 from tastemill.llm.spans import Rule, listed, of_kinds
+from tastemill.llm.toxicity import ToxicityModel
 
 TRAINING_MIX = mixing.Recipe(weights=(3, 1, 2), volume=1.5, epochs=2)
 
 
+def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
+    """The toxicity model of a folder's documents and labels, with a fifth of the ids held out."""
+    return ToxicityModel.fit(load(spark, sf_dir, "documents"), load(spark, sf_dir, "labels").where(~in_fold(0, 5)))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is toxic, and whether its label was held out from learning."""
+    scores = toxicity_model(spark, sf_dir).score(load(spark, sf_dir, "documents"))
+    matched = F.array_join("matched", ",").alias("matched")
+    return scores.select("doc_id", in_fold(0, 5).alias("held_out"), "score", "predicted", matched)
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document go into the training mix, beside its source's size and target."""
     usage = mixing.mix(load(spark, sf_dir, "documents"), TRAINING_MIX).usage()
@@ -26,6 +43,11 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", *_span_digest(personal_data.RULES))
 
 
+def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each web page, without the furniture around it."""
+    return BlockClassifier.fit(labelled_pages(spark)).extract(load(spark, sf_dir, "pages"))
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document repeat a passage of the benchmark, and of which items."""
     found = decontamination.contamination(load(spark, sf_dir, "documents"), load(spark, sf_dir, "benchmark"))
@@ -39,12 +61,36 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log probability under a Pitman-Yor model of six sevenths of the corpus, beside a unigram baseline."""
+    docs, held_out = load(spark, sf_dir, "documents"), in_fold(2, 7)
+    model = LanguageModel.fit(docs.where(~held_out))
+    return model.score(docs).select(
+        *("doc_id", held_out.alias("held_out"), "n_tokens", "n_known"),
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        *(F.col("add_one_score").alias("base_score"), "score", "perplexity"),
+    )
+
+
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each document holds credentials."""
     found = secret_scan.scan(load(spark, sf_dir, "documents"))
     return found.select("doc_id", *_span_digest(secret_scan.GENERIC_RULES))
 
 
+def identified_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language, as learned from four fifths of the corpus."""
+    docs, held_out = load(spark, sf_dir, "documents"), in_fold(0, 5)
+    predicted = LanguageIdentifier.fit(docs.where(~held_out)).predict(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "family")
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class among those that share 85% of their three-word shingles."""
+    likeness = near_duplicates.Likeness(words=3, percent=85)
+    return near_duplicates.duplicate_classes(load(spark, sf_dir, "documents"), likeness)
+
+
 def host_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's quality measures, the verdict on its host, and whether it is kept."""
     return quality.judge(load(spark, sf_dir, "documents")).select(
