@@ -50,8 +50,8 @@ class Forest:
 
         A row has ``doc_id`` and ``n_shingles``, and its leaf's ``node``, ``size`` and ``first`` id.
         """
-        roots = F.transform(F.sequence(F.lit(1), F.lit(self.trees(similarity))), lambda t: F.xxhash64(F.lit(self.seed), t))
-        members = sketches.withColumn("node", F.explode(roots))
+        planted = sketches.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(self.trees(similarity)))))
+        members = planted.withColumn("node", F.xxhash64(F.lit(self.seed), "tree"))
         found = []
         for counts_left in reversed(range(self.counts)):
             members = self._descend(members, similarity)

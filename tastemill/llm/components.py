@@ -14,7 +14,7 @@ from tastemill.sources.scratch import release, stage
 
 
 def components(links: DataFrame) -> DataFrame:
-    """For links between the ids of two columns: each ``node`` that is not the least of its component, and that ``root``."""
+    """For links between two columns of ids: every ``node`` but the least of each component, with that ``root``."""
     node, other, least = F.col("node"), F.col("other"), F.col("least")
     downhill = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("other"))
     edges = stage(downhill.where(node != other).distinct())

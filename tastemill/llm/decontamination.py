@@ -80,5 +80,5 @@ def report(index: PhraseIndex, benchmark: DataFrame, overlap: Overlap = Overlap(
 def _windows(benchmark: DataFrame, width: int) -> DataFrame:
     items = benchmark.select("item_id", once(terms_of(text_or_empty())).alias("words")).where(F.size("words") > 0)
     starts = F.explode(indexes(F.greatest(F.size("words") - width + 1, F.lit(1))))
-    terms = F.slice("words", F.col("start") + 1, width)
-    return items.withColumn("start", starts).select("item_id", terms.alias("terms"), F.xxhash64(terms).alias("phrase_id"))
+    windows = items.withColumn("start", starts).withColumn("terms", F.slice("words", F.col("start") + 1, width))
+    return windows.select("item_id", "terms", F.xxhash64("terms").alias("phrase_id"))

@@ -60,7 +60,7 @@ def running_totals(numbers: Column) -> Column:
 
 
 def covered(intervals: Column) -> Column:
-    """How many positions, from 0, lie in at least one of ``intervals``: structs of ``start`` and an exclusive ``end``."""
+    """How many positions, from 0, lie in any of ``intervals``: structs of ``start`` and an exclusive ``end``."""
 
     def extend(state: Column, interval: Column) -> Column:
         reach = F.greatest(state["reach"], interval["end"])

@@ -8,7 +8,8 @@ from html.parser import HTMLParser
 from typing import NamedTuple
 
 SCHEMA = """array<struct<
-    text: string, words: int, link_density: double, region: int, shape: int, container_share: double, under_headline: int
+    text: string, words: int, link_density: double, region: int, shape: int,
+    container_share: double, under_headline: int
 >>"""
 
 # A block's region: in page furniture, beside the marked article, on a page that marks none, or in the article.
@@ -81,7 +82,8 @@ def blocks(html: str | None) -> list[dict]:
 
     def placed(scope: _Scope) -> dict:
         if scope.furniture or scope.claim < best_claim:
-            return {"region": FURNITURE if scope.furniture else BESIDE_ARTICLE, "container_share": 0, "under_headline": 0}
+            region = FURNITURE if scope.furniture else BESIDE_ARTICLE
+            return {"region": region, "container_share": 0, "under_headline": 0}
         return {
             "region": IN_ARTICLE if best_claim else UNMARKED,
             "container_share": contained[scope.parent_container] / total,

@@ -35,7 +35,9 @@ class BlockClassifier:
     tree: Split | bool
 
     @classmethod
-    def fit(cls, pages: DataFrame, depth: int = 7, least_blocks: int = 4, most_blocks: int = 100_000) -> BlockClassifier:
+    def fit(
+        cls, pages: DataFrame, depth: int = 7, least_blocks: int = 4, most_blocks: int = 100_000
+    ) -> BlockClassifier:
         """Learn from pages with their ``html`` and their main ``text``: a block is main text if it is a line of that.
 
         At most ``most_blocks`` blocks are used, chosen by hash. A leaf holds at least ``least_blocks``.

@@ -21,7 +21,7 @@ _LINKED = 'Times are in the <a href="/t">printed timetable</a>, which changes tw
 
 # An article is its blocks, each as an element's name and its inner markup.
 _ARTICLES = (
-    (("h1", "The last ferry"), ("p", _LONG), ("p", _LINKED), ("p", "Nobody minds."), ("h2", "On board"), ("p", _MEDIUM)),
+    (("h1", "The old boat"), ("p", _LONG), ("p", _LINKED), ("p", "Nobody minds."), ("h2", "On board"), ("p", _MEDIUM)),
     (("h1", "Harbour closed until Monday because of the storm"), ("p", _MEDIUM)),
     (("p", _LONG), ("li", "Warm socks"), ("li", "A flask"), ("blockquote", "It always rains."), ("p", "Yes.")),
     (("h2", "Notes"), ("p", "Calm."), ("p", "Fog until noon."), ("pre", "06:10 | 10:05"), ("p", f"{_LONG} {_MEDIUM}")),

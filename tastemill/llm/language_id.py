@@ -111,7 +111,8 @@ class LanguageIdentifier:
             for number, (name, languages) in enumerate(self.families.items()):
                 own = np.flatnonzero((best_family == number) & features.any(axis=1))
                 best, within = self._tournament(features[own], [(lang,) for lang in languages])
-                language[own], score[own], family[own] = np.array(languages, object)[best], confidence[own] * within, name
+                language[own], family[own] = np.array(languages, object)[best], name
+                score[own] = confidence[own] * within
         return {"lang_pred": pa.array(language), "score": pa.array(score), "family": pa.array(family, pa.string())}
 
     def _tournament(self, features: np.ndarray, sides: list[tuple[str, ...]]) -> tuple[np.ndarray, np.ndarray]:

@@ -156,8 +156,8 @@ def _sent(texts: DataFrame, franchise: Franchise, n_shards: int) -> DataFrame:
         for first, end in pairwise([*run_starts(words % n_shards), len(words)]):
             own = tokens[slice(*np.searchsorted(tokens, np.array([first, end]) << bits + row_bits))]
             starts = run_starts(own >> row_bits)
-            tally = Tally(words[first:end], (own[starts] >> row_bits) - (first << bits), np.diff(starts, append=len(own)))
-            packet = tally.packed()
+            own_keys = (own[starts] >> row_bits) - (first << bits)
+            packet = Tally(words[first:end], own_keys, np.diff(starts, append=len(own))).packed()
             if "doc_id" in batch.schema.names:
                 rows = own & ((1 << row_bits) - 1)
                 occurs = np.bincount(rows, minlength=len(batch)) > 0
@@ -218,7 +218,8 @@ def _merged(tallies: Iterable[Tally], bits: int) -> Tally:
         keys = np.concatenate([part.keys_among(words, bits) for part in parts])
         order = np.argsort(keys, kind="stable")
         starts = run_starts(keys[order])
-        return Tally(words, keys[order[starts]], np.add.reduceat(np.concatenate([p.counts for p in parts])[order], starts))
+        counts = np.concatenate([part.counts for part in parts])[order]
+        return Tally(words, keys[order[starts]], np.add.reduceat(counts, starts))
 
     waiting, entries = [], 0
     for tally in tallies:
@@ -255,7 +256,9 @@ def _restaurant_totals(shards: DataFrame, franchise: Franchise) -> Counts:
     return Counts(*totals)
 
 
-def _swept(shards: DataFrame, franchise: Franchise, totals: Counts, uniform: float, sampling: Sampling, sweep: int) -> DataFrame:
+def _swept(
+    shards: DataFrame, franchise: Franchise, totals: Counts, uniform: float, sampling: Sampling, sweep: int
+) -> DataFrame:
     """The shards after one more sweep, stored. Its draws follow from the seed, so a repeated task repeats them."""
     shared = shards.sparkSession.sparkContext.broadcast(totals)
 

@@ -30,7 +30,7 @@ _ODD_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class Likeness:
-    """Documents are linked if the Jaccard similarity of their sets of ``words``-word shingles is ``percent`` or more."""
+    """Documents are linked if the Jaccard similarity of their ``words``-word shingles is ``percent`` or more."""
 
     words: int = 5
     percent: int = 80
@@ -71,8 +71,8 @@ def _classes(texts: DataFrame, likeness: Likeness, forest: Forest) -> DataFrame:
     least = F.coalesce("root", "doc_id")
     classes = Side.of(rooted.where("copies > 1 or root is not null").select("fingerprint", least.alias("root")))
     release(originals, found)
-    labelled = classes.onto(sketches, "fingerprint", "left", skewed=True)
-    return labelled.select("doc_id", "n_shingles", least.alias("component_id"), (least == F.col("doc_id")).alias("kept"))
+    labelled = classes.onto(sketches, "fingerprint", "left", skewed=True).withColumn("component_id", least)
+    return labelled.select("doc_id", "n_shingles", "component_id", (least == F.col("doc_id")).alias("kept"))
 
 
 def _sketches(texts: DataFrame, width: int, seed: int) -> DataFrame:

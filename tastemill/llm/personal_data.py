@@ -132,7 +132,8 @@ def _substitutes(texts: DataFrame, policy: Policy) -> Side:
     risky = stage(_disclosures(pairs, mentions, postings, texts.count()).where(F.col("share") >= policy.disclosure))
 
     still_risky = risky.select("entity", F.col("term").alias("broader"), F.lit(True).alias("gives_away"))
-    tried = risky.withColumn("broader", policy.generalise(F.col("term"))).join(still_risky, ["entity", "broader"], "left")
+    broadened = risky.withColumn("broader", policy.generalise(F.col("term")))
+    tried = broadened.join(still_risky, ["entity", "broader"], "left")
     safe_broader = F.when(F.count("gives_away") == 0, F.min("broader"))
     choices = Side.of(tried.groupBy("term").agg(F.coalesce(safe_broader, F.lit(REMOVED)).alias("substitute")))
     found = choices.onto(postings, "term", skewed=True).groupBy("row_key")

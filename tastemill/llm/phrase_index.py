@@ -76,7 +76,8 @@ class PhraseIndex:
 
     def _by_rarity(self, phrases: DataFrame) -> DataFrame:
         """A row per term of each phrase whose terms are all in the index; ``rarity`` is 0 for the rarest."""
-        slots = phrases.select("phrase_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
+        each_term = F.posexplode("terms").alias("offset", "term")
+        slots = phrases.select("phrase_id", F.size("terms").alias("length"), each_term)
         wanted = Side.of(slots.select("term").distinct())
         lists = wanted.onto(self.postings.select("term"), "term", "semi", skewed=True)
         frequencies = Side.of(lists.groupBy("term").count())

@@ -62,7 +62,7 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's log probability under a Pitman-Yor model of six sevenths of the corpus, beside a unigram baseline."""
+    """Each document's log probability under a Pitman-Yor model of six sevenths of the corpus, and a baseline."""
     docs, held_out = load(spark, sf_dir, "documents"), in_fold(2, 7)
     model = LanguageModel.fit(docs.where(~held_out))
     return model.score(docs).select(

@@ -115,7 +115,7 @@ class Menu:
         return predict
 
     def reseated(self, tables: list, totals: Counts, uniform: float, draw: np.random.Generator) -> list[np.ndarray]:
-        """One sweep from the longest contexts up. All dishes of a level are drawn at once, given the same ``totals``."""
+        """One sweep from the longest contexts up. A level's dishes are all drawn given the same ``totals``."""
         fresh = list(tables)
         for level in reversed(self.franchise.levels):
             customers = self.customers(fresh, level)
@@ -156,11 +156,12 @@ class Menu:
         # The weights fall faster than those of a Poisson distribution with this mean, so its far tail is not listed.
         mean = urge(np.arange(len(dishes)), 0) / franchise.discount
         choices = np.minimum(customers, (np.maximum(mean, present) + 8 * np.sqrt(mean)).astype(np.int64) + 16)
-        of, count, first = np.repeat(np.arange(len(dishes)), choices), places_in_runs(choices) + 1, choices.cumsum() - choices
+        of, count = np.repeat(np.arange(len(dishes)), choices), places_in_runs(choices) + 1
         fewer = np.maximum(count - 1, 1)
         steps = np.log(urge(of, fewer - present[of]) * stirling_ratios(customers[of], fewer, franchise.discount))
+        # Within a dish, the greatest log weight plus Gumbel noise is a draw in proportion to the weights.
         noisy = np.cumsum(steps) + draw.gumbel(size=len(steps))
-        winners = np.flatnonzero(noisy == np.maximum.reduceat(noisy, first)[of])
+        winners = np.flatnonzero(noisy == np.maximum.reduceat(noisy, run_starts(of))[of])
         return count[winners[run_starts(of[winners])]]
 
 
@@ -173,7 +174,7 @@ def located(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 def stirling_ratios(customers: np.ndarray, tables: np.ndarray, discount: float) -> np.ndarray:
-    """``S(c, t + 1) / S(c, t)`` for ``t < c``, where ``S`` adds up the weights of all seatings of c customers at t tables.
+    """``S(c, t + 1) / S(c, t)`` for ``t < c``, where ``S`` weighs all seatings of c customers at t tables.
 
     For many customers, ``t`` times this ratio depends almost only on ``t / c``, and is read off the last row.
     """

@@ -14,6 +14,7 @@ from tastemill.operators.joins import Side
 from tastemill.sources.scratch import release
 
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+_KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY"
 
 GENERIC_RULES = (
     Rule("assign", _ASSIGNMENT, lambda found: F.length(F.regexp_extract(found, _ASSIGNMENT, 2)) >= 12),
@@ -22,7 +23,7 @@ GENERIC_RULES = (
 )
 # The published shapes of some widely used credentials.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", rf"-----BEGIN {_KEY_LABEL}-----[A-Za-z0-9+/=\s]*+-----END {_KEY_LABEL}-----"),
     Rule("github_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("stripe_key", r"[sr]k_live_[A-Za-z0-9]{16,}"),

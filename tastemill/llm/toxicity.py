@@ -108,7 +108,7 @@ class ToxicityModel:
         return without_ids(named, self.score(named).where("predicted = 1"))
 
     def _matched(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with, in place of the text, its ``length``, the ``entries`` that end matches and their ``strengths``."""
+        """Replace the text by its ``length``, the ``entries`` at which matches end, and their ``strengths``."""
         machine, entries = grammar.abusive_clauses(), self.entries
         symbols = np.array([*self.symbols, grammar.OTHER], np.int8)
 
@@ -148,7 +148,7 @@ def _strengths(tokens: pa.ListArray, entries: pa.Array, symbols: np.ndarray, mac
 
 
 def _examples(docs: DataFrame, labels: DataFrame, most: int) -> tuple[DataFrame, int, int]:
-    """The stored sample of ``text``, its ``digest`` and ``toxic``, and the numbers of toxic and of clean texts in it."""
+    """The stored sample of ``text``, its ``digest`` and ``toxic``, and its numbers of toxic and clean texts."""
     toxic = F.col("toxic")
     known = labels.select("doc_id", toxic.cast("int")).where(toxic.isin(0, 1))
     counts = dict(known.groupBy(toxic).count().collect())
@@ -191,7 +191,8 @@ def _logistic_weights(found: pa.Table, prior: np.ndarray) -> np.ndarray:
     """
     labels, texts = found["toxic"].to_numpy(), np.arange(len(found))
     rows = np.concatenate([pc.list_parent_indices(found["entries"]).to_numpy(), texts, texts])
-    columns = np.concatenate([pc.list_flatten(found["entries"]), np.repeat([len(prior) - 2, len(prior) - 1], len(texts))])
+    length_and_bias = np.repeat([len(prior) - 2, len(prior) - 1], len(texts))
+    columns = np.concatenate([pc.list_flatten(found["entries"]), length_and_bias])
     values = np.concatenate([pc.list_flatten(found["strengths"]), found["length"], np.ones(len(texts))])
     sizes = np.bincount(labels)
     importance = (sizes.min() / sizes)[labels]

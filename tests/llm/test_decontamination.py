@@ -22,11 +22,12 @@ def test_report_on_the_sample(spark, sample_dir, sample):
 
 def test_odd_rows(corpus, table, without_broadcasts):
     draw, passage = random.Random(0), plain.prose(1, 20)
-    items = [(1, passage), (1, passage), (2, "Éa"), (10, "b a B"), (3, None), (4, "?!"), (None, "c c c c"), (5, "z " * 14)]
-    items += [(6, f"{passage} unheard of"), (7, "never seen")]
+    items = [(1, passage), (1, passage), (2, "Éa"), (10, "b a B"), (3, None), (4, "?!"), (None, "c c c c")]
+    items += [(5, "z " * 14), (6, f"{passage} unheard of"), (7, "never seen")]
     texts = [None, "", passage.upper(), "éa ÉA", f"{plain.prose(2, 40_000)},{passage}", "z " * 3000]
     texts += [" ".join(draw.choices("abc", k=60)) for _ in range(20)]
-    docs = plain.with_clashing_columns(corpus([*enumerate(texts), (2, texts[2]), (3, "a lesser text"), (None, passage)]))
+    rows = [*enumerate(texts), (2, texts[2]), (3, "a lesser text"), (None, passage)]
+    docs = plain.with_clashing_columns(corpus(rows))
     report = decontamination.contamination(docs, table(items, SCHEMAS["benchmark"])).collect()
     assert len(report) == len(texts)
     found = {row.doc_id: (row.n_words, row.n_hit, set(row["items"])) for row in report}

@@ -42,7 +42,8 @@ def stirling(customers: int, tables: int, discount: float) -> float:
 
 
 def test_report_on_the_sample(spark, sample_dir, sample):
-    report = plain.by_id(queries.language_model_scores(spark, sample_dir).withColumnRenamed("base_score", "add_one_score"))
+    scores = queries.language_model_scores(spark, sample_dir)
+    report = plain.by_id(scores.withColumnRenamed("base_score", "add_one_score"))
     texts = {doc["doc_id"]: doc["text"] for doc in sample("documents")}
     assert all(row.held_out == (zlib.crc32(str(doc_id).encode()) % 7 == 2) for doc_id, row in report.items())
     assert_counts_agree(report, texts, [text for doc_id, text in texts.items() if not report[doc_id].held_out])

@@ -40,7 +40,7 @@ def assert_follows_the_recipe(usage: list, docs: list[tuple]) -> None:
 
 
 def uneven_docs() -> list[tuple]:
-    sources = ["big"] * 12 + ["Z", "a", "é", "😀", "￿", "", None, None]
+    sources = ["big"] * 12 + ["Z", "a", "é", "😀", "\uffff", "", None, None]
     docs = [(n, f" {plain.prose(n, 3 + 7 * n % 50)}\n", "en", sources[n % len(sources)]) for n in range(80)]
     return [*docs, (80, None, None, "wordless"), (81, " ", None, "big"), (82, plain.prose(0, 30_000), "en", "big")]
 
@@ -76,7 +76,8 @@ def test_texts_fill_equal_blocks(corpus):
 def test_the_schedule_is_the_van_der_corput_sequence(table):
     blocks = {"a": 700, "b": 1, "none": 0, "c": 299, "d": 100}
     bounds = {name: (end - blocks[name], end) for name, end in zip(blocks, accumulate(blocks.values()))}
-    sources = table([(name, *pair) for name, pair in bounds.items()], "source_key string, first_cell long, end_cell long")
+    rows = [(name, *pair) for name, pair in bounds.items()]
+    sources = table(rows, "source_key string, first_cell bigint, end_cell bigint")
     expected, seen = [], Counter()
     for cell in (int(f"{point:011b}"[::-1], 2) for point in range(2048)):
         for name in (name for name, (first, end) in bounds.items() if first <= cell < end):

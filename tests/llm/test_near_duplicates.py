@@ -3,7 +3,6 @@
 import random
 
 import numpy as np
-import pytest
 
 from tastemill.llm import leaf_links, near_duplicates, queries
 from tastemill.llm.chosen_path import Forest

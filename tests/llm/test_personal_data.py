@@ -10,7 +10,7 @@ from tests.llm import plain
 
 
 def office_mail() -> list[str]:
-    """Quillon and Zorbach occur with one address; "mail" and other words with a q occur everywhere."""
+    """Quillon and Üzbach occur with one address; "mail" and other words with a q occur everywhere."""
     signed = [f"{plain.prose(n, 20)} mail Quillon Üzbach ab@example.org {plain.prose(-n, 20)}" for n in range(1, 21)]
     others = [f"quite some mail {plain.prose(n, 10)}" for n in range(100, 300)]
     return ["Ask QUILLON or Üzbach by mail.", *signed, *others]
@@ -47,7 +47,8 @@ def test_revealing_terms_are_generalised_or_removed(corpus, without_broadcasts):
 
 def test_own_entities_and_taxonomy(corpus):
     texts = [text.replace("ab@example.org", "gout") for text in office_mail()]
-    policy = Policy(more_rules=[Rule("illness", r"\bgout\b")], generalise=personal_data.by_taxonomy({"quillon": "some"}))
+    taxonomy = personal_data.by_taxonomy({"quillon": "some"})
+    policy = Policy(more_rules=[Rule("illness", r"\bgout\b")], generalise=taxonomy)
     found = plain.by_id(personal_data.inspect(corpus(texts), policy))
     assert found[0].sanitised == "Ask some or [removed] by mail." and "[illness]" in found[1].sanitised
 
@@ -63,7 +64,7 @@ def test_odd_rows_keep_their_columns(corpus):
         None: None,
         "": "",
         long_runs + " a@b.co": long_runs + " [email]",
-        "é 10.0.0.1﻿," * 3000: "é [ip]﻿," * 3000,
+        "é 10.0.0.1\ufeff," * 3000: "é [ip]\ufeff," * 3000,
         "+1 000 000 0000@b.co, 1.2.3.4@b.co": "[phone], [email]",
         "1.2.3.4+1 000 000 0000": "[ip][phone]",
     }
@@ -72,7 +73,7 @@ def test_odd_rows_keep_their_columns(corpus):
     docs = plain.with_clashing_columns(corpus(rows))
     cleaned = personal_data.sanitise(docs)
     assert cleaned.dtypes == docs.dtypes
-    expected = [(n, changes[text], -1 if changes[text] == text else len(changes[text]), "spans") for n, text, *_ in rows]
+    expected = [(n, changes[old], -1 if changes[old] == old else len(changes[old]), "spans") for n, old, *_ in rows]
     assert sorted(tuples(cleaned, "doc_id", "text", "n_chars", "spans"), key=str) == sorted(expected, key=str)
 
 
