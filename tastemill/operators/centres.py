@@ -7,7 +7,7 @@ checked before it is broadcast.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +26,8 @@ from tastemill.operators.vector_table import VectorTable
 
 MOST_GROUPS = 10_000
 
+_SAME_PLACE = 1e-9
+
 
 def group_sums(rows: Rows, groups: np.ndarray, n_groups: int) -> np.ndarray:
     """A batch's share of :class:`Groups`: per group the sum of its vectors, its size and its squared lengths."""
@@ -124,6 +126,43 @@ def with_nearest_centre(rows: DataFrame, centres: np.ndarray, measure_to: np.nda
     return assignable.withColumn("_nearest", find("vector")).select(*rows.columns, "_nearest.*")
 
 
+def race_winners(table: VectorTable, starts: Sequence[np.ndarray], seeds: Sequence[int], trials: int) -> np.ndarray:
+    """For each start, ``trials`` vectors drawn in proportion to their squared distance from its nearest centre.
+
+    Every row runs a random race at a speed equal to that distance, and only each task's winners leave
+    it. Zero vectors come after all others, since among sparse unit vectors a centre at the origin would
+    starve the rest; last come the vectors that are centres already. An empty table gives zeros.
+    """
+    width, turn = table.width, len(starts[0])
+    require_model_size((len(starts), turn + trials, width))
+    shared = table.rows.sparkSession.sparkContext.broadcast(starts)
+
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leaders: dict[int, tuple] = {}
+        for batch in batches:
+            rows, delays = as_rows(batch["vector"], width), as_rows(batch["delays"], len(seeds) * trials).to_dense()
+            is_zero = rows.squared_lengths() == 0
+            for run, centres in enumerate(shared.value):
+                speeds = rows.squared_distances(centres).min(axis=1) if turn else np.ones(len(rows))
+                tiers = np.where(speeds > _SAME_PLACE, is_zero, 2)
+                for number in range(run * trials, (run + 1) * trials):
+                    times = delays[:, number] / np.maximum(speeds, _SAME_PLACE)
+                    first = np.where(tiers == tiers.min(), times, np.inf).argmin()
+                    entry = int(tiers[first]), float(times[first]), rows.take([first]).to_dense().tobytes()
+                    leaders[number] = min(entry, leaders.get(number, entry))
+        if leaders:
+            yield pa.record_batch([list(leaders), *map(list, zip(*leaders.values()))], ["race", "tier", "time", "row"])
+
+    draws = (uniform_draw(F.struct(table.key, F.lit([turn, trial])), seed) for seed in seeds for trial in range(trials))
+    entrants = table.rows.select("vector", F.array(*(-F.log(draw) for draw in draws)).alias("delays"))
+    leading = entrants.coalesce(table.tasks).mapInArrow(race, "race bigint, tier bigint, time double, row binary")
+    winners = np.zeros((len(seeds) * trials, width))
+    for number, row in leading.groupBy("race").agg(F.min_by("row", F.struct("tier", "time"))).collect():
+        winners[number] = np.frombuffer(row)
+    shared.destroy()
+    return winners.reshape(len(seeds), trials, width)
+
+
 def draw_centres(table: VectorTable, k: int, seed: int) -> list[tuple[object, float | None]]:
     """Draw ``k`` rows from the whole table as k-means++ does, with one pass for each.
 
@@ -134,7 +173,7 @@ def draw_centres(table: VectorTable, k: int, seed: int) -> list[tuple[object, fl
     rows, drawn, centres = table.rows.coalesce(table.tasks), [], np.zeros((0, table.width))
     for turn in range(k):
         if turn:
-            field = with_nearest_centre(rows, centres).where(F.col("squared_distance") > 1e-9)
+            field = with_nearest_centre(rows, centres).where(F.col("squared_distance") > _SAME_PLACE)
         else:
             field = rows.withColumn("squared_distance", F.lit(1.0))
         time = -F.log(uniform_draw(table.key, seed + turn)) / F.col("squared_distance")

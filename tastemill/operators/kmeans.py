@@ -7,30 +7,34 @@ several starts; the jobs here need all three.
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.concurrency import concurrent_map
+from tastemill.errors import FitError
 from tastemill.kernels.centres import means_or, nearest, spread_out_centres
-from tastemill.kernels.rows import Rows
-from tastemill.operators.centres import Groups, group_by_label, group_sums, with_nearest_centre
+from tastemill.kernels.rows import Rows, as_rows
+from tastemill.operators.centres import Groups, group_by_label, group_sums, race_winners, with_nearest_centre
+from tastemill.operators.reductions import sum_over_tasks
 from tastemill.operators.vector_table import VectorTable, sample_vectors
 
 log = logging.getLogger(__name__)
 
 MAX_ROUNDS = 100
 BATCH_SIZE = 1000
+BATCHES_PER_STEP = 10
 START_SAMPLE = 1000
-MOST_DRAWS = 10
+MOST_DRAWS = 30
 
 # The share of vectors that may still change cluster when a fit stops.
 ROUND_TOLERANCE = 0.005
-EPOCH_TOLERANCE = 0.03
+STEP_TOLERANCE = 0.02
 
 # The share of vectors that must be nearest to their own cluster's mean for a fit to be accepted.
 LEAST_SETTLED_FULL = 0.98
@@ -101,11 +105,29 @@ def as_one_group(table: VectorTable) -> Groups:
 
 
 def random_start(table: VectorTable, k: int, seed: int) -> np.ndarray:
-    """A k-means++ start, drawn from ``START_SAMPLE`` random vectors, or three per centre if that is more."""
+    """The start for mini-batches: k-means++ on ``START_SAMPLE`` random vectors, or three per centre if that is more."""
     sample = sample_vectors(table.rows, table.key, table.width, table.count, max(START_SAMPLE, 3 * k), seed)
     return spread_out_centres(sample, k, seed)
 
 
+def whole_table_starts(table: VectorTable, k: int, seeds: Sequence[int], trials: int = 1) -> list[np.ndarray]:
+    """For each seed, a k-means++ start drawn from all rows. The starts share one pass per centre.
+
+    With several ``trials``, that many rows are drawn for each centre, and a second pass keeps the one
+    that lowers the cost most. Small, distant groups are then hardly ever missed.
+    """
+    starts = [np.zeros((0, table.width)) for _ in seeds]
+    for turn in range(k):
+        drawn = race_winners(table, starts, seeds, trials if turn else 1)
+        choices = [[np.vstack([start, row]) for row in rows] for start, rows in zip(starts, drawn)]
+        best = np.zeros(len(seeds), int)
+        if drawn.shape[1] > 1:
+            costs = [found.cost for found in _scan(table, [(centres, None) for own in choices for centres in own])]
+            best = np.reshape(costs, drawn.shape[:2]).argmin(axis=1)
+        starts = [own[place] for own, place in zip(choices, best)]
+    return starts
+
+
 def full_kmeans(
     table: VectorTable, starts: Sequence[np.ndarray], max_rounds: int = MAX_ROUNDS, tolerance: float = ROUND_TOLERANCE
 ) -> list[Fit]:
@@ -133,41 +155,42 @@ def full_kmeans(
 
 
 def minibatch_kmeans(
-    table: VectorTable, start: np.ndarray, batch_size: int = BATCH_SIZE, max_epochs: int = MAX_ROUNDS
+    table: VectorTable, start: np.ndarray, batch_size: int = BATCH_SIZE, max_steps: int = MAX_ROUNDS, seed: int = 0
 ) -> Fit:
-    """Run mini-batch k-means over a shuffled table.
+    """Run mini-batch k-means until the centres come to rest, and then assign every row.
 
-    A Spark job per batch would be all overhead. In an epoch, every task therefore works through
-    its own rows batch by batch, moving its own copy of the centres, and the new centres are the
-    means of what all tasks assigned.
+    Batches are drawn from the whole table by a hash of the key, and each moves the one set of centres
+    that the batch before it left. A Spark job per batch would be all overhead, so a step takes several.
+    The weight of earlier steps fades, lest the poor first assignments hold the centres back.
     """
-    centres, earlier, sizes = start, None, np.zeros(len(start))
-    for epoch in range(1, max_epochs + 1):
-        found = _epoch(table, RunningCentres(centres, sizes / table.tasks), earlier, batch_size)
-        centres, earlier, sizes = found.clusters.means(centres), centres, found.clusters.sizes
-        log.debug("epoch %d: cost %.6f, %d vectors moved", epoch, found.cost, found.moved)
-        if found.moved <= EPOCH_TOLERANCE * table.count:
+    running, earlier = RunningCentres.starting_at(start), None
+    for step in range(max_steps):
+        batches = table.drawn(BATCHES_PER_STEP * batch_size, seed * max_steps + step)
+        running = RunningCentres(running.centres, running.sizes * step / (step + 6))
+        found = _through_batches(batches, running, earlier, batch_size)
+        running, earlier = running.including(found.clusters), running.centres
+        log.debug("step %d: cost %.6f, %d of %d vectors moved", step + 1, found.cost, found.moved, batches.count)
+        if found.moved <= STEP_TOLERANCE * batches.count:
             break
-    return full_kmeans(table, [centres], max_rounds=1)[0]
+    return full_kmeans(table, [running.centres], max_rounds=1)[0]
 
 
 def first_good_fit(table: VectorTable, k: int, seed: int, least_between: float, minibatch: bool = False) -> Fit:
     """Draw starts until a fit is settled and its between-cluster sum of squares reaches ``least_between``.
 
-    If none of ``MOST_DRAWS`` does, the best of them is returned with a warning.
+    It is an error if none of ``MOST_DRAWS`` does.
     """
     least_settled = LEAST_SETTLED_MINIBATCH if minibatch else LEAST_SETTLED_FULL
-    fits = []
-    for attempt in range(MOST_DRAWS):
-        start = random_start(table, k, seed + attempt)
-        fit = minibatch_kmeans(table, start) if minibatch else full_kmeans(table, [start])[0]
+    for draw in range(seed, seed + MOST_DRAWS):
+        if minibatch:
+            fit = minibatch_kmeans(table, random_start(table, k, draw), seed=draw)
+        else:
+            (fit,) = full_kmeans(table, whole_table_starts(table, k, [draw]))
         between = fit.clusters.between()
         if k == 1 or (fit.settled >= least_settled and between >= least_between - 1e-9):
             return fit
         log.info("drawing again: %.1f%% settled, between-cluster squares %.3f", 100 * fit.settled, between)
-        fits.append(fit)
-    log.warning("none of %d starts met the quality bounds; keeping the best", MOST_DRAWS)
-    return max(fits, key=lambda fit: (fit.settled >= least_settled, fit.clusters.between()))
+    raise FitError(f"none of {MOST_DRAWS} starts gave clusters that are settled and well enough apart")
 
 
 def refine_labels(table: VectorTable, label: str, report_cost: Callable[[int, float], None] | None = None) -> DataFrame:
@@ -187,8 +210,7 @@ def refine_labels(table: VectorTable, label: str, report_cost: Callable[[int, fl
 
 def restarted_kmeans(table: VectorTable, k: int, runs: int, seed: int) -> DataFrame:
     """Each row's ``cluster`` in every ``run`` from a start of its own, with the run's ``cost`` and ``is_best``."""
-    starts = concurrent_map(table.rows.sparkSession, partial(random_start, table, k), range(seed, seed + runs), runs)
-    fits = full_kmeans(table, list(starts))
+    fits = full_kmeans(table, whole_table_starts(table, k, range(seed, seed + runs), trials=2 + int(math.log(k))))
     costs = [fit.clusters.within() for fit in fits]
 
     def outcome(run: int) -> DataFrame:
@@ -214,18 +236,22 @@ def _scan(table: VectorTable, runs: list[tuple[np.ndarray, np.ndarray | None]])
     return [_as_pass(summed) for summed in table.total(addends, (len(runs), k, table.width + 4), runs)]
 
 
-def _epoch(table: VectorTable, running: RunningCentres, earlier: np.ndarray | None, batch_size: int) -> Pass:
-    def addends(matrices: Iterator[Rows], model: tuple) -> Iterator[np.ndarray]:
-        centres, sizes, earlier = model
-        own = RunningCentres(centres, sizes)
-        for rows in matrices:
-            for start in range(0, len(rows), batch_size):
-                summed = _batch_sums(rows.take(slice(start, start + batch_size)), own.centres, earlier)
-                own = own.including(_as_pass(summed).clusters)
-                yield summed
+def _through_batches(drawn: VectorTable, running: RunningCentres, earlier: np.ndarray | None, batch_size: int) -> Pass:
+    """What consecutive batches add to the centres; ``moved`` compares their start with the ``earlier`` centres."""
+    width = drawn.width
+
+    def addends(batches: Iterator[pa.RecordBatch], model: tuple) -> Iterator[np.ndarray]:
+        first, earlier = model
+        moving, chunks = first, [batch["vector"] for batch in batches]
+        for start in range(0, sum(map(len, chunks)), batch_size):
+            rows = as_rows(pa.chunked_array(chunks).slice(start, batch_size), width)
+            summed = _batch_sums(rows, moving.centres, None)
+            summed[:, -1] = _batch_sums(rows, first.centres, earlier)[:, -1]
+            moving = moving.including(_as_pass(summed).clusters)
+            yield summed
 
-    shape = (len(running.centres), table.width + 4)
-    return _as_pass(table.total(addends, shape, (running.centres, running.sizes, earlier)))
+    shape = (len(running.centres), width + 4)
+    return _as_pass(sum_over_tasks(drawn.rows, addends, shape, (running, earlier), drawn.tasks))
 
 
 def _batch_sums(rows: Rows, centres: np.ndarray, earlier: np.ndarray | None) -> np.ndarray:

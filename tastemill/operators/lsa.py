@@ -7,7 +7,6 @@ at a time, needs hundreds. The caller holds only arrays of directions by feature
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,13 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.errors import FitError
 from tastemill.kernels.rows import SparseRows, as_rows, matrix_to_lists
 from tastemill.operators.kmeans import as_one_group
 from tastemill.operators.reductions import require_model_size
 from tastemill.operators.vector_table import VectorTable
 
-log = logging.getLogger(__name__)
-
 EXTRA_DIRECTIONS = 20
 MOST_BLOCKS_KEPT = 5
 MAX_PASSES = 60
@@ -119,7 +117,7 @@ def _leading_eigenvectors(
         if len(basis) >= MOST_BLOCKS_KEPT * block_size:
             basis, images = rotation[: 2 * block_size] @ basis, rotation[: 2 * block_size] @ images
     else:
-        log.warning("the latent directions have not converged after %d passes", MAX_PASSES)
+        raise FitError(f"the latent directions have not converged after {MAX_PASSES} passes")
     rank = min(wanted, np.count_nonzero(values > _NEGLIGIBLE * values.max(initial=0)))
     return values[:rank], best[:rank]
 

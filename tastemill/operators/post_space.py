@@ -17,7 +17,6 @@ from tastemill.operators.features import Corpus, Features, Vocabulary
 from tastemill.operators.kmeans import Fit, first_good_fit
 from tastemill.operators.lsa import LatentSpace, fit_latent_space
 from tastemill.operators.vector_table import VectorTable
-from tastemill.sources.scratch import checkpoint
 
 SCORES = ("homogeneity", "completeness", "v_measure", "adjusted_rand", "silhouette")
 
@@ -41,9 +40,9 @@ class PostSpace:
     latent: LatentSpace | None = None
 
     @classmethod
-    def of(cls, corpus: Corpus, features: Features, shuffle_seed: int | None = None) -> PostSpace:
+    def of(cls, corpus: Corpus, features: Features) -> PostSpace:
         """Vectorise a :func:`post_corpus`."""
-        return cls(VectorTable.of(corpus.vectors(features), "post_id", features.width, shuffle_seed), features)
+        return cls(VectorTable.of(corpus.vectors(features), "post_id", features.width), features)
 
     @classmethod
     def tfidf(cls, corpus: Corpus) -> PostSpace:
@@ -66,8 +65,8 @@ class PostSpace:
         return first_good_fit(self.table, max(len(self.categories.names), 1), seed, least_between, minibatch)
 
     def assigned(self, fit: Fit) -> VectorTable:
-        """The posts with the ``cluster`` of their nearest centre."""
-        return replace(self.table, rows=checkpoint(with_nearest_centre(self.table.rows, fit.centres)))
+        """The posts with the ``cluster`` of their nearest centre, which is cheaper to find again than to store."""
+        return replace(self.table, rows=with_nearest_centre(self.table.rows, fit.centres))
 
     def top_terms(self, centres: np.ndarray) -> list[list[tuple[str, float]]] | None:
         """Each centre's heaviest terms with their weights; hash buckets cannot name any."""

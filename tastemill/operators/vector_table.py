@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tastemill.functions.hashing import draw, uniform_draw
+from tastemill.functions.hashing import uniform_draw
 from tastemill.functions.vectors import is_finite
 from tastemill.kernels.rows import Rows, as_rows
 from tastemill.operators.ordering import least_drawn
@@ -49,11 +49,8 @@ class VectorTable:
     tasks: int
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, width: int, shuffle_seed: int | None = None) -> VectorTable:
-        """Checkpoint ``rows``; with a ``shuffle_seed``, in a random order, as mini-batches need them."""
-        if shuffle_seed is not None:
-            place = draw(key, shuffle_seed)
-            rows = rows.repartition(place).sortWithinPartitions(place)
+    def of(cls, rows: DataFrame, key: str, width: int) -> VectorTable:
+        """Checkpoint ``rows``."""
         is_sparse = isinstance(rows.schema["vector"].dataType, StructType)
         entries = F.size("vector.values" if is_sparse else "vector") + 1
         stored, seen = checkpoint_measuring(rows, count=F.count("*"), entries=F.sum(entries))
@@ -61,6 +58,11 @@ class VectorTable:
         most = max(MOST_TASKS, 2 * rows.sparkSession.sparkContext.defaultParallelism)
         return cls(stored, key, width, seen["count"], max(min(stored.rdd.getNumPartitions(), worthwhile, most), 1))
 
+    def drawn(self, size: int, seed: int) -> VectorTable:
+        """``size`` random rows, or all if there are fewer, for one task and in an order set by their keys."""
+        rows = least_drawn(self.rows, self.count, size, uniform_draw(self.key, seed), self.key)
+        return replace(self, rows=rows.select(self.key, "vector"), count=min(size, self.count), tasks=1)
+
     def divided(self, part: Column, n_parts: int) -> list[VectorTable]:
         """The rows whose ``part`` is 0, 1 and so on. They are filed by part, so reading one skips the others."""
         counts = {f"part_{number}": F.count(F.when(part == number, 1)) for number in range(n_parts)}

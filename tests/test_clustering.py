@@ -1,12 +1,13 @@
 """k-means, latent semantic analysis and the scores of a clustering, on vectors whose answer is known."""
 
-import logging
 from itertools import combinations
 
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
+from tastemill.errors import FitError
+from tastemill.operators import kmeans, lsa, vector_table
 from tastemill.operators.centres import draw_centres
 from tastemill.operators.cluster_quality import agreement, sampled_silhouettes, squared_silhouettes
 from tastemill.operators.features import Corpus, Vocabulary
@@ -78,10 +79,34 @@ def test_drawn_centres_find_rare_outliers_and_repeat_no_vector(dense):
     assert len(drawn) == 3 and {500, 501} < set(drawn)
 
 
-def test_the_best_fit_is_kept_if_no_start_meets_the_bounds(dense, caplog):
-    with caplog.at_level(logging.WARNING):
-        fit = first_good_fit(dense([[0.0], [0.0], [4.0]]), k=2, seed=0, least_between=1e9)
-    assert sorted(fit.clusters.sizes) == [1, 2] and "keeping the best" in caplog.text
+def test_it_is_an_error_if_no_start_meets_the_bounds(dense, monkeypatch):
+    monkeypatch.setattr(kmeans, "MOST_DRAWS", 2)
+    with pytest.raises(FitError, match="none of 2 starts"):
+        first_good_fit(dense([[0.0], [0.0], [4.0]]), k=2, seed=0, least_between=1e9)
+
+
+def test_restarts_find_small_distant_groups(dense):
+    random = np.random.default_rng(0)
+    points = random.standard_normal((50_015, 10))
+    points[50_000:] += 200 * np.repeat(np.eye(3, 10), 5, axis=0)
+    informed, _ = brute.kmeans(points, points[[0, 1, 2, 3, 4, 50_000, 50_005, 50_010]], rounds=10)
+    best = kmeans.restarted_kmeans(dense(points), k=8, runs=5, seed=42).where("is_best").first()
+    assert best.cost <= 1.25 * (brute.total_squares(points) - brute.between_squares(points, informed))
+
+
+def test_mini_batches_give_the_same_clusters_with_any_number_of_tasks(dense, blobs, monkeypatch):
+    monkeypatch.setattr(vector_table, "ENTRIES_WORTH_A_TASK", 1)
+    tables = [dense(blobs[0], partitions=partitions) for partitions in (1, 8)]
+    assert [table.tasks for table in tables] == [1, 8]
+    one, eight = (minibatch_kmeans(table, random_start(table, 3, seed=1), batch_size=20, seed=1) for table in tables)
+    assert np.array_equal(one.centres, eight.centres)
+    assert np.array_equal(*(kmeans.whole_table_starts(table, 3, seeds=[1, 2]) for table in tables))
+
+
+def test_it_is_an_error_if_latent_directions_do_not_converge(sparse, monkeypatch):
+    monkeypatch.setattr(lsa, "MAX_PASSES", 1)
+    with pytest.raises(FitError, match="not converged"):
+        fit_latent_space(sparse(np.random.default_rng(1).random((80, 90))), components=4, seed=0)
 
 
 def test_latent_space_matches_a_dense_svd(sparse):
