@@ -18,7 +18,7 @@ from tastemill.cli.commands import SAVE_MODE, argument, command, commands_in
 from tastemill.errors import JobError
 from tastemill.queries.catalogue import QUERIES
 from tastemill.session import build_session
-from tastemill.sources.store import Version, publish
+from tastemill.sources.store import Store, Version, publish
 
 log = logging.getLogger("tastemill")
 
@@ -40,11 +40,17 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame | Version:
     return output
 
 
+@command(argument("path", help="where a job published its output"))
+def current(spark: SparkSession, args: Namespace) -> Version:
+    """Print the folder that holds the current version of an output."""
+    return Store(spark, args.path).latest()
+
+
 def build_parser() -> ArgumentParser:
     """The parser of all commands. It takes no abbreviated or unknown options."""
     parser = ArgumentParser("tastemill", description="Recommend songs and cluster texts.", allow_abbrev=False)
     subparsers = parser.add_subparsers(title="commands", metavar="command", required=True)
-    for job in (*commands_in(plays, recommender, texts, streams), query):
+    for job in (*commands_in(plays, recommender, texts, streams), query, current):
         own = subparsers.add_parser(job.name, help=job.summary, description=job.summary, allow_abbrev=False)
         for flags, options in job.arguments:
             own.add_argument(*flags, **options)

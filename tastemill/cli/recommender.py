@@ -10,16 +10,15 @@ from tastemill.cli.commands import OUTPUT, SAVE_MODE, TRIPLETS, argument, comman
 from tastemill.errors import EmptyInputError
 from tastemill.operators.factors import FactorModel, Setting
 from tastemill.operators.partitioning import reusable
-from tastemill.operators.ratings import ratings_from_lines
 from tastemill.operators.recommendations import LIST_LENGTH
 from tastemill.plans.recommend import recommend_for_everyone, recommend_for_listeners, recommend_from_triplets
-from tastemill.plans.train import GRIDS, continue_training, train_recommender
-from tastemill.sources.records import accepted, check_encoded_lines, check_track_lines
+from tastemill.plans.train import GRIDS, continue_training, read_ratings, train_recommender
+from tastemill.sources.records import accepted, check_track_lines
 from tastemill.sources.store import Store, Version
 from tastemill.sources.tables import SCHEMAS, read_table, small_table
 from tastemill.sources.text_files import read_lines
 
-_RATINGS = argument("ratings", help="text files of indexed triplets in tuple text")
+_RATINGS = argument("ratings", help="the output of encode, or files of indexed triplets in tuple text")
 _TRACKS = argument("tracks", help="text files of the track catalogue")
 _MODEL = argument("model", help="a saved model")
 _WORK_PATH = argument("--work-path", metavar="PATH", help="keep finished steps here, so that a rerun skips them")
@@ -54,32 +53,36 @@ def warm_start(spark: SparkSession, args: Namespace) -> Version:
     """Train on from a saved model's user vectors, and save the result as a new model."""
     old = FactorModel.load(spark, args.model)
     setting = Setting(old.rank, args.reg, args.rounds, args.alpha)
-    continue_training(_ratings(spark, args), old.users, args.output, setting, args.mode, args.work_path)
+    continue_training(read_ratings(spark, args.ratings), old.users, args.output, setting, args.mode, args.work_path)
     return Store(spark, args.output).latest()
 
 
 @command(
     _MODEL,
     _TRACKS,
-    argument("mapping", help="text files of the song dictionary in tuple text"),
+    argument("mapping", help="the output of encode, or files of the song dictionary in tuple text"),
     OUTPUT,
     SAVE_MODE,
     argument("--plays", metavar="PATH", help="Parquet files of user_idx, song_idx and plays of those who ask"),
     argument("--play", type=play_record, action="append", default=[], metavar="USER:SONG:PLAYS", help="one such row"),
     argument("--listener", type=int, action="append", default=[], metavar="USER", help="one who asks without plays"),
+    argument("--everyone", metavar="RATINGS", help="all listeners of the output of encode, or of tuple-text files"),
+    argument("--single-file", action="store_true", help="write the report as one file"),
     _TOP,
 )
 def recommend(spark: SparkSession, args: Namespace) -> Version:
-    """Give the asking listeners their best unplayed songs, as lists and as a readable report."""
+    """Give the asking listeners their best unplayed songs, as a table and as a report in plain text."""
     records = args.play + [(listener, None, None) for listener in args.listener]
-    if not (records or args.plays):
-        raise EmptyInputError("nobody asks for a list; give --plays, --play or --listener")
+    if not (records or args.plays or args.everyone):
+        raise EmptyInputError("nobody asks for a list; give --plays, --play, --listener or --everyone")
     requests = small_table(spark, records, SCHEMAS["profile_plays"])
     if args.plays:
         requests = requests.union(read_table(spark, args.plays, "profile_plays"))
-    return recommend_for_listeners(
-        spark, args.model, args.tracks, args.mapping, requests, args.output, args.mode, args.top, with_report=True
-    )
+    if args.everyone:
+        requests = reusable(requests.union(read_ratings(spark, args.everyone).drop("preference")))
+    inputs = args.model, args.tracks, args.mapping, requests
+    report = {"with_report": True, "single_file": args.single_file}
+    return recommend_for_listeners(spark, *inputs, args.output, args.mode, args.top, **report)
 
 
 @command(
@@ -92,7 +95,7 @@ def recommend(spark: SparkSession, args: Namespace) -> Version:
 )
 def recommend_all(spark: SparkSession, args: Namespace) -> Version:
     """Give every user of a model the best songs that they have not rated."""
-    model, played = FactorModel.load(spark, args.model), reusable(_ratings(spark, args))
+    model, played = FactorModel.load(spark, args.model), reusable(read_ratings(spark, args.ratings))
     return recommend_for_everyone(model, played, args.output, args.mode, args.top, args.approximate)
 
 
@@ -109,7 +112,3 @@ def recommend_from_plays(spark: SparkSession, args: Namespace) -> Version:
     tracks = accepted(check_track_lines(read_lines(spark, args.tracks))).drop("file_name", "line")
     setting = Setting(args.rank, args.reg, args.rounds, args.alpha)
     return recommend_from_triplets(read_table(spark, args.triplets, "triplets"), tracks, args.output, setting, args.top)
-
-
-def _ratings(spark: SparkSession, args: Namespace) -> DataFrame:
-    return ratings_from_lines(check_encoded_lines(read_lines(spark, args.ratings)))

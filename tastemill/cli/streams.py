@@ -1,4 +1,4 @@
-"""Commands that follow a folder in which Parquet files arrive. Each goes on from its checkpoint when run again."""
+"""Commands that follow a folder in which files arrive. Each goes on from its checkpoint when run again."""
 
 from __future__ import annotations
 
@@ -7,18 +7,19 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.cli.commands import OUTPUT, SAVE_MODE, STOP_WORDS, argument, command, number, stop_words
-from tastemill.operators.factors import FactorModel
+from tastemill.operators.factors import FactorModel, Setting
 from tastemill.operators.topic_model import TopicModel
 from tastemill.plans.cluster import SEED
 from tastemill.sources.corpus import read_corpus
 from tastemill.sources.store import Version
 from tastemill.sources.tables import EMBEDDING_WIDTH
 from tastemill.streaming import documents, plays, stories
-from tastemill.streaming.feeds import Feed
+from tastemill.streaming.feeds import FILE_FORMATS, Feed
 
 _FEED = (
-    argument("inbox", help="the folder in which Parquet files arrive"),
+    argument("inbox", help="the folder in which files arrive"),
     argument("output", help="where the result and the checkpoint are kept"),
+    argument("--format", choices=FILE_FORMATS, help="of the arriving files; by default Parquet, unless said otherwise"),
     argument("--files-per-batch", type=number(int, 1), default=Feed.files_per_batch, metavar="N"),
     argument("--interval", help="look for files this often, such as '1 minute'; by default take what is there"),
 )
@@ -48,6 +49,20 @@ def stream_model_error(spark: SparkSession, args: Namespace) -> DataFrame:
     return plays.monitor_model_error(_feed(spark, args), args.output, FactorModel.load(spark, args.model))
 
 
+@command(argument("model", help="a saved recommender"), *_FEED)
+def stream_lists(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Keep every listener's best unplayed songs while files of tuple text arrive."""
+    model = FactorModel.load(spark, args.model)
+    setting = model.setting or Setting(model.rank)
+    return plays.refresh_lists(_feed(spark, args, "text"), args.output, model.songs, setting)
+
+
+@command(*_FEED)
+def follow_pages(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Collect all hits and keep each feed's progress while JSON files of pages land."""
+    return stories.follow_pages(_feed(spark, args, "json"), args.output)
+
+
 @command(*_FEED)
 def stream_stories(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep the latest version of every story while pages land."""
@@ -90,5 +105,5 @@ def stream_centres(spark: SparkSession, args: Namespace) -> DataFrame:
     return documents.learn_centres(_feed(spark, args), args.output, args.clusters, args.width, args.seed)
 
 
-def _feed(spark: SparkSession, args: Namespace) -> Feed:
-    return Feed(spark, args.inbox, args.files_per_batch, args.interval)
+def _feed(spark: SparkSession, args: Namespace, usual_format: str = "parquet") -> Feed:
+    return Feed(spark, args.inbox, args.files_per_batch, args.interval, args.format or usual_format)

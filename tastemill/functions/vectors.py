@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tastemill.functions.evaluation import let
 
 
-def dot(left: str, right: str, width: int) -> Column:
-    """The dot product of two dense columns, written out term by term so that it is compiled."""
-    return F.expr(" + ".join(f"`{left}`[{dim}] * `{right}`[{dim}]" for dim in range(width))) + 0.0
+def dot(left: str, right: str, width: int, start: int = 0) -> Column:
+    """The dot product of two dense columns from entry ``start``, written out term by term so that it is compiled."""
+    return F.expr(" + ".join(f"`{left}`[{dim}] * `{right}`[{dim}]" for dim in range(start, start + width))) + 0.0
 
 
 def length_of(vector: str, width: int) -> Column:

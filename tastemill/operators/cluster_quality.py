@@ -146,7 +146,7 @@ def top_terms_by_label(vectors: DataFrame, label: str, vocabulary: Vocabulary, n
     )
     centres = sums.join(sizes, label).withColumn("weight", F.col("total") / F.col("size"))
     top = top_per_group(centres, label, [F.round("weight", TIE_DECIMALS).desc(), "index"], n)
-    return top.select(label, "rank", vocabulary.term_at(F.col("index")).alias("term"), "weight")
+    return vocabulary.with_terms(top).select(label, "rank", "term", "weight")
 
 
 def _squared_distances_within(rows: Rows) -> np.ndarray:

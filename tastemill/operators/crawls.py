@@ -14,6 +14,11 @@ from tastemill.operators.stories import names_a_story
 from tastemill.sources.records import OK, accepted
 from tastemill.sources.scratch import stage
 
+PROGRESS_SCHEMA = (
+    "feed_id bigint, crawl_id bigint, object_id string, n_pages bigint, n_failed bigint, n_hits bigint, "
+    "oldest_second bigint, newest_second bigint, finished boolean"
+)
+
 
 def boundaries(checked: DataFrame) -> DataFrame:
     """Per page: whether it is readable, its number of hits, its boundary and whether it ends its crawl."""
@@ -43,6 +48,39 @@ def resume_points(checked: DataFrame) -> DataFrame:
     )
 
 
+def progress_entries(checked: DataFrame) -> DataFrame:
+    """Rows of ``PROGRESS_SCHEMA``: one per page, under its crawl, and one per sighting of a story."""
+    pages = checked.where(F.col("page_id").isNotNull())
+    fetches = pages.select(
+        "feed_id",
+        "crawl_id",
+        F.lit(1).alias("n_pages"),
+        (F.col("status") != OK).cast("int").alias("n_failed"),
+        F.coalesce(F.array_size("hits"), F.lit(0)).alias("n_hits"),
+        F.col("is_last").alias("finished"),
+        _boundary().alias("oldest_second"),
+        F.array_max("hits.created_at_i").alias("newest_second"),
+    )
+    sightings = pages.select("feed_id", F.explode("hits.objectID").alias("object_id"))
+    return fetches.unionByName(sightings.where(names_a_story(F.col("object_id"))), allowMissingColumns=True)
+
+
+def combine_progress(entries: DataFrame) -> DataFrame:
+    """One row of ``PROGRESS_SCHEMA`` per crawl of a feed, and one per story of a feed."""
+    grouped = entries.groupBy("feed_id", "crawl_id", "object_id")
+    return grouped.agg(*_progress_totals(), F.bool_or("finished").alias("finished"))
+
+
+def feed_progress(combined: DataFrame) -> DataFrame:
+    """Per feed: its pages and failures, its crawls and how many finished, its hits and stories, and their time span."""
+    counts = {"n_crawls": F.count("crawl_id"), "n_finished": F.count_if("finished"), "n_stories": F.count("object_id")}
+    feeds = combined.groupBy("feed_id").agg(*_progress_totals(), *(count.alias(name) for name, count in counts.items()))
+    return feeds.select(
+        *("feed_id", "n_pages", "n_failed", "n_crawls", "n_finished"),
+        *("n_hits", "n_stories", "oldest_second", "newest_second"),
+    )
+
+
 def lost_stories(checked: DataFrame) -> DataFrame:
     """The stories that a crawl never saw although its feed has them at one of the crawl's boundaries."""
     pages = accepted(checked).withColumn("boundary", _boundary())
@@ -62,5 +100,10 @@ def lost_stories(checked: DataFrame) -> DataFrame:
     return first.join(hits.select("crawl_id", "object_id").distinct(), ["crawl_id", "object_id"], "anti")
 
 
+def _progress_totals() -> list[Column]:
+    sums = [F.sum(name).alias(name) for name in ("n_pages", "n_failed", "n_hits")]
+    return [*sums, F.min("oldest_second").alias("oldest_second"), F.max("newest_second").alias("newest_second")]
+
+
 def _boundary() -> Column:
     return F.array_min("hits.created_at_i")

@@ -5,7 +5,7 @@ An index is the id's place in code point order, so it is the same on every run a
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,18 +73,20 @@ def build_dictionaries(triplets: DataFrame) -> Dictionaries:
     return Dictionaries.per_side(triplets.sparkSession, number)
 
 
-def new_entries(triplets: DataFrame, known: Dictionaries, met: Dictionaries | None = None) -> Dictionaries:
+def new_entries(triplets: DataFrame, known: Dictionaries, next_free: Mapping[str, int] | None = None) -> Dictionaries:
     """Entries for the ids of ``triplets`` that the stored ``known`` lacks, with the next free indexes.
 
     They are ordered by ``first_delivery`` and then by id, so numbering several deliveries at once
-    gives what numbering them one after the other would. ``met`` is ``known`` narrowed to the triplets.
+    gives what numbering them one after the other would. Given each side's ``next_free`` index,
+    ``known`` is not counted, and need hold only the entries that the triplets refer to.
     """
 
     def number(side: str) -> DataFrame:
         raw_id, idx = f"{side}_id", f"{side}_idx"
         arrived = triplets.groupBy(raw_id).agg(F.min("delivery").alias("first_delivery"))
-        unknown = arrived.join((met or known).of(side), raw_id, "anti")
+        unknown = arrived.join(known.of(side), raw_id, "anti")
         numbered = with_position(unknown, ["first_delivery", raw_id], idx)
-        return numbered.select(raw_id, (F.col(idx) + known.of(side).count()).alias(idx), "first_delivery")
+        first = next_free[side] if next_free else known.of(side).count()
+        return numbered.select(raw_id, (F.col(idx) + first).alias(idx), "first_delivery")
 
     return Dictionaries.per_side(triplets.sparkSession, number)

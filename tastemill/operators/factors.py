@@ -44,13 +44,12 @@ class FactorModel:
 
     def score(self, pairs: DataFrame, how: str = "inner") -> DataFrame:
         """Add the ``score`` of each pair. Pairs that lack a vector are dropped, or with ``left`` get null."""
-        scored = lookup(
-            pairs,
-            how,
-            user_idx=self.users.withColumnRenamed("features", "_user"),
-            song_idx=self.songs.withColumnRenamed("features", "_song"),
-        )
-        return scored.select(*pairs.columns, dot("_user", "_song", self.rank).alias("score"))
+        return self.beside(pairs, how).select(*pairs.columns, dot("_user", "_song", self.rank).alias("score"))
+
+    def beside(self, pairs: DataFrame, how: str = "inner", hot: dict | None = None) -> DataFrame:
+        """Add each pair's vectors as ``_user`` and ``_song``; ``how`` and ``hot`` are those of :func:`lookup`."""
+        users = self.users.withColumnRenamed("features", "_user")
+        return lookup(pairs, how, hot, user_idx=users, song_idx=self.songs.withColumnRenamed("features", "_song"))
 
     def narrowed_to(self, pairs: DataFrame) -> FactorModel:
         """At least the vectors that ``pairs`` refer to."""

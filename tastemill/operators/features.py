@@ -16,14 +16,14 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.errors import ModelTooLargeError
-from tastemill.functions.evaluation import constant
 from tastemill.functions.text import smooth_idf, tally, terms
 from tastemill.kernels.rows import SparseRows
 from tastemill.kernels.terms import hashed_counts, vocabulary_counts
+from tastemill.operators.joins import MOST_BROADCAST_BYTES
 from tastemill.operators.ordering import top_ranked
 from tastemill.operators.reductions import MODEL_BYTES, sum_over_tasks
 from tastemill.sources.scratch import checkpoint
@@ -140,9 +140,11 @@ class Vocabulary:
         """The same terms, weighted by their counts alone."""
         return replace(self, idf=None)
 
-    def term_at(self, index: Column) -> Column:
-        """The term of a feature index."""
-        return constant(self.terms.to_pylist(), "array<string>")[index]
+    def with_terms(self, rows: DataFrame) -> DataFrame:
+        """Add the ``term`` of each row's feature ``index``. The terms are broadcast if they are small enough."""
+        table = pa.table({"index": np.arange(self.width, dtype=np.int32), "term": self.terms})
+        names = rows.sparkSession.createDataFrame(table)
+        return rows.join(F.broadcast(names) if table.nbytes <= MOST_BROADCAST_BYTES else names, "index")
 
     def counts(self, documents: pa.ListArray) -> SparseRows:
         """A batch of documents by features."""

@@ -43,7 +43,7 @@ class Side:
         return lookup(facts, how, **{key: self.rows}) if skewed else facts.join(self.rows, key, how)
 
 
-def lookup(facts: DataFrame, how: str = "inner", **dimensions: DataFrame) -> DataFrame:
+def lookup(facts: DataFrame, how: str = "inner", hot: dict | None = None, **dimensions: DataFrame) -> DataFrame:
     """Join ``facts`` to each dimension on the column that its keyword names.
 
     ``how`` is a join type that keeps no unmatched dimension rows: inner, left, semi or anti.
@@ -52,11 +52,15 @@ def lookup(facts: DataFrame, how: str = "inner", **dimensions: DataFrame) -> Dat
     pass over ``facts`` finds the keys that hold more than ``HOT_SHARE`` of the rows. The facts of
     such a key are salted over ``SALTS`` tasks and only its dimension rows are repeated. Milder
     skew is left to adaptive execution. Since large ``facts`` are read twice, costly ones should be stored.
+
+    Calls on the same facts can share a dictionary ``hot``, at first empty, in which the keys are remembered.
     """
     shuffled = [key for key, dimension in dimensions.items() if not (is_small(dimension) or is_small(facts))]
-    hot = hot_keys(facts, shuffled)
+    hot = {} if hot is None else hot
+    hot.update(hot_keys(facts, [key for key in shuffled if key not in hot]))
     for key, dimension in dimensions.items():
-        facts = _salted_join(facts, dimension, key, how, hot[key]) if hot.get(key) else facts.join(dimension, key, how)
+        is_skewed = key in shuffled and hot[key]
+        facts = _salted_join(facts, dimension, key, how, hot[key]) if is_skewed else facts.join(dimension, key, how)
     return facts
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,7 @@ DEFAULT_HITS_PER_PAGE = 1000
 _MEMBERS = ", ".join(f"{name} {data_type}" for name, data_type in MEMBER_TYPES.items())
 _ANSWER = f"struct<hits array<struct<{_MEMBERS}, objectID string>>, nbHits string, hitsPerPage string>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SENTINEL = f"end_{uuid4().hex}"
 _RECENCY = ("fetched_at", "page_id", "position")
 
 STORY_SCHEMA = f"object_id string, fetched_at timestamp_ntz, page_id bigint, position int, {_MEMBERS}, n_hits bigint"
@@ -39,16 +42,17 @@ def check_pages(pages: DataFrame) -> DataFrame:
     """Parse each page's ``body`` into ``hits`` and ``is_last``, and add a ``status``.
 
     A page is ``ok`` if its body is one complete JSON object with an array ``hits``; both columns
-    are null for the other pages.
+    are null for the other pages, and for records without a ``page_id``.
     """
-    # Spark's parser stops after the first value and keeps what it read before a cut. Wrapped like
-    # this, the closing member is reached only if the body is complete and nothing trails it.
-    wrapped = F.concat(F.lit('{"answers":['), "body", F.lit('],"closed":true}'))
-    parsed = F.from_json(wrapped, f"answers array<{_ANSWER}>, closed boolean", _STRICT_JSON)
-    answer = F.get("parsed.answers", 0)
-    is_complete = F.col("parsed.closed") & (F.size("parsed.answers") == 1)
+    # Spark's parser stops after the first value and keeps what it read before a cut. The body is put
+    # before a sentinel that it cannot forge, which is second only if the body is one complete value.
+    wrapped = F.concat(F.lit(f'{{"{_SENTINEL}":['), "body", F.lit(f',{{"nbHits":"{_SENTINEL}"}}]}}'))
+    parsed = F.from_json(wrapped, f"{_SENTINEL} array<{_ANSWER}>", _STRICT_JSON)[_SENTINEL]
+    answer = F.get("parsed", 0)
+    is_complete = (F.size("parsed") == 2) & (F.get("parsed", 1)["nbHits"] == _SENTINEL)
     status = (
-        F.when(is_complete & answer["hits"].isNotNull(), OK)
+        F.when(F.col("page_id").isNull(), "not_a_page")
+        .when(is_complete & answer["hits"].isNotNull(), OK)
         .when(is_complete, "no_hits")
         .when(F.col("body").isNull() | (F.trim("body") == ""), "blank")
         .otherwise("bad_json")

@@ -3,6 +3,9 @@
 Each delivery is one commit. A job skips the deliveries that its table has, so it can be given
 the same rows again, and after a stop it goes on with the first unfinished one. A backlog is
 reduced in a single pass and filed by delivery; it is not scanned once per delivery.
+
+A commit notes a checksum of its delivery. A delivery that comes again with other rows is refused,
+since skipping it would lose the new rows and taking it would count the old ones twice.
 """
 
 from __future__ import annotations
@@ -11,15 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.concurrency import together
-from tastemill.errors import JobError
+from tastemill.errors import ConflictError, JobError
 from tastemill.operators.dictionaries import ENTRY_SCHEMA, Dictionaries, new_entries
 from tastemill.operators.play_profiles import SKETCH_SCHEMA, delivery_sketches, distinct_estimates
 from tastemill.operators.plays import TOTALS_SCHEMA, as_totals, check_triplets, combine_totals, complete_triplets
+from tastemill.plans.restarts import checksum
 from tastemill.sources.merged_table import MergedTable
 from tastemill.sources.records import accepted, rejected
-from tastemill.sources.scratch import stage
+from tastemill.sources.scratch import release, stage
 from tastemill.sources.store import Store
 
+MOST_DELIVERIES = 100_000
+
 
 def extend_dictionaries(triplets: DataFrame, path: str) -> DataFrame:
     """Give each delivery's new users and songs the next free indexes, and return all stored entries."""
@@ -27,11 +33,13 @@ def extend_dictionaries(triplets: DataFrame, path: str) -> DataFrame:
     pending = _pending(triplets, store)
     if pending:
         known = Dictionaries.unstacked(store.union("entries", ENTRY_SCHEMA))
-        arrived = complete_triplets(triplets.where(F.col("delivery").isin(pending)))
+        arrived = complete_triplets(triplets.where(F.col("delivery").isin(*pending)))
         entries = stage(new_entries(arrived, known).stacked(), "first_delivery")
         for delivery in pending:
             with store.commit(_label(delivery)) as version:
                 version.write("entries", entries.where(F.col("first_delivery") == delivery))
+                version.write_note("batch", {delivery: pending[delivery]})
+        release(entries)
     return store.union("entries", ENTRY_SCHEMA)
 
 
@@ -43,32 +51,42 @@ def merge_play_totals(triplets: DataFrame, path: str) -> DataFrame:
     totals = MergedTable(triplets.sparkSession, path, TOTALS_SCHEMA, combine_totals)
     pending = _pending(triplets, totals.store)
     if pending:
-        checked = check_triplets(triplets.where(F.col("delivery").isin(pending)))
+        checked = check_triplets(triplets.where(F.col("delivery").isin(*pending)))
         changes, faulty = together(
             triplets.sparkSession,
             lambda: stage(combine_totals(as_totals(accepted(checked)), "delivery"), "delivery"),
             lambda: stage(rejected(checked), "delivery"),
         )
         for delivery in pending:
-            own = F.col("delivery") == delivery
-            totals.merge(_label(delivery), changes.where(own).drop("delivery"), quarantine=faulty.where(own))
+            own, note = F.col("delivery") == delivery, {delivery: pending[delivery]}
+            totals.merge(_label(delivery), changes.where(own).drop("delivery"), note, quarantine=faulty.where(own))
+        release(changes, faulty)
     return totals.read()
 
 
 def summarise_deliveries(triplets: DataFrame, path: str) -> DataFrame:
     """Store sketches of the deliveries that have none yet, and estimate distinct counts from all stored ones."""
     store = Store(triplets.sparkSession, path)
-    summarised = [delivery for (delivery,) in store.union("sketches", SKETCH_SCHEMA).select("delivery").collect()]
-    with store.commit("sketches") as version:
-        version.write("sketches", delivery_sketches(triplets.where(~F.col("delivery").isin(summarised))))
+    if pending := _pending(triplets, store):
+        with store.commit("sketches") as version:
+            version.write("sketches", delivery_sketches(triplets.where(F.col("delivery").isin(*pending))))
+            version.write_note("batch", pending)
     return distinct_estimates(store.union("sketches", SKETCH_SCHEMA))
 
 
-def _pending(triplets: DataFrame, store: Store) -> list[int]:
-    deliveries = [delivery for (delivery,) in triplets.select("delivery").distinct().collect()]
-    if None in deliveries:
+def _pending(triplets: DataFrame, store: Store) -> dict[int, str]:
+    """The checksums of the deliveries that ``store`` does not have, by ascending delivery."""
+    sums = dict(triplets.groupBy("delivery").agg(checksum("user_id", "song_id", "plays")).take(MOST_DELIVERIES + 1))
+    if len(sums) > MOST_DELIVERIES:
+        raise JobError(f"a run takes {MOST_DELIVERIES} deliveries at most; hand them in in parts")
+    if None in sums:
         raise JobError("some triplets have no delivery number, without which they cannot be taken exactly once")
-    return [delivery for delivery in sorted(deliveries) if not store.has(_label(delivery))]
+    labels = {"sketches", *map(_label, sums)}
+    notes = (version.read_note("batch") for version in store.versions if version.label in labels)
+    stored = {int(delivery): noted for note in notes for delivery, noted in note.items()}
+    if changed := sorted(delivery for delivery in sums.keys() & stored if sums[delivery] != stored[delivery]):
+        raise ConflictError(f"deliveries {changed} were taken with other rows; send late rows as a new delivery")
+    return {delivery: sums[delivery] for delivery in sorted(sums.keys() - stored.keys())}
 
 
 def _label(delivery: int) -> str:

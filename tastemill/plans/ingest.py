@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.operators.plays import threshold_counts
-from tastemill.operators.ratings import ratings_from_lines
+from tastemill.operators.ratings import ratings_from_plays
 from tastemill.operators.titles import mapping_pairs
 from tastemill.sources.records import (
     accepted,
@@ -13,8 +15,10 @@ from tastemill.sources.records import (
     check_mapping_lines,
     check_track_lines,
     check_triplet_lines,
+    keeping_only_if_rejected,
     rejected_lines,
 )
+from tastemill.sources.scratch import staged
 from tastemill.sources.store import Version, publish
 from tastemill.sources.text_files import TextSource, read_lines
 
@@ -27,28 +31,26 @@ def count_plays(spark: SparkSession, source: TextSource, separator: str | None =
 def ingest_triplets(lines: DataFrame, output_path: str, mode: str = "error") -> Version:
     """Publish ``triplets`` from play-count lines of both layouts, which their ``file_name`` tells apart."""
     checked = check_triplet_lines(lines)
-    return _publish(checked, output_path, mode, triplets=accepted(checked).drop("file_name", "line"))
+    return _publish(checked, output_path, mode, "triplets", lambda rows: rows.drop("file_name", "line"))
 
 
 def ingest_tracks(lines: DataFrame, output_path: str, mode: str = "error") -> Version:
     """Publish ``tracks`` from the lines of the track catalogue."""
-    checked = check_track_lines(lines)
-    return _publish(checked, output_path, mode, tracks=accepted(checked).drop(*lines.columns))
+    return _publish(check_track_lines(lines), output_path, mode, "tracks", lambda rows: rows.drop(*lines.columns))
 
 
 def ingest_ratings(lines: DataFrame, output_path: str, mode: str = "error") -> Version:
     """Publish ``ratings`` from indexed triplets in tuple text."""
-    checked = check_encoded_lines(lines)
-    return _publish(checked, output_path, mode, ratings=ratings_from_lines(checked))
+    return _publish(check_encoded_lines(lines), output_path, mode, "ratings", ratings_from_plays)
 
 
 def ingest_mapping(lines: DataFrame, output_path: str, mode: str = "error") -> Version:
     """Publish ``mapping`` from the song dictionary in tuple text."""
-    checked = check_mapping_lines(lines)
-    return _publish(checked, output_path, mode, mapping=mapping_pairs(accepted(checked)))
+    return _publish(check_mapping_lines(lines), output_path, mode, "mapping", mapping_pairs)
 
 
-def _publish(checked: DataFrame, output_path: str, mode: str, **table: DataFrame) -> Version:
-    with publish(checked.sparkSession, output_path, mode) as output:
-        output.write_all(**table, quarantine=rejected_lines(checked))
+def _publish(checked: DataFrame, path: str, mode: str, table: str, shape: Callable[[DataFrame], DataFrame]) -> Version:
+    """Parse the lines once, then write the ``shape`` of the valid ones as ``table``, and the quarantine."""
+    with publish(checked.sparkSession, path, mode) as output, staged(keeping_only_if_rejected(checked, "line")) as rows:
+        output.write_all(**{table: shape(accepted(rows))}, quarantine=rejected_lines(rows))
     return output

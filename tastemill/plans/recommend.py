@@ -9,19 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.concurrency import concurrent_map, together
+from tastemill.functions.vectors import length_of
 from tastemill.operators.dictionaries import build_dictionaries
 from tastemill.operators.factors import FactorModel, Setting
-from tastemill.operators.joins import lookup
+from tastemill.operators.joins import HOT_SHARE, lookup
 from tastemill.operators.plays import check_triplets, pair_totals, preference
 from tastemill.operators.ratings import INDEX_PAIR
-from tastemill.operators.recommendations import LIST_LENGTH, report_lines, titled_top_songs, top_songs
+from tastemill.operators.recommendations import LIST_LENGTH, report_sections, titled_top_songs, top_songs
 from tastemill.operators.titles import titles_by_id, titles_by_index
 from tastemill.operators.training import Trainer
 from tastemill.plans.restarts import claim, fingerprint, finished_stage
 from tastemill.sources.records import accepted, check_mapping_lines, check_track_lines, rejected, rejected_lines
-from tastemill.sources.scratch import stage
-from tastemill.sources.store import Version, publish
-from tastemill.sources.text_files import TextSource, read_lines
+from tastemill.sources.scratch import release, stage, staged
+from tastemill.sources.store import Version, publish, published_at
+from tastemill.sources.text_files import TextSource, read_lines, write_ordered_lines
 
 
 def recommend_for_listeners(
@@ -34,23 +35,32 @@ def recommend_for_listeners(
     mode: str = "error",
     n: int = LIST_LENGTH,
     with_report: bool = False,
+    single_file: bool = False,
 ) -> Version:
     """Publish ``lists`` of the ``n`` best unplayed songs, with titles, for the listeners in ``requests``.
 
-    ``requests`` holds their play records as ``user_idx``, ``song_idx`` and ``plays``. Bad lines of
-    the track and mapping files go to ``quarantine``; the readable ``report`` is optional.
+    ``requests`` holds their play records as ``user_idx``, ``song_idx`` and ``plays``. ``mapping`` is the
+    encoding job's output or a song dictionary in tuple text. Bad lines of the files go to ``quarantine``.
+
+    The optional ``report`` is plain text, to be read in the order of its files' names: for each listener
+    in ascending order, their play records and their list. No listener spans two files.
     """
     model = FactorModel.load(spark, model_path)
     with publish(spark, output_path, mode) as output:
         track_lines = check_track_lines(read_lines(spark, tracks))
-        mapping_lines = check_mapping_lines(read_lines(spark, mapping))
-        titles, _ = output.write_all(
-            titles=titles_by_index(accepted(mapping_lines), accepted(track_lines)),
-            quarantine=rejected_lines(track_lines).unionByName(rejected_lines(mapping_lines)),
-        )
+        faulty = rejected_lines(track_lines)
+        if encoded := published_at(spark, mapping):
+            songs = encoded.read("songs")
+        else:
+            mapping_lines = check_mapping_lines(read_lines(spark, mapping))
+            songs, faulty = accepted(mapping_lines), faulty.unionByName(rejected_lines(mapping_lines))
+        titles, _ = output.write_all(titles=titles_by_index(songs, accepted(track_lines)), quarantine=faulty)
         lists = output.write("lists", titled_top_songs(model, requests, titles, n))
         if with_report:
-            output.write("report", report_lines(requests, titles, lists))
+            lines = report_sections(requests, titles, lists).withColumn("line", F.regexp_replace("line", "[\r\n]", " "))
+            with staged(lines) as stored:
+                order = ("user_idx", "section", "place")
+                write_ordered_lines(stored, output.path("report"), *order, single_file=single_file)
     return output
 
 
@@ -89,6 +99,7 @@ def _encode(triplets: DataFrame, output: Version) -> None:
     dictionaries = build_dictionaries(totals)
     ratings = dictionaries.encode(totals).select(*INDEX_PAIR, "plays", preference(F.col("plays")).alias("preference"))
     output.write_all(**dictionaries._asdict(), ratings=ratings, quarantine=rejected(check_triplets(triplets)))
+    release(totals)
 
 
 def _train(encoded: Version, setting: Setting, output: Version) -> None:
@@ -106,6 +117,11 @@ def _list(encoded: Version, model: FactorModel, tracks: DataFrame, n: int, outpu
         lambda: stage(model.songs.join(titled, "song_idx")),
     )
     # Song indexes follow the order of the ids, so ties fall to the lower id.
-    lists = output.write("indexed_lists", top_songs(FactorModel(users, songs, model.rank), ratings, n))
-    named = lookup(lists, user_idx=users.drop("features"), song_idx=songs.drop("features"))
+    lists = top_songs(FactorModel(users, songs, model.rank), ratings, n)
+    # No user has more than n rows, and the songs on many lists are those with long vectors.
+    # Knowing that spares storing the lists just to find their hot keys.
+    longest = songs.orderBy(length_of("features", model.rank).desc()).select(F.xxhash64("song_idx"))
+    hot = {"user_idx": [], "song_idx": [key for (key,) in longest.take(round(1 / HOT_SHARE))]}
+    named = lookup(lists, "inner", hot, user_idx=users.drop("features"), song_idx=songs.drop("features"))
     output.write("lists", named.select("user_id", "rank", "song_id", "title", "score"))
+    release(users, songs)

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.concurrency import together
+from tastemill.operators.joins import Side
 from tastemill.operators.stories import (
     STORY_SCHEMA,
     check_pages,
@@ -22,19 +23,19 @@ from tastemill.operators.stories import (
 )
 from tastemill.sources.merged_table import MergedTable
 from tastemill.sources.records import keeping_only_if_rejected
-from tastemill.sources.scratch import stage
+from tastemill.sources.scratch import release, staged
 from tastemill.sources.store import Version, publish
 from tastemill.sources.story_files import read_pages, write_stories_csv
 
-log = logging.getLogger(__name__)
 
-_BATCH_LABEL = "through-page-"
+def parsed_once(pages: DataFrame) -> AbstractContextManager[DataFrame]:
+    """The checked pages, stored for the length of a block; only the unreadable ones keep their bodies."""
+    return staged(keeping_only_if_rejected(check_pages(pages), "body"))
 
 
 def unpack_pages(pages: DataFrame, output_path: str, mode: str = "error") -> Version:
     """Publish ``hits``, one typed row for each hit of the readable pages."""
-    with publish(pages.sparkSession, output_path, mode) as output:
-        checked = check_pages(pages)
+    with publish(pages.sparkSession, output_path, mode) as output, parsed_once(pages) as checked:
         output.write_all(hits=page_hits(checked), quarantine=unreadable_pages(checked))
     return output
 
@@ -44,8 +45,7 @@ def export_stories(spark: SparkSession, input_path: str, output_path: str) -> Ve
 
     Hits that name no story are kept in ``quarantined_hits``.
     """
-    with publish(spark, output_path, "overwrite") as output:
-        checked = stage(keeping_only_if_rejected(check_pages(read_pages(spark, input_path)), "body"))
+    with publish(spark, output_path, "overwrite") as output, parsed_once(read_pages(spark, input_path)) as checked:
         hits = page_hits(checked)
         together(
             spark,
@@ -61,27 +61,31 @@ def story_table(spark: SparkSession, path: str) -> MergedTable:
     return MergedTable(spark, path, STORY_SCHEMA, latest_versions)
 
 
-def merge_page_batch(table: MergedTable, label: str, pages: DataFrame) -> None:
+def merge_page_batch(table: MergedTable, label: str, pages: DataFrame, **side_tables: DataFrame) -> None:
     """Upsert the stories of some pages; a version that was fetched later always stays."""
-    checked = check_pages(pages)
-    table.merge(label, story_versions(page_hits(checked)), quarantine=unreadable_pages(checked))
+    with parsed_once(pages) as checked:
+        table.merge(label, story_versions(page_hits(checked)), quarantine=unreadable_pages(checked), **side_tables)
 
 
 def merge_pages(pages: DataFrame, path: str, n_batches: int = 3) -> DataFrame:
-    """Merge the pages that landed since the last run into the story table, and return the table.
+    """Merge the pages that the story table has not seen into it, and return the table.
 
-    Pages are numbered as they land, so the table needs to remember only the last ``page_id`` that it
-    has. The newer ones are merged in ``n_batches`` ascending ranges, each a commit of its own.
+    Every commit keeps a digest of each of its records, so a page is taken once however late it turns
+    up. New pages are merged in ``n_batches`` ascending ranges of ``page_id``, each a commit of its
+    own; records without one go to the quarantine of the first.
     """
     table = story_table(pages.sparkSession, path)
-    if table.store.versions:
-        merged_through = int(table.store.latest().label.removeprefix(_BATCH_LABEL))
-        pages = pages.where(F.isnull("page_id") | (F.col("page_id") > merged_through))
-    first, last, unnumbered = pages.agg(F.min("page_id"), F.max("page_id"), F.count_if(F.isnull("page_id"))).first()
-    if unnumbered:
-        log.warning("%d records have no page_id, belong to no batch and are left out", unnumbered)
-    for low, high in pairwise(_cuts(first, last, n_batches) if first is not None else ()):
-        merge_page_batch(table, f"{_BATCH_LABEL}{high - 1}", pages.where(F.col("page_id").between(low, high - 1)))
+    digest = F.struct("page_id", F.xxhash64("feed_id", "crawl_id", "fetched_at", "body").alias("content"))
+    seen = table.store.union("records", "digest struct<page_id bigint, content bigint>")
+    unseen = Side.of(pages.select(digest.alias("digest")).join(seen, "digest", "anti"))
+    new = unseen.onto(pages.withColumn("digest", digest), "digest", "semi")
+    first, last = (bound or 0 for bound in unseen.rows.agg(F.min("digest.page_id"), F.max("digest.page_id")).first())
+    for low, high in pairwise(_cuts(first, last, n_batches) if unseen.count else ()):
+        in_batch = F.col("page_id").between(low, high - 1) | F.isnull("page_id") & F.lit(low == first)
+        records = unseen.rows.select("digest", "digest.page_id").where(in_batch).select("digest")
+        label = f"through-page-{high - 1}.{len(table.store.versions)}"
+        merge_page_batch(table, label, new.where(in_batch).drop("digest"), records=records)
+    release(unseen.rows)
     return table.read()
 
 

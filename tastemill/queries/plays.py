@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tastemill.operators.dictionaries import build_dictionaries
 from tastemill.operators.factors import Setting
+from tastemill.operators.joins import Side
 from tastemill.operators.play_profiles import play_quantiles, threshold_effects
 from tastemill.operators.plays import complete_triplets, liked_pairs, most_liked_songs
 from tastemill.operators.recommendations import LIST_LENGTH
@@ -87,8 +88,8 @@ def play_count_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def top_songs_by_fans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 most liked songs with titles: the list for listeners whom the model does not know."""
-    top = most_liked_songs(load(spark, sf_dir, "triplets"), LIST_LENGTH)
-    titled = with_titles(top, titles_by_id(inputs.tracks(spark, sf_dir)), "song_id")
+    top = Side.of(most_liked_songs(load(spark, sf_dir, "triplets"), LIST_LENGTH))
+    titled = with_titles(top.rows, titles_by_id(top.onto(inputs.tracks(spark, sf_dir), "song_id", "semi")), "song_id")
     return titled.select("rank", "song_id", "title", "n_fans", "n_listeners", "plays")
 
 

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.concurrency import together
+from tastemill.operators.factors import Setting
 from tastemill.operators.model_quality import baseline_comparison, hit_rates, input_findings, rmse_by_mode
+from tastemill.operators.ordering import with_position
 from tastemill.operators.ratings import with_set_name
 from tastemill.operators.recommendations import closest_songs, report_lines, titled_top_songs, top_songs, unplayed_songs
 from tastemill.operators.titles import with_titles
@@ -18,10 +20,11 @@ from tastemill.plans.recommend import recommend_for_everyone, recommend_for_list
 from tastemill.queries import inputs
 from tastemill.sources.landing import land_lines
 from tastemill.sources.scratch import new_folder, stage
+from tastemill.sources.store import Version
 from tastemill.sources.tables import FACTOR_RANK, load
-from tastemill.sources.text_files import read_lines
+from tastemill.sources.text_files import read_lines, read_ordered_lines
 from tastemill.streaming.feeds import replay
-from tastemill.streaming.plays import monitor_model_error
+from tastemill.streaming.plays import monitor_model_error, refresh_lists
 
 SIMILAR_SONGS = 10
 
@@ -72,7 +75,8 @@ def mean_baseline_improvement(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def top20_hit_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often the model's lists hold the songs that users like in the test set."""
-    return hit_rates(inputs.saved_model(spark, sf_dir), stage(with_set_name(inputs.ratings(spark, sf_dir))))
+    split = stage(with_set_name(inputs.ratings(spark, sf_dir)))
+    return hit_rates(inputs.saved_model(spark, sf_dir), split).drop("n_relevant")
 
 
 def unseen_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -82,22 +86,20 @@ def unseen_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def recommend_from_saved_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 best unplayed songs, with titles, for each asking listener, from a model folder and text files."""
-    model_path = new_folder(spark, "model")
-    tracks, mapping, _ = together(
-        spark,
-        lambda: land_lines(load(spark, sf_dir, "track_lines")),
-        lambda: land_lines(load(spark, sf_dir, "mapping_lines")),
-        lambda: inputs.saved_model(spark, sf_dir).save(model_path),
-    )
-    requests = load(spark, sf_dir, "profile_plays")
-    output = recommend_for_listeners(spark, model_path, tracks, mapping, requests, new_folder(spark, "lists"))
-    return output.read("lists")
+    return _recommend(spark, sf_dir, load(spark, sf_dir, "profile_plays")).read("lists")
+
+
+def publish_listener_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every rated listener's report, line by line as read back from the published text files."""
+    output = _recommend(spark, sf_dir, stage(inputs.ratings(spark, sf_dir)), with_report=True)
+    lines = with_position(read_ordered_lines(spark, output.path("report")), ["place"], "position")
+    return lines.select((F.col("position") + 1).alias("position"), "line")
 
 
 def recommend_from_play_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Titled lists from what the asking listeners like in their own play records, so new listeners get one too."""
     requests, titles = load(spark, sf_dir, "profile_plays"), stage(inputs.titles(spark, sf_dir))
-    return titled_top_songs(folded_in(inputs.saved_model(spark, sf_dir), requests), requests, titles)
+    return titled_top_songs(folded_in(load(spark, sf_dir, "song_factors"), requests, Setting()), requests, titles)
 
 
 def recommendation_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -127,3 +129,20 @@ def stream_model_error(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The model's error per song, kept up while tuple-text lines arrive."""
     job = partial(monitor_model_error, model=inputs.saved_model(spark, sf_dir))
     return replay(load(spark, sf_dir, "encoded_lines"), job)
+
+
+def stream_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every listener's 20 best unplayed songs, kept up while text files of play counts land."""
+    job = partial(refresh_lists, songs=load(spark, sf_dir, "song_factors"), setting=Setting())
+    return replay(load(spark, sf_dir, "encoded_lines"), job, "text")
+
+
+def _recommend(spark: SparkSession, sf_dir: str, requests: DataFrame, with_report: bool = False) -> Version:
+    model_path, output_path = new_folder(spark, "model"), new_folder(spark, "lists")
+    tracks, mapping, _ = together(
+        spark,
+        lambda: land_lines(load(spark, sf_dir, "track_lines")),
+        lambda: land_lines(load(spark, sf_dir, "mapping_lines")),
+        lambda: inputs.saved_model(spark, sf_dir).save(model_path),
+    )
+    return recommend_for_listeners(spark, model_path, tracks, mapping, requests, output_path, with_report=with_report)

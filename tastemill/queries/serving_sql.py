@@ -128,6 +128,12 @@ RECOMMENDATION_REPORT = f"""
     FROM lines WHERE user_idx IS NOT NULL
 """
 
+PUBLISH_LISTENER_REPORTS = f"""
+    WITH profile_plays AS (WITH {RATINGS} SELECT user_idx, song_idx, plays FROM ratings)
+    SELECT row_number() OVER (ORDER BY user_idx, line_no) AS position, translate(line, chr(13) || chr(10), '  ') AS line
+    FROM ({RECOMMENDATION_REPORT})
+"""
+
 RECOMMEND_ALL_USERS = f"""WITH {RATINGS}, {_lists("user_factors", "song_factors", "ratings")} SELECT * FROM lists"""
 
 SIMILAR_SONGS = """

@@ -14,7 +14,7 @@ from tastemill.sources.scratch import new_folder
 from tastemill.sources.story_files import read_stories_csv
 from tastemill.sources.tables import load
 from tastemill.streaming.feeds import replay
-from tastemill.streaming.stories import collect_stories, count_stories_per_day
+from tastemill.streaming.stories import collect_stories, count_stories_per_day, follow_pages
 
 TITLE_TOPICS = 8
 
@@ -71,3 +71,8 @@ def stream_stories(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_story_daily_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distinct stories and hits per New York day, kept up while pages land."""
     return replay(load(spark, sf_dir, "story_pages"), count_stories_per_day)
+
+
+def follow_page_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each feed's pages, failures, crawls and stories, kept up while JSON files of pages land."""
+    return replay(load(spark, sf_dir, "story_pages"), follow_pages, "json")

@@ -103,3 +103,19 @@ STREAM_STORY_DAILY_COUNTS = f"""
     SELECT created::DATE AS day, count(DISTINCT object_id) AS n_stories, count(*) AS n_hits
     FROM hits WHERE object_id <> '' AND created IS NOT NULL GROUP BY day
 """
+
+FOLLOW_PAGE_FILES = f"""
+    WITH {_STORIES},
+    fetched AS (
+        SELECT feed_id, count(*) AS n_pages, count(*) FILTER (NOT readable) AS n_failed,
+               count(DISTINCT crawl_id) AS n_crawls, count(DISTINCT crawl_id) FILTER (is_last) AS n_finished
+        FROM pages GROUP BY feed_id
+    ),
+    found AS (
+        SELECT feed_id, count(*) AS n_hits, count(DISTINCT nullif(object_id, '')) AS n_stories,
+               min(created_at_i) AS oldest_second, max(created_at_i) AS newest_second
+        FROM hits GROUP BY feed_id
+    )
+    SELECT fetched.*, coalesce(n_hits, 0) AS n_hits, coalesce(n_stories, 0) AS n_stories, oldest_second, newest_second
+    FROM fetched LEFT JOIN found USING (feed_id)
+"""

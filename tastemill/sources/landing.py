@@ -23,11 +23,16 @@ def land_lines(lines: DataFrame) -> TextFiles:
     files = TextFiles(new_folder(spark, "lines"))
     write_lines(lines.observe(seen, F.count_if(F.col("line").contains("\n")).alias("n_broken")), files)
     if seen.get["n_broken"]:
-        files = TextFiles(new_folder(spark, "lines"), f"\x1e{uuid4().hex}\n")
+        files = TextFiles(new_folder(spark, "lines"), unmistakable_line_end())
         write_lines(lines, files)
     return files
 
 
+def unmistakable_line_end() -> str:
+    """A line end that no record holds."""
+    return f"\x1e{uuid4().hex}\n"
+
+
 def land_pages(pages: DataFrame) -> str:
     """A folder of JSON files with one line per search page."""
     path = new_folder(pages.sparkSession, "pages")

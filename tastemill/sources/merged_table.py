@@ -30,10 +30,10 @@ class MergedTable:
         rows = self.store.union("rows", self._schema, parts)
         return self._combine(rows) if len(parts) > 1 else rows
 
-    def merge(self, label: str, changes: DataFrame, **side_tables: DataFrame) -> None:
+    def merge(self, label: str, changes: DataFrame, note: dict | None = None, **side_tables: DataFrame) -> None:
         """Insert the new keys of ``changes`` and update the known ones, unless ``label`` was merged before.
 
-        ``side_tables``, such as the batch's quarantine, are stored in the same commit.
+        A ``note`` called ``batch`` and ``side_tables``, such as the quarantine, are stored in the same commit.
         """
         if self.store.has(label):
             return
@@ -43,6 +43,8 @@ class MergedTable:
             if absorbed:
                 changes = changes.unionByName(self.store.union("rows", self._schema, absorbed))
             version.write_all(rows=self._combine(changes), **side_tables)
+            if note is not None:
+                version.write_note("batch", note)
 
     def _parts(self, number: int) -> list[Version]:
         """The versions that hold, between them, each of the first ``number`` batches once."""

@@ -7,6 +7,8 @@ import re
 import shutil
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -62,9 +64,9 @@ def stage(rows: DataFrame, *folder_columns: str) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "staged")
     rows.write.partitionBy(*folder_columns).parquet(path, compression="zstd")
-    staged = spark.read.schema(rows.schema).parquet(path)
-    _staged_folders[staged] = path
-    return staged
+    table = spark.read.schema(rows.schema).parquet(path)
+    _staged_folders[table] = path
+    return table
 
 
 def release(*tables: DataFrame) -> None:
@@ -76,6 +78,16 @@ def release(*tables: DataFrame) -> None:
             path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows``, computed once, for the length of a block."""
+    table = stage(rows)
+    try:
+        yield table
+    finally:
+        release(table)
+
+
 def checkpoint_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Checkpoint ``rows`` and take the aggregate ``measures`` in the same pass."""
     observed, observation = _observed(rows, measures)

@@ -8,15 +8,19 @@ A job writes all its tables into a fresh folder and then creates one empty marke
 Readers see only folders that have a marker. A stopped job therefore leaves the previous version
 readable, and a restarted one can tell which labelled steps are done. Nothing is renamed or
 deleted, which also suits object stores. A path has one writer at a time.
+
+Any other tool finds the current version as the folder with the greatest name in ``<path>/_finished/``.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
 from functools import partial
+from os import PathLike
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +33,8 @@ from tastemill.sources.tables import small_table
 
 SAVE_MODES = ("error", "overwrite")
 
+_VERSION_NAME = re.compile(r"[0-9]{9}\..+\.[0-9a-f]{8}")
+
 
 @dataclass(frozen=True)
 class Version:
@@ -120,15 +126,29 @@ class Store:
         return self.spark.read.schema(schema).parquet(*paths)
 
 
+def published_at(spark: SparkSession, path: object) -> Version | None:
+    """The current version if ``path`` is a job's output, that version if it is one's folder, and else nothing."""
+    if not isinstance(path, str | PathLike):
+        return None
+    root, _, name = str(path).rstrip("/").rpartition("/")
+    if _VERSION_NAME.fullmatch(name):
+        return next((version for version in Store(spark, root or ".").versions if version.name == name), None)
+    return next(reversed(Store(spark, path).versions), None)
+
+
 def publish(spark: SparkSession, path: str, mode: str = "error") -> AbstractContextManager[Version]:
     """Start writing a job's output.
 
-    Mode ``error`` refuses a path that has a finished output. With ``overwrite`` the new version
-    takes the old one's place at the moment it is complete.
+    Mode ``error`` refuses a path that has a finished output or any other data. With ``overwrite``
+    the new version takes the old one's place at the moment it is complete.
     """
     if mode not in SAVE_MODES:
         raise ValueError(f"the save mode must be one of {SAVE_MODES}, not {mode!r}")
     store = Store(spark, path)
     if store.versions and mode == "error":
         raise OutputExistsError(f"{path} already holds an output; use mode 'overwrite' to replace it")
+    names = Folder(spark, store.path).names()
+    foreign = [name for name in names if name[0] not in "._" and not _VERSION_NAME.fullmatch(name)]
+    if foreign and mode == "error":
+        raise OutputExistsError(f"{path} holds other data, such as {foreign[0]}; choose a new or empty folder")
     return store.commit("output")

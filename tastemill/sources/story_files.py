@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tastemill.sources.filesystem import required_input
+from tastemill.functions.evaluation import once
 from tastemill.sources.tables import SCHEMAS
+from tastemill.sources.text_files import read_lines
 
 CSV_SCHEMA = (
     "title string, url string, points bigint, num_comments bigint, author string, created_at string, objectID string"
@@ -23,17 +25,21 @@ _CSV_OPTIONS = {
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Pages from JSON-lines files: each line describes a request and holds the raw answer in ``body``.
+    """Pages from JSON-lines files: each line describes a request and holds the raw answer in ``body``."""
+    return pages_from_lines(read_lines(spark, path))
 
-    A line that is not JSON becomes a page without a body, and so ends up in the quarantine.
-    """
-    with required_input(path):
-        return spark.read.schema(SCHEMAS["story_pages"]).json(path)
 
+def pages_from_lines(lines: DataFrame) -> DataFrame:
+    """Parse page records. Any other line but a blank one becomes the ``body`` of a record without a ``page_id``."""
+    parsed = once(F.from_json("line", SCHEMAS["story_pages"])).alias("page")
+    pages = lines.where(F.trim("line") != "").select("line", parsed).select("page.*", "line")
+    return pages.withColumn("body", F.when(F.isnull("page_id"), F.col("line")).otherwise(F.col("body"))).drop("line")
 
-def write_pages(pages: DataFrame, path: str) -> None:
+
+def write_pages(pages: DataFrame, path: str, append: bool = False) -> None:
     """Write pages in the layout of :func:`read_pages`, keeping fetch times to the microsecond."""
-    pages.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(path)
+    writer = pages.write.mode("append" if append else "error")
+    writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(path)
 
 
 def write_stories_csv(stories: DataFrame, path: str) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastemill.sources.filesystem import required_input
 
@@ -27,12 +28,28 @@ def read_lines(spark: SparkSession, source: TextSource) -> DataFrame:
     return lines.select("_metadata.file_name", "line")
 
 
-def write_lines(lines: DataFrame, target: TextSource, single_file: bool = False) -> None:
+def write_lines(lines: DataFrame, target: TextSource, single_file: bool = False, append: bool = False) -> None:
     """Write the column ``line``; a null becomes an empty line.
 
     ``single_file`` sends the finished lines through one writer, for small outputs whose consumer
     cannot read a folder.
     """
     path, line_end = target if isinstance(target, TextFiles) else TextFiles(target)
-    lines = lines.select("line")
-    (lines.repartition(1) if single_file else lines).write.text(path, lineSep=line_end)
+    lines = lines.select("line").repartition(1) if single_file else lines.select("line")
+    lines.write.mode("append" if append else "error").text(path, lineSep=line_end)
+
+
+def write_ordered_lines(lines: DataFrame, path: str, group: str, *order: str, single_file: bool = False) -> None:
+    """Write the column ``line`` so that the files, in name order, follow ``group`` and then ``order``.
+
+    No group spans two files.
+    """
+    dealt = lines.repartition(1) if single_file else lines.repartitionByRange(group)
+    dealt.sortWithinPartitions(group, *order).select("line").write.option("maxRecordsPerFile", 0).text(path)
+
+
+def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``line`` of :func:`write_ordered_lines`, with a ``place`` that sorts as the lines were written."""
+    place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id())
+    with required_input(path):
+        return spark.read.schema("line string").text(path, lineSep="\n").select(place.alias("place"), "line")

@@ -1,4 +1,4 @@
-"""Folders in which Parquet files arrive, read as streams that survive a restart.
+"""Folders in which Parquet, JSON or text files arrive, read as streams that survive a restart.
 
 A job's checkpoint lies inside its output, so the two cannot drift apart. Spark repeats the last
 batch after a crash; every batch is therefore one labelled commit, which is skipped the second time.
@@ -8,17 +8,23 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tastemill.errors import JobError
 from tastemill.functions.hashing import hash_bucket
 from tastemill.sources.filesystem import required_input
+from tastemill.sources.landing import unmistakable_line_end
 from tastemill.sources.scratch import new_folder
 from tastemill.sources.store import Store
+from tastemill.sources.story_files import pages_from_lines, write_pages
 from tastemill.sources.tables import SCHEMAS
+from tastemill.sources.text_files import TextFiles, write_lines
+
+FILE_FORMATS = ("parquet", "json", "text")
 
 
 @dataclass(frozen=True)
@@ -26,19 +32,46 @@ class Feed:
     """Where files arrive, and how to take them.
 
     Without an ``interval`` such as ``"1 minute"``, a job takes the files that are there and
-    returns. With one, it runs until it is stopped.
+    returns. With one, it runs until it is stopped. Lines end with ``line_end``, or else with LF, CRLF or CR.
     """
 
     spark: SparkSession
     path: str
     files_per_batch: int = 1000
     interval: str | None = None
+    file_format: str = "parquet"
+    line_end: str | None = None
 
     def read(self, kind: str) -> DataFrame:
-        """The stream of rows, with the schema of the table ``kind``."""
-        reader = self.spark.readStream.schema(SCHEMAS[kind]).option("maxFilesPerTrigger", self.files_per_batch)
+        """The stream of rows of the table ``kind``.
+
+        Text files serve the tables of raw lines. In JSON files, a line that is no search page is
+        passed on for the quarantine; for the other tables, which have none, it stops the stream.
+        """
+        reader = self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+
+        def lines() -> DataFrame:
+            return reader.schema("line string").text(self.path, lineSep=self.line_end)
+
         with required_input(self.path):
-            return reader.parquet(self.path)
+            if self.file_format == "parquet":
+                return reader.schema(SCHEMAS[kind]).parquet(self.path)
+            if self.file_format == "json" and kind == "story_pages":
+                return pages_from_lines(lines())
+            if self.file_format == "json":
+                return reader.schema(SCHEMAS[kind]).json(self.path, mode="FAILFAST")
+            if self.file_format == "text" and kind.endswith("_lines"):
+                return lines().select("_metadata.file_name", "line")
+        raise JobError(f"{kind} cannot be read from {self.file_format} files")
+
+    def deliver(self, rows: DataFrame) -> None:
+        """Add ``rows`` to the folder, as files of its format."""
+        if self.file_format == "text":
+            write_lines(rows, TextFiles(self.path, self.line_end or "\n"), append=True)
+        elif self.file_format == "json":
+            write_pages(rows, self.path, append=True)
+        else:
+            rows.write.mode("append").parquet(self.path)
 
     def run(self, writer: DataStreamWriter, output_path: str) -> None:
         """Run a stream from the checkpoint in ``output_path``."""
@@ -63,21 +96,21 @@ class Feed:
         self.run(rows.writeStream.outputMode("update").foreachBatch(unless_finished), store.path)
 
 
-def replay(table: DataFrame, job: Callable[[Feed, str], DataFrame]) -> DataFrame:
+def replay(table: DataFrame, job: Callable[[Feed, str], DataFrame], file_format: str = "parquet") -> DataFrame:
     """Put an archived table through a streaming ``job(feed, output_path)`` and return the job's final result.
 
     Two thirds of the rows arrive first and are taken in two batches. The job stops, the rest
     arrives, and the job is started again from its checkpoint.
     """
     spark = table.sparkSession
-    inbox, output_path = new_folder(spark, "inbox"), new_folder(spark, "stream")
-    arrival = hash_bucket(F.struct(*table.columns), 3)
+    has_line_feeds = file_format == "text" and not table.where(F.col("line").contains("\n")).isEmpty()
+    line_end = unmistakable_line_end() if has_line_feeds else "\n"
+    feed = Feed(spark, new_folder(spark, "inbox"), file_format=file_format, line_end=line_end)
+    arrival, output_path = hash_bucket(F.struct(*table.columns), 3), new_folder(spark, "stream")
 
-    early = table.where(arrival == 0).union(table.where(arrival == 1))
-    early.write.parquet(inbox)
-    n_files = len(spark.read.schema(table.schema).parquet(inbox).inputFiles())
-    feed = Feed(spark, inbox, files_per_batch=math.ceil(n_files / 2))
+    feed.deliver(table.where(arrival == 0).union(table.where(arrival == 1)))
+    feed = replace(feed, files_per_batch=max(math.ceil(len(spark.read.text(feed.path).inputFiles()) / 2), 1))
     job(feed, output_path)
 
-    table.where(arrival == 2).write.mode("append").parquet(inbox)
+    feed.deliver(table.where(arrival == 2))
     return job(feed, output_path)

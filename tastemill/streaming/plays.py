@@ -5,11 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.operators.dictionaries import ENTRY_SCHEMA, Dictionaries, new_entries
-from tastemill.operators.factors import FactorModel
+from tastemill.kernels.centres import TIE_DECIMALS
+from tastemill.operators.dictionaries import ENTRY_SCHEMA, SIDES, Dictionaries, new_entries
+from tastemill.operators.factors import FactorModel, Setting
+from tastemill.operators.joins import Side
 from tastemill.operators.plays import LIKING_PLAYS, PAIR, complete_triplets, preference, threshold_counts
+from tastemill.operators.ratings import INDEX_PAIR
+from tastemill.operators.recommendations import LIST_LENGTH, top_songs
+from tastemill.operators.training import folded_in
 from tastemill.sources.merged_table import MergedTable, adding_up_by
-from tastemill.sources.records import accepted, check_encoded_lines, check_triplet_lines, rejected_lines
+from tastemill.sources.records import (
+    accepted,
+    check_encoded_lines,
+    check_triplet_lines,
+    keeping_only_if_rejected,
+    rejected_lines,
+)
+from tastemill.sources.scratch import release, stage_measuring, staged
 from tastemill.sources.store import Store
 from tastemill.sources.tables import SCHEMAS
 from tastemill.streaming.feeds import Feed
@@ -17,6 +29,8 @@ from tastemill.streaming.feeds import Feed
 _THRESHOLDS_SCHEMA = "file_name string, n_valid bigint, n_ge_5 bigint, n_ge_10 bigint, n_rejected bigint"
 _ERRORS_SCHEMA = "song_idx bigint, n_lines bigint, n_scored bigint, squared_error double"
 _ENCODED_SCHEMA = f"{SCHEMAS['triplets']}, user_idx bigint, song_idx bigint"
+_TOTALS_SCHEMA = "user_idx bigint, song_idx bigint, plays bigint"
+_LISTS_SCHEMA = "user_idx bigint, batch int, songs array<struct<rank int, song_idx bigint, score double>>"
 _ANNOUNCEMENT_SCHEMA = "user_id string, song_id string"
 
 
@@ -25,8 +39,8 @@ def count_lines_per_file(feed: Feed, output_path: str) -> DataFrame:
     counts = MergedTable(feed.spark, output_path, _THRESHOLDS_SCHEMA, adding_up_by("file_name"))
 
     def commit(label: str, lines: DataFrame) -> None:
-        checked = check_triplet_lines(lines)
-        counts.merge(label, threshold_counts(checked, "file_name"), quarantine=rejected_lines(checked))
+        with staged(keeping_only_if_rejected(check_triplet_lines(lines), "line")) as checked:
+            counts.merge(label, threshold_counts(checked, "file_name"), quarantine=rejected_lines(checked))
 
     feed.commit_batches(feed.read("triplet_lines"), counts.store, commit)
     return counts.read()
@@ -53,37 +67,72 @@ def announce_preferences(feed: Feed, output_path: str, min_plays: int = LIKING_P
 
 
 def encode_arrivals(feed: Feed, output_path: str) -> DataFrame:
-    """Index arriving triplets. A batch's new dictionary entries and its rows are committed together."""
-    store = Store(feed.spark, output_path)
+    """Index arriving triplets. A batch's new dictionary entries and its rows are committed together.
+
+    The commit also notes the next free indexes, and the dictionaries are kept in logarithmically many parts.
+    """
+    entries = MergedTable(feed.spark, output_path, ENTRY_SCHEMA, combine=lambda rows: rows)
+    store = entries.store
 
     def commit(label: str, triplets: DataFrame) -> None:
-        known = Dictionaries.unstacked(store.union("entries", ENTRY_SCHEMA))
-        met = known.narrowed_to(triplets)
-        added = new_entries(triplets, known, met)
-        extended = Dictionaries(*map(DataFrame.unionByName, met, added))
-        with store.commit(label) as version:
-            version.write_all(entries=added.stacked(), triplets=extended.encode(triplets))
+        next_free = store.latest().read_note("batch") if store.versions else dict.fromkeys(SIDES, 0)
+        met = Dictionaries.unstacked(entries.read()).narrowed_to(triplets)
+        counts = {side: F.count_if(F.col("side") == side) for side in SIDES}
+        added, n_added = stage_measuring(new_entries(triplets, met, next_free).stacked(), **counts)
+        extended = Dictionaries(*map(DataFrame.unionByName, met, Dictionaries.unstacked(added)))
+        note = {side: next_free[side] + n_added[side] for side in SIDES}
+        entries.merge(label, added, note, triplets=extended.encode(triplets))
+        release(added, *met)
 
     feed.commit_batches(complete_triplets(feed.read("triplets")), store, commit)
     return store.union("triplets", _ENCODED_SCHEMA)
 
 
+def refresh_lists(feed: Feed, output_path: str, songs: DataFrame, setting: Setting, n: int = LIST_LENGTH) -> DataFrame:
+    """Keep every listener's ``n`` best unplayed songs while tuple-text lines arrive and the ``songs`` vectors stay.
+
+    A batch is first added to the play totals. Then only its own listeners have their vectors solved
+    and their lists replaced. A listener who likes none of the songs has no list.
+    """
+    totals = MergedTable(feed.spark, f"{output_path}/totals", _TOTALS_SCHEMA, adding_up_by(*INDEX_PAIR))
+    lists = MergedTable(feed.spark, f"{output_path}/lists", _LISTS_SCHEMA, _newest_lists)
+
+    def commit(label: str, lines: DataFrame) -> None:
+        with staged(keeping_only_if_rejected(check_encoded_lines(lines), "line")) as checked:
+            totals.merge(label, accepted(checked).select(*INDEX_PAIR, "plays"), quarantine=rejected_lines(checked))
+            affected = Side.of(accepted(checked).select("user_idx").distinct())
+        with staged(affected.onto(totals.read(), "user_idx", "semi")) as records:
+            model = folded_in(songs, records, setting)
+            entry = F.struct("rank", "song_idx", "score")
+            found = top_songs(model, records, n, decimals=TIE_DECIMALS).groupBy("user_idx")
+            renewed = affected.rows.join(found.agg(F.collect_list(entry).alias("songs")), "user_idx", "left")
+            lists.merge(label, renewed.withColumn("batch", F.lit(len(lists.store.versions))))
+        release(affected.rows, model.users)
+
+    feed.commit_batches(feed.read("encoded_lines"), lists.store, commit)
+    return lists.read().select("user_idx", F.inline("songs"))
+
+
 def monitor_model_error(feed: Feed, output_path: str, model: FactorModel) -> DataFrame:
     """Keep, per song, the model's RMSE against the preference of each arriving tuple-text line."""
     errors = MergedTable(feed.spark, output_path, _ERRORS_SCHEMA, adding_up_by("song_idx"))
 
     def commit(label: str, lines: DataFrame) -> None:
-        checked = check_encoded_lines(lines)
-        valid, error = accepted(checked), F.col("score") - preference(F.col("plays"))
-        scored = model.narrowed_to(valid).score(valid, "left")
-        tallies = scored.select(
-            "song_idx",
-            F.lit(1).alias("n_lines"),
-            F.col("score").isNotNull().cast("int").alias("n_scored"),
-            (error * error).alias("squared_error"),
-        )
-        errors.merge(label, tallies, quarantine=rejected_lines(checked))
+        with staged(keeping_only_if_rejected(check_encoded_lines(lines), "line")) as checked:
+            valid, error = accepted(checked), F.col("score") - preference(F.col("plays"))
+            scored = model.narrowed_to(valid).score(valid, "left")
+            tallies = scored.select(
+                "song_idx",
+                F.lit(1).alias("n_lines"),
+                F.col("score").isNotNull().cast("int").alias("n_scored"),
+                (error * error).alias("squared_error"),
+            )
+            errors.merge(label, tallies, quarantine=rejected_lines(checked))
 
     feed.commit_batches(feed.read("encoded_lines"), errors.store, commit)
     rmse = F.sqrt(F.try_divide("squared_error", "n_scored"))
     return errors.read().withColumn("rmse_matched", rmse).drop("squared_error")
+
+
+def _newest_lists(lists: DataFrame) -> DataFrame:
+    return lists.groupBy("user_idx").agg(F.max("batch").alias("batch"), F.max_by("songs", "batch").alias("songs"))

@@ -11,8 +11,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.operators.stories import check_pages, clean_stories, created_at, page_hits, story_versions
-from tastemill.plans.stories import merge_page_batch, story_table
+from tastemill.operators.crawls import PROGRESS_SCHEMA, combine_progress, feed_progress, progress_entries
+from tastemill.operators.stories import (
+    check_pages,
+    clean_stories,
+    created_at,
+    page_hits,
+    story_versions,
+    unreadable_pages,
+)
+from tastemill.plans.stories import merge_page_batch, parsed_once, story_table
 from tastemill.sources.merged_table import MergedTable, adding_up_by
 from tastemill.streaming.feeds import Feed
 
@@ -24,6 +32,19 @@ def collect_stories(feed: Feed, output_path: str) -> DataFrame:
     return clean_stories(stories.read())
 
 
+def follow_pages(feed: Feed, output_path: str) -> DataFrame:
+    """Append every hit to the table ``hits``, keep each feed's crawls and stories, and return the feeds' progress."""
+    progress = MergedTable(feed.spark, output_path, PROGRESS_SCHEMA, combine_progress)
+
+    def commit(label: str, pages: DataFrame) -> None:
+        with parsed_once(pages) as checked:
+            side_tables = {"hits": page_hits(checked), "quarantine": unreadable_pages(checked)}
+            progress.merge(label, progress_entries(checked), **side_tables)
+
+    feed.commit_batches(feed.read("story_pages"), progress.store, commit)
+    return feed_progress(progress.read())
+
+
 def count_stories_per_day(feed: Feed, output_path: str) -> DataFrame:
     """Keep the hits per story and day of creation, and return each day's distinct stories and hits."""
     schema = "day date, object_id string, n_hits bigint"

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 from itertools import product
 
 import numpy as np
 import pandas as pd
 from numpy.testing import assert_allclose
 
-from tastemill.queries import inputs_sql, serving_sql, stories_sql, text_sql
+from tastemill.queries import inputs_sql, plays_sql, serving_sql, stories_sql, text_sql
 from tests import brute_force as brute
 from tests.brute_force import Ratings, documents, frame, matrix_of
 
@@ -103,6 +104,68 @@ def train_count_recommender(result: pd.DataFrame, folder: str) -> None:
     _assert_searched(result, folder, COUNT_GRID, "plays")
 
 
+def train_on_encoded_table(result: pd.DataFrame, folder: str) -> None:
+    encoded = frame(plays_sql.ENCODE_TRIPLET_FILES, folder)
+    rows = encoded.astype({"plays": "int64"}).groupby(["user_idx", "song_idx"], as_index=False).plays.sum()
+    digests = (hashlib.md5(f"{user}|{song}".encode()).hexdigest() for user, song in zip(rows.user_idx, rows.song_idx))
+    rows = rows.assign(preference=1 * (rows.plays >= 3), tenth=[int(digest[:8], 16) % 10 for digest in digests])
+    training, model = Ratings(rows[rows.tenth < 6]), []
+    for side in ("user", "song"):
+        own = result[result.side == side].sort_values("idx")
+        assert list(zip(own.idx, own.raw_id)) == sorted(set(zip(encoded[f"{side}_idx"], encoded[f"{side}_id"])))
+        counts = training.rows.groupby(f"{side}_idx").preference.agg(["size", "sum"]).reindex(own.idx, fill_value=0)
+        assert own[["n_training", "n_liked"]].to_numpy().tolist() == counts.to_numpy().tolist()
+        assert own.features.isna().tolist() == (own.n_training == 0).tolist()
+        model.append(np.vstack(own.features.dropna().tolist()))
+
+    ((index, *errors),) = set(zip(result.grid_index, result.validation_rmse, result.test_rmse))
+    _, reg, _, alpha = BINARY_GRID[index]
+    assert_allclose(model[0], brute.best_vectors(training.matrix("preference"), model[1], reg, alpha), atol=1e-3)
+    for error, held_out in zip(errors, (rows[rows.tenth.between(6, 7)], rows[rows.tenth > 7])):
+        squares = (training.scores(*model, held_out) - held_out.preference) ** 2
+        assert_allclose(error, np.sqrt(np.nansum(squares) / len(squares)))
+
+
+def compare_recommenders(result: pd.DataFrame, folder: str) -> None:
+    result, split = result.set_index("recommender").sort_index(), brute.split_ratings(folder)
+    assert result.index.tolist() == ["binary", "count", "popular"]
+    assert result.index[result.is_best].tolist() == [result.n_hits.idxmax()]
+    sets = dict(list(split.groupby("set_name")))
+    training, validation = Ratings(sets["training"]), sets["validation"]
+    liked = training.matrix("preference")
+    relevant = sets["test"].query("preference == 1").groupby("user_idx").song_idx.agg(set)
+    relevant = relevant[relevant.index.isin(training.users[liked.any(axis=1)])]
+    rated = split[split.set_name != "test"].groupby("user_idx").song_idx.agg(list)
+    is_rated = np.array([training.songs.isin(rated[user]) for user in relevant.index])
+    assert set(zip(result.n_users, result.n_relevant)) == {(len(relevant), relevant.map(len).sum())}
+
+    def hits(scores: np.ndarray) -> np.ndarray:
+        lists = brute.top_lists(np.where(is_rated, -np.inf, scores), training.songs.to_numpy(), 20)
+        return np.array([len(own.intersection(listed)) for own, listed in zip(relevant, lists)])
+
+    found = hits(liked.sum(axis=0))
+    measures = [found.sum(), np.mean(found > 0), found.mean() / 20, np.mean(found / relevant.map(len))]
+    assert_allclose(result.loc["popular", "n_hits":"recall_at_20"].astype(float), measures)
+    for name, grid, target in (("binary", BINARY_GRID, "preference"), ("count", COUNT_GRID, "plays")):
+        models = (brute.fit_factors(training.matrix(target), k, n, reg=reg, alpha=alpha) for k, reg, n, alpha in grid)
+        truth = validation[target]
+        users, songs = min(models, key=lambda fit: np.nansum((training.scores(*fit, validation) - truth) ** 2))
+        found = hits(users[training.users.get_indexer(relevant.index)] @ songs.T)
+        assert abs(result.hit_rate[name] - np.mean(found > 0)) <= 3 / np.sqrt(len(relevant))
+
+
+def stream_recommendations(result: pd.DataFrame, folder: str) -> None:
+    songs = brute.saved_vectors(folder, "song")
+    plays = brute.split_ratings(folder).pivot(index="user_idx", columns="song_idx", values="plays")
+    plays = plays.reindex(columns=songs.index).loc[lambda rows: (rows >= 3).any(axis=1)]
+    scores = brute.best_vectors((plays >= 3).to_numpy(float), songs.to_numpy()) @ songs.to_numpy().T
+    lists = brute.top_lists(np.where(plays.isna(), scores, -np.inf), songs.index.to_numpy(), 20, decimals=9)
+    expected = [(user, *entry) for user, best in zip(plays.index, lists) for entry in enumerate(best, 1)]
+    assert sorted(zip(result.user_idx, result["rank"], result.song_idx)) == expected
+    cells = plays.index.get_indexer(result.user_idx), songs.index.get_indexer(result.song_idx)
+    assert_allclose(result.score, scores[cells], atol=1e-12)
+
+
 def resume_grid_search(result: pd.DataFrame, folder: str) -> None:
     _assert_searched(result, folder, BINARY_GRID, "preference")
     assert result.sort_values("grid_index").attempt.tolist() == [1] * 8 + [2] * 8
@@ -213,6 +276,10 @@ def cluster_option_comparison(result: pd.DataFrame, folder: str) -> None:
     assert result.drop(columns=options.columns).stack(future_stack=True).between(-1, 1).all()
     assert_allclose(result.v_measure, 2 / (1 / result.homogeneity + 1 / result.completeness))
     assert result.adjusted_rand.mean() > 0
+    # Other vectors always change the silhouette. Another fitting method may end with the same clusters, but not always.
+    for option, changed in (("hashing", all), ("idf", all), ("lsa", all), ("minibatch", any)):
+        twins = result.groupby(list(options.columns.drop(option))).silhouette
+        assert changed(twins.max() - twins.min() > 1e-9), option
     assert result.silhouette[result.lsa].mean() > result.silhouette[~result.lsa].mean()
 
 

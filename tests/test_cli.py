@@ -61,22 +61,26 @@ def test_from_raw_files_to_a_report(spark, run, inputs, tmp_path):
     assert "n_ge_10" in run(f"count {inputs}/plays.tsv")
     encoded = run(f"encode {inputs}/plays.tsv {tmp_path}/encoded")
     assert main(f"encode {inputs}/plays.tsv {tmp_path}/encoded".split()) == 1
-    text = run(f"export-text {encoded}/triplets {tmp_path}/text")
-    assert run(f"train {text}/triplets {tmp_path}/model --variant count").count("|true") == 1
+    assert main(f"encode {inputs}/plays.tsv {tmp_path}".split()) == 1
+    assert run(f"current {tmp_path}/encoded") == encoded
+    assert run(f"train {tmp_path}/encoded {tmp_path}/model --variant count").count("|true") == 1
     report = Store(spark, f"{tmp_path}/model").latest().read_note("report")
     assert report["n_ratings"] == report["n_training"] + report["n_validation"] + report["n_test"]
 
     asking = "--play 5:3:2 --play 5:3:4 --listener 6 --top 3"
-    lists = run(f"recommend {tmp_path}/model {inputs}/tracks.txt {text}/mapping {tmp_path}/lists {asking}")
+    lists = run(f"recommend {tmp_path}/model {inputs}/tracks.txt {encoded} {tmp_path}/lists {asking}")
     assert tuples(spark.read.parquet(f"{lists}/lists").groupBy("user_idx").count()) == [(5, 3), (6, 3)]
-    lines = [line for _, _, line in tuples(spark.read.parquet(f"{lists}/report"))]
+    lines = "".join(path.read_text() for path in sorted(Path(lists, "report").glob("*.txt"))).split("\n")
     assert lines[0] == "UserId 5' s play records: " and lines[1].endswith('" is played 6 times')
     assert lines[2] == "Songs recommended for userid 5:" and lines[3].startswith(" 1: ")
+    assert lines[6:8] == ["UserId 6' s play records: ", "Songs recommended for userid 6:"]
 
+    text = run(f"export-text {encoded}/triplets {tmp_path}/text")
     run(f"warm-start {tmp_path}/model {text}/triplets {tmp_path}/newer --rounds 1")
     everyone = run(f"recommend-all {tmp_path}/newer {text}/triplets {tmp_path}/everyone --top 1")
     assert spark.read.parquet(f"{everyone}/lists").count() == report["n_users"]
     assert "rmse_matched" in run(f"stream-model-error {tmp_path}/newer {inputs}/encoded_* {tmp_path}/errors")
+    assert "song_idx" in run(f"stream-lists {tmp_path}/newer {text}/triplets {tmp_path}/current")
 
 
 def test_exported_stories_are_plain_csv_and_a_rerun_replaces_them(spark, run, inputs, tmp_path):
@@ -135,6 +139,9 @@ def test_commands_that_publish_a_table(spark, run, inputs, tmp_path, command, ta
         ("stream-likings {inputs}/triplets* {output}", "song_id"),
         ("stream-encode {inputs}/triplets* {output}", "song_idx"),
         ("stream-stories {inputs}/story_* {output}", "created_at"),
+        ("stream-stories {inputs}/pages {output} --format json", "created_at"),
+        ("stream-line-counts {inputs}/plays* {output} --format text", "n_rejected"),
+        ("follow-pages {inputs}/pages {output}", "n_finished"),
         ("stream-story-days {inputs}/story_* {output}", "n_stories"),
         ("stream-terms {inputs}/posts* {output}", "idf"),
         ("stream-centres {inputs}/embeddings* {output} --clusters 2", "n_assigned"),

@@ -1,5 +1,6 @@
 """Jobs that are stopped half-way and run again end as if nothing had happened, and repeat no finished work."""
 
+import json
 from datetime import datetime
 from functools import partial
 
@@ -10,6 +11,7 @@ from numpy.testing import assert_allclose
 from tastemill.errors import ConflictError, JobError
 from tastemill.operators.factors import Setting
 from tastemill.operators.least_squares import HalfRound
+from tastemill.operators.stories import check_pages
 from tastemill.operators.training import Trainer
 from tastemill.plans.deliveries import extend_dictionaries, merge_play_totals, summarise_deliveries
 from tastemill.plans.encode import encode_play_files
@@ -18,6 +20,7 @@ from tastemill.plans.recommend import recommend_from_triplets
 from tastemill.plans.stories import merge_pages
 from tastemill.plans.train import continue_training
 from tastemill.sources.store import Store
+from tastemill.sources.story_files import read_pages
 from tastemill.sources.tables import SCHEMAS
 from tests import brute_force as brute
 from tests.built_tables import page_body
@@ -79,6 +82,13 @@ def test_rows_without_a_delivery_are_refused(table, tmp_path):
         merge_play_totals(table([("a", "x", 1, 1), ("a", "x", 1, None)], SCHEMAS["triplets"]), tmp_path)
 
 
+@pytest.mark.parametrize("job", [merge_play_totals, extend_dictionaries, summarise_deliveries])
+def test_late_rows_of_a_taken_delivery_are_refused(table, tmp_path, job):
+    job(table([("a", "x", 1, 1)], SCHEMAS["triplets"]), tmp_path)
+    with pytest.raises(ConflictError, match="late rows"):
+        job(table([("a", "x", 1, 1), ("late", "x", 1, 1)], SCHEMAS["triplets"]), tmp_path)
+
+
 def test_dictionaries_never_change_an_index(triplets, tmp_path):
     with stopped_at("delivery-3"):
         extend_dictionaries(triplets, tmp_path)
@@ -104,13 +114,33 @@ def test_stories_take_each_page_once_and_keep_the_version_fetched_last(table, tm
         assert tuples(merge_pages(pages, tmp_path), "title", "page_id", "n_hits") == [(None, 2, 3)]
 
 
+def test_unseen_earlier_pages_are_merged_and_other_lines_quarantined(spark, tmp_path):
+    def record(page_id):
+        return json.dumps({"page_id": page_id, "body": page_body([{"objectID": str(page_id)}])})
+
+    (tmp_path / "pages").mkdir()
+    for number, lines in enumerate([[record(5), "not JSON"], [record(2), '{"no": "page"}', ""], []]):
+        (tmp_path / "pages" / f"{number}.json").write_text("\n".join(lines))
+        stories = merge_pages(read_pages(spark, f"{tmp_path}/pages"), f"{tmp_path}/stories")
+    assert tuples(stories, "object_id", "n_hits") == [("2", 1), ("5", 1)]
+    quarantine = Store(spark, f"{tmp_path}/stories").union("quarantine", "body string, status string")
+    assert tuples(quarantine) == [("not JSON", "not_a_page"), ('{"no": "page"}', "not_a_page")]
+
+
+def test_a_body_cannot_pass_for_complete_by_closing_brackets(table):
+    whole = '{"hits":[{"objectID":"1"}]}'
+    endings = [" ", '],"x":[1', '],"closed":true} junk', ',{"nbHits":"end"}]}', f",{whole}", '],"x":[{}']
+    pages = table([(n, 1, 1, None, whole + ending) for n, ending in enumerate(endings)], SCHEMAS["story_pages"])
+    assert [status for _, status in tuples(check_pages(pages), "page_id", "status")] == ["ok"] + ["bad_json"] * 5
+
+
 def test_a_search_refits_no_finished_setting(ratings, tmp_path, calls):
-    settings = grid(factor_rank=(2,), reg=(0.01, 1.0, 5.0), rounds=(1,), alpha=(0.1,))
+    settings = [*grid(factor_rank=(2,), reg=(0.01, 1.0), rounds=(1,), alpha=(0.1,)), Setting(2, 5.0, 2, 0.1)]
     with stopped_at("setting-2"):
         GridSearch(ratings, "preference", settings, tmp_path).run()
-    fitted = calls(Trainer, "fit")
+    fitted = calls(Trainer, "fit_together")
     search = GridSearch(ratings, "preference", settings, tmp_path).run()
-    assert fitted == settings[2:] and [trial.attempt for trial in search.trials] == [1, 1, 2]
+    assert fitted == [settings[2:]] and [trial.attempt for trial in search.trials] == [1, 1, 2]
     assert search.rmse(search.best_model(), "validation") == pytest.approx(search.best().validation_rmse)
     with pytest.raises(ConflictError, match="other ratings"):
         GridSearch(ratings.where("user_idx > 0"), "preference", settings, tmp_path)

@@ -1,16 +1,20 @@
 """Streams that die around a commit lose no row and count none twice."""
 
 from datetime import date, datetime
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
+from tastemill.errors import JobError
+from tastemill.operators.factors import Setting
 from tastemill.sources.store import Store
 from tastemill.sources.tables import SCHEMAS
 from tastemill.streaming.documents import learn_centres, track_term_statistics
 from tastemill.streaming.feeds import Feed
-from tastemill.streaming.plays import announce_preferences, count_lines_per_file, encode_arrivals
-from tastemill.streaming.stories import collect_stories, count_stories_per_day
+from tastemill.streaming.plays import announce_preferences, count_lines_per_file, encode_arrivals, refresh_lists
+from tastemill.streaming.stories import collect_stories, count_stories_per_day, follow_pages
 from tests.built_tables import page_body
 from tests.comparing import tuples
 from tests.stopping import stopped_at
@@ -20,13 +24,12 @@ from tests.stopping import stopped_at
 def with_a_crash(request, spark, table, tmp_path):
     """Feeds a job three batches. It dies in the second, before Spark's checkpoint knows of that batch's end."""
 
-    def run(job, kind, *batches, **options):
-        inbox = tmp_path / "inbox"
-        inbox.mkdir()
+    def run(job, kind, *batches, file_format="parquet", **options):
+        feed = Feed(spark, f"{tmp_path}/inbox", file_format=file_format)
 
         def deliver(number):
-            pq.write_table(table(batches[number], SCHEMAS[kind]).toArrow(), inbox / f"{number}.parquet")
-            return job(Feed(spark, str(inbox)), f"{tmp_path}/output", **options)
+            feed.deliver(table(batches[number], SCHEMAS[kind]))
+            return job(feed, f"{tmp_path}/output", **options)
 
         deliver(0)
         with stopped_at("batch-1", after_commit=request.param == "after the commit"):
@@ -85,3 +88,47 @@ def test_centres_start_with_the_first_usable_vectors(with_a_crash):
     batches = [(1, None, 0)], [(2, [0.0], 0), (3, [10.0], 0)], [(4, [2.0], 0), (5, [4.0], 0)]
     centres, _ = with_a_crash(learn_centres, "embeddings", *batches, k=2, width=1, seed=0)
     assert tuples(centres, "centre", "n_assigned") == [([2.0], 3), ([10.0], 1)]
+
+
+def test_json_pages_are_followed_once(with_a_crash):
+    no_page = (None, 7, 7, None, "{}")
+    batches = [page(1, 1, created_at_i=5)], [page(2, 1, created_at_i=3), no_page], [(3, 1, 2, None, None)]
+    feeds, store = with_a_crash(follow_pages, "story_pages", *batches, file_format="json")
+    assert tuples(feeds) == [(1, 3, 1, 2, 0, 2, 1, 3, 5)]
+    assert tuples(store.union("hits", "page_id bigint")) == [(1,), (2,)]
+    assert tuples(store.union("quarantine", "status string")) == [("blank",), ("not_a_page",)]
+
+
+def test_lists_follow_the_summed_plays_of_text_lines(with_a_crash, table):
+    def played(user, song, plays=1):
+        return None, f"(({user}, 'u,s,{plays}'), {song})"
+
+    songs = table([(1, [1.0]), (2, [0.5])], SCHEMAS["song_factors"])
+    once = played(1, 1)
+    batches = [once, played(2, 1, 9)], [once, played(3, 1, 2), (None, "bad")], [once, played(2, 2)]
+    job = partial(refresh_lists, songs=songs, setting=Setting(1))
+    lists, _ = with_a_crash(job, "encoded_lines", *batches, file_format="text")
+    assert tuples(lists, "user_idx", "rank", "song_idx") == [(1, 1, 2)]
+
+
+def test_typed_rows_cannot_come_from_text_files(spark, tmp_path):
+    with pytest.raises(JobError, match="cannot be read"):
+        Feed(spark, str(tmp_path), file_format="text").read("triplets")
+
+
+def test_a_batch_opens_few_dictionary_parts_and_counts_no_history(spark, table, tmp_path, monkeypatch):
+    (tmp_path / "inbox").mkdir()
+    for number in range(50):
+        rows = table([(f"user{number}", "song", 1, 1)], SCHEMAS["triplets"]).toArrow()
+        pq.write_table(rows, tmp_path / "inbox" / f"{number}.parquet")
+    opened, union = [], Store.union
+
+    def recording(store, name, schema, versions=None):
+        opened.append((name, len(store.versions if versions is None else versions)))
+        return union(store, name, schema, versions)
+
+    monkeypatch.setattr(Store, "union", recording)
+    monkeypatch.setattr(DataFrame, "count", None)
+    encoded = encode_arrivals(Feed(spark, f"{tmp_path}/inbox", files_per_batch=1), f"{tmp_path}/output")
+    assert tuples(encoded, "user_idx", "song_idx") == [(number, 0) for number in range(50)]
+    assert max(parts for name, parts in opened if name != "triplets") == 5

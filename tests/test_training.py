@@ -1,6 +1,7 @@
 """Fitting, saving and choosing recommender models."""
 
 import math
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,38 +10,73 @@ from pyspark.ml.recommendation import ALS
 from pyspark.mllib import recommendation as rdd_api
 
 from tastemill.errors import EmptyInputError, FitError, MissingInputError
-from tastemill.operators import least_squares, training
+from tastemill.operators import joins, least_squares, training
 from tastemill.operators.factors import FactorModel, Setting
 from tastemill.operators.model_quality import rmse_by_mode
 from tastemill.operators.training import Trainer
 from tastemill.plans.grid_search import GridSearch, Trial, best_of
+from tastemill.sources.scratch import shared_folder
 from tastemill.sources.tables import SCHEMAS
 from tests import brute_force as brute
 from tests.comparing import tuples
+from tests.settings import NO_BROADCASTS, NO_COALESCING, changed_settings
 
 RATINGS = "user_idx bigint, song_idx bigint, plays bigint"
+PLAYS = np.random.default_rng(3).integers(0, 4, (30, 12))
+PLAYS[:, 0], PLAYS[5], PLAYS[:, 7] = 2, 0, 0
 
 
 def vectors(rows):
     return np.array([features for _, features in tuples(rows)])
 
 
-@pytest.mark.parametrize("route", ["mllib", "ids beyond 32 bits", "half rounds"])
-def test_every_route_solves_for_the_best_user_vectors(table, monkeypatch, route):
-    plays = np.random.default_rng(3).integers(0, 4, (30, 12))
-    plays[:, 0], plays[5], plays[:, 7] = 2, 0, 0
-    offset = 2**40 if route == "ids beyond 32 bits" else 0
-    if route == "half rounds":
-        monkeypatch.setattr(training, "MOST_RATINGS_PER_ID", 20)
-        monkeypatch.setattr(least_squares, "PARTNERS_PER_PART", 8)
-    ratings = table(((user + offset, song, count) for (user, song), count in np.ndenumerate(plays)), RATINGS)
+def rating_rows(table, offset=0):
+    return table(((user + offset, song, count) for (user, song), count in np.ndenumerate(PLAYS)), RATINGS)
 
-    trainer = Trainer(ratings, "plays")
+
+def test_a_fit_solves_for_the_best_user_vectors(table):
+    trainer = Trainer(rating_rows(table, offset=2**40), "plays")
     model = trainer.completed(trainer.fit(Setting(3, reg=0.1, rounds=2, alpha=2.0)))
     users, songs = vectors(model.users), vectors(model.songs)
-    assert_allclose(users, brute.best_vectors(plays, songs, reg=0.1, alpha=2.0), atol=1e-5)
+    assert_allclose(users, brute.best_vectors(PLAYS, songs, reg=0.1, alpha=2.0), atol=1e-9)
     assert not users[5].any() and not songs[7].any()
-    assert np.corrcoef((users @ songs.T).ravel(), (plays > 0).ravel())[0, 1] > 0.5
+    assert np.corrcoef((users @ songs.T).ravel(), (PLAYS > 0).ravel())[0, 1] > 0.5
+
+
+def test_a_fit_is_the_same_however_it_is_divided_and_whatever_is_fitted_beside_it(spark, table, monkeypatch):
+    setting = Setting(3, rounds=2, alpha=2.0)
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        alone = Trainer(rating_rows(table).coalesce(1), "plays").fit(setting)
+    monkeypatch.setattr(least_squares, "PARTNERS_PER_PART", 4)
+    monkeypatch.setattr(least_squares, "LARGEST_BLOCK", 40)
+    monkeypatch.setattr(training, "NUMBERS_AT_ONCE", 5)
+    settings, finished = [Setting(2, rounds=1), Setting(3, rounds=1, alpha=2.0), setting, Setting(4, rounds=1)], []
+    with changed_settings(spark, NO_BROADCASTS | NO_COALESCING):
+        for fits in Trainer(rating_rows(table).repartition(8), "plays").fit_together(settings):
+            finished += fits.starts
+            if setting in fits.starts:
+                assert_allclose(vectors(fits.model(setting).users), vectors(alone.users), atol=1e-9)
+                assert_allclose(vectors(fits.model(setting).songs), vectors(alone.songs), atol=1e-9)
+    assert finished == settings
+
+
+def test_spent_rounds_are_released(spark, table):
+    def stored_tables():
+        return len(list(Path(shared_folder(spark)).glob("*/staged-*")))
+
+    trainer = Trainer(rating_rows(table), "plays")
+    trainer.fit(Setting(2, rounds=1))
+    before = stored_tables()
+    trainer.fit(Setting(2, rounds=3))
+    assert stored_tables() == before + 2
+
+
+def test_a_search_looks_for_hot_keys_once(table, tmp_path, monkeypatch, like_a_cluster):
+    search = GridSearch(rating_rows(table), "plays", [Setting(2, rounds=1), Setting(2, rounds=2)], str(tmp_path))
+    searched, hot_keys = [], joins.hot_keys
+    monkeypatch.setattr(joins, "hot_keys", lambda facts, keys: searched.extend(keys) or hot_keys(facts, keys))
+    search.rmse(search.run().best_model(), "test")
+    assert searched == ["user_idx", "song_idx"]
 
 
 def test_equations_without_a_single_solution_are_explained(table):
