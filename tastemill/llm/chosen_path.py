@@ -8,6 +8,8 @@ per level on average, while dissimilar ones soon part. Branching ends where a no
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -45,14 +47,16 @@ class Forest:
             survival = 1 - lost**sure * (1 - extra + extra * lost)
         return 1 if survival >= self.recall else math.ceil(math.log(1 - self.recall) / math.log(1 - survival))
 
-    def leaves(self, sketches: DataFrame, similarity: float) -> DataFrame:
+    @contextmanager
+    def leaves(self, sketches: DataFrame, similarity: float) -> Iterator[DataFrame]:
         """The members of all leaves with two or more of ``sketches`` (``doc_id``, ``n_shingles``, ``tokens``).
 
-        A row has ``doc_id`` and ``n_shingles``, and its leaf's ``node``, ``size`` and ``first`` id.
+        A row has ``doc_id`` and ``n_shingles``, and its leaf's ``node``, ``size`` and ``first`` id. The
+        rows are stored for the length of the block.
         """
         planted = sketches.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(self.trees(similarity)))))
         members = planted.withColumn("node", F.xxhash64(F.lit(self.seed), "tree"))
-        found = []
+        found, tables = [], []
         for counts_left in reversed(range(self.counts)):
             members = self._descend(members, similarity)
             sizes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("first"))
@@ -60,11 +64,13 @@ class Forest:
             goes_on = (F.col("size") > self.leaf_size) & F.lit(counts_left > 0)
             placed, seen = stage_measuring(shared.onto(members, "node", skewed=True), going_on=F.count_if(goes_on))
             release(shared.rows)
+            tables.append(placed)
             found.append(placed.where(~goes_on))
             if not seen["going_on"]:
                 break
             members = placed.where(goes_on).select("doc_id", "node").join(sketches, "doc_id")
-        return reduce(DataFrame.unionByName, found)
+        yield reduce(DataFrame.unionByName, found)
+        release(*tables)
 
     def _descend(self, members: DataFrame, similarity: float) -> DataFrame:
         picks = F.sequence(F.lit(1), F.floor(1 / similarity + uniform_draw("node", self.seed)))

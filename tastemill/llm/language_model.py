@@ -36,6 +36,7 @@ TEXT_BYTES_PER_SHARD = 16 << 20
 TASKS_PER_MERGE = 256
 
 _LEAST_SHARDS = 8
+_BYTES_PER_ROW = 64
 _TEXT_BYTES_AT_ONCE = 6 << 20
 _ENTRIES_PER_MERGE = 1 << 20
 _END_OF_TEXT = 0
@@ -141,7 +142,7 @@ class LanguageModel:
 
 
 def _shards_for(docs: DataFrame) -> int:
-    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
+    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_PER_ROW)).first()[0] or 0
     return max(math.ceil(size / TEXT_BYTES_PER_SHARD), _LEAST_SHARDS)
 
 

@@ -65,8 +65,8 @@ def _classes(texts: DataFrame, likeness: Likeness, forest: Forest) -> DataFrame:
     def sets_of(ids: Side) -> DataFrame:
         return _sets(ids.onto(texts, "doc_id", "semi"), likeness.words)
 
-    leaves = forest.leaves(originals.select("doc_id", "n_shingles", "tokens"), likeness.percent / 100)
-    found = links(leaves, sets_of, likeness.percent, forest.leaf_size)
+    with forest.leaves(originals.select("doc_id", "n_shingles", "tokens"), likeness.percent / 100) as leaves:
+        found = links(leaves, sets_of, likeness.percent, forest.leaf_size)
     rooted = originals.join(components(found).toDF("doc_id", "root"), "doc_id", "left")
     least = F.coalesce("root", "doc_id")
     classes = Side.of(rooted.where("copies > 1 or root is not null").select("fingerprint", least.alias("root")))
