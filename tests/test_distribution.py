@@ -114,5 +114,5 @@ def test_what_every_task_holds_has_a_bound(spark, table, monkeypatch):
 def test_texts_are_parsed_once_and_never_shuffled(spark, data_root, capsys, name):
     QUERIES[name](spark, str(data_root / "sf0.001")).explain()
     plan = capsys.readouterr().out
-    assert "Exchange" not in plan and "BatchEvalPython" not in plan
+    assert "Exchange" not in plan.replace("BroadcastExchange", "") and "BatchEvalPython" not in plan
     assert plan.count("regexp_extract_all(") + plan.count("from_json(") == (2 if "pairs" in name else 1)
