@@ -18,6 +18,7 @@ from tastemill.errors import JobError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _choosing_folder = threading.Lock()
 _staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -88,6 +89,17 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         release(table)
 
 
+@contextmanager
+def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark removes a query's shuffle files when it ends, and not when garbage is next collected."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def checkpoint_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Checkpoint ``rows`` and take the aggregate ``measures`` in the same pass."""
     observed, observation = _observed(rows, measures)
