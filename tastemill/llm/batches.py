@@ -10,6 +10,9 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Multiplying by this odd number spreads the bits of a 64-bit value upwards.
+ODD_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
 
 def portions(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose ``column`` has about ``size`` bytes or elements. No row is cut."""
@@ -39,6 +42,20 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_new)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values."""
+    ordered = np.sort(values)
+    return ordered[run_starts(ordered)]
+
+
+def located(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each wanted value in ``ordered``, or -1."""
+    if not len(ordered):
+        return np.full(len(wanted), -1)
+    places = np.searchsorted(ordered, wanted)
+    return np.where(ordered.take(places, mode="clip") == wanted, places, -1)
+
+
 def places_in_runs(lengths: np.ndarray) -> np.ndarray:
     """0, 1, 2 and so on within each of some consecutive runs."""
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)

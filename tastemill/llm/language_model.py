@@ -1,105 +1,102 @@
-"""A hierarchical Pitman-Yor language model that is trained and applied by shuffles.
+"""A hierarchical Pitman-Yor bigram model that is trained and applied by shuffles. No task holds all of it.
 
-The model is a table, sharded by the predicted word. A shard thus holds a word's customers in all
-restaurants and in their parents, and a Gibbs sweep is one pass over the shards. They are coupled only
-through each restaurant's totals, which are added up again after every sweep. To score a corpus, its
-tokens are sent to the shards of their words, and the log probabilities are summed by document.
+A Gibbs sweep has two steps. Every shard reseats the customers of its pairs, all given the same totals.
+Then comes a census: each word's home shard adds up the tables in that word's restaurant and the tables
+that serve it, reseats it in the parent restaurant, and tells the shards that asked.
 
-Tokens are the words between white space, with A to Z in lower case, and one end of text. Words are
-told apart by 64-bit hashes.
+To score a corpus, its tokens are sent to the shards of their pairs. A token's probability is the chance
+that its context opens a new table, times a factor that the pair's shard knows. Since every token is the
+context of exactly one other, each brings in that chance for its own restaurant, and one shuffle suffices.
 """
 
 from __future__ import annotations
 
-import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from itertools import chain, groupby, pairwise
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.llm import packets
-from tastemill.llm.batches import coded_words, places_in_runs, portions, run_starts
+from tastemill.llm.batches import distinct, located
 from tastemill.llm.corpus import one_row_per_id
-from tastemill.llm.packets import Columns, Packet, pack, unpack
-from tastemill.llm.restaurants import Counts, Franchise, Menu, located
+from tastemill.llm.packets import (
+    Columns,
+    Packet,
+    grouped_places,
+    pack,
+    per_group,
+    produced,
+    rows_of,
+    sum_by_key,
+    unpack,
+)
+from tastemill.llm.pair_counts import (
+    SHARD,
+    TOKENS,
+    Layout,
+    Tally,
+    as_context,
+    layout_for,
+    sent_tokens,
+    shard_tallies,
+    shards_for,
+)
+from tastemill.llm.restaurants import Dishes, Parent, Prior, first_tables
 from tastemill.operators.joins import Side
-from tastemill.operators.reductions import require_model_size
-from tastemill.sources.scratch import release, stage, stage_measuring
+from tastemill.sources.scratch import dropping_shuffles, release, stage, stage_measuring
 
-TEXT_BYTES_PER_SHARD = 16 << 20
-TASKS_PER_MERGE = 256
-
-_LEAST_SHARDS = 8
-_BYTES_PER_ROW = 64
-_TEXT_BYTES_AT_ONCE = 6 << 20
-_ENTRIES_PER_MERGE = 1 << 20
-_END_OF_TEXT = 0
+# The kinds of census rows: reports and answers on a shard's words and contexts, and what a shard knows of its words.
+_WORDS, _CONTEXTS, _VOCABULARY = "words", "contexts", "vocabulary"
 # The shards' log probabilities are added as whole multiples of this, so the order of arrival does not matter.
 _UNIT = -(2.0**-34)
-_SHARD_SCHEMA = "address int, lane int, packet array<binary>, tokens bigint, words bigint"
 
 
 @dataclass(frozen=True)
 class Sampling:
-    """After ``burn_in`` sweeps, the seatings of ``samples`` more are kept, and their predictions averaged."""
+    """After ``burn_in`` sweeps, the seatings of ``samples`` more are kept, and each level's predictions averaged."""
 
     burn_in: int = 3
     samples: int = 3
     seed: int = 0
 
-
-class Tally(NamedTuple):
-    """Sorted word hashes, and the counts of sorted keys: a word's place in ``words``, then its context bits."""
-
-    words: np.ndarray
-    keys: np.ndarray
-    counts: np.ndarray
-
-    def packed(self) -> Packet:
-        return pack(self.words, np.diff(self.keys, prepend=0), self.counts)
-
-    @classmethod
-    def unpacked(cls, packet: Packet) -> Tally:
-        words, steps, counts = unpack(packet[:3])
-        return cls(words, np.cumsum(steps), counts)
-
-    def keys_among(self, words: np.ndarray, bits: int) -> np.ndarray:
-        """The keys with their words numbered by other ``words``; negative for those that are not among them."""
-        return located(words, self.words)[self.keys >> bits] << bits | self.keys & ((1 << bits) - 1)
+    def __post_init__(self) -> None:
+        if self.samples < 1 or self.burn_in < 0:
+            raise ValueError("at least one sample is needed, and the burn-in must not be negative")
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``shards`` has each shard's tally and sampled seatings; ``totals`` has the restaurants' counts per sample."""
+    """The stored ``shards`` with their sampled seatings, their last ``census``, and the ``parents`` of the samples."""
 
-    franchise: Franchise
+    prior: Prior
+    layout: Layout
     shards: DataFrame
-    n_shards: int
-    totals: list[Counts]
+    census: DataFrame
+    parents: list[Parent]
     n_tokens: int
-    n_words: int
 
     @classmethod
-    def fit(cls, docs: DataFrame, franchise: Franchise = Franchise(), sampling: Sampling = Sampling()) -> LanguageModel:
+    def fit(cls, docs: DataFrame, prior: Prior = Prior(), sampling: Sampling = Sampling()) -> LanguageModel:
         """Learn from the whole ``text`` of every row, repeated ones too. No rows give a model that knows nothing."""
-        if sampling.samples < 1 or sampling.burn_in < 0:
-            raise ValueError("at least one sample is needed, and the burn-in must not be negative")
-        require_model_size((sampling.samples, 2, 2 << franchise.bits))
-        n_shards = _shards_for(docs)
-        counted, n_tokens, n_words = _tallies(docs.select("text"), franchise, n_shards)
-        shards, totals = counted.withColumn("seatings", F.lit(None).cast("array<array<binary>>")), []
-        totals.append(_restaurant_totals(shards, franchise))
-        for sweep in range(sampling.burn_in + sampling.samples):
-            spent, shards = shards, _swept(shards, franchise, totals[-1], 1 / (n_words + 1), sampling, sweep)
-            release(counted, spent)
-            totals = [*totals, _restaurant_totals(shards, franchise)][-sampling.samples :]
-        return cls(franchise, shards, n_shards, totals, n_tokens, n_words)
+        with dropping_shuffles(docs.sparkSession):
+            layout = layout_for(docs.select("text"))
+            shards = shard_tallies(docs.select("text"), layout)
+            sweep = _Sweep(prior, sampling, layout)
+            census, parent, n_tokens = _census(sweep, shards)
+            parents = []
+            for number in range(sampling.burn_in + sampling.samples):
+                sweep, spent = replace(sweep, number=number, parent=parent), (shards, census)
+                shards = _reseated(sweep, shards, census)
+                census, parent, _ = _census(sweep, shards, census)
+                parents.append(parent)
+                release(*spent)
+        return cls(prior, layout, shards, census, parents[-sampling.samples :], n_tokens)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per document: ``n_tokens``, ``n_known``, ``add_one_score``, ``score`` and ``perplexity``.
@@ -108,19 +105,18 @@ class LanguageModel:
         words together count as one further word. A null text is just its end. Ids are settled by
         :func:`one_row_per_id`. An empty table gives no rows.
         """
-        franchise, n_tokens, n_words = self.franchise, self.n_tokens, self.n_words
+        document_sums = partial(_document_sums, self.prior, self.layout, self.parents, self.n_tokens)
         texts = one_row_per_id(docs.select("doc_id", "text"))
-        tasks = _shards_for(texts)
-        totals = docs.sparkSession.sparkContext.broadcast(self.totals)
+        tasks = shards_for(texts)
 
         def scored(rows: Iterator[dict]) -> Iterator[Columns]:
             for _, of_shard in groupby(rows, itemgetter("address")):
-                yield from _document_sums(of_shard, franchise, totals.value, n_tokens, n_words)
+                yield from document_sums(of_shard)
 
         names = ["doc_id", "n_tokens", "n_unknown", "add_one_score", "score"]
-        routed = self._beside_shards(_sent(texts, franchise, self.n_shards), tasks)
+        routed = self._beside_shards(sent_tokens(texts, self.layout), tasks)
         score = F.col("score") * _UNIT + 0.0
-        return packets.sum_by_key(routed, scored, names, tasks).select(
+        return sum_by_key(routed, scored, names, tasks).select(
             "doc_id",
             "n_tokens",
             (F.col("n_tokens") - F.col("n_unknown")).alias("n_known"),
@@ -130,169 +126,196 @@ class LanguageModel:
         )
 
     def _beside_shards(self, sent: DataFrame, tasks: int) -> DataFrame:
-        """Each shard, followed by its packets. A shard with hot words is repeated in as many tasks as they fill."""
-        lanes = F.greatest(F.round(F.col("tokens") * tasks / max(self.n_tokens, 1)), F.lit(1)).cast("int")
-        shards = self.shards.select("address", "packet", "seatings", lanes.alias("lanes"))
-        repeated = shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-        salted = Side.of(shards.select("address", "lanes")).onto(sent, "address", "left")
-        salted = salted.withColumn("lane", F.spark_partition_id() % F.coalesce("lanes", F.lit(1)))
-        task = F.pmod(F.floor(F.col("address") * (tasks / self.n_shards)) + F.col("lane"), tasks).cast("int")
-        both = repeated.unionByName(salted, allowMissingColumns=True).repartitionById(tasks, task)
-        return both.sortWithinPartitions("address", F.col("seatings").isNull()).select("address", "packet", "seatings")
-
-
-def _shards_for(docs: DataFrame) -> int:
-    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_PER_ROW)).first()[0] or 0
-    return max(math.ceil(size / TEXT_BYTES_PER_SHARD), _LEAST_SHARDS)
-
-
-def _sent(texts: DataFrame, franchise: Franchise, n_shards: int) -> DataFrame:
-    """A tally for each shard from each portion of texts; if they have ids, also the document of every token."""
-    bits = franchise.bits
-
-    def packets_of(batch: pa.RecordBatch) -> Iterator[tuple[int, Packet]]:
-        words, keys, lengths = _tokens(batch["text"], franchise, n_shards)
-        row_bits = len(batch).bit_length()
-        tokens = np.sort(keys << row_bits | np.repeat(np.arange(len(batch)), lengths))
-        for first, end in pairwise([*run_starts(words % n_shards), len(words)]):
-            own = tokens[slice(*np.searchsorted(tokens, np.array([first, end]) << bits + row_bits))]
-            starts = run_starts(own >> row_bits)
-            own_keys = (own[starts] >> row_bits) - (first << bits)
-            packet = Tally(words[first:end], own_keys, np.diff(starts, append=len(own))).packed()
-            if "doc_id" in batch.schema.names:
-                rows = own & ((1 << row_bits) - 1)
-                occurs = np.bincount(rows, minlength=len(batch)) > 0
-                packet += pack(batch["doc_id"].to_numpy()[occurs], (np.cumsum(occurs) - 1)[rows])
-            yield int(words[first] % n_shards), packet
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (packets.addressed(packets_of(batch)) for batch in portions(batches, "text", _TEXT_BYTES_AT_ONCE))
-
-    return texts.mapInArrow(send, packets.SCHEMA)
-
-
-def _tokens(texts: pa.Array, franchise: Franchise, n_shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct words, ordered by shard and hash; every token's key; and each text's number of tokens."""
-    hashes, codes, lengths = coded_words(texts)
-    codes = np.insert(codes, np.cumsum(lengths), len(hashes))
-    words = np.append(hashes.view(np.int64), _END_OF_TEXT)
-    order = np.lexsort((words, words % n_shards))
-    numbers = np.empty_like(order)
-    numbers[order] = np.arange(len(order))
-    keys, places = numbers[codes], places_in_runs(lengths + 1)
-    for back, bits in enumerate(franchise.context_bits, 1):
-        context = (words >> 32 & (1 << bits) - 1)[np.roll(codes, back)]
-        keys = keys << bits | np.where(places >= back, context, _END_OF_TEXT)
-    return words[order], keys, lengths + 1
-
-
-def _tallies(texts: DataFrame, franchise: Franchise, n_shards: int) -> tuple[DataFrame, int, int]:
-    """The stored tally of each shard, and the numbers of tokens and distinct words.
-
-    Tallies are merged in a tree, so that not even the shard of a very common word hears from more than
-    ``TASKS_PER_MERGE`` tasks at once.
+        """Each shard's rows, followed by its tokens. A shard with a hot pair is repeated in several tasks."""
+        share = F.round(F.col("sums")[0] * (tasks / max(self.n_tokens, 1))).cast("int")
+        busy = Side.of(self.shards.select("address", share.alias("lanes")).where("lanes > 1"))
+        lanes, model = F.coalesce("lanes", F.lit(1)), self.shards.union(self.census.where(F.col("kind") != _WORDS))
+        repeated = busy.onto(model, "address", "left").withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        salted = busy.onto(sent, "address", "left").withColumn("lane", F.spark_partition_id() % lanes)
+        task = F.pmod(F.floor(F.col("address") * (tasks / self.layout.n_shards)) + F.col("lane"), tasks).cast("int")
+        dealt = repeated.unionByName(salted).repartitionById(tasks, task)
+        return dealt.sortWithinPartitions("address", F.col("kind") == TOKENS)
+
+
+class _Vocabulary(NamedTuple):
+    """Some ``words`` with their ``counts``, and three arrays for each of the ``samples``.
+
+    They hold the tables in a word's own restaurant, and its customers and its tables in the parent.
     """
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (address, lane), rows in groupby(packets.rows_of(batches), itemgetter("address", "lane")):
-            tally = _merged((Tally.unpacked(row["packet"]) for row in rows), franchise.bits)
-            place = {"address": np.int32([address]), "lane": np.int32([lane])}
-            sizes = {"tokens": [int(tally.counts.sum())], "words": [len(tally.words)]}
-            yield pa.record_batch(place | {"packet": [tally.packed()]} | sizes)
-
-    tallies = _sent(texts, franchise, n_shards).withColumn("lane", F.spark_partition_id())
-    while True:
-        grouped = tallies.withColumn("lane", F.floor(F.col("lane") / TASKS_PER_MERGE).cast("int"))
-        dealt = grouped.repartitionById(n_shards, (F.col("address") + F.col("lane")) % n_shards)
-        merged = dealt.sortWithinPartitions("address", "lane").mapInArrow(merge, _SHARD_SCHEMA)
-        spent = tallies
-        tallies, found = stage_measuring(merged, lanes=F.max("lane"), tokens=F.sum("tokens"), words=F.sum("words"))
-        release(spent)
-        if not found["lanes"]:
-            return tallies, found["tokens"] or 0, found["words"] or 0
-
-
-def _merged(tallies: Iterable[Tally], bits: int) -> Tally:
-    def added(parts: list[Tally]) -> Tally:
-        words = np.sort(np.concatenate([part.words for part in parts]))
-        words = words[run_starts(words)]
-        keys = np.concatenate([part.keys_among(words, bits) for part in parts])
-        order = np.argsort(keys, kind="stable")
-        starts = run_starts(keys[order])
-        counts = np.concatenate([part.counts for part in parts])[order]
-        return Tally(words, keys[order[starts]], np.add.reduceat(counts, starts))
-
-    waiting, entries = [], 0
-    for tally in tallies:
-        waiting.append(tally)
-        entries += len(tally.keys)
-        if entries > _ENTRIES_PER_MERGE:
-            waiting, entries = [added(waiting)], 0
-    return added(waiting)
-
-
-def _latest_seating(shard: dict, franchise: Franchise) -> tuple[Menu, list[np.ndarray]]:
-    tally = Tally.unpacked(shard["packet"])
-    menu = Menu(franchise, tally.keys, tally.counts)
-    return menu, unpack(shard["seatings"][-1]) if shard["seatings"] else menu.first_seating()
-
-
-def _restaurant_totals(shards: DataFrame, franchise: Franchise) -> Counts:
-    """Customers and tables of every restaurant in the latest seating."""
-
-    def own_totals(rows: Iterator[dict]) -> Iterator[Columns]:
-        sums = np.zeros((2, 2 << franchise.bits), np.int64)
-        for shard in rows:
-            menu, tables = _latest_seating(shard, franchise)
-            for level in franchise.levels:
-                restaurants = franchise.restaurants(menu.keys[level], level)
-                np.add.at(sums[0], restaurants, menu.customers(tables, level))
-                np.add.at(sums[1], restaurants, tables[level])
-        used = np.flatnonzero(sums[0])
-        yield used, *sums[:, used]
-
-    found = packets.sum_by_key(shards, own_totals, ["restaurant", *Counts._fields], _LEAST_SHARDS).toArrow()
-    totals = np.zeros((2, 2 << franchise.bits), np.int64)
-    totals[:, found["restaurant"].to_numpy()] = [found[name].to_numpy() for name in Counts._fields]
-    return Counts(*totals)
-
-
-def _swept(
-    shards: DataFrame, franchise: Franchise, totals: Counts, uniform: float, sampling: Sampling, sweep: int
-) -> DataFrame:
-    """The shards after one more sweep, stored. Its draws follow from the seed, so a repeated task repeats them."""
-    shared = shards.sparkSession.sparkContext.broadcast(totals)
-
-    def reseat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard in packets.rows_of([batch]):
-                menu, tables = _latest_seating(shard, franchise)
-                draw = np.random.default_rng([sampling.seed, sweep, shard["address"]])
-                seatings = [*(shard["seatings"] or []), pack(*menu.reseated(tables, shared.value, uniform, draw))]
-                yield pa.RecordBatch.from_pylist([shard | {"seatings": seatings[-sampling.samples :]}], batch.schema)
-
-    swept = stage(shards.mapInArrow(reseat, shards.schema))
-    shared.destroy()
-    return swept
+    words: np.ndarray
+    counts: np.ndarray
+    samples: np.ndarray
 
+    def packed(self, chosen: slice | list[int] = slice(None)) -> Packet:
+        return pack(*np.vstack([self.words, self.counts, *self.samples])[:, chosen])
+
+    @classmethod
+    def unpacked(cls, parts: Iterable[Packet], n_samples: int = 0) -> _Vocabulary:
+        table = np.hstack([unpack(part) for part in parts] or [np.zeros((2 + 3 * n_samples, 0), np.int64)])
+        table = table[:, np.argsort(table[0], kind="stable")]
+        return cls(table[0], table[1], table[2:].reshape(len(table) // 3, 3, table.shape[1]))
 
-def _document_sums(
-    rows: Iterator[dict], franchise: Franchise, totals: list[Counts], n_tokens: int, n_words: int
-) -> Iterator[Columns]:
-    """What the tokens of one shard add to their documents. The shard's own row, if it has one, comes first."""
-    first = next(rows)
-    if first["seatings"]:
-        known, seatings = Tally.unpacked(first["packet"]), [unpack(seating) for seating in first["seatings"]]
-    else:
-        nothing, rows = np.zeros(0, np.int64), chain([first], rows)
-        known, seatings = Tally(nothing, nothing, nothing), [[nothing] * len(franchise.levels)] * len(totals)
-    predict = Menu(franchise, known.keys, known.counts).predictor(seatings, totals, 1 / (n_words + 1))
-    word_counts = np.append(np.add.reduceat(known.counts, run_starts(known.keys >> franchise.bits)), 0)
 
+@dataclass(frozen=True)
+class _Sweep:
+    """What the tasks of one sweep do. Their draws follow from the seed, so a task that is run again repeats them."""
+
+    prior: Prior
+    sampling: Sampling
+    layout: Layout
+    number: int = 0
+    parent: Parent | None = None
+
+    def reseat(self, rows: Iterator[dict]) -> Iterator[dict]:
+        """From a shard and the answers to its reports, the shard with one more seating."""
+        received = _by_kind(rows)
+        (shard,) = received[SHARD]
+        tally, seatings = _seatings(shard)
+        word, context = tally.places()
+        above = _in_place(received[_WORDS], self.layout.home(tally.words))
+        all_tables = _in_place(received[_CONTEXTS], self.layout.home(tally.contexts))[-1]
+        dishes, draw = Dishes(tally.counts, seatings[-1]), self._draw(SHARD, shard["address"])
+        tables = self.prior.context_tables(dishes, all_tables[context], Dishes(*above[:, word]), self.parent, draw)
+        counted, sampled = shard["packet"][: len(tally)], shard["packet"][len(tally) :] + pack(tables)
+        yield shard | {"packet": counted + sampled[-self.sampling.samples :]}
+
+    def report(self, shard: dict) -> Iterator[dict]:
+        """What a shard's latest seating adds to each word and context, for their homes."""
+        tally, seatings = _seatings(shard)
+        word, context = tally.places()
+        reports = {
+            _WORDS: (tally.words, np.bincount(word, seatings[-1]), np.bincount(word, tally.counts)),
+            _CONTEXTS: (tally.contexts, np.bincount(context, seatings[-1])),
+        }
+        for kind, columns in reports.items():
+            for home, own in grouped_places(self.layout.home(columns[0])).items():
+                packet = pack(*(column[own] for column in columns))
+                yield {"kind": kind, "address": home, "origin": shard["address"], "packet": packet}
+
+    def answer(self, rows: Iterator[dict]) -> Iterator[dict]:
+        """From the reports to a home and its earlier vocabulary, an answer to each report and its new vocabulary."""
+        received = _by_kind(rows)
+        home = received[_WORDS][0]["address"]
+        served, housed = ([unpack(row["packet"]) for row in received[kind]] for kind in (_WORDS, _CONTEXTS))
+        words = distinct(np.concatenate([report[0] for report in served]))
+        contexts, context_of = np.unique(as_context(words), return_inverse=True)
+        asked_words, (customers, counts) = _added_up(served, words)
+        asked_contexts, (all_tables,) = _added_up(housed, contexts)
+
+        earlier, tables = [], first_tables(customers)
+        if self.parent:
+            earlier = _Vocabulary.unpacked(row["packet"] for row in received[_VOCABULARY]).samples
+            dishes = Dishes(customers, earlier[-1][2])
+            tables = self.prior.parent_tables(dishes, self.parent, self._draw(_VOCABULARY, home))
+        samples = np.array([*earlier, [all_tables[context_of], customers, tables]][-self.sampling.samples :])
+        by_context = np.empty((len(samples), len(contexts)), np.int64)
+        by_context[:, context_of] = samples[:, 0]
+
+        for kind, asked, known in ((_WORDS, asked_words, samples[-1, 1:]), (_CONTEXTS, asked_contexts, by_context)):
+            for row, places in zip(received[kind], asked):
+                yield {"kind": kind, "address": row["origin"], "origin": home, "packet": pack(*known[:, places])}
+        yield from self._vocabulary_rows(_Vocabulary(words, counts, samples), home)
+
+    def _vocabulary_rows(self, vocabulary: _Vocabulary, home: int) -> Iterator[dict]:
+        """A home's vocabulary with its totals, and a hot word's entry once more for each further shard of it."""
+        totals = [*vocabulary.samples[-1, 1:].sum(axis=1), len(vocabulary.words), vocabulary.counts.sum()]
+        yield {"kind": _VOCABULARY, "address": home, "packet": vocabulary.packed(), "sums": totals}
+        parts = self.layout.parts_of(vocabulary.words)
+        for hot in np.flatnonzero(parts > 1):
+            packet = vocabulary.packed([hot])
+            for part in range(1, parts[hot]):
+                yield {"kind": _VOCABULARY, "address": (home + part) % self.layout.n_shards, "packet": packet}
+
+    def _draw(self, kind: str, address: int) -> np.random.Generator:
+        return np.random.default_rng([self.sampling.seed, self.number, address, kind == SHARD])
+
+
+def _reseated(sweep: _Sweep, shards: DataFrame, census: DataFrame) -> DataFrame:
+    """The shards with one more seating, stored."""
+    dealt = shards.union(census.where(F.col("kind") != _VOCABULARY)).repartitionById(sweep.layout.n_shards, "address")
+    return stage(per_group(dealt, ["address"], sweep.reseat))
+
+
+def _census(sweep: _Sweep, shards: DataFrame, earlier: DataFrame | None = None) -> tuple[DataFrame, Parent, int]:
+    """The stored census of the shards' latest seating, the parent's new totals, and the number of tokens."""
+    reports = produced(shards, lambda batches: map(sweep.report, rows_of(batches)))
+    if earlier is not None:
+        reports = reports.union(earlier.where(F.col("sums").isNotNull()))
+    answers = per_group(reports.repartitionById(sweep.layout.n_shards, "address"), ["address"], sweep.answer)
+    names = [*Parent._fields, "n_tokens"]
+    stored, totals = stage_measuring(answers, **{name: F.sum(F.col("sums")[at]) for at, name in enumerate(names)})
+    *parent, n_tokens = (totals[name] or 0 for name in names)
+    return stored, Parent(*parent), n_tokens
+
+
+def _by_kind(rows: Iterable[dict]) -> dict[str, list[dict]]:
+    received = defaultdict(list)
     for row in rows:
-        tally, (doc_ids, owners) = Tally.unpacked(row["packet"]), unpack(row["packet"][3:])
-        keys = tally.keys_among(known.words, franchise.bits)
-        seen, chances = word_counts[keys >> franchise.bits], predict(keys)
-        logs = (np.log10(chance) / _UNIT for chance in ((seen + 1) / (n_tokens + n_words + 1), chances))
-        sums = [np.bincount(owners, np.repeat(values, tally.counts)) for values in (seen == 0, *logs)]
-        yield doc_ids, np.bincount(owners), *np.rint(sums).astype(np.int64)
+        received[row["kind"]].append(row)
+    return received
+
+
+def _seatings(shard: dict) -> tuple[Tally, list[np.ndarray]]:
+    tally, seatings = Tally.unpacked(shard["packet"])
+    return tally, seatings or [first_tables(tally.counts)]
+
+
+def _added_up(reports: list[list[np.ndarray]], keys: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The places of each report's first column among ``keys``, and the totals of their other columns."""
+    asked = [np.searchsorted(keys, report[0]) for report in reports]
+    totals = np.zeros((len(reports[0]) - 1, len(keys)), np.int64)
+    for places, report in zip(asked, reports):
+        totals[:, places] += report[1:]
+    return asked, totals
+
+
+def _in_place(answers: list[dict], homes: np.ndarray) -> np.ndarray:
+    """The columns of the homes' answers, put back into the order in which the shard lists what it asked about."""
+    places = grouped_places(homes)
+    columns = np.empty((len(answers[0]["packet"]), len(homes)), np.int64)
+    for answer in answers:
+        columns[:, places[answer["origin"]]] = unpack(answer["packet"])
+    return columns
+
+
+def _document_sums(
+    prior: Prior, layout: Layout, parents: list[Parent], n_tokens: int, rows: Iterator[dict]
+) -> Iterator[Columns]:
+    """What the tokens of one shard add to their documents. The model's rows, if the shard has any, come first."""
+    received = _by_kind([])
+    for are_tokens, run in groupby(rows, lambda row: row["kind"] == TOKENS):
+        if not are_tokens:
+            received = _by_kind(run)
+            continue
+        vocabulary = _Vocabulary.unpacked((row["packet"] for row in received[_VOCABULARY]), len(parents))
+        counts, in_parent, opens_table = _word_chances(vocabulary, prior, parents)
+        add_one = np.log10((counts + 1) / (n_tokens + parents[-1].n_words + 1))
+        known, joining = _pair_odds(received, prior, layout)
+
+        for row in run:
+            tally, (doc_ids, owners) = Tally.unpacked(row["packet"])
+            word = located(vocabulary.words, tally.words)[tally.places()[0]]
+            pair = located(known.keys, tally.keys_among(known.words, known.contexts))
+            score = np.log10((in_parent[word] + joining[pair]) * opens_table[word])
+            per_pair = counts[word] == 0, add_one[word] / _UNIT, score / _UNIT
+            sums = [np.bincount(owners, np.repeat(values, tally.counts)) for values in per_pair]
+            yield doc_ids, np.bincount(owners), *np.rint(sums).astype(np.int64)
+
+
+def _word_chances(vocabulary: _Vocabulary, prior: Prior, parents: list[Parent]) -> tuple[np.ndarray, ...]:
+    """Per word, and last for an unknown one: its count, its chance in the parent, and that of a new table after it."""
+    counts, samples = np.append(vocabulary.counts, 0), np.pad(vocabulary.samples, ((0, 0), (0, 0), (0, 1)))
+    in_parent = [prior.in_parent(Dishes(*sample[1:]), parent) for sample, parent in zip(samples, parents)]
+    opens_table = prior.opening(samples[:, 0]) / (prior.strength + counts)
+    return counts, np.mean(in_parent, axis=0), opens_table.mean(axis=0)
+
+
+def _pair_odds(received: dict[str, list[dict]], prior: Prior, layout: Layout) -> tuple[Tally, np.ndarray]:
+    """A shard's tally. Per pair, and last for an unknown one: the odds of joining its tables against opening one."""
+    if not received[SHARD]:
+        return Tally(*np.zeros((4, 0), np.int64)), np.zeros(1)
+    tally, seatings = _seatings(*received[SHARD])
+    opening = prior.opening(_in_place(received[_CONTEXTS], layout.home(tally.contexts)).mean(axis=0))
+    joining = prior.joining(Dishes(tally.counts, sum(seatings) / len(seatings)))
+    return tally, np.append(joining / opening[tally.places()[1]], 0)

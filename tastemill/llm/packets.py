@@ -1,25 +1,37 @@
 """Shuffling many small integers in compressed packets.
 
 A shuffled row costs some twenty bytes even if it holds three. Where there would be a row for every
-word of the corpus, a task sends each reducer one packet of columns instead.
+word of the corpus, a task sends each reducer one packet of columns instead. A row of ``SCHEMA`` says what
+``kind`` of packet it holds, to which ``address`` it goes and from which ``origin``; its ``sums`` are a few
+figures that Spark can read.
 """
 
 from __future__ import annotations
 
 import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tastemill.llm.batches import run_starts
+from tastemill.llm.batches import ODD_MIXER, run_starts
 
 Packet = list[bytes]
 Columns = Sequence[np.ndarray]
 
-SCHEMA = "address int, packet array<binary>"
+SCHEMA = pa.schema(
+    {
+        "kind": pa.string(),
+        "address": pa.int32(),
+        "origin": pa.int32(),
+        "packet": pa.list_(pa.binary()),
+        "sums": pa.list_(pa.int64()),
+    }
+)
 
 _HEADER = "<QB"
 _ROWS_AT_ONCE = 1 << 19
@@ -49,10 +61,29 @@ def unpack(packet: Packet) -> list[np.ndarray]:
     return columns
 
 
-def addressed(packets: Iterable[tuple[int, Packet]]) -> pa.RecordBatch:
-    """Pairs of an address and a packet as rows of ``SCHEMA``."""
-    layout = pa.struct([("address", pa.int32()), ("packet", pa.list_(pa.binary()))])
-    return pa.RecordBatch.from_struct_array(pa.array(list(packets), layout))
+def grouped_places(addresses: np.ndarray) -> dict[int, np.ndarray]:
+    """For each address that occurs, its places in ascending order."""
+    order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
+    bounds = pairwise([*run_starts(addresses[order]), len(order)])
+    return {int(addresses[order[start]]): order[start:end] for start, end in bounds}
+
+
+def produced(rows: DataFrame, produce: Callable[[Iterator[pa.RecordBatch]], Iterable[Iterable[dict]]]) -> DataFrame:
+    """The rows of ``SCHEMA`` that ``produce`` makes of each task's batches, a bounded group at a time."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.RecordBatch.from_pylist(list(group), SCHEMA) for group in produce(batches))
+
+    return rows.mapInArrow(run, from_arrow_schema(SCHEMA))
+
+
+def per_group(dealt: DataFrame, keys: Sequence[str], work: Callable[[Iterator[dict]], Iterable[dict]]) -> DataFrame:
+    """What ``work`` makes of each run of rows that lie in one partition and agree on ``keys``."""
+
+    def produce(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterable[dict]]:
+        return (work(rows) for _, rows in groupby(rows_of(batches), itemgetter(*keys)))
+
+    return produced(dealt.sortWithinPartitions(*keys), produce)
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -65,12 +96,10 @@ def sum_by_key(
 ) -> DataFrame:
     """A grouped sum. In each task ``addends`` yields integer columns ``names``, of which the first is the key."""
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
         for table in _gathered(addends(rows_of(batches))):
-            address = (table[0].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % reducers
-            order = np.argsort(address, kind="stable")
-            parts = (order[start:end] for start, end in pairwise([*run_starts(address[order]), len(order)]))
-            yield addressed((int(address[part[0]]), pack(*table[:, part])) for part in parts)
+            places = grouped_places((table[0].view(np.uint64) * ODD_MIXER >> np.uint64(32)) % reducers)
+            yield [{"address": address, "packet": pack(*table[:, own])} for address, own in places.items()]
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(names), 0), np.int64)
@@ -78,7 +107,7 @@ def sum_by_key(
             total = _summed([total, table])
         yield pa.record_batch(dict(zip(names, total)))
 
-    sent = rows.mapInArrow(send, SCHEMA).repartitionById(reducers, "address")
+    sent = produced(rows, send).repartitionById(reducers, "address")
     return sent.mapInArrow(receive, ", ".join(f"{name} bigint" for name in names))
 
 

@@ -1,9 +1,9 @@
-"""The Chinese restaurant franchise of a hierarchical Pitman-Yor model (Teh, 2006), for the words of one task.
+"""The Chinese restaurant franchise of a hierarchical Pitman-Yor model (Teh, 2006).
 
 Every context is a restaurant, every token a customer, and its word the dish of its table. Each table
-sends one customer to the parent restaurant, that of the context without its earliest word.
-Predictions depend on a seating only through its number of tables per restaurant and dish, so the
-sampler draws that number directly, which reseats all customers of the dish in one blocked Gibbs step.
+sends one customer to the parent restaurant, which all contexts share. Predictions depend on a
+seating only through its number of tables per restaurant and dish, so the sampler draws that number
+directly, which reseats all customers of the dish in one blocked Gibbs step.
 """
 
 from __future__ import annotations
@@ -16,161 +16,90 @@ import numpy as np
 
 from tastemill.llm.batches import places_in_runs, run_starts
 
-MOST_CONTEXT_BITS = 22
-
 _TABULATED_CUSTOMERS = 512
 
 
-@dataclass(frozen=True)
-class Franchise:
-    """The shape and the prior of a model.
+class Dishes(NamedTuple):
+    """The customers and the tables of some dishes."""
 
-    ``context_bits`` has an entry per preceding word, the nearest first: how many bits of that word's hash
-    name the restaurant. This fixes the number of restaurants, whose totals every task needs, while words
-    and counts grow with the corpus. Contexts with equal bits share a restaurant; no token is left out.
-    """
+    customers: np.ndarray
+    tables: np.ndarray
 
-    context_bits: tuple[int, ...] = (18,)
-    discount: float = 0.8
-    strength: float = 10.0
 
-    def __post_init__(self) -> None:
-        if self.bits > MOST_CONTEXT_BITS or min(self.context_bits, default=1) < 1:
-            raise ValueError(f"context bits must be positive and add up to {MOST_CONTEXT_BITS} at most")
-        if not 0 < self.discount < 1 or self.strength <= 0:
-            raise ValueError("the discount must lie between 0 and 1, and the strength must be positive")
+class Parent(NamedTuple):
+    """The totals of the parent restaurant. Above it, its dishes and one for unknown words are equally likely."""
 
-    @property
-    def bits(self) -> int:
-        return sum(self.context_bits)
+    customers: int
+    tables: int
+    n_words: int
 
-    @property
-    def levels(self) -> range:
-        """From 0, the restaurant without context, to the full context."""
-        return range(len(self.context_bits) + 1)
 
-    def shortened(self, keys: np.ndarray, level: int) -> np.ndarray:
-        """Keys, which are a word's number followed by its context bits, with only the context of ``level``."""
-        return keys >> sum(self.context_bits[level:])
+def first_tables(customers: np.ndarray) -> np.ndarray:
+    """A seating to start from."""
+    return np.sqrt(customers).astype(np.int64)
 
-    def restaurants(self, keys: np.ndarray, level: int) -> np.ndarray:
-        """The numbers, below ``2 << bits``, of the restaurants of keys that are shortened to ``level``."""
-        first = 1 << sum(self.context_bits[:level])
-        return first | keys & (first - 1)
 
-    def predictive(self, dish: Counts, restaurant: Counts, from_parent: np.ndarray | float) -> np.ndarray:
-        """The chance that the next customer takes the dish, at one of its tables or at a new one."""
-        new_table = (self.strength + self.discount * restaurant.tables) * from_parent
-        return (dish.customers - self.discount * dish.tables + new_table) / (self.strength + restaurant.customers)
+@dataclass(frozen=True)
+class Prior:
+    """The discount and the strength of every restaurant."""
 
+    discount: float = 0.8
+    strength: float = 10.0
 
-class Counts(NamedTuple):
-    """Customers and tables, of dishes or of whole restaurants."""
+    def __post_init__(self) -> None:
+        if not 0 < self.discount < 1 or self.strength <= 0:
+            raise ValueError("the discount must lie between 0 and 1, and the strength must be positive")
 
-    customers: np.ndarray
-    tables: np.ndarray
+    def joining(self, dishes: Dishes) -> np.ndarray:
+        """The weight with which the next customer joins one of a dish's tables."""
+        return dishes.customers - self.discount * dishes.tables
 
-    def at(self, places: np.ndarray) -> Counts:
-        return Counts(self.customers[places], self.tables[places])
+    def opening(self, tables: np.ndarray | int) -> np.ndarray:
+        """The weight with which the next customer opens a table in a restaurant that has ``tables``."""
+        return self.strength + self.discount * tables
 
+    def in_parent(self, dishes: Dishes, parent: Parent) -> np.ndarray:
+        """The chance that the parent's next customer takes each of its ``dishes``."""
+        new_table = self.opening(parent.tables) / (parent.n_words + 1)
+        return (self.joining(dishes) + new_table) / (self.strength + parent.customers)
 
-class Menu:
-    """The dishes that some words have on every level, from their sorted full ``keys`` and token ``counts``."""
+    def context_tables(
+        self, dishes: Dishes, all_tables: np.ndarray, above: Dishes, parent: Parent, draw: np.random.Generator
+    ) -> np.ndarray:
+        """New tables for ``dishes`` of restaurants with ``all_tables``, given the same dishes ``above``."""
 
-    def __init__(self, franchise: Franchise, keys: np.ndarray, counts: np.ndarray):
-        self.franchise, self.counts = franchise, counts
-        shortened = (franchise.shortened(keys, level) for level in franchise.levels)
-        self.keys = [short[run_starts(short)] for short in shortened]
-        self._first_children = [run_starts(own >> bits) for own, bits in zip(self.keys[1:], franchise.context_bits)]
+        def urge(of: np.ndarray, added: np.ndarray | int) -> np.ndarray:
+            eating = above.customers[of] + added
+            fuller = parent._replace(customers=parent.customers + added)
+            chance = self.in_parent(Dishes(eating, np.minimum(above.tables[of], eating)), fuller)
+            return self.opening(all_tables[of] + added) * chance
 
-    def first_seating(self) -> list[np.ndarray]:
-        """Tables per level to start from: the square root of the customers."""
-        tables: list = [None] * len(self.keys)
-        for level in reversed(self.franchise.levels):
-            tables[level] = np.sqrt(self.customers(tables, level)).astype(np.int64)
-        return tables
+        return self._drawn(dishes, urge, draw)
 
-    def customers(self, tables: list[np.ndarray], level: int) -> np.ndarray:
-        """The tokens on the last level; above it, the tables of the level below."""
-        if level == self.franchise.levels[-1]:
-            return self.counts
-        return np.add.reduceat(tables[level + 1], self._first_children[level])
-
-    def predictor(self, seatings: list[list], totals: list[Counts], uniform: float) -> Callable:
-        """The function from full keys to their predictive probabilities, averaged over sampled seatings."""
-        franchise = self.franchise
-        samples = [[Counts(self.customers(s, level), s[level]) for level in franchise.levels] for s in seatings]
-
-        def predict(keys: np.ndarray) -> np.ndarray:
-            chances = np.full((len(samples), len(keys)), uniform)
-            for level in franchise.levels:
-                wanted = franchise.shortened(keys, level)
-                places, restaurants = located(self.keys[level], wanted), franchise.restaurants(wanted, level)
-                served, dish = np.flatnonzero(places >= 0), Counts(*np.zeros((2, len(keys))))
-                for chance, sample, total in zip(chances, samples, totals):
-                    dish.customers[served], dish.tables[served] = sample[level].at(places[served])
-                    chance[:] = franchise.predictive(dish, total.at(restaurants), chance)
-            return chances.mean(axis=0)
-
-        return predict
-
-    def reseated(self, tables: list, totals: Counts, uniform: float, draw: np.random.Generator) -> list[np.ndarray]:
-        """One sweep from the longest contexts up. A level's dishes are all drawn given the same ``totals``."""
-        fresh = list(tables)
-        for level in reversed(self.franchise.levels):
-            customers = self.customers(fresh, level)
-            fresh[level] = np.minimum(tables[level], customers)
-            shared = np.flatnonzero(customers > 1)
-            fresh[level][shared] = self._drawn(level, shared, customers[shared], tables, totals, uniform, draw)
-        return fresh
-
-    def _drawn(
-        self,
-        level: int,
-        dishes: np.ndarray,
-        customers: np.ndarray,
-        tables: list[np.ndarray],
-        totals: Counts,
-        uniform: float,
-        draw: np.random.Generator,
-    ) -> np.ndarray:
-        """A number of tables for each of ``dishes``, from its distribution given the rest of the seating."""
-        franchise, keys, present = self.franchise, self.keys[level][dishes], tables[level][dishes]
-        room = totals.tables[franchise.restaurants(keys, level)]
-        ancestors = []
-        for above in range(level):
-            short = keys >> sum(franchise.context_bits[above:level])
-            dish = Counts(self.customers(tables, above), tables[above]).at(located(self.keys[above], short))
-            ancestors.append((dish, totals.at(franchise.restaurants(short, above))))
+    def parent_tables(self, dishes: Dishes, parent: Parent, draw: np.random.Generator) -> np.ndarray:
+        """New tables for ``dishes`` of the parent."""
+        return self._drawn(dishes, lambda of, added: self.opening(parent.tables + added) / (parent.n_words + 1), draw)
 
-        def urge(of: np.ndarray, added: np.ndarray | int) -> np.ndarray:
-            """The weight of opening one more table when ``added`` have been opened beyond the present ones."""
-            chance = uniform
-            for above, (dish, restaurant) in enumerate(ancestors):
-                sent = added if above == level - 1 else 0
-                eating = dish.customers[of] + sent
-                around = Counts(restaurant.customers[of] + sent, restaurant.tables[of])
-                chance = franchise.predictive(Counts(eating, np.minimum(dish.tables[of], eating)), around, chance)
-            return (franchise.strength + franchise.discount * (room[of] + added)) * chance
+    def _drawn(self, dishes: Dishes, urge: Callable, draw: np.random.Generator) -> np.ndarray:
+        """A number of tables for each dish, from its distribution given the rest of the seating.
 
+        ``urge(of, added)`` is the weight of one more table for the dishes ``of``, after ``added`` extra ones.
+        """
+        shared = np.flatnonzero(dishes.customers > 1)
         # The weights fall faster than those of a Poisson distribution with this mean, so its far tail is not listed.
-        mean = urge(np.arange(len(dishes)), 0) / franchise.discount
-        choices = np.minimum(customers, (np.maximum(mean, present) + 8 * np.sqrt(mean)).astype(np.int64) + 16)
-        of, count = np.repeat(np.arange(len(dishes)), choices), places_in_runs(choices) + 1
+        mean = urge(shared, 0) / self.discount
+        reach = (np.maximum(mean, dishes.tables[shared]) + 8 * np.sqrt(mean)).astype(np.int64) + 16
+        choices = np.minimum(dishes.customers[shared], reach)
+        of, count = np.repeat(shared, choices), places_in_runs(choices) + 1
         fewer = np.maximum(count - 1, 1)
-        steps = np.log(urge(of, fewer - present[of]) * stirling_ratios(customers[of], fewer, franchise.discount))
-        # Within a dish, the greatest log weight plus Gumbel noise is a draw in proportion to the weights.
-        noisy = np.cumsum(steps) + draw.gumbel(size=len(steps))
-        winners = np.flatnonzero(noisy == np.maximum.reduceat(noisy, run_starts(of))[of])
-        return count[winners[run_starts(of[winners])]]
+        ratios = urge(of, fewer - dishes.tables[of]) * stirling_ratios(dishes.customers[of], fewer, self.discount)
 
-
-def located(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The place of each wanted value in ``ordered``, or -1."""
-    if not len(ordered):
-        return np.full(len(wanted), -1)
-    places = np.searchsorted(ordered, wanted)
-    return np.where(ordered.take(places, mode="clip") == wanted, places, -1)
+        # Within a dish, the greatest log weight plus Gumbel noise is a draw in proportion to the weights.
+        noisy = np.cumsum(np.log(ratios)) - np.log(draw.standard_exponential(len(ratios)))
+        winners = noisy == np.repeat(np.maximum.reduceat(noisy, run_starts(of)), choices)
+        tables = np.ones(len(dishes.customers), np.int64)
+        tables[of[winners]] = count[winners]
+        return tables
 
 
 def stirling_ratios(customers: np.ndarray, tables: np.ndarray, discount: float) -> np.ndarray:

@@ -9,10 +9,10 @@ from functools import cache
 import numpy as np
 import pytest
 
-from tastemill.llm import language_model, queries
+from tastemill.llm import pair_counts, queries
 from tastemill.llm.language_model import LanguageModel, Sampling
 from tastemill.llm.packets import pack, unpack
-from tastemill.llm.restaurants import Counts, Franchise, Menu, stirling_ratios
+from tastemill.llm.restaurants import Dishes, Parent, Prior, stirling_ratios
 from tests.comparing import tuples
 from tests.llm import plain
 
@@ -52,15 +52,30 @@ def test_report_on_the_sample(spark, sample_dir, sample):
     assert sum(row.score for row in held_out) > sum(row.add_one_score for row in held_out)
 
 
-def test_longer_contexts_help_and_partitioning_does_not_matter(corpus, monkeypatch, without_broadcasts):
+def test_context_helps_and_partitioning_does_not_matter(corpus, monkeypatch, without_broadcasts):
     draw = random.Random(0)
-    docs = corpus([" ".join(draw.choices(["left of here", "right of there"], k=10)) for _ in range(200)])
-    trigrams = Franchise(context_bits=(9, 9))
-    shorter, longer = (LanguageModel.fit(docs, f, BRIEFLY).score(docs) for f in (Franchise((9,)), trigrams))
-    assert tuples(longer, "perplexity")[-1] < tuples(shorter, "perplexity")[0] < (2.0,)
-    monkeypatch.setattr(language_model, "TASKS_PER_MERGE", 2)
+    docs = corpus([" ".join(draw.choices(["left over here", "right down there"], k=10)) for _ in range(200)])
+    whole = LanguageModel.fit(docs.coalesce(1), sampling=BRIEFLY).score(docs)
+    assert tuples(whole, "perplexity")[-1] < (1.5,)
+    monkeypatch.setattr(pair_counts, "TASKS_PER_MERGE", 2)
     scattered = docs.repartition(5)
-    assert tuples(LanguageModel.fit(scattered, trigrams, BRIEFLY).score(scattered)) == tuples(longer)
+    assert tuples(LanguageModel.fit(scattered, sampling=BRIEFLY).score(scattered)) == tuples(whole)
+
+
+def test_predictions_add_up_to_one_when_a_hot_word_is_split(corpus, monkeypatch):
+    monkeypatch.setattr(pair_counts, "TEXTS_PER_SAMPLED_TEXT", 1)
+    draw, words = random.Random(0), plain.words(plain.prose(0, 40))
+    texts = [" ".join(draw.choices(["the"] * 40 + words, k=draw.randrange(30))) for _ in range(200)]
+    model = LanguageModel.fit(corpus(texts), sampling=BRIEFLY)
+    assert model.layout.parts.max() > 2
+
+    # A text's probability is the product of its steps, so the texts of up to two words determine all others.
+    words += ["the", "unknown"]
+    asked = ["", *words, *(f"{first} {second}" for first in words for second in words)]
+    chances = 10 ** np.array([score for _, score in tuples(model.score(corpus(asked)), "doc_id", "score")])
+    alone, pairs = chances[1 : len(words) + 1], chances[len(words) + 1 :].reshape(len(words), -1)
+    any_length = np.linalg.solve(np.eye(len(words)) - pairs / alone, alone)
+    assert chances[0] + any_length.sum() == pytest.approx(1)
 
 
 def test_odd_rows(corpus):
@@ -77,14 +92,21 @@ def test_a_model_of_nothing(corpus):
     assert tuples(report, "n_tokens", "n_known", "score") == [(3, 0, 0.0)]
 
 
-def test_tables_are_drawn_from_their_exact_conditional():
-    franchise, copies, customers, others = Franchise((), discount=0.6, strength=2.0), 40_000, 7, 10
-    menu = Menu(franchise, np.arange(copies), np.full(copies, customers))
-    totals = Counts(np.array([0, 100]), np.array([0, others + 3]))
-    (drawn,) = menu.reseated([np.full(copies, 3)], totals, 0.2, np.random.default_rng(0))
-    opening = np.cumprod([(2.0 + 0.6 * (others + opened)) * 0.2 for opened in range(customers)])
-    weights = opening * [stirling(customers, tables, 0.6) for tables in range(1, customers + 1)]
-    assert np.bincount(drawn)[1:] / copies == pytest.approx(weights / weights.sum(), abs=0.01)
+def test_tables_are_drawn_from_their_exact_conditionals():
+    prior, parent, copies, customers = Prior(discount=0.6, strength=2.0), Parent(100, 13, 4), 40_000, 7
+    dishes, draw = Dishes(np.full(copies, customers), np.full(copies, 3)), np.random.default_rng(0)
+    seatings = [stirling(customers, tables, 0.6) for tables in range(1, customers + 1)]
+    opened = np.arange(customers)
+
+    above = Dishes(np.full(copies, 20), np.full(copies, 2))
+    in_parent = (17 + opened - 0.6 * 2 + (2.0 + 0.6 * 13) / 5) / (2.0 + 97 + opened)
+    cases = [
+        (prior.parent_tables(dishes, parent, draw), (2.0 + 0.6 * (10 + opened)) / 5),
+        (prior.context_tables(dishes, np.full(copies, 9), above, parent, draw), (2.0 + 0.6 * (6 + opened)) * in_parent),
+    ]
+    for drawn, openings in cases:
+        weights = np.cumprod(openings) * seatings
+        assert np.bincount(drawn)[1:] / copies == pytest.approx(weights / weights.sum(), abs=0.01)
 
 
 def test_ratios_for_many_customers_follow_the_closed_form_of_one_half():
@@ -93,21 +115,6 @@ def test_ratios_for_many_customers_follow_the_closed_form_of_one_half():
     assert stirling_ratios(customers, tables, 0.5) == pytest.approx(expected, rel=1e-4)
 
 
-def test_predictions_add_up_to_one_in_every_context():
-    franchise, words, draw = Franchise((2, 2)), 30, np.random.default_rng(0)
-    menu = Menu(franchise, *np.unique(draw.zipf(1.2, 4000) % (words << 4), return_counts=True))
-    seatings, totals = [menu.first_seating()], []
-    for _ in range(4):
-        sums = np.zeros((2, 32), np.int64)
-        for level in franchise.levels:
-            for row, counts in zip(sums, (menu.customers(seatings[-1], level), seatings[-1][level])):
-                np.add.at(row, franchise.restaurants(menu.keys[level], level), counts)
-        totals.append(Counts(*sums))
-        seatings.append(menu.reseated(seatings[-1], totals[-1], 1 / (words + 1), draw))
-    chances = menu.predictor(seatings[:-1], totals, 1 / (words + 1))(np.arange(-16, words << 4))
-    assert chances.reshape(words + 1, 16).sum(axis=0) == pytest.approx(1)
-
-
 def test_packets_round_trip():
     columns = [[], [0, 0], [1, 255], [256, 2**40], [-1, -(2**63), 2**63 - 1]]
     assert [list(column) for column in unpack(pack(*(np.array(c, np.int64) for c in columns)))] == columns
