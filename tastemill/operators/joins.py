@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +33,10 @@ class Side:
         staged, found = stage_measuring(rows, count=F.count("*"), size=F.sum(row_bytes))
         return cls(staged, found["count"], found["size"] or 0)
 
+    def part(self, reduce: Callable[[DataFrame], DataFrame]) -> Side:
+        """Some rows and columns of this side. Its measures bound theirs, so they need not be stored again."""
+        return replace(self, rows=reduce(self.rows))
+
     def onto(self, facts: DataFrame, key: str, how: str = "inner", skewed: bool = False) -> DataFrame:
         """``facts`` joined with this side: by broadcast up to ``MOST_BROADCAST_BYTES``, by a shuffle beyond.
 
