@@ -98,7 +98,9 @@ def test_an_output_is_replaced_only_on_request_and_only_when_complete(spark, tmp
         return Store(spark, tmp_path).latest().read("numbers").count()
 
     (tmp_path / "keep.txt").write_text("not the job's")
-    write(1, "error")
+    with pytest.raises(OutputExistsError, match="other data"):
+        write(1, "error")
+    write(1, "overwrite")
     with pytest.raises(OutputExistsError):
         write(2, "error")
     with stopped_at("output"):
