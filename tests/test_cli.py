@@ -76,7 +76,7 @@ def test_from_raw_files_to_a_report(spark, run, inputs, tmp_path):
     assert lines[6:8] == ["UserId 6' s play records: ", "Songs recommended for userid 6:"]
 
     text = run(f"export-text {encoded}/triplets {tmp_path}/text")
-    run(f"warm-start {tmp_path}/model {text}/triplets {tmp_path}/newer --rounds 1")
+    run(f"warm-start {tmp_path}/model {encoded} {tmp_path}/newer --rounds 1")
     everyone = run(f"recommend-all {tmp_path}/newer {text}/triplets {tmp_path}/everyone --top 1")
     assert spark.read.parquet(f"{everyone}/lists").count() == report["n_users"]
     assert "rmse_matched" in run(f"stream-model-error {tmp_path}/newer {inputs}/encoded_* {tmp_path}/errors")
