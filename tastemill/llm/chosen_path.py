@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.hashing import uniform_draw
-from tastemill.operators.joins import Side
-from tastemill.sources.scratch import release, stage_measuring
+from tastemill.operators.joins import Side, lookup
+from tastemill.sources.scratch import release, stage_measuring, staged
 
 TOKENS = 128
 
@@ -54,25 +54,28 @@ class Forest:
         A row has ``doc_id`` and ``n_shingles``, and its leaf's ``node``, ``size`` and ``first`` id. The
         rows are stored for the length of the block.
         """
-        planted = sketches.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(self.trees(similarity)))))
-        members = planted.withColumn("node", F.xxhash64(F.lit(self.seed), "tree"))
+        trees = F.sequence(F.lit(1), F.lit(self.trees(similarity)))
+        branching = sketches.withColumn("nodes", F.transform(trees, lambda tree: F.xxhash64(F.lit(self.seed), tree)))
         found, tables = [], []
         for counts_left in reversed(range(self.counts)):
-            members = self._descend(members, similarity)
+            members = self._descend(branching, similarity)
             sizes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("first"))
-            shared = Side.of(sizes.where("size > 1"))
             goes_on = (F.col("size") > self.leaf_size) & F.lit(counts_left > 0)
-            placed, seen = stage_measuring(shared.onto(members, "node", skewed=True), going_on=F.count_if(goes_on))
-            release(shared.rows)
+            with staged(sizes.where("size > 1")) as shared:
+                placed, seen = stage_measuring(lookup(members, node=shared), going_on=F.count_if(goes_on))
             tables.append(placed)
             found.append(placed.where(~goes_on))
             if not seen["going_on"]:
                 break
-            members = placed.where(goes_on).select("doc_id", "node").join(sketches, "doc_id")
+            crowded = Side.of(placed.where(goes_on).groupBy("doc_id").agg(F.collect_list("node").alias("nodes")))
+            tables.append(crowded.rows)
+            branching = crowded.onto(sketches, "doc_id")
         yield reduce(DataFrame.unionByName, found)
         release(*tables)
 
-    def _descend(self, members: DataFrame, similarity: float) -> DataFrame:
+    def _descend(self, branching: DataFrame, similarity: float) -> DataFrame:
+        """From each set's ``nodes``, a row for every ``node`` that it reaches by the next count."""
+        members = branching.withColumn("node", F.explode("nodes"))
         picks = F.sequence(F.lit(1), F.floor(1 / similarity + uniform_draw("node", self.seed)))
         choice = F.xxhash64("node", "pick")
         child = F.xxhash64(choice, F.col("tokens")[F.pmod(choice, TOKENS).cast("int")])

@@ -11,6 +11,7 @@ crowd of close copies therefore costs linear time, and no link that matters is s
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -42,47 +43,52 @@ def links(leaves: DataFrame, sets_of: Callable[[Side], DataFrame], percent: int,
     sets = stage(sets_of(candidates))
     members = _batches(leaves, candidates, leaf_size)
 
-    pivot = F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("pivot")
-    batches = candidates.onto(members, "doc_id").groupBy("batch").agg(F.sum("weight").alias("total"), pivot)
-    crowds = Side.of(batches.where(F.col("total") > TASK_WEIGHT).drop("total"))
-    tiles = crowds.onto(members, "batch", "anti", skewed=True).select("doc_id", F.col("batch").alias("tile"))
-    pivot_links = tiles.limit(0)
+    totals = members.groupBy("batch").agg(F.sum("weight").alias("total"))
+    crowds = Side.of(totals.where(F.col("total") > TASK_WEIGHT).drop("total"))
+    tiles, pivot_links = members.select("doc_id", F.col("batch").alias("tile")), []
     if crowds.count:
-        crowded = _against_pivots(crowds.onto(members, "batch", skewed=True), sets, percent)
-        tiles, pivot_links = tiles.union(_tiles(crowded)), crowded.where("settled").select("doc_id", "pivot")
+        crowded = _against_pivots(crowds.onto(members, "batch", "semi", skewed=True), candidates, sets, percent)
+        tiles = _tiles(crowded).union(crowds.onto(members, "batch", "anti", skewed=True).select("doc_id", "batch"))
+        pivot_links = [crowded.where("settled").select("doc_id", "pivot")]
 
     def compare(tile: pa.Table) -> pa.Table:
         return _spanning_forest(tile, percent)
 
     forests = tiles.join(sets, "doc_id").groupBy("tile").applyInArrow(compare, "doc_id bigint, linked bigint")
-    found = stage(forests.union(pivot_links))
+    found = stage(reduce(DataFrame.union, pivot_links, forests))
     release(candidates.rows, sets, members, crowds.rows)
     return found
 
 
 def _batches(leaves: DataFrame, candidates: Side, leaf_size: int) -> DataFrame:
-    """Leaves with the same home form one ``batch``. If that overfills a task, the small ones go singly."""
-    homes = Side.of(candidates.rows.select(F.col("doc_id").alias("first"), "home"))
+    """Leaves with the same home form one ``batch``, unless its blocks would move more data than single leaves do."""
+    homes = candidates.part(lambda rows: rows.select(F.col("doc_id").alias("first"), "home"))
     homed = homes.onto(leaves, "first", skewed=True).withColumn("weight", F.col("n_shingles") + _WEIGHT_PER_SET)
-    totals = homed.select("home", "doc_id", "weight").distinct().groupBy("home").agg(F.sum("weight").alias("total"))
-    overfull = Side.of(totals.where(F.col("total") > TASK_WEIGHT))
-    goes_singly = F.col("total").isNotNull() & (F.col("size") <= leaf_size)
+    once_each, leaf_by_leaf = F.sum("weight"), F.sum(F.col("weight") * F.col("count"))
+    in_blocks = once_each * (2 * once_each / TASK_WEIGHT)
+    by_home = homed.groupBy("home", "doc_id", "weight").count().groupBy("home")
+    is_sparse = (once_each > TASK_WEIGHT) & (in_blocks > leaf_by_leaf)
+    sparse = Side.of(by_home.agg(is_sparse.alias("is_sparse")).where("is_sparse"))
+    goes_singly = F.col("is_sparse") & (F.col("size") <= leaf_size)
     batch = F.when(goes_singly, F.col("node")).otherwise(F.xxhash64("home")).alias("batch")
-    members = stage(overfull.onto(homed, "home", "left", skewed=True).select(batch, "doc_id", "weight").distinct())
-    release(homes.rows, overfull.rows)
+    members = stage(sparse.onto(homed, "home", "left", skewed=True).select(batch, "doc_id", "weight").distinct())
+    release(sparse.rows)
     return members
 
 
-def _against_pivots(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _against_pivots(members: DataFrame, candidates: Side, sets: DataFrame, percent: int) -> DataFrame:
     """``members`` with ``settled``: whether they link to their batch's ``pivot``."""
+    most_central = F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("pivot")
+    chosen = Side.of(candidates.onto(members, "doc_id").groupBy("batch").agg(most_central))
+    members = chosen.onto(members, "batch", skewed=True)
     pairs = members.select("doc_id", "pivot").distinct()
-    pivots = Side.of(sets.toDF("pivot", "pivot_shingles").join(pairs.select("pivot").distinct(), "pivot", "semi"))
+    pivots = Side.of(chosen.onto(sets.toDF("pivot", "pivot_shingles"), "pivot", "semi"))
     sizes = F.size("shingles").cast("bigint") + F.size("pivot_shingles")
     shared = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("bigint")
     settled = let(shared, lambda common: 100 * common >= percent * (sizes - common)).alias("settled")
     verdicts = pivots.onto(pairs.join(sets, "doc_id"), "pivot", skewed=True).select("doc_id", "pivot", settled)
     judged = stage(members.join(verdicts, ["doc_id", "pivot"]))
-    release(pivots.rows)
+    release(chosen.rows, pivots.rows)
     return judged
 
 
