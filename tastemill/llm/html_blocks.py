@@ -73,12 +73,14 @@ def blocks(html: str | None) -> list[dict]:
     """
     found = _Reader().read(html or "")
     own = [(words, scope) for _, words, link_density, scope in found if not scope.furniture and link_density < 0.5]
-    best_claim = max((scope.claim for _, scope in own), default=0)
-    headline = next((scope.parent_container for _, scope in own if scope.shape == HEADING), None)
+    headline = next((scope for _, scope in own if scope.shape == HEADING), _Scope(parent_container=-1))
     contained: Counter = Counter()
     for words, scope in own:
         contained[scope.parent_container] += words
     total = max(contained.total(), 1)
+    # A mere name such as "entry" marks the article only if it also covers the headline or much of the text.
+    names_count = headline.claim or 4 * sum(words for words, scope in own if scope.claim) >= total
+    best_claim = max((scope.claim for _, scope in own if names_count or scope.claim > 1), default=0)
 
     def placed(scope: _Scope) -> dict:
         if scope.furniture or scope.claim < best_claim:
@@ -87,7 +89,7 @@ def blocks(html: str | None) -> list[dict]:
         return {
             "region": IN_ARTICLE if best_claim else UNMARKED,
             "container_share": contained[scope.parent_container] / total,
-            "under_headline": int(scope.parent_container == headline),
+            "under_headline": int(scope.parent_container == headline.parent_container),
         }
 
     return [
@@ -159,7 +161,7 @@ class _Reader(HTMLParser):
             claim = max(claim, 1 + (tag == "article"))
         elif tag in _FURNITURE_TAGS:
             furniture = furniture or tag
-        elif attrs and tag not in ("html", "body"):
+        if attrs and tag not in ("html", "body", "main"):
             names = _STATE_CLASS.sub("", " ".join(attrs.get(name) or "" for name in ("class", "id", "role")))
             words = {word.lower() for word in _NAME_WORD.findall(names)}
             furniture = "named" if words & _FURNITURE_WORDS else furniture

@@ -48,6 +48,8 @@ def test_layouts_that_were_not_learned(extract):
         f'<div class="x1">{LINKS}</div><div class="x2">{ARTICLE}</div><div class="x3"><p>{ASIDE}<p>{LINKS}</div>',
         f"<table><tr><td>{LINKS}<td>{ARTICLE}<tr><td>{plain.prose(8, 7)}</table>",
         f'<article>{ARTICLE}<p class="promo">{ASIDE}<div hidden>{ASIDE}</div><div>{LINKS}</div></article>',
+        f'<article class="post tag-social">{ARTICLE}</article><article class="comment"><p>{ASIDE}</article>',
+        f'<div>{ARTICLE}</div><div class="entry"><p>{plain.prose(8, 12)}</div>',
     ]
     assert extract(pages) == ["\n".join(LINES)] * len(pages)
 
