@@ -51,10 +51,9 @@ def report(index: PhraseIndex, benchmark: DataFrame, overlap: Overlap = Overlap(
     match nothing. A repeated item counts once; an item without an id hits words but is not listed.
     An empty benchmark leaves every document clean, and an empty index gives no rows.
     """
-    windows = stage(_windows(benchmark, overlap.window))
-    found = index.search(windows.select("phrase_id", "terms").dropDuplicates(["phrase_id"]), overlap.slop)
-    owners = Side.of(windows.select("phrase_id", "item_id").distinct())
-    release(windows)
+    windows = Side.of(_windows(benchmark, overlap.window))
+    found = index.search(windows.rows.select("phrase_id", "terms").distinct(), overlap.slop)
+    owners = windows.part(lambda rows: rows.select("phrase_id", "item_id").distinct())
 
     exact, start = F.col("displacement") == 0, F.col("start")
     gathered = {

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.evaluation import let, once
 from tastemill.llm.corpus import whole_row, with_text
 from tastemill.llm.expressions import matches, total
-from tastemill.llm.spans import Rule, excerpts, find, in_order, placeholder, replaced, stretch
+from tastemill.llm.spans import Rule, excerpts, find, placeholder, replaced, stretch
 from tastemill.operators.joins import Side
 from tastemill.sources.scratch import release, stage
 
@@ -95,14 +95,10 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return _inspected(docs, policy).select(with_text(docs, F.col("sanitised"))).select("row.*")
 
 
-def entity_spans(text: Column, policy: Policy = Policy()) -> Column:
-    """The protected entities of a text."""
-
-    def spans(has_signs: Column) -> Column:
-        rules = enumerate([*RULES, *policy.more_rules])
-        return in_order(find(text, rule, rank, has_signs if rule in RULES else F.lit(True)) for rank, rule in rules)
-
-    return let(text.rlike("[0-9@]"), spans)
+def _spans(text: Column, policy: Policy, *further: tuple[Rule, Column]) -> Column:
+    """The protected entities of a text, and the matches of ``further`` rules."""
+    others = [*((rule, F.lit(True)) for rule in policy.more_rules), *further]
+    return let(text.rlike("[0-9@]"), lambda has_signs: find(text, [(rule, has_signs) for rule in RULES] + others))
 
 
 def _inspected(docs: DataFrame, policy: Policy) -> DataFrame:
@@ -115,21 +111,20 @@ def _inspected(docs: DataFrame, policy: Policy) -> DataFrame:
         return F.when(span["kind"] == REVEALING, for_term).otherwise(placeholder(span))
 
     revealing = Rule(REVEALING, TERM, lambda word: F.array_contains(F.col("substitutes.term"), F.lower(word)))
-    terms = find(text, revealing, len(RULES) + len(policy.more_rules), F.col("substitutes").isNotNull())
-    marked = substitutes.onto(rows, "row_key", "left").withColumn(
-        "spans", once(in_order([entity_spans(text, policy), terms]))
-    )
+    found = _spans(text, policy, (revealing, F.col("substitutes").isNotNull()))
+    marked = substitutes.onto(rows, "row_key", "left").withColumn("spans", once(found))
     return marked.select("row", spans, once(replaced(text, spans, substitute)).alias("sanitised"))
 
 
 def _substitutes(texts: DataFrame, policy: Policy) -> Side:
     """For each ``row_key`` with revealing terms, an array of each ``term`` and its ``substitute``."""
     mentions = stage(_mentions(texts, policy))
-    pairs = stage(_co_occurrences(mentions, policy))
-    suspects = Side.of(pairs.select("term").distinct())
+    pairs = Side.of(_co_occurrences(mentions, policy))
+    suspects = pairs.part(lambda rows: rows.select("term").distinct())
     all_terms = texts.select("row_key", F.explode(_with_broader(matches(F.col("text"), TERM), policy)).alias("term"))
     postings = stage(suspects.onto(all_terms, "term", "semi", skewed=True))
-    risky = stage(_disclosures(pairs, mentions, postings, texts.count()).where(F.col("share") >= policy.disclosure))
+    shares = _disclosures(pairs.rows, mentions, postings, texts.count())
+    risky = stage(shares.where(F.col("share") >= policy.disclosure))
 
     still_risky = risky.select("entity", F.col("term").alias("broader"), F.lit(True).alias("gives_away"))
     broadened = risky.withColumn("broader", policy.generalise(F.col("term")))
@@ -138,7 +133,7 @@ def _substitutes(texts: DataFrame, policy: Policy) -> Side:
     choices = Side.of(tried.groupBy("term").agg(F.coalesce(safe_broader, F.lit(REMOVED)).alias("substitute")))
     found = choices.onto(postings, "term", skewed=True).groupBy("row_key")
     by_row = Side.of(found.agg(F.collect_set(F.struct("term", "substitute")).alias("substitutes")))
-    release(mentions, pairs, suspects.rows, postings, risky, choices.rows)
+    release(mentions, pairs.rows, postings, risky, choices.rows)
     return by_row
 
 
@@ -146,7 +141,7 @@ def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
     """A row per entity in a text: its ``document``, the ``entity``, the ``terms`` around it and their hash."""
     text, spans = F.col("text"), F.col("spans")
     found = texts.select(text, F.monotonically_increasing_id().alias("document"))
-    found = found.withColumn("spans", once(entity_spans(text, policy)))
+    found = found.withColumn("spans", once(_spans(text, policy)))
     # One character more shows whether the outermost term is whole, and the padding gives the text's own ends one.
     padded, reach = F.concat(F.lit(" "), text, F.lit(" ")), policy.reach + 1
     before = excerpts(padded, F.transform(spans, lambda s: stretch(s["start"] + 1 - reach, s["start"] + 1)))

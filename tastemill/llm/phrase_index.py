@@ -60,21 +60,20 @@ class PhraseIndex:
         slots = self._by_rarity(phrases)
         seeds = stage(self._seeds(slots, slop))
 
-        terms = Side.of(slots.select("term").distinct())
+        terms = slots.part(lambda rows: rows.select("term").distinct())
         documents = Side.of(seeds.select("doc_id").distinct())
-        parts = Side.of(slots.drop("rarity"))
         left = documents.onto(self.postings.drop("n_words"), "doc_id", "semi")
-        expected = parts.onto(seeds, "phrase_id", skewed=True).withColumn("place", F.col("start") + F.col("offset"))
+        expected = slots.onto(seeds, "phrase_id", skewed=True).withColumn("place", F.col("start") + F.col("offset"))
         present = _near(expected, terms.onto(left, "term", "semi", skewed=True), ["doc_id", "term"], slop)
 
         match = ["phrase_id", "doc_id", "start", "length"]
         nearest = present.groupBy(*match, "offset").agg(F.min("distance").alias("distance"))
         counted = nearest.groupBy(*match).agg(F.count("*").alias("found"), F.max("distance").alias("displacement"))
         found = stage(counted.where(F.col("found") == F.col("length")).drop("found"))
-        release(slots, seeds, terms.rows, documents.rows, parts.rows)
+        release(slots.rows, seeds, documents.rows)
         return found
 
-    def _by_rarity(self, phrases: DataFrame) -> DataFrame:
+    def _by_rarity(self, phrases: DataFrame) -> Side:
         """A row per term of each phrase whose terms are all in the index; ``rarity`` is 0 for the rarest."""
         each_term = F.posexplode("terms").alias("offset", "term")
         slots = phrases.select("phrase_id", F.size("terms").alias("length"), each_term)
@@ -85,16 +84,16 @@ class PhraseIndex:
         known = frequencies.onto(slots, "term", skewed=True).groupBy("phrase_id", "length").agg(ordered)
         complete = known.where(F.size("slots") == F.col("length"))
         ranked = complete.select("phrase_id", "length", F.posexplode("slots").alias("rarity", "slot"))
-        stored = stage(ranked.select("phrase_id", "length", "rarity", "slot.offset", "slot.term"))
+        stored = Side.of(ranked.select("phrase_id", "length", "rarity", "slot.offset", "slot.term"))
         release(wanted.rows, frequencies.rows)
         return stored
 
-    def _seeds(self, slots: DataFrame, slop: int) -> DataFrame:
+    def _seeds(self, slots: Side, slop: int) -> DataFrame:
         """The ``start`` positions on which the offset-adjusted lists of a phrase's two rarest terms agree."""
 
         def starts(rarity: int, name: str) -> DataFrame:
             is_chosen = F.col("rarity") == F.least(F.lit(rarity), F.col("length") - 1)
-            chosen = Side.of(slots.where(is_chosen).select("term", "phrase_id", "offset"))
+            chosen = slots.part(lambda rows: rows.where(is_chosen).select("term", "phrase_id", "offset"))
             postings = chosen.onto(self.postings, "term", skewed=True)
             return postings.select("phrase_id", "doc_id", (F.col("position") - F.col("offset")).alias(name))
 

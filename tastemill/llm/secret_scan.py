@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.evaluation import once
-from tastemill.llm.spans import Rule, find, in_order, replaced
+from tastemill.llm.spans import Rule, find, replaced
 from tastemill.llm.trigram_index import EVERYTHING, TrigramIndex, query_for
 from tastemill.operators.joins import Side
 from tastemill.sources.scratch import release
@@ -53,6 +53,6 @@ def scan(docs: DataFrame, rules: Sequence[Rule] = RULES, index: TrigramIndex | N
         return F.col("doc_id").isNull() | F.array_contains("satisfied", rank) if rank in queries else F.lit(True)
 
     text = F.col("text")
-    spans = in_order(find(text, rule, rank, must_read(rank)) for rank, rule in enumerate(rules))
+    spans = find(text, [(rule, must_read(rank)) for rank, rule in enumerate(rules)])
     verified = candidates.onto(docs.select("doc_id", "text"), "doc_id", "left").withColumn("spans", once(spans))
     return verified.select("doc_id", "spans", replaced(text, F.col("spans")).alias("redacted"))

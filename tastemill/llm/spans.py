@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.evaluation import let
 from tastemill.llm.expressions import matches, running_totals
 
+_MATCHES = "struct<rank:int,kind:string,values:array<string>,gaps:array<string>,accepted:array<boolean>>"
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 
@@ -28,27 +29,30 @@ class Rule:
     accepts: Callable[[Column], Column] = lambda value: F.lit(True)
 
 
-def find(text: Column, rule: Rule, rank: int, only_if: Column) -> Column:
-    """The spans of a rule's leftmost, non-overlapping matches, in rows where ``only_if`` holds.
+def find(text: Column, rules: Iterable[tuple[Rule, Column]]) -> Column:
+    """The sorted spans of each rule's leftmost, non-overlapping matches, in the rows where its condition holds.
 
-    A match that fails the rule's test is dropped, and no shorter one is tried in its place.
+    A match that fails its rule's test is dropped, and no shorter one is tried in its place.
     """
 
-    def span(value: Column, end: Column) -> Column:
-        return F.struct(end - F.length(value), F.lit(rank), end, F.lit(rule.kind), value)
+    def matched(rank: int, rule: Rule) -> Column:
+        def described(values: Column) -> Column:
+            gaps, verdicts = F.split(text, rule.pattern), F.transform(values, lambda value: rule.accepts(value))
+            return F.when(F.size(values) > 0, F.struct(F.lit(rank), F.lit(rule.kind), values, gaps, verdicts))
 
-    def located(values: Column) -> Column:
-        gaps = F.slice(F.split(text, rule.pattern), 1, F.size(values))
-        ends = running_totals(F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value)))
-        spans = F.zip_with(values, ends, span).cast(_SPANS)
-        return F.when(F.size(values) > 0, F.filter(spans, lambda found: rule.accepts(found["value"])))
+        return let(matches(text, rule.pattern), described).cast(_MATCHES)
 
-    return F.coalesce(F.when(only_if, let(matches(text, rule.pattern), located)), F.array().cast(_SPANS))
+    def located(found: Column) -> Column:
+        def span(value: Column, end: Column) -> Column:
+            return F.struct(end - F.length(value), found["rank"], end, found["kind"], value)
 
+        values = found["values"]
+        ends = running_totals(F.transform(values, lambda value, at: F.length(found["gaps"][at]) + F.length(value)))
+        return F.filter(F.zip_with(values, ends, span), lambda _, at: found["accepted"][at])
 
-def in_order(lists: Iterable[Column]) -> Column:
-    """Several arrays of spans as one, by start and then by rule."""
-    return F.sort_array(F.concat(F.array().cast(_SPANS), *lists))
+    by_rule = F.array(*(F.when(condition, matched(rank, rule)) for rank, (rule, condition) in enumerate(rules)))
+    with_matches = F.array_compact(by_rule.cast(f"array<{_MATCHES}>"))
+    return F.sort_array(F.flatten(F.transform(with_matches, located)).cast(_SPANS))
 
 
 def of_kinds(spans: Column, *kinds: str) -> Column:
