@@ -2,7 +2,9 @@
 
 A Gibbs sweep has two steps. Every shard reseats the customers of its pairs, all given the same totals.
 Then comes a census: each word's home shard adds up the tables in that word's restaurant and the tables
-that serve it, reseats it in the parent restaurant, and tells the shards that asked.
+that serve it, reseats it in the parent restaurant, and tells the shards that asked. A pair that occurs once
+always has one table, so only repeated pairs take part, and report by how many their tables fall short
+of their customers.
 
 To score a corpus, its tokens are sent to the shards of their pairs. A token's probability is the chance
 that its context opens a new table, times a factor that the pair's shard knows. Since every token is the
@@ -12,7 +14,7 @@ context of exactly one other, each brings in that chance for its own restaurant,
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import groupby
@@ -20,10 +22,11 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.llm.batches import distinct, located
+from tastemill.llm.batches import distinct
 from tastemill.llm.corpus import one_row_per_id
 from tastemill.llm.packets import (
     Columns,
@@ -51,10 +54,14 @@ from tastemill.llm.restaurants import Dishes, Parent, Prior, first_tables
 from tastemill.operators.joins import Side
 from tastemill.sources.scratch import dropping_shuffles, release, stage, stage_measuring
 
-# The kinds of census rows: reports and answers on a shard's words and contexts, and what a shard knows of its words.
-_WORDS, _CONTEXTS, _VOCABULARY = "words", "contexts", "vocabulary"
+# The kinds of rows: a shard's repeated pairs with their seatings and its word counts; reports and answers on
+# words and on contexts; and what a home knows of its words.
+_REPEATS, _COUNTS, _WORDS, _CONTEXTS, _VOCABULARY = "repeats", "counts", "words", "contexts", "vocabulary"
 # The shards' log probabilities are added as whole multiples of this, so the order of arrival does not matter.
 _UNIT = -(2.0**-34)
+_SHARDS_PER_LIGHT_TASK = 8
+
+_Mail = dict[str, list[dict]]
 
 
 @dataclass(frozen=True)
@@ -72,12 +79,11 @@ class Sampling:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The stored ``shards`` with their sampled seatings, their last ``census``, and the ``parents`` of the samples."""
+    """The stored ``rows`` of all shards, and the totals of the ``parents`` of the samples."""
 
     prior: Prior
     layout: Layout
-    shards: DataFrame
-    census: DataFrame
+    rows: DataFrame
     parents: list[Parent]
     n_tokens: int
 
@@ -86,17 +92,20 @@ class LanguageModel:
         """Learn from the whole ``text`` of every row, repeated ones too. No rows give a model that knows nothing."""
         with dropping_shuffles(docs.sparkSession):
             layout = layout_for(docs.select("text"))
-            shards = shard_tallies(docs.select("text"), layout)
+            tallies = shard_tallies(docs.select("text"), layout)
             sweep = _Sweep(prior, sampling, layout)
-            census, parent, n_tokens = _census(sweep, shards)
+            repeats = stage(_each(tallies, sweep.begin))
+            census, parent, n_tokens = _census(sweep, repeats.where(_is(_REPEATS)), repeats.where(_is(_COUNTS)))
             parents = []
             for number in range(sampling.burn_in + sampling.samples):
-                sweep, spent = replace(sweep, number=number, parent=parent), (shards, census)
-                shards = _reseated(sweep, shards, census)
-                census, parent, _ = _census(sweep, shards, census)
+                sweep, spent = replace(sweep, number=number, parent=parent), (repeats, census)
+                repeats = stage(_delivered(repeats.union(census.where(~_is(_VOCABULARY))), layout, sweep.reseat))
+                census, parent, _ = _census(sweep, repeats, census.where("sums is not null"))
                 parents.append(parent)
                 release(*spent)
-        return cls(prior, layout, shards, census, parents[-sampling.samples :], n_tokens)
+            questions = _each(tallies, sweep.ask).union(census.where("sums is not null"))
+            rows = stage(_delivered(questions, layout, sweep.look_up)).union(census.where(_is(_VOCABULARY)))
+        return cls(prior, layout, rows.union(tallies).union(repeats), parents[-sampling.samples :], n_tokens)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per document: ``n_tokens``, ``n_known``, ``add_one_score``, ``score`` and ``perplexity``.
@@ -116,7 +125,7 @@ class LanguageModel:
         names = ["doc_id", "n_tokens", "n_unknown", "add_one_score", "score"]
         routed = self._beside_shards(sent_tokens(texts, self.layout), tasks)
         score = F.col("score") * _UNIT + 0.0
-        return sum_by_key(routed, scored, names, tasks).select(
+        return sum_by_key(routed, scored, names, _light_tasks(texts, tasks)).select(
             "doc_id",
             "n_tokens",
             (F.col("n_tokens") - F.col("n_unknown")).alias("n_known"),
@@ -128,9 +137,10 @@ class LanguageModel:
     def _beside_shards(self, sent: DataFrame, tasks: int) -> DataFrame:
         """Each shard's rows, followed by its tokens. A shard with a hot pair is repeated in several tasks."""
         share = F.round(F.col("sums")[0] * (tasks / max(self.n_tokens, 1))).cast("int")
-        busy = Side.of(self.shards.select("address", share.alias("lanes")).where("lanes > 1"))
-        lanes, model = F.coalesce("lanes", F.lit(1)), self.shards.union(self.census.where(F.col("kind") != _WORDS))
-        repeated = busy.onto(model, "address", "left").withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        busy = Side.of(self.rows.where(_is(SHARD)).select("address", share.alias("lanes")).where("lanes > 1"))
+        lanes = F.coalesce("lanes", F.lit(1))
+        each_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
+        repeated = busy.onto(self.rows, "address", "left").withColumn("lane", each_lane)
         salted = busy.onto(sent, "address", "left").withColumn("lane", F.spark_partition_id() % lanes)
         task = F.pmod(F.floor(F.col("address") * (tasks / self.layout.n_shards)) + F.col("lane"), tasks).cast("int")
         dealt = repeated.unionByName(salted).repartitionById(tasks, task)
@@ -167,56 +177,69 @@ class _Sweep:
     number: int = 0
     parent: Parent | None = None
 
-    def reseat(self, rows: Iterator[dict]) -> Iterator[dict]:
-        """From a shard and the answers to its reports, the shard with one more seating."""
-        received = _by_kind(rows)
-        (shard,) = received[SHARD]
-        tally, seatings = _seatings(shard)
-        word, context = tally.places()
-        above = _in_place(received[_WORDS], self.layout.home(tally.words))
-        all_tables = _in_place(received[_CONTEXTS], self.layout.home(tally.contexts))[-1]
-        dishes, draw = Dishes(tally.counts, seatings[-1]), self._draw(SHARD, shard["address"])
-        tables = self.prior.context_tables(dishes, all_tables[context], Dishes(*above[:, word]), self.parent, draw)
-        counted, sampled = shard["packet"][: len(tally)], shard["packet"][len(tally) :] + pack(tables)
-        yield shard | {"packet": counted + sampled[-self.sampling.samples :]}
-
-    def report(self, shard: dict) -> Iterator[dict]:
-        """What a shard's latest seating adds to each word and context, for their homes."""
-        tally, seatings = _seatings(shard)
-        word, context = tally.places()
-        reports = {
-            _WORDS: (tally.words, np.bincount(word, seatings[-1]), np.bincount(word, tally.counts)),
-            _CONTEXTS: (tally.contexts, np.bincount(context, seatings[-1])),
-        }
-        for kind, columns in reports.items():
-            for home, own in grouped_places(self.layout.home(columns[0])).items():
-                packet = pack(*(column[own] for column in columns))
-                yield {"kind": kind, "address": home, "origin": shard["address"], "packet": packet}
-
-    def answer(self, rows: Iterator[dict]) -> Iterator[dict]:
-        """From the reports to a home and its earlier vocabulary, an answer to each report and its new vocabulary."""
-        received = _by_kind(rows)
-        home = received[_WORDS][0]["address"]
-        served, housed = ([unpack(row["packet"]) for row in received[kind]] for kind in (_WORDS, _CONTEXTS))
-        words = distinct(np.concatenate([report[0] for report in served]))
-        contexts, context_of = np.unique(as_context(words), return_inverse=True)
-        asked_words, (customers, counts) = _added_up(served, words)
-        asked_contexts, (all_tables,) = _added_up(housed, contexts)
-
-        earlier, tables = [], first_tables(customers)
+    def begin(self, shard: dict) -> Iterator[dict]:
+        """From a shard's tally: its repeated pairs, and its word counts for their homes."""
+        tally, _ = Tally.unpacked(shard["packet"])
+        yield {"kind": _REPEATS, "address": shard["address"], "packet": tally.repeated().packed()}
+        yield from self._to_homes(_COUNTS, shard, tally.words, np.bincount(tally.places()[0], tally.counts))
+
+    def report(self, repeats: dict) -> Iterator[dict]:
+        """For the homes: by how many the latest seating's tables fall short of the customers, per word and context."""
+        tally, seatings = _seatings(repeats)
+        (word, context), short = tally.places(), tally.counts - seatings[-1]
+        yield from self._to_homes(_WORDS, repeats, tally.words, np.bincount(word, short))
+        yield from self._to_homes(_CONTEXTS, repeats, tally.contexts, np.bincount(context, short))
+
+    def answer(self, received: _Mail) -> Iterator[dict]:
+        """From the reports to a home and what it knew before: an answer to each report, and its new vocabulary."""
+        if self.parent:
+            words, counts, earlier = _Vocabulary.unpacked(row["packet"] for row in received[_VOCABULARY])
+        else:
+            words = distinct(np.concatenate([unpack(row["packet"])[0] for row in received[_COUNTS]]))
+            counts, earlier = _added_up(received[_COUNTS], words)[1], []
+        home = (received[_VOCABULARY] or received[_COUNTS])[0]["address"]
+        served, unserved = _added_up(received[_WORDS], words)
+        housed, unhoused = _added_up(received[_CONTEXTS], as_context(words))
+        customers, own_tables = counts - unserved, np.maximum(counts - unhoused, 1)
+
+        tables = first_tables(customers)
         if self.parent:
-            earlier = _Vocabulary.unpacked(row["packet"] for row in received[_VOCABULARY]).samples
             dishes = Dishes(customers, earlier[-1][2])
             tables = self.prior.parent_tables(dishes, self.parent, self._draw(_VOCABULARY, home))
-        samples = np.array([*earlier, [all_tables[context_of], customers, tables]][-self.sampling.samples :])
-        by_context = np.empty((len(samples), len(contexts)), np.int64)
-        by_context[:, context_of] = samples[:, 0]
-
-        for kind, asked, known in ((_WORDS, asked_words, samples[-1, 1:]), (_CONTEXTS, asked_contexts, by_context)):
+        samples = np.array([*earlier, [own_tables, customers, tables]][-self.sampling.samples :])
+        for kind, asked, known in ((_WORDS, served, samples[-1, 1:]), (_CONTEXTS, housed, samples[-1, :1])):
             for row, places in zip(received[kind], asked):
                 yield {"kind": kind, "address": row["origin"], "origin": home, "packet": pack(*known[:, places])}
         yield from self._vocabulary_rows(_Vocabulary(words, counts, samples), home)
 
+    def reseat(self, received: _Mail) -> Iterator[dict]:
+        """From a shard's repeated pairs and the answers to their reports: the same with one more seating."""
+        (repeats,) = received[_REPEATS]
+        tally, seatings = _seatings(repeats)
+        word, context = tally.places()
+        above = _in_place(received[_WORDS], self.layout.home(tally.words), 2)
+        (all_tables,) = _in_place(received[_CONTEXTS], self.layout.home(tally.contexts), 1)
+        dishes, draw = Dishes(tally.counts, seatings[-1]), self._draw(_REPEATS, repeats["address"])
+        tables = self.prior.context_tables(dishes, all_tables[context], Dishes(*above[:, word]), self.parent, draw)
+        counted, sampled = repeats["packet"][: len(tally)], repeats["packet"][len(tally) :] + pack(tables)
+        yield repeats | {"packet": counted + sampled[-self.sampling.samples :]}
+
+    def ask(self, shard: dict) -> Iterator[dict]:
+        """After the last sweep, a shard asks about the contexts of all its pairs."""
+        return self._to_homes(_CONTEXTS, shard, Tally.unpacked(shard["packet"])[0].contexts)
+
+    def look_up(self, received: _Mail) -> Iterator[dict]:
+        """For each such question, the contexts' tables, summed over the samples."""
+        words, _, samples = _Vocabulary.unpacked(row["packet"] for row in received[_VOCABULARY])
+        summed = samples[:, 0].sum(axis=0)
+        for row, places in zip(received[_CONTEXTS], _added_up(received[_CONTEXTS], as_context(words))[0]):
+            yield row | {"address": row["origin"], "origin": row["address"], "packet": pack(summed[places])}
+
+    def _to_homes(self, kind: str, sender: dict, keys: np.ndarray, *values: np.ndarray) -> Iterator[dict]:
+        for home, own in grouped_places(self.layout.home(keys)).items():
+            packet = pack(*(column[own] for column in (keys, *values)))
+            yield {"kind": kind, "address": home, "origin": sender["address"], "packet": packet}
+
     def _vocabulary_rows(self, vocabulary: _Vocabulary, home: int) -> Iterator[dict]:
         """A home's vocabulary with its totals, and a hot word's entry once more for each further shard of it."""
         totals = [*vocabulary.samples[-1, 1:].sum(axis=1), len(vocabulary.words), vocabulary.counts.sum()]
@@ -228,52 +251,63 @@ class _Sweep:
                 yield {"kind": _VOCABULARY, "address": (home + part) % self.layout.n_shards, "packet": packet}
 
     def _draw(self, kind: str, address: int) -> np.random.Generator:
-        return np.random.default_rng([self.sampling.seed, self.number, address, kind == SHARD])
+        return np.random.default_rng([self.sampling.seed, self.number, address, kind == _REPEATS])
+
+
+def _is(kind: str) -> Column:
+    return F.col("kind") == kind
+
+
+def _each(rows: DataFrame, work: Callable[[dict], Iterable[dict]]) -> DataFrame:
+    return produced(rows, lambda batches: map(work, rows_of(batches)))
+
+
+def _delivered(rows: DataFrame, layout: Layout, work: Callable[[_Mail], Iterable[dict]]) -> DataFrame:
+    """What ``work`` makes of the rows of each address."""
+    dealt = rows.repartitionById(_light_tasks(rows, layout.n_shards), "address")
+    return per_group(dealt, ["address"], lambda own: work(_by_kind(own)))
 
 
-def _reseated(sweep: _Sweep, shards: DataFrame, census: DataFrame) -> DataFrame:
-    """The shards with one more seating, stored."""
-    dealt = shards.union(census.where(F.col("kind") != _VOCABULARY)).repartitionById(sweep.layout.n_shards, "address")
-    return stage(per_group(dealt, ["address"], sweep.reseat))
+def _light_tasks(rows: DataFrame, n_shards: int) -> int:
+    """How many tasks take a step that does less per shard than it costs to start a task."""
+    return max(n_shards // _SHARDS_PER_LIGHT_TASK, min(n_shards, rows.sparkSession.sparkContext.defaultParallelism))
 
 
-def _census(sweep: _Sweep, shards: DataFrame, earlier: DataFrame | None = None) -> tuple[DataFrame, Parent, int]:
-    """The stored census of the shards' latest seating, the parent's new totals, and the number of tokens."""
-    reports = produced(shards, lambda batches: map(sweep.report, rows_of(batches)))
-    if earlier is not None:
-        reports = reports.union(earlier.where(F.col("sums").isNotNull()))
-    answers = per_group(reports.repartitionById(sweep.layout.n_shards, "address"), ["address"], sweep.answer)
+def _census(sweep: _Sweep, repeats: DataFrame, known: DataFrame) -> tuple[DataFrame, Parent, int]:
+    """The stored census of the latest seating, the parent's new totals, and the number of tokens."""
+    answers = _delivered(_each(repeats, sweep.report).union(known), sweep.layout, sweep.answer)
     names = [*Parent._fields, "n_tokens"]
     stored, totals = stage_measuring(answers, **{name: F.sum(F.col("sums")[at]) for at, name in enumerate(names)})
     *parent, n_tokens = (totals[name] or 0 for name in names)
     return stored, Parent(*parent), n_tokens
 
 
-def _by_kind(rows: Iterable[dict]) -> dict[str, list[dict]]:
+def _by_kind(rows: Iterable[dict]) -> _Mail:
     received = defaultdict(list)
     for row in rows:
         received[row["kind"]].append(row)
     return received
 
 
-def _seatings(shard: dict) -> tuple[Tally, list[np.ndarray]]:
-    tally, seatings = Tally.unpacked(shard["packet"])
+def _seatings(repeats: dict) -> tuple[Tally, list[np.ndarray]]:
+    tally, seatings = Tally.unpacked(repeats["packet"])
     return tally, seatings or [first_tables(tally.counts)]
 
 
-def _added_up(reports: list[list[np.ndarray]], keys: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """The places of each report's first column among ``keys``, and the totals of their other columns."""
-    asked = [np.searchsorted(keys, report[0]) for report in reports]
-    totals = np.zeros((len(reports[0]) - 1, len(keys)), np.int64)
-    for places, report in zip(asked, reports):
-        totals[:, places] += report[1:]
+def _added_up(reports: list[dict], keys: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The places of each report's first column among ``keys``, and per key the total of their second."""
+    ordered, first_places = np.unique(keys, return_index=True)
+    asked, totals = [], np.zeros(len(keys), np.int64)
+    for report in reports:
+        own_keys, *values = unpack(report["packet"])
+        asked.append(first_places[np.searchsorted(ordered, own_keys)])
+        totals[asked[-1]] += sum(values)
     return asked, totals
 
 
-def _in_place(answers: list[dict], homes: np.ndarray) -> np.ndarray:
-    """The columns of the homes' answers, put back into the order in which the shard lists what it asked about."""
-    places = grouped_places(homes)
-    columns = np.empty((len(answers[0]["packet"]), len(homes)), np.int64)
+def _in_place(answers: list[dict], homes: np.ndarray, width: int) -> np.ndarray:
+    """The ``width`` columns of the homes' answers, in the order in which the shard lists what it asked about."""
+    places, columns = grouped_places(homes), np.empty((width, len(homes)), np.int64)
     for answer in answers:
         columns[:, places[answer["origin"]]] = unpack(answer["packet"])
     return columns
@@ -292,11 +326,11 @@ def _document_sums(
         counts, in_parent, opens_table = _word_chances(vocabulary, prior, parents)
         add_one = np.log10((counts + 1) / (n_tokens + parents[-1].n_words + 1))
         known, joining = _pair_odds(received, prior, layout)
+        find_words, find_pairs = pd.Index(vocabulary.words).get_indexer, known.finder()
 
         for row in run:
             tally, (doc_ids, owners) = Tally.unpacked(row["packet"])
-            word = located(vocabulary.words, tally.words)[tally.places()[0]]
-            pair = located(known.keys, tally.keys_among(known.words, known.contexts))
+            word, pair = find_words(tally.words)[tally.places()[0]], find_pairs(tally)
             score = np.log10((in_parent[word] + joining[pair]) * opens_table[word])
             per_pair = counts[word] == 0, add_one[word] / _UNIT, score / _UNIT
             sums = [np.bincount(owners, np.repeat(values, tally.counts)) for values in per_pair]
@@ -311,11 +345,14 @@ def _word_chances(vocabulary: _Vocabulary, prior: Prior, parents: list[Parent])
     return counts, np.mean(in_parent, axis=0), opens_table.mean(axis=0)
 
 
-def _pair_odds(received: dict[str, list[dict]], prior: Prior, layout: Layout) -> tuple[Tally, np.ndarray]:
+def _pair_odds(received: _Mail, prior: Prior, layout: Layout) -> tuple[Tally, np.ndarray]:
     """A shard's tally. Per pair, and last for an unknown one: the odds of joining its tables against opening one."""
     if not received[SHARD]:
         return Tally(*np.zeros((4, 0), np.int64)), np.zeros(1)
-    tally, seatings = _seatings(*received[SHARD])
-    opening = prior.opening(_in_place(received[_CONTEXTS], layout.home(tally.contexts)).mean(axis=0))
-    joining = prior.joining(Dishes(tally.counts, sum(seatings) / len(seatings)))
-    return tally, np.append(joining / opening[tally.places()[1]], 0)
+    (shard,), (repeats,) = received[SHARD], received[_REPEATS]
+    (tally, _), (_, seatings) = Tally.unpacked(shard["packet"]), _seatings(repeats)
+    tables = np.ones(len(tally.counts))
+    tables[tally.counts > 1] = np.mean(seatings, axis=0)
+    (summed,) = _in_place(received[_CONTEXTS], layout.home(tally.contexts), 1)
+    opening = prior.opening(summed / len(seatings))[tally.places()[1]]
+    return tally, np.append(prior.joining(Dishes(tally.counts, tables)) / opening, 0)

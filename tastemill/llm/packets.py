@@ -54,10 +54,11 @@ def unpack(packet: Packet) -> list[np.ndarray]:
     for part in packet:
         length, width = struct.unpack_from(_HEADER, part)
         planes = pa.decompress(part[struct.calcsize(_HEADER) :], length * width, "zstd")
-        wide = np.zeros((length, 8), np.uint8)
-        for weight, plane in enumerate(np.frombuffer(planes, np.uint8).reshape(width, length)):
-            wide[:, weight] = plane
-        columns.append(wide.view("<i8").ravel())
+        column = np.zeros(length, np.int64)
+        for plane in np.frombuffer(planes, np.uint8).reshape(width, length)[::-1]:
+            column <<= 8
+            column |= plane
+        columns.append(column)
     return columns
 
 

@@ -9,12 +9,13 @@ context over the shards that follow its home.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -88,10 +89,27 @@ class Tally(NamedTuple):
         bits = len(self.contexts).bit_length()
         return self.keys >> bits, self.keys & ((1 << bits) - 1)
 
+    def repeated(self) -> Tally:
+        """The tally of only the pairs that occur more than once, in the same order."""
+        chosen = self.counts > 1
+        word, context = self._replace(keys=self.keys[chosen]).places()
+        (words, word), (contexts, context) = _recoded(self.words, word), _recoded(self.contexts, context)
+        return Tally(words, contexts, _keys(word, context, contexts), self.counts[chosen])
+
     def keys_among(self, words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-        """The pairs' keys in a tally of other ``words`` and ``contexts``; negative where those lack one."""
+        """The pairs' keys in a tally of more ``words`` and ``contexts``."""
         word, context = self.places()
-        return _keys(located(words, self.words)[word], located(contexts, self.contexts)[context], contexts)
+        return _keys(words.searchsorted(self.words)[word], contexts.searchsorted(self.contexts)[context], contexts)
+
+    def finder(self) -> Callable[[Tally], np.ndarray]:
+        """The function that gives each pair of another tally its place in this one, or -1."""
+        in_words, in_contexts, in_keys = (pd.Index(values).get_indexer for values in self[:3])
+
+        def find(other: Tally) -> np.ndarray:
+            word, context = other.places()
+            return in_keys(_keys(in_words(other.words)[word], in_contexts(other.contexts)[context], self.contexts))
+
+        return find
 
 
 def layout_for(texts: DataFrame) -> Layout:
@@ -121,19 +139,21 @@ def sent_tokens(texts: DataFrame, layout: Layout) -> DataFrame:
     def rows_of(batch: pa.RecordBatch) -> Iterator[dict]:
         words, codes, lengths = _tokens(batch["text"])
         contexts, context_of = np.unique(as_context(words), return_inverse=True)
-        before, rows = context_of[np.roll(codes, 1)], np.repeat(np.arange(len(batch), dtype=np.int32), lengths)
-        shards, parts = layout.home(words)[codes], layout.parts_of(words)[codes]
-        hot = np.flatnonzero(parts > 1)
-        shards[hot] = (shards[hot] + contexts[before[hot]] % parts[hot]) % layout.n_shards
+        before = context_of.astype(np.int32).take(np.roll(codes, 1))
+        rows = np.repeat(np.arange(len(batch), dtype=np.int32), lengths)
+        parts = layout.parts_of(words)
+        shards, hot = layout.home(words).astype(np.int32).take(codes), np.flatnonzero((parts > 1).take(codes))
+        shards[hot] = (shards[hot] + contexts[before[hot]] % parts[codes[hot]]) % layout.n_shards
 
+        row_bits = len(batch).bit_length()
         for address, own in grouped_places(shards).items():
             (own_words, word), (own_contexts, context) = _recoded(words, codes[own]), _recoded(contexts, before[own])
-            keys = _keys(word, context, own_contexts)
-            order = np.argsort(keys)
-            starts = run_starts(keys[order])
-            packet = Tally(own_words, own_contexts, keys[order[starts]], np.diff(starts, append=len(own))).packed()
+            tokens = np.sort(_keys(word, context, own_contexts) << row_bits | rows[own])
+            starts = run_starts(tokens >> row_bits)
+            tally = Tally(own_words, own_contexts, tokens[starts] >> row_bits, np.diff(starts, append=len(own)))
+            packet = tally.packed()
             if "doc_id" in batch.schema.names:
-                packet += pack(*_recoded(batch["doc_id"].to_numpy(), rows[own[order]]))
+                packet += pack(*_recoded(batch["doc_id"].to_numpy(), tokens & ((1 << row_bits) - 1)))
             yield {"kind": TOKENS, "address": address, "packet": packet}
 
     return produced(texts, lambda batches: map(rows_of, portions(batches, "text", _TEXT_BYTES_AT_ONCE)))
@@ -165,14 +185,14 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted distinct words, every token's place among them, and each text's number of tokens."""
     hashes, codes, lengths = coded_words(texts)
     words, places = np.unique(np.append(hashes.view(np.int64), _END_OF_TEXT), return_inverse=True)
-    return words, places.astype(np.int32)[np.insert(codes, np.cumsum(lengths), len(hashes))], lengths + 1
+    return words, places.astype(np.int32).take(np.insert(codes, np.cumsum(lengths), len(hashes))), lengths + 1
 
 
 def _recoded(values: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Only the ``values`` to which ``codes`` point, and the codes that point into those."""
     used, renumbered = distinct(codes), np.empty(len(values), np.int32)
     renumbered[used] = np.arange(len(used))
-    return values[used], renumbered[codes].astype(np.int64)
+    return values.take(used), renumbered.take(codes).astype(np.int64)
 
 
 def _keys(word: np.ndarray, context: np.ndarray, contexts: np.ndarray) -> np.ndarray:
