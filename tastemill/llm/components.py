@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps (Kiveris and others, 2014).
 
 Each step is a minimum per node and a join, so no task ever holds a node's neighbours, and even long
-chains close in about logarithmically many steps.
+chains close in about logarithmically many steps. Only the nodes that are not yet part of a star are joined.
 """
 
 from __future__ import annotations
@@ -14,21 +14,27 @@ from tastemill.sources.scratch import release, stage
 
 
 def components(links: DataFrame) -> DataFrame:
-    """For links between two columns of ids: every ``node`` but the least of each component, with that ``root``."""
+    """For stored links between two columns of ids: each ``node`` but its component's least, with that ``root``."""
     node, other, least = F.col("node"), F.col("other"), F.col("least")
     downhill = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("other"))
-    edges = stage(downhill.where(node != other).distinct())
+    edges = downhill.where(node != other)
     while True:
         uphill = edges.toDF("other", "node")
-        in_a_star = (F.min(other) > node) | (F.count("*") == 1)
-        summary = edges.unionByName(uphill).groupBy(node).agg(F.least(F.min(other), node), in_a_star)
-        around = Side.of(summary.toDF("node", "least", "in_a_star"))
-        if around.rows.where("not in_a_star").isEmpty():
-            release(around.rows)
-            return edges.toDF("node", "root")
-
-        moved = stage(around.onto(uphill, "node", skewed=True).select(other, least).toDF("node", "other").distinct())
-        below = Side.of(moved.groupBy(node).agg(F.min(other).alias("least")))
-        gathered = below.onto(moved, "node", skewed=True).select(F.when(other == least, node).otherwise(other), least)
-        spent, edges = edges, stage(gathered.toDF("node", "other").distinct())
-        release(spent, around.rows, moved, below.rows)
+        inner = _forks(edges.unionByName(uphill))
+        if not inner.count:
+            release(inner.rows)
+            return edges.toDF("node", "root").distinct()
+
+        passed_on = inner.onto(uphill, "node", "left", skewed=True)
+        moved = passed_on.select(other, F.coalesce(least, node)).toDF("node", "other")
+        torn = _forks(moved)
+        follower = F.when(other > least, other).otherwise(node)
+        gathered = torn.onto(moved, "node", "left", skewed=True).select(follower, F.coalesce(least, other))
+        spent, edges = edges, stage(gathered.toDF("node", "other"))
+        release(spent, inner.rows, torn.rows)
+
+
+def _forks(edges: DataFrame) -> Side:
+    """The nodes that have several neighbours, with the ``least`` if that is below them. A forest of stars has none."""
+    extremes = edges.groupBy("node").agg(F.min("other").alias("least"), F.max("other").alias("greatest"))
+    return Side.of(extremes.where("least < greatest and least < node").drop("greatest"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.llm.batches import as_lists, coded_words, portions, run_starts
+from tastemill.llm.batches import ODD_MIXER, as_lists, coded_words, distinct, portions
 from tastemill.llm.chosen_path import TOKENS, Forest
 from tastemill.llm.components import components
 from tastemill.llm.corpus import one_row_per_id, without_ids
@@ -25,7 +25,6 @@ from tastemill.sources.scratch import release, stage
 
 _TEXT_BYTES_AT_ONCE = 4 << 20
 _SHINGLES_AT_ONCE = 2048
-_ODD_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -118,9 +117,8 @@ def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     padded = np.insert(hashes[codes], np.repeat(ends, width), 0)
     shingles = np.zeros(len(padded) - width, np.uint64)
     for offset in range(width):
-        shingles = (shingles + padded[offset : offset - width]) * _ODD_MIXER
+        shingles = (shingles + padded[offset : offset - width]) * ODD_MIXER
         shingles ^= shingles >> np.uint64(29)
     starts = ends - lengths + width * np.arange(len(lengths))
     counts = np.maximum(lengths - width + 1, np.minimum(lengths, 1))
-    ordered = (np.sort(shingles[start : start + count].view(np.int64)) for start, count in zip(starts, counts))
-    return [values[run_starts(values)] for values in ordered]
+    return [distinct(shingles[start : start + count].view(np.int64)) for start, count in zip(starts, counts)]
