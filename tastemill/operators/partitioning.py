@@ -34,5 +34,10 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks)
 
 
+def compacted(rows: DataFrame) -> DataFrame:
+    """The few ``rows`` that a wide scan leaves, gathered by their size so that not every task stores a tiny file."""
+    return rows.hint("rebalance")
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

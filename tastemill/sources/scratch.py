@@ -19,6 +19,13 @@ from tastemill.errors import JobError
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A staged table needs no side files: it is read only after its write has returned, and Parquet pages carry
+# their own checksums. On a mounted folder each file costs a child process, unless Hadoop's native library is there.
+_WITHOUT_SIDE_FILES = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 _choosing_folder = threading.Lock()
 _staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -64,8 +71,8 @@ def stage(rows: DataFrame, *folder_columns: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "staged")
-    rows.write.partitionBy(*folder_columns).parquet(path, compression="zstd")
-    table = spark.read.schema(rows.schema).parquet(path)
+    rows.write.options(**_WITHOUT_SIDE_FILES).partitionBy(*folder_columns).parquet(path, compression="zstd")
+    table = spark.read.schema(rows.schema).option("parquet.page.verify-checksum.enabled", "true").parquet(path)
     _staged_folders[table] = path
     return table
 
