@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.operators.joins import Side
-from tastemill.operators.partitioning import spread
+from tastemill.operators.partitioning import compacted, spread
 from tastemill.sources.filesystem import required_input
 
 SCHEMAS = {
@@ -45,7 +45,7 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
 
 def without_ids(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``doc_id`` is not in ``rejected``."""
-    ids = Side.of(rejected.select("doc_id"))
+    ids = Side.of(compacted(rejected.select("doc_id")))
     return ids.onto(docs.select("doc_id", whole_row()), "doc_id", "anti").select("row.*")
 
 

@@ -40,7 +40,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap(slop=0)) -> DataFrame:
     """The documents that are not contaminated, with all their columns. Ids are settled by :func:`one_row_per_id`."""
-    return without_ids(one_row_per_id(docs), contamination(docs, benchmark, overlap).where("contaminated"))
+    index = PhraseIndex.build(docs)
+    kept = without_ids(one_row_per_id(docs), report(index, benchmark, overlap).where("contaminated"))
+    release(index.postings)
+    return kept
 
 
 def report(index: PhraseIndex, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:

@@ -22,6 +22,7 @@ from tastemill.llm.corpus import whole_row, with_text
 from tastemill.llm.expressions import matches, total
 from tastemill.llm.spans import Rule, excerpts, find, placeholder, replaced, stretch
 from tastemill.operators.joins import Side
+from tastemill.operators.partitioning import compacted
 from tastemill.sources.scratch import release, stage
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
@@ -118,7 +119,7 @@ def _inspected(docs: DataFrame, policy: Policy) -> DataFrame:
 
 def _substitutes(texts: DataFrame, policy: Policy) -> Side:
     """For each ``row_key`` with revealing terms, an array of each ``term`` and its ``substitute``."""
-    mentions = stage(_mentions(texts, policy))
+    mentions = stage(compacted(_mentions(texts, policy)))
     pairs = Side.of(_co_occurrences(mentions, policy))
     suspects = pairs.part(lambda rows: rows.select("term").distinct())
     all_terms = texts.select("row_key", F.explode(_with_broader(matches(F.col("text"), TERM), policy)).alias("term"))
