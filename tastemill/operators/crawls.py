@@ -82,7 +82,11 @@ def feed_progress(combined: DataFrame) -> DataFrame:
 
 
 def lost_stories(checked: DataFrame) -> DataFrame:
-    """The stories that a crawl never saw although its feed has them at one of the crawl's boundaries."""
+    """The stories that a crawl never saw although its feed has them at one of the crawl's boundaries.
+
+    Counts show at which boundaries a crawl saw fewer stories than the feed has in that second. Only
+    those are joined with the second's stories, so a busy second costs little unless much of it was lost.
+    """
     pages = accepted(checked).withColumn("boundary", _boundary())
     hits = stage(
         pages.select("crawl_id", "feed_id", "boundary", F.explode("hits").alias("hit")).select(
@@ -90,12 +94,17 @@ def lost_stories(checked: DataFrame) -> DataFrame:
         )
     )
 
-    def at(second: str, column: str) -> DataFrame:
+    def at(second: str, *columns: str) -> DataFrame:
         moment = F.struct("feed_id", F.col(second).alias("second")).alias("moment")
-        return hits.select("feed_id", second, column).dropna().distinct().select(moment, column)
-
-    stories = at("created_at_i", "object_id").where(names_a_story(F.col("object_id")))
-    exposed = lookup(stories, moment=at("boundary", "crawl_id"))
+        return hits.select("feed_id", second, *columns).dropna().distinct().select(moment, *columns)
+
+    is_story = names_a_story(F.col("object_id"))
+    stories = at("created_at_i", "object_id").where(is_story)
+    sizes = stories.groupBy("moment").agg(F.count("*").alias("n_stories"))
+    seen = at("created_at_i", "crawl_id", "object_id").where(is_story).groupBy("moment", "crawl_id").count()
+    ends = lookup(at("boundary", "crawl_id"), moment=sizes).join(seen, ["moment", "crawl_id"], "left")
+    short = stage(ends.where(F.coalesce("count", F.lit(0)) < F.col("n_stories")).select("moment", "crawl_id"))
+    exposed = lookup(stories, moment=short)
     first = exposed.groupBy("crawl_id", "object_id").agg(F.min("moment.second").alias("boundary_second"))
     return first.join(hits.select("crawl_id", "object_id").distinct(), ["crawl_id", "object_id"], "anti")
 
