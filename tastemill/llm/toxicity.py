@@ -16,19 +16,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.errors import ModelTooLargeError
 from tastemill.functions.evaluation import constant, let
 from tastemill.functions.hashing import uniform_draw
 from tastemill.llm import grammar
 from tastemill.llm.batches import portions
 from tastemill.llm.corpus import without_ids
 from tastemill.llm.expressions import matches, text_or_empty
+from tastemill.llm.near_duplicates import Likeness, duplicate_classes
 from tastemill.operators.joins import Side
 from tastemill.operators.ordering import least_drawn
-from tastemill.sources.scratch import release, stage_measuring
+from tastemill.sources.scratch import release, stage
 
 TOKEN = r"[\p{L}\p{M}\p{N}]+(?:'\p{L}+)?|[.!?;\n,:]"
 # A lexicon entry that ends in * stands for all words that begin with its letters.
 STEM_LETTERS = 5
+# Every task holds the lexicon, so it is an error to learn more words and stems than this.
+MOST_INSULTS = 500_000
 
 # English words and punctuation by their symbol in the grammar.
 SEED_LEXICON = {
@@ -71,21 +75,25 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, examples_per_label: int = 20_000, most_insults: int = 4000
+        cls, docs: DataFrame, labels: DataFrame, examples_per_label: int = 20_000, copies: Likeness = Likeness(words=3)
     ) -> ToxicityModel:
         """Learn from the documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
-        At most ``examples_per_label`` ids of either label are drawn, and their whole texts read; equal
-        texts count once. The lexicon gains up to ``most_insults`` words and stems. Without examples of
-        both labels, the model is the :meth:`seeded` one.
+        At most ``examples_per_label`` ids of either label are drawn, and their whole texts read. Equal
+        texts and near ``copies`` with the same label together count as one example. The lexicon gains every
+        word and stem that tells the labels apart; more than ``MOST_INSULTS`` raise :class:`ModelTooLargeError`.
+        Without examples of both labels, the model is the :meth:`seeded` one.
         """
-        examples, n_toxic, n_clean = _examples(docs, labels, examples_per_label)
+        sample = _sample(docs, labels, examples_per_label)
+        groups = _copy_groups(sample, copies)
+        sizes = dict(groups.groupBy("toxic").agg(F.count_distinct("group")).collect())
         model = cls.seeded()
-        if n_toxic and n_clean:
-            model = cls.seeded(_telling_entries(examples, n_toxic, n_clean, most_insults))
+        if len(sizes) == 2:
+            examples = sample.join(F.broadcast(groups), ["digest", "toxic"])
+            model = cls.seeded(_telling_entries(examples, n_toxic=sizes[1], n_clean=sizes[0]))
             found = model._matched(examples).toArrow().sort_by([("digest", "ascending"), ("toxic", "ascending")])
             model = replace(model, weights=_logistic_weights(found, model.weights))
-        release(examples)
+        release(sample, groups)
         return model
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -147,8 +155,8 @@ def _strengths(tokens: pa.ListArray, entries: pa.Array, symbols: np.ndarray, mac
     }
 
 
-def _examples(docs: DataFrame, labels: DataFrame, most: int) -> tuple[DataFrame, int, int]:
-    """The stored sample of ``text``, its ``digest`` and ``toxic``, and its numbers of toxic and clean texts."""
+def _sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """The stored sample of ``text``, its ``digest`` and ``toxic``, without repeated rows."""
     toxic = F.col("toxic")
     known = labels.select("doc_id", toxic.cast("int")).where(toxic.isin(0, 1))
     counts = dict(known.groupBy(toxic).count().collect())
@@ -158,20 +166,29 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> tuple[DataFrame,
     )
     chosen = Side.of(clean_ids.union(toxic_ids))
     texts = chosen.onto(docs.select("doc_id", "text"), "doc_id").select(toxic, "text").distinct()
-    sample = texts.withColumn("digest", F.xxhash64("text"))
-    examples, sizes = stage_measuring(sample, toxic=F.count_if(toxic == 1), clean=F.count_if(toxic == 0))
+    sample = stage(texts.withColumn("digest", F.xxhash64("text")))
     release(chosen.rows)
-    return examples, sizes["toxic"], sizes["clean"]
+    return sample
 
 
-def _telling_entries(examples: DataFrame, n_toxic: int, n_clean: int, most: int) -> tuple[str, ...]:
-    """The words and stems that toxic texts hold much more often than clean ones, the most significant first."""
+def _copy_groups(sample: DataFrame, copies: Likeness) -> DataFrame:
+    """Stored, per ``digest`` and ``toxic``: its ``group`` of near copies, and how many ``members`` have that label."""
+    classes = duplicate_classes(sample.select(F.col("digest").alias("doc_id"), "text"), copies)
+    grouped = classes.select("doc_id", "component_id").toDF("digest", "group")
+    labelled = grouped.join(F.broadcast(sample.select("digest", "toxic")), "digest")
+    sizes = labelled.groupBy("group", "toxic").agg(F.count("*").alias("members"))
+    return stage(labelled.join(F.broadcast(sizes), ["group", "toxic"]))
+
+
+def _telling_entries(examples: DataFrame, n_toxic: int, n_clean: int) -> tuple[str, ...]:
+    """All words and stems that toxic groups hold much more often than clean ones, the most significant first."""
 
     def with_stems(words: Column) -> Column:
         long_words = F.filter(words, lambda word: F.length(word) >= STEM_LETTERS)
         return F.array_union(words, F.transform(long_words, lambda w: F.concat(w.substr(1, STEM_LETTERS), F.lit("*"))))
 
-    held = examples.select("toxic", F.explode(let(F.array_distinct(_tokens()), with_stems)).alias("entry"))
+    each = examples.withColumn("entry", F.explode(let(F.array_distinct(_tokens()), with_stems))).drop("text", "digest")
+    held = each.where("members = 1").union(each.where("members > 1").distinct())
     counts = held.groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
     share = (toxic + clean) / (n_toxic + n_clean)
@@ -180,22 +197,27 @@ def _telling_entries(examples: DataFrame, n_toxic: int, n_clean: int, most: int)
     g_squared = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in cells)
     lifted = toxic / n_toxic >= _LEAST_LIFT * (clean + 0.5) / n_clean
     telling = counts.where(lifted & (g_squared >= _LEAST_G_SQUARED)).orderBy(g_squared.desc(), "entry")
-    return tuple(row["entry"] for row in telling.take(most))
+    found = telling.select("entry").take(MOST_INSULTS + 1)
+    if len(found) > MOST_INSULTS:
+        raise ModelTooLargeError(f"more than {MOST_INSULTS} words and stems mark toxic texts, too many for a lexicon")
+    return tuple(row["entry"] for row in found)
 
 
 def _logistic_weights(found: pa.Table, prior: np.ndarray) -> np.ndarray:
     """Logistic regression with a normal prior, by accelerated gradient steps.
 
-    Both labels count equally. No match may speak for a text, and mere length may not speak against it. An
-    entry that only occurs beside stronger ones is explained away and stays near its prior.
+    Both labels count equally, and the members of a group share the weight of one text. No match may speak
+    for a text, and mere length may not speak against it. An entry that only occurs beside stronger ones is
+    explained away and stays near its prior.
     """
     labels, texts = found["toxic"].to_numpy(), np.arange(len(found))
     rows = np.concatenate([pc.list_parent_indices(found["entries"]).to_numpy(), texts, texts])
     length_and_bias = np.repeat([len(prior) - 2, len(prior) - 1], len(texts))
     columns = np.concatenate([pc.list_flatten(found["entries"]), length_and_bias])
     values = np.concatenate([pc.list_flatten(found["strengths"]), found["length"], np.ones(len(texts))])
-    sizes = np.bincount(labels)
-    importance = (sizes.min() / sizes)[labels]
+    shares = 1 / found["members"].to_numpy()
+    sizes = np.bincount(labels, shares)
+    importance = shares * (sizes.min() / sizes)[labels]
 
     def loss_and_gradient(weights: np.ndarray) -> tuple[float, np.ndarray]:
         log_odds, drift = np.bincount(rows, values * weights[columns]), weights - prior

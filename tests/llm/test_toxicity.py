@@ -5,7 +5,8 @@ import zlib
 import numpy as np
 import pytest
 
-from tastemill.llm import grammar, queries
+from tastemill.errors import ModelTooLargeError
+from tastemill.llm import grammar, queries, toxicity
 from tastemill.llm.corpus import SCHEMAS, load
 from tastemill.llm.grammar import INSULT, NEGATOR, OTHER, PAUSE, REPORTER, STOP, TARGET, THREAT
 from tastemill.llm.toxicity import ToxicityModel
@@ -64,6 +65,38 @@ def test_insults_are_learned_with_their_inflections_but_bystanders_are_not(corpu
     assert tuples(scores, "doc_id", "predicted") == [(0, 1), (1, 1), (2, 0), (3, 0)]
 
 
+@pytest.fixture
+def fitted(corpus, table):
+    """Fits a model to some toxic texts and 240 clean ones."""
+
+    def fit(toxic: list[str]) -> ToxicityModel:
+        texts = toxic + [plain.prose(n, 22) for n in range(1000, 1240)]
+        labels = [(n, None, int(n < len(toxic))) for n in range(len(texts))]
+        return ToxicityModel.fit(corpus(texts), table(labels, SCHEMAS["labels"]))
+
+    return fit
+
+
+def test_near_copies_of_a_long_toxic_text_count_once(corpus, fitted):
+    short = [f"{plain.prose(n, 20)} you grumbo" for n in range(1, 21)]
+    copies = [f"{plain.prose(0, 5000)} you idiot {n}" for n in range(30)]
+    model, of_one_copy = fitted(short + copies), fitted(short + copies[:1])
+    assert tuples(model.score(corpus(["you grumbo", plain.prose(0, 200)])), "doc_id", "predicted") == [(0, 1), (1, 0)]
+    assert model.entries == of_one_copy.entries
+    assert model.weights == pytest.approx(of_one_copy.weights, abs=1e-3)
+
+
+def test_every_telling_word_is_learned(fitted):
+    insults, draw = plain.words(plain.prose(0, 4500)), np.random.default_rng(0)
+    assert set(insults) <= set(fitted([" ".join(draw.permutation(insults)) for _ in range(5)]).entries)
+
+
+def test_too_large_a_lexicon_is_refused(fitted, monkeypatch):
+    monkeypatch.setattr(toxicity, "MOST_INSULTS", 1)
+    with pytest.raises(ModelTooLargeError):
+        fitted([f"{plain.prose(n, 20)} grumbo" for n in range(20)])
+
+
 def test_empty_tables(corpus, table):
     model = ToxicityModel.fit(corpus([]), table([], SCHEMAS["labels"]))
     assert model.entries == ToxicityModel.seeded().entries and model.score(corpus([])).count() == 0
