@@ -1,7 +1,7 @@
 """Information-theoretic sanitisation of personal data.
 
 Patterns find the protected entities: e-mail and IP addresses, card and phone numbers. Hiding those
-is not enough when another term, such as a surname, occurs hardly anywhere but next to one of them.
+is not enough when another term, such as a surname, occurs hardly anywhere but in texts with one of them.
 An entity ``e`` carries ``-log p(e)`` of information, and a term ``t`` gives away the pointwise mutual
 information ``log p(e | t) - log p(e)`` of it. Both are estimated from the corpus. A term that gives away
 too large a share is replaced by a more general one or, if that still does, removed.
@@ -29,6 +29,8 @@ TERM = r"[\p{L}\p{M}\p{N}]+"
 REVEALING = "term"
 REMOVED = "[removed]"
 
+# A text is a near copy if this share of its three-word shingles stands in earlier texts with the same entity.
+_COPIED_SHARE = 0.8
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
@@ -69,9 +71,10 @@ def by_taxonomy(broader: Mapping[str, str]) -> Callable[[Column], Column]:
 class Policy:
     """What to protect, and how strictly.
 
-    A term co-occurs with an entity if it stands within ``reach`` characters of it. It is revealing if
-    it does so in ``least_contexts`` different surroundings and gives away the share ``disclosure`` of
-    the entity's information. ``more_rules`` protect further entities, such as names or diagnoses.
+    A term co-occurs with an entity if a document holds both, however far apart. It is revealing if it
+    does so in ``least_contexts`` independent documents and gives away the share ``disclosure`` of the
+    entity's information. Near copies count once, and so do documents with the same words within ``reach``
+    characters of the entity. ``more_rules`` protect further entities, such as names or diagnoses.
     """
 
     disclosure: float = 0.95
@@ -119,12 +122,14 @@ def _inspected(docs: DataFrame, policy: Policy) -> DataFrame:
 
 def _substitutes(texts: DataFrame, policy: Policy) -> Side:
     """For each ``row_key`` with revealing terms, an array of each ``term`` and its ``substitute``."""
-    mentions = stage(compacted(_mentions(texts, policy)))
-    pairs = Side.of(_co_occurrences(mentions, policy))
-    suspects = pairs.part(lambda rows: rows.select("term").distinct())
+    holders = _holders(texts, policy)
+    contexts = _original_contexts(holders)
+    witnesses = contexts.onto(holders.drop("entities"), "row_key")
+    pairs = Side.of(_co_occurrences(witnesses, policy))
     all_terms = texts.select("row_key", F.explode(_with_broader(matches(F.col("text"), TERM), policy)).alias("term"))
-    postings = stage(suspects.onto(all_terms, "term", "semi", skewed=True))
-    shares = _disclosures(pairs.rows, mentions, postings, texts.count())
+    # Whole documents pair the common words with their entities too, so most postings are needed if any are.
+    postings = stage(all_terms.where(F.lit(pairs.count > 0)))
+    shares = _disclosures(pairs.rows, witnesses.select(F.inline("entities")), postings, texts.count())
     risky = stage(shares.where(F.col("share") >= policy.disclosure))
 
     still_risky = risky.select("entity", F.col("term").alias("broader"), F.lit(True).alias("gives_away"))
@@ -134,25 +139,60 @@ def _substitutes(texts: DataFrame, policy: Policy) -> Side:
     choices = Side.of(tried.groupBy("term").agg(F.coalesce(safe_broader, F.lit(REMOVED)).alias("substitute")))
     found = choices.onto(postings, "term", skewed=True).groupBy("row_key")
     by_row = Side.of(found.agg(F.collect_set(F.struct("term", "substitute")).alias("substitutes")))
-    release(mentions, pairs.rows, postings, risky, choices.rows)
+    release(holders, contexts.rows, pairs.rows, postings, risky, choices.rows)
     return by_row
 
 
+def _holders(texts: DataFrame, policy: Policy) -> DataFrame:
+    """Stored, per document whose ``entities`` recur often enough to be given away: those, and its other ``words``."""
+    mentions = stage(compacted(_mentions(texts, policy)))
+    counted = mentions.groupBy("entity").agg(*_evidence("entity"))
+    recurring = Side.of(counted.where(F.col("entity_contexts") >= policy.least_contexts))
+    held = _entities_by_row(recurring.onto(mentions, "entity", "semi", skewed=True))
+    marked = held.onto(texts, "row_key").withColumn("spans", once(_spans(F.col("text"), policy)))
+    words = matches(replaced(F.col("text"), F.col("spans"), lambda _: F.lit(" ")), TERM)
+    holders = stage(marked.select("row_key", "entities", words.alias("words")))
+    release(mentions, recurring.rows, held.rows)
+    return holders
+
+
+def _original_contexts(holders: DataFrame) -> Side:
+    """The ``entities`` of each ``row_key``. A near copy takes the context from which it has the most shingles."""
+    words, context = F.col("words"), F.col("context")
+    shingles = F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2)))
+    each = holders.select("row_key", "entities", F.explode_outer(F.array_distinct(shingles)).alias("shingle"))
+    each = each.select("row_key", "shingle", F.inline("entities")).withColumn("key", F.xxhash64("entity", "shingle"))
+    extremes = each.groupBy("key").agg(F.min(context).alias("first"), F.max(context).alias("last"))
+    shared = Side.of(extremes.where(F.col("first") < F.col("last")).drop("last"))
+    earlier = F.when(F.col("first") < context, F.col("first"))
+    source = F.when(F.count(earlier) >= _COPIED_SHARE * F.count("*"), F.mode(earlier, deterministic=True))
+    traced = shared.onto(each, "key", "left", skewed=True).groupBy("row_key", "entity", context)
+    settled = _entities_by_row(traced.agg(source.alias("source")).withColumn("context", F.coalesce("source", context)))
+    release(shared.rows)
+    return settled
+
+
+def _entities_by_row(mentions: DataFrame) -> Side:
+    return Side.of(mentions.groupBy("row_key").agg(F.collect_set(F.struct("entity", "context")).alias("entities")))
+
+
 def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
-    """A row per entity in a text: its ``document``, the ``entity``, the ``terms`` around it and their hash."""
+    """A row per document and ``entity`` in it, with the ``row_key`` and a hash of its surroundings as ``context``."""
     text, spans = F.col("text"), F.col("spans")
-    found = texts.select(text, F.monotonically_increasing_id().alias("document"))
+    found = texts.select("row_key", text, F.monotonically_increasing_id().alias("document"))
     found = found.withColumn("spans", once(_spans(text, policy)))
     # One character more shows whether the outermost term is whole, and the padding gives the text's own ends one.
     padded, reach = F.concat(F.lit(" "), text, F.lit(" ")), policy.reach + 1
     before = excerpts(padded, F.transform(spans, lambda s: stretch(s["start"] + 1 - reach, s["start"] + 1)))
     after = excerpts(padded, F.transform(spans, lambda s: stretch(s["end"] + 1, s["end"] + 1 + reach)))
-    each = found.select("document", F.inline(F.arrays_zip(spans, before.alias("before"), after.alias("after"))))
+    surrounded = F.arrays_zip(spans, before.alias("before"), after.alias("after"))
+    each = found.select("row_key", "document", F.inline(surrounded))
     around = matches(F.regexp_replace(F.concat_ws(" ", "before", "after"), rf"^{TERM}|{TERM}\z", ""), TERM)
     value = F.when(spans["kind"].isin("card", "phone"), _digits(spans["value"])).otherwise(F.lower(spans["value"]))
     entity = F.xxhash64(spans["kind"], value).alias("entity")
-    described = each.select("document", entity, _with_broader(around, policy).alias("terms"))
-    return described.withColumn("context", F.xxhash64("terms"))
+    described = each.select("row_key", "document", entity, F.xxhash64(_with_broader(around, policy)).alias("around"))
+    context = F.xxhash64(F.sort_array(F.collect_set("around"))).alias("context")
+    return described.groupBy("row_key", "document", "entity").agg(context).drop("document")
 
 
 def _with_broader(words: Column, policy: Policy) -> Column:
@@ -163,20 +203,20 @@ def _with_broader(words: Column, policy: Policy) -> Column:
 
 def _evidence(prefix: str) -> list[Column]:
     """In how many documents something was seen, and how many of these are independent: copies count once."""
-    documents = F.count_distinct("document")
-    independent = F.least(documents, F.count_distinct("context"))
-    return [documents.alias(f"{prefix}_documents"), independent.alias(f"{prefix}_contexts")]
+    return [F.count("*").alias(f"{prefix}_documents"), F.count_distinct("context").alias(f"{prefix}_contexts")]
 
 
-def _co_occurrences(mentions: DataFrame, policy: Policy) -> DataFrame:
-    pairs = mentions.withColumn("term", F.explode("terms")).groupBy("entity", "term").agg(*_evidence("joint"))
+def _co_occurrences(witnesses: DataFrame, policy: Policy) -> DataFrame:
+    terms = witnesses.select("entities", F.explode(_with_broader(F.col("words"), policy)).alias("term"))
+    pairs = terms.select("term", F.inline("entities")).groupBy("entity", "term").agg(*_evidence("joint"))
     return pairs.where(F.col("joint_contexts") >= policy.least_contexts)
 
 
 def _disclosures(pairs: DataFrame, mentions: DataFrame, postings: DataFrame, n_documents: int) -> DataFrame:
     """The ``share`` of each ``entity``'s information that a ``term`` gives away; null for one that has none."""
     entities = Side.of(mentions.groupBy("entity").agg(*_evidence("entity")))
-    terms = Side.of(postings.groupBy("term").agg(F.count("*").alias("term_documents")))
+    frequencies = postings.groupBy("term").agg(F.count("*").alias("term_documents"))
+    terms = Side.of(frequencies.join(pairs.select("term").distinct(), "term"))
     counts = terms.onto(entities.onto(pairs, "entity", skewed=True), "term", skewed=True)
     together, apart = F.col("joint_contexts"), F.col("term_documents") - F.col("joint_documents")
     with_entity, without_entity = F.col("entity_contexts"), n_documents - F.col("entity_documents")

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from tastemill.llm import personal_data, queries
 from tastemill.llm.personal_data import Policy
 from tastemill.llm.spans import Rule
@@ -45,6 +47,28 @@ def test_revealing_terms_are_generalised_or_removed(corpus, without_broadcasts):
     assert all(found[n].sanitised == texts[n] for n in range(21, len(texts)))
 
 
+@pytest.mark.parametrize("n_near", [0, 10])
+def test_a_term_far_from_its_entity_still_reveals_it(corpus, n_near):
+    near = [f"{plain.prose(n, 40)} Quillon ab@example.org" for n in range(n_near)]
+    far = [f"Quillon {plain.prose(n, 40)} ab@example.org" for n in range(n_near, 20)]
+    texts = near + far + office_mail()[21:]
+    found = plain.by_id(personal_data.inspect(corpus(texts)))
+    expected = [text.replace("Quillon", "q…").replace("ab@example.org", "[email]") for text in texts]
+    assert [found[n].sanitised for n in range(len(texts))] == expected
+
+
+def test_copies_that_repeat_their_entity_are_no_evidence(corpus):
+    text = " ".join(f"{plain.prose(n, 20)} ab@example.org" for n in range(4))
+    found = personal_data.inspect(corpus([text] * 30 + office_mail()[21:]))
+    assert plain.by_id(found)[0].sanitised == text.replace("ab@example.org", "[email]")
+
+
+def test_near_copies_with_edits_beside_the_entity_are_no_evidence(corpus):
+    texts = [f"{plain.prose(0, 100)} {plain.prose(n, 1)} ab@example.org" for n in range(1, 31)]
+    found = personal_data.inspect(corpus(texts + office_mail()[21:]))
+    assert plain.by_id(found)[0].sanitised == texts[0].replace("ab@example.org", "[email]")
+
+
 def test_own_entities_and_taxonomy(corpus):
     texts = [text.replace("ab@example.org", "gout") for text in office_mail()]
     taxonomy = personal_data.by_taxonomy({"quillon": "some"})
