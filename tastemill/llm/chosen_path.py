@@ -8,11 +8,13 @@ per level on average, while dissimilar ones soon part. Branching ends where a no
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,11 +23,12 @@ from tastemill.operators.joins import Side, lookup
 from tastemill.sources.scratch import release, stage_measuring, staged
 
 TOKENS = 128
+MOST_TREES = 100_000
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Independent trees, as many as a pair at the threshold needs to reach the deepest level with chance ``recall``.
+    """Random trees, as many as a pair at the threshold needs to reach the deepest level with chance ``recall``.
 
     Node sizes are counted every ``levels_per_count`` levels, ``counts`` times at most. A node of up to
     ``leaf_size`` sets is a leaf, and so is every node of the last count, however large. Pairs in
@@ -39,13 +42,26 @@ class Forest:
     seed: int = 0
 
     def trees(self, similarity: float) -> int:
-        """How many trees are needed, from the chance that one keeps a pair together."""
+        """How many trees are needed; it is an error if ``MOST_TREES`` do not reach ``recall``.
+
+        All trees pick from the same tokens, so they are independent only given the share of those on
+        which a pair agrees. The chance that all lose the pair is averaged over that binomial share.
+        """
+        agreeing = np.arange(TOKENS + 1)
+        ways = np.array([math.comb(TOKENS, count) for count in agreeing], float)
+        chances = ways * similarity**agreeing * (1 - similarity) ** (TOKENS - agreeing)
         extra, sure = math.modf(1 / similarity)
         survival = 1.0
         for _ in range(self.levels_per_count * self.counts):
-            lost = 1 - similarity * survival
+            lost = 1 - agreeing / TOKENS * survival
             survival = 1 - lost**sure * (1 - extra + extra * lost)
-        return 1 if survival >= self.recall else math.ceil(math.log(1 - self.recall) / math.log(1 - survival))
+
+        def suffice(trees: int) -> bool:
+            return chances @ (1 - survival) ** trees <= 1 - self.recall
+
+        if not suffice(MOST_TREES):
+            raise ValueError(f"{TOKENS} tokens cannot give a recall of {self.recall} at a similarity of {similarity}")
+        return bisect_left(range(MOST_TREES), True, lo=1, key=suffice)
 
     @contextmanager
     def leaves(self, sketches: DataFrame, similarity: float) -> Iterator[DataFrame]:

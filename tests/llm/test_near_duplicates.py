@@ -3,9 +3,10 @@
 import random
 
 import numpy as np
+import pytest
 
 from tastemill.llm import leaf_links, near_duplicates, queries
-from tastemill.llm.chosen_path import Forest
+from tastemill.llm.chosen_path import TOKENS, Forest
 from tastemill.llm.components import components
 from tastemill.llm.near_duplicates import Likeness
 from tests.comparing import tuples
@@ -37,6 +38,24 @@ def test_pairs_at_the_threshold_are_found_and_those_below_are_not(corpus):
     assert [found[2 * pair + 1][1] == 2 * pair for pair in range(400)] == [True] * 300 + [False] * 100
 
 
+@pytest.mark.parametrize("similarity", [0.8, 0.85])
+def test_trees_that_share_a_sketch_reach_the_recall_at_the_deepest_level(similarity):
+    forest, draw, pairs = Forest(), np.random.default_rng(0), 500_000
+    agreement = draw.binomial(TOKENS, similarity, pairs) / TOKENS
+    shared_nodes = np.full(pairs, forest.trees(similarity))
+    for _ in range(forest.levels_per_count * forest.counts):
+        picks = shared_nodes + draw.binomial(shared_nodes, 1 / similarity - 1)
+        shared_nodes = draw.binomial(picks, agreement)
+    allowed = pairs * (1 - forest.recall)
+    assert np.count_nonzero(shared_nodes == 0) <= allowed + 3 * allowed**0.5
+
+
+def test_forests_at_extreme_similarities():
+    assert Forest().trees(1.0) == 1
+    with pytest.raises(ValueError, match="recall"):
+        Forest().trees(0.01)
+
+
 def test_a_crowd_larger_than_a_task_loses_no_link(corpus, monkeypatch, without_broadcasts):
     monkeypatch.setattr(leaf_links, "TASK_WEIGHT", 12_000)
     crowd = [edited(plain.prose(0, 150), 1 + n % 6, n) for n in range(200)]
