@@ -35,3 +35,10 @@ def test_nearest_neighbours_do_not_shuffle_a_document_per_block(spark, twins):
         assert sorted((row.id, row.other_id) for row in found) == [(key, key ^ 1) for key in range(COUNT)]
 
     assert moved(spark, "shuffleRecordsWritten", search) <= 7 * COUNT
+
+
+def test_similar_pairs_shuffle_a_document_once(spark, twins):
+    def search():
+        assert sorted(row[:2] for row in similarity.similar_pairs(twins, 0.5).collect()) == TWINS
+
+    assert moved(spark, "shuffleRecordsWritten", search) == COUNT
