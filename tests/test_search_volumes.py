@@ -42,3 +42,15 @@ def test_similar_pairs_shuffle_a_document_once(spark, twins):
         assert sorted(row[:2] for row in similarity.similar_pairs(twins, 0.5).collect()) == TWINS
 
     assert moved(spark, "shuffleRecordsWritten", search) == COUNT
+
+
+def test_hashing_does_not_shuffle_a_document_per_bucket(spark, twins):
+    def search():
+        assert sorted(row[:2] for row in similarity.likely_similar_pairs(twins, 0.8, seed=1).collect()) == TWINS
+
+    assert moved(spark, "shuffleBytesWritten", search) < 10_000 * COUNT
+
+
+def test_hashing_finds_the_same_pairs_where_documents_go_to_their_buckets(twins, monkeypatch):
+    monkeypatch.setattr(tiles.SingleGroup, "n_readings", 10**12)
+    assert sorted(row[:2] for row in similarity.likely_similar_pairs(twins, 0.8, seed=1).collect()) == TWINS
