@@ -54,3 +54,24 @@ def test_hashing_does_not_shuffle_a_document_per_bucket(spark, twins):
 def test_hashing_finds_the_same_pairs_where_documents_go_to_their_buckets(twins, monkeypatch):
     monkeypatch.setattr(tiles.SingleGroup, "n_readings", 10**12)
     assert sorted(row[:2] for row in similarity.likely_similar_pairs(twins, 0.8, seed=1).collect()) == TWINS
+
+
+def test_closest_songs_are_not_shuffled_to_each_region(spark, table):
+    songs = np.random.default_rng(8).standard_normal((3000, 10))
+    songs /= np.linalg.norm(songs, axis=1, keepdims=True)
+    true = brute.top_lists(np.where(np.eye(3000), -np.inf, songs @ songs.T), np.arange(3000), 3, decimals=9)
+
+    def search():
+        found = closest_songs(stage(table(enumerate(songs), SCHEMAS["song_factors"])), 10, 3).collect()
+        assert [row.other_idx for row in sorted(found)] == np.ravel(true).tolist()
+
+    assert moved(spark, "shuffleBytesWritten", search) < 1200 * len(songs)
+
+
+def test_cells_of_a_shard_respect_floors_and_exclusions(monkeypatch):
+    monkeypatch.setattr(top_matches, "SCORES_WORTH_A_CELL", 0)
+    random = np.random.default_rng(9)
+    queries, items = (random.integers(-4, 5, (count, 3)).astype(float) for count in (50, 10 * regions.CELL_SIZE))
+    excluded = random.random((len(queries), len(items))) < 0.2
+    found = top_matches._search_shard(queries, np.full(50, 12.0), items, np.nonzero(excluded), len(items), None)
+    assert sorted(zip(*found[:2])) == list(zip(*np.nonzero((queries @ items.T >= 12) & ~excluded)))
