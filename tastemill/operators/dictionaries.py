@@ -34,9 +34,16 @@ class Dictionaries(NamedTuple):
         """The dictionary of the side ``user`` or ``song``."""
         return self[SIDES.index(side)]
 
-    def encode(self, triplets: DataFrame) -> DataFrame:
-        """Add ``user_idx`` and ``song_idx`` to rows that have both ids."""
-        return lookup(triplets, **{f"{side}_id": self.of(side).select(f"{side}_id", f"{side}_idx") for side in SIDES})
+    def encode(self, triplets: DataFrame, last: str = "song") -> DataFrame:
+        """Add ``user_idx`` and ``song_idx`` to rows that have both ids.
+
+        A shuffled join leaves the rows grouped by the side that is joined ``last``, so that each of its
+        ids is stored about once. A caller that drops the ids should rather be rid of the long user ids first.
+        """
+        order = sorted(SIDES, key=lambda side: side == last)
+        entries = {f"{side}_id": self.of(side).select(f"{side}_id", f"{side}_idx") for side in order}
+        others = (name for name in triplets.columns if name not in entries)
+        return lookup(triplets, **entries).select("song_id", "user_id", *others, "user_idx", "song_idx")
 
     def narrowed_to(self, triplets: DataFrame) -> Dictionaries:
         """At least the entries that ``triplets`` refer to."""

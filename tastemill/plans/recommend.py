@@ -97,7 +97,8 @@ def recommend_from_triplets(
 def _encode(triplets: DataFrame, output: Version) -> None:
     totals = stage(pair_totals(triplets).drop("n_rows"))
     dictionaries = build_dictionaries(totals)
-    ratings = dictionaries.encode(totals).select(*INDEX_PAIR, "plays", preference(F.col("plays")).alias("preference"))
+    indexed = dictionaries.encode(totals, last="song")
+    ratings = indexed.select(*INDEX_PAIR, "plays", preference(F.col("plays")).alias("preference"))
     output.write_all(**dictionaries._asdict(), ratings=ratings, quarantine=rejected(check_triplets(triplets)))
     release(totals)
 
@@ -122,6 +123,7 @@ def _list(encoded: Version, model: FactorModel, tracks: DataFrame, n: int, outpu
     # Knowing that spares storing the lists just to find their hot keys.
     longest = songs.orderBy(length_of("features", model.rank).desc()).select(F.xxhash64("song_idx"))
     hot = {"user_idx": [], "song_idx": [key for (key,) in longest.take(round(1 / HOT_SHARE))]}
-    named = lookup(lists, "inner", hot, user_idx=users.drop("features"), song_idx=songs.drop("features"))
+    # Users come last, so that their long ids are not shuffled with every row of a list.
+    named = lookup(lists, "inner", hot, song_idx=songs.drop("features"), user_idx=users.drop("features"))
     output.write("lists", named.select("user_id", "rank", "song_id", "title", "score"))
     release(users, songs)

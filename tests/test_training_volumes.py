@@ -43,3 +43,12 @@ def test_reading_and_joining_the_vectors_give_the_same_errors(ratings, tmp_path,
     read = errors("read")
     monkeypatch.setattr(bundles, "READINGS_PER_SHIPMENT", 0)
     assert errors("joined") == pytest.approx(read, rel=1e-10)
+
+
+def test_lists_are_not_shuffled_again_once_they_have_their_user_ids(table, tmp_path, like_a_cluster):
+    # The ids are made up for the test.
+    rows = ((hashlib.sha1(bytes(user)).hexdigest(), f"s{song}", plays, 1) for user, song, plays in PLAYS[:300])
+    tracks = table((("t", f"s{song}", "A") for song in range(997)), "track_id string, song_id string, title string")
+    lists = recommend_from_triplets(table(rows, SCHEMAS["triplets"]), tracks, tmp_path, SETTINGS[0]).read("lists")
+    assert lists.count() == 30 * 20
+    assert lists.select("user_id", F.input_file_name()).distinct().count() == 30
