@@ -52,3 +52,9 @@ def test_lists_are_not_shuffled_again_once_they_have_their_user_ids(table, tmp_p
     lists = recommend_from_triplets(table(rows, SCHEMAS["triplets"]), tracks, tmp_path, SETTINGS[0]).read("lists")
     assert lists.count() == 30 * 20
     assert lists.select("user_id", F.input_file_name()).distinct().count() == 30
+
+
+def test_rounds_shuffle_nothing(spark, ratings):
+    trainer = Trainer(ratings, "plays")
+    trainer.fit(SETTINGS[0])
+    assert moved(spark, "shuffleBytesWritten", lambda: trainer.fit(Setting(rounds=2))) == 0
