@@ -58,3 +58,16 @@ def test_rounds_shuffle_nothing(spark, ratings):
     trainer = Trainer(ratings, "plays")
     trainer.fit(SETTINGS[0])
     assert moved(spark, "shuffleBytesWritten", lambda: trainer.fit(Setting(rounds=2))) == 0
+
+
+def test_a_block_holds_the_equations_of_only_a_few_ids_at_a_time():
+    ids = np.arange(100_000)
+    block = pa.table({"id": [ids], "partner": [ids % 10], "strength": [np.ones(len(ids))]})
+    vectors = [(pa.array(range(10)), np.ones((10, 10)))]
+    tracemalloc.start()
+    try:
+        solved = least_squares._through_blocks(block, vectors, SETTINGS[:1], lambda systems: next(systems)[:, :1])
+        assert sum(len(batch["ids"].flatten()) for batch in solved) == len(ids)
+        assert tracemalloc.get_traced_memory()[1] < len(ids) * 110 * 8 / 3
+    finally:
+        tracemalloc.stop()
