@@ -71,3 +71,10 @@ def test_a_block_holds_the_equations_of_only_a_few_ids_at_a_time():
         assert tracemalloc.get_traced_memory()[1] < len(ids) * 110 * 8 / 3
     finally:
         tracemalloc.stop()
+
+
+def test_a_second_attempt_shuffles_no_vectors_either(spark, ratings, tmp_path, like_a_cluster):
+    GridSearch(ratings, "plays", SETTINGS, str(tmp_path)).run(1)
+    resumed = GridSearch(ratings, "plays", SETTINGS, str(tmp_path))
+    assert moved(spark, "shuffleBytesWritten", resumed.run) < 80 * len(PLAYS)
+    assert [trial.attempt for trial in resumed.trials] == [1] + [2] * 7
