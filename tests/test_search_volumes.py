@@ -75,3 +75,11 @@ def test_cells_of_a_shard_respect_floors_and_exclusions(monkeypatch):
     excluded = random.random((len(queries), len(items))) < 0.2
     found = top_matches._search_shard(queries, np.full(50, 12.0), items, np.nonzero(excluded), len(items), None)
     assert sorted(zip(*found[:2])) == list(zip(*np.nonzero((queries @ items.T >= 12) & ~excluded)))
+
+
+def test_a_full_list_raises_the_floor_for_later_shards_and_keeps_ties():
+    best = selection.RunningBest(np.full(2, -np.inf), 2, None)
+    best.add(np.array([0, 0, 0, 1]), np.array([7, 8, 9, 7]), np.array([3.0, 2.0, 1.0, 5.0]))
+    assert best.floors.tolist() == [2.0, -np.inf]
+    best.add(np.array([0]), np.array([1]), np.array([2.0]))
+    assert list(zip(*best.ranked())) == [(0, 1, 7, 3.0), (0, 2, 1, 2.0), (1, 1, 7, 5.0)]
