@@ -78,3 +78,11 @@ def test_a_second_attempt_shuffles_no_vectors_either(spark, ratings, tmp_path, l
     resumed = GridSearch(ratings, "plays", SETTINGS, str(tmp_path))
     assert moved(spark, "shuffleBytesWritten", resumed.run) < 80 * len(PLAYS)
     assert [trial.attempt for trial in resumed.trials] == [1] + [2] * 7
+
+
+def test_training_on_an_encoded_table_shuffles_less_than_a_vector_per_rating(spark, tmp_path, monkeypatch):
+    (tmp_path / "plays.tsv").write_text("".join(f"u{user}\ts{song}\t{plays + 2}\n" for user, song, plays in PLAYS))
+    encoded = encode_play_files(spark, f"{tmp_path}/plays.tsv", f"{tmp_path}/encoded")
+    monkeypatch.setitem(train.GRIDS, "binary", SETTINGS)
+    shuffled = moved(spark, "shuffleBytesWritten", lambda: train.train_recommender(spark, encoded.root, tmp_path / "m"))
+    assert shuffled < 80 * len(PLAYS)
