@@ -66,9 +66,9 @@ def as_totals(triplets: DataFrame) -> DataFrame:
     )
 
 
-def combine_totals(totals: DataFrame, *apart_by: str) -> DataFrame:
-    """Add up rows of ``TOTALS_SCHEMA`` per user and song, and per value of ``apart_by``."""
-    return totals.groupBy(*PAIR, *apart_by).agg(
+def combine_totals(totals: DataFrame) -> DataFrame:
+    """Add up rows of ``TOTALS_SCHEMA`` per user and song."""
+    return totals.groupBy(*PAIR).agg(
         F.sum("plays").alias("plays"),
         preference(F.sum("plays")).alias("preference"),
         F.min("first_delivery").alias("first_delivery"),

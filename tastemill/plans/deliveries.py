@@ -2,7 +2,7 @@
 
 Each delivery is one commit. A job skips the deliveries that its table has, so it can be given
 the same rows again, and after a stop it goes on with the first unfinished one. A backlog is
-reduced in a single pass and filed by delivery; it is not scanned once per delivery.
+filed by delivery in a single pass; it is not scanned once per delivery.
 
 A commit notes a checksum of its delivery. A delivery that comes again with other rows is refused,
 since skipping it would lose the new rows and taking it would count the old ones twice.
@@ -17,7 +17,7 @@ from tastemill.concurrency import together
 from tastemill.errors import ConflictError, JobError
 from tastemill.operators.dictionaries import ENTRY_SCHEMA, Dictionaries, new_entries
 from tastemill.operators.play_profiles import SKETCH_SCHEMA, delivery_sketches, distinct_estimates
-from tastemill.operators.plays import TOTALS_SCHEMA, as_totals, check_triplets, combine_totals, complete_triplets
+from tastemill.operators.plays import PAIR, TOTALS_SCHEMA, as_totals, check_triplets, combine_totals, complete_triplets
 from tastemill.plans.restarts import checksum
 from tastemill.sources.merged_table import MergedTable
 from tastemill.sources.records import accepted, rejected
@@ -54,7 +54,7 @@ def merge_play_totals(triplets: DataFrame, path: str) -> DataFrame:
         checked = check_triplets(triplets.where(F.col("delivery").isin(*pending)))
         changes, faulty = together(
             triplets.sparkSession,
-            lambda: stage(combine_totals(as_totals(accepted(checked)), "delivery"), "delivery"),
+            lambda: stage(as_totals(accepted(checked).select(*PAIR, "plays", "delivery")), "delivery"),
             lambda: stage(rejected(checked), "delivery"),
         )
         for delivery in pending:

@@ -66,7 +66,7 @@ class Version:
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as stored."""
-        rows.write.parquet(self.path(table))
+        rows.write.parquet(self.path(table), compression="zstd")
         self._schemas[table] = rows.schema
         return self.read(table)
 

@@ -25,3 +25,8 @@ def test_one_large_sum_arrives_however_many_tasks_add_to_it(spark):
         assert np.allclose(total, 8 * model)
 
     assert moved(spark, "resultSize", add_up) < 1.5 * model.nbytes
+
+
+def test_a_delivery_is_shuffled_once(spark, table, tmp_path):
+    triplets = table(TRIPLETS, SCHEMAS["triplets"])
+    assert moved(spark, "shuffleRecordsWritten", lambda: merge_play_totals(triplets, tmp_path)) < 1.1 * len(TRIPLETS)
