@@ -86,3 +86,11 @@ def test_training_on_an_encoded_table_shuffles_less_than_a_vector_per_rating(spa
     monkeypatch.setitem(train.GRIDS, "binary", SETTINGS)
     shuffled = moved(spark, "shuffleBytesWritten", lambda: train.train_recommender(spark, encoded.root, tmp_path / "m"))
     assert shuffled < 80 * len(PLAYS)
+
+
+@pytest.mark.parametrize("readings", [0, 16])
+def test_a_half_round_broadcasts_no_table(spark, ratings, monkeypatch, capsys, readings):
+    monkeypatch.setattr(bundles, "READINGS_PER_SHIPMENT", readings)
+    songs = spark.range(997).select(F.col("id").alias("song_idx"), F.lit([1.0]).alias("features"))
+    Trainer(ratings, "plays").half_rounds[0].solve(songs, Setting(1)).explain()
+    assert "BroadcastExchange" not in capsys.readouterr().out
