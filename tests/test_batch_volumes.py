@@ -30,3 +30,15 @@ def test_one_large_sum_arrives_however_many_tasks_add_to_it(spark):
 def test_a_delivery_is_shuffled_once(spark, table, tmp_path):
     triplets = table(TRIPLETS, SCHEMAS["triplets"])
     assert moved(spark, "shuffleRecordsWritten", lambda: merge_play_totals(triplets, tmp_path)) < 1.1 * len(TRIPLETS)
+
+
+def test_counting_terms_takes_little_memory_beside_the_batch():
+    documents = pa.array([[f"w{(number + place) % 7}" for place in range(1000)] for number in range(2000)])
+    tracemalloc.start()
+    try:
+        counts = hashed_counts(documents, 50, ["w0"])
+        assert tracemalloc.get_traced_memory()[1] < documents.nbytes
+    finally:
+        tracemalloc.stop()
+    first_seven = hashed_counts(documents[:7], 50, ["w0"]).to_dense()
+    assert np.array_equal(counts.to_dense(), first_seven[np.arange(2000) % 7])
