@@ -34,7 +34,7 @@ class Dictionaries(NamedTuple):
         """The dictionary of the side ``user`` or ``song``."""
         return self[SIDES.index(side)]
 
-    def encode(self, triplets: DataFrame, last: str = "song") -> DataFrame:
+    def encode(self, triplets: DataFrame, last: str = "user") -> DataFrame:
         """Add ``user_idx`` and ``song_idx`` to rows that have both ids.
 
         A shuffled join leaves the rows grouped by the side that is joined ``last``, so that each of its

@@ -42,3 +42,11 @@ def test_counting_terms_takes_little_memory_beside_the_batch():
         tracemalloc.stop()
     first_seven = hashed_counts(documents[:7], 50, ["w0"]).to_dense()
     assert np.array_equal(counts.to_dense(), first_seven[np.arange(2000) % 7])
+
+
+def test_encoding_leaves_the_rows_of_a_user_together(table, like_a_cluster):
+    triplets = table(TRIPLETS, SCHEMAS["triplets"]).coalesce(1)
+    encoded = build_dictionaries(triplets).encode(triplets)
+    assert encoded.columns == ["song_id", "user_id", "plays", "delivery", "user_idx", "song_idx"]
+    # Only the few users that were taken for hot are salted, and so may have their two rows apart.
+    assert encoded.select("user_id", F.spark_partition_id()).distinct().count() <= len(TRIPLETS) / 2 + 1 / HOT_SHARE
