@@ -61,6 +61,13 @@ def test_bounds_lose_no_pair_that_reaches_the_threshold(least):
     assert_allclose(products, true[left, right])
 
 
+def test_rounded_bounds_lose_no_copy_at_a_threshold_of_one():
+    random = np.random.default_rng(1)
+    rows = sparse(random.random((200, 3000)) * (random.random((200, 3000)) < 0.05)).unit()
+    left, right, _ = map(np.concatenate, zip(*products_reaching(rows, rows, 1 - 1e-12)))
+    assert left.tolist() == right.tolist() == list(range(200))
+
+
 @repeatably
 @given(
     matrices(-np.inf, -1.0, 0.0, 1.0, 1 + 1e-12, 2.0, rows=st.integers(1, 5), columns=st.integers(1, 300)),

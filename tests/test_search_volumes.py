@@ -44,6 +44,18 @@ def test_similar_pairs_shuffle_a_document_once(spark, twins):
     assert moved(spark, "shuffleRecordsWritten", search) == COUNT
 
 
+def test_similar_pairs_shuffle_a_document_once_also_when_its_terms_fill_many_blocks(spark, twins, monkeypatch):
+    monkeypatch.setattr(similarity, "SMALL_CORPUS", 0)
+    monkeypatch.setattr(similarity, "PAIRS_PER_SHIPMENT", 0)
+    monkeypatch.setattr(tiles, "BLOCK_SIZE", 4)
+
+    def search():
+        assert sorted(row[:2] for row in similarity.similar_pairs(twins, 0.8).collect()) == TWINS
+
+    terms_counted = twins.width * twins.rows.rdd.getNumPartitions()
+    assert moved(spark, "shuffleBytesWritten", search) < 1000 * COUNT + 30 * terms_counted
+
+
 def test_hashing_does_not_shuffle_a_document_per_bucket(spark, twins):
     def search():
         assert sorted(row[:2] for row in similarity.likely_similar_pairs(twins, 0.8, seed=1).collect()) == TWINS

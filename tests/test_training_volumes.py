@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tastemill.operators import bundles, least_squares
+from tastemill.operators import bundles, crossing, least_squares
 from tastemill.operators.factors import Setting
 from tastemill.operators.training import Trainer
 from tastemill.plans import train
@@ -94,3 +94,60 @@ def test_a_half_round_broadcasts_no_table(spark, ratings, monkeypatch, capsys, r
     songs = spark.range(997).select(F.col("id").alias("song_idx"), F.lit([1.0]).alias("features"))
     Trainer(ratings, "plays").half_rounds[0].solve(songs, Setting(1)).explain()
     assert "BroadcastExchange" not in capsys.readouterr().out
+
+
+def test_only_the_last_round_writes_song_vectors(spark):
+    n_songs = 20_000
+    plays = spark.range(n_songs).selectExpr("id % 20 AS user_idx", "id AS song_idx", "id + 1 AS plays")
+    trainer = Trainer(plays, "plays")
+    assert moved(spark, "bytesWritten", lambda: trainer.fit(Setting(10, rounds=4))) < 1.5 * 80 * n_songs
+
+
+def test_vectors_pass_through_a_round_in_small_batches(spark, monkeypatch):
+    def watched(held, passing, work, schema):
+        def checked(batch):
+            if batch.nbytes > 5 << 20:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            return batch
+
+        return crossing.crossed(held, passing, lambda kept, batches: work(kept, map(checked, batches)), schema)
+
+    monkeypatch.setattr(least_squares, "crossed", watched)
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    plays = spark.range(15_000).selectExpr("id AS user_idx", "id % 50 AS song_idx", "1 AS plays")
+    assert next(Trainer(plays, "plays").fit_together(SETTINGS)).joint.users.count() == 15_000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
+def test_the_vectors_of_a_pair_meet_once_in_whatever_order_they_come():
+    random = np.random.default_rng(0)
+    left, right, vectors = *random.integers(0, 22, (2, 300)), random.random((40, 3))
+    meetings, found = bundles.Meetings(left, right, 3), np.zeros((300, 3))
+    for rows in np.array_split(random.permutation(40), 7):
+        for pairs, terms in meetings.offer(pa.array(rows % 20), rows < 20, vectors[rows], at_once=16):
+            found[pairs] += terms
+    has_both = (left < 20) & (right < 20)
+    assert (found == vectors[left % 20] * vectors[20 + right % 20] * has_both[:, None]).all()
+
+
+def test_a_second_attempt_does_not_prepare_the_ratings_again(spark, ratings, tmp_path, like_a_cluster):
+    GridSearch(ratings, "plays", SETTINGS, str(tmp_path))
+    assert moved(spark, "shuffleRecordsWritten", lambda: GridSearch(ratings, "plays", SETTINGS, str(tmp_path))) < 50
+
+
+def test_an_encoded_table_is_read_once_and_not_copied(spark, tmp_path, monkeypatch):
+    lines = [f"u{user}\ts{song}\t1\n" for user, song, _ in PLAYS[:200]] * 200
+    (tmp_path / "plays.tsv").write_text("".join(lines))
+    encoded = encode_play_files(spark, f"{tmp_path}/plays.tsv", f"{tmp_path}/encoded")
+    monkeypatch.setitem(train.GRIDS, "binary", SETTINGS[:1])
+    read = moved(spark, "recordsRead", lambda: train.train_recommender(spark, encoded.root, tmp_path / "m"))
+    assert len(lines) <= read < 1.5 * len(lines)
+
+
+def test_completing_a_model_broadcasts_no_vectors(ratings, capsys):
+    trainer = Trainer(ratings, "plays")
+    model = trainer.completed(trainer.fit(SETTINGS[0]))
+    for side in (model.users, model.songs):
+        side.collect()
+        side.explain()
+    assert "BroadcastExchange" not in capsys.readouterr().out
