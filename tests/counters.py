@@ -12,3 +12,9 @@ def moved(spark: SparkSession, counter: str, action: Callable[[], object]) -> in
     before = total.getCount()
     action()
     return total.getCount() - before
+
+
+def shuffle_files(spark: SparkSession) -> set[str]:
+    """The names of the shuffle files that lie on the local disk now."""
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks()
+    return {name for name in files.mkString(" ").split() if name.startswith("shuffle_")}

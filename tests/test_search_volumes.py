@@ -1,5 +1,7 @@
 """Searches move each vector a fixed number of times, however many blocks it meets."""
 
+import time
+
 import numpy as np
 import pytest
 
@@ -10,7 +12,7 @@ from tastemill.operators.vector_table import VectorTable
 from tastemill.sources.scratch import stage
 from tastemill.sources.tables import SCHEMAS
 from tests import brute_force as brute
-from tests.counters import moved
+from tests.counters import moved, shuffle_files
 
 COUNT = 400
 TWINS = [(key, key + 1) for key in range(0, COUNT, 2)]
@@ -95,3 +97,20 @@ def test_a_full_list_raises_the_floor_for_later_shards_and_keeps_ties():
     assert best.floors.tolist() == [2.0, -np.inf]
     best.add(np.array([0]), np.array([1]), np.array([2.0]))
     assert list(zip(*best.ranked())) == [(0, 1, 7, 3.0), (0, 2, 1, 2.0), (1, 1, 7, 5.0)]
+
+
+def test_no_shuffled_copy_of_the_corpus_stays_on_disk_while_pairs_are_searched(spark, twins):
+    before = shuffle_files(spark)
+    pairs = similarity.similar_pairs(twins, 0.5)
+    deadline = time.monotonic() + 3
+    while shuffle_files(spark) - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files(spark) - before
+    assert sorted(row[:2] for row in pairs.collect()) == TWINS
+
+
+@pytest.mark.parametrize("width", [2**15, 2**15 + 1])
+def test_stored_blocks_keep_the_last_term_of_a_wide_vocabulary(table, width):
+    rows = ((key, {"indices": [term], "values": [1.0]}) for key, term in enumerate([width - 1, 0, width - 1]))
+    stored = table(rows, "key bigint, vector struct<indices array<int>, values array<double>>")
+    assert similarity.similar_pairs(VectorTable.of(stored, "key", width), 0.5).collect() == [(0, 2, 1.0)]
