@@ -54,6 +54,16 @@ def test_lists_are_not_shuffled_again_once_they_have_their_user_ids(table, tmp_p
     assert lists.select("user_id", F.input_file_name()).distinct().count() == 30
 
 
+def test_a_saved_model_is_judged_without_shuffling_its_vectors(spark, ratings, tmp_path, like_a_cluster):
+    search = GridSearch(ratings, "plays", SETTINGS[:1], str(tmp_path)).run()
+
+    def judge():
+        found = search.rmse_per_set(search.best_model(), "validation")
+        assert found == pytest.approx([search.best().validation_rmse], rel=1e-12)
+
+    assert moved(spark, "shuffleBytesWritten", judge) < 40 * search.sizes["n_validation"]
+
+
 def test_rounds_shuffle_nothing(spark, ratings):
     trainer = Trainer(ratings, "plays")
     trainer.fit(SETTINGS[0])
@@ -151,3 +161,18 @@ def test_completing_a_model_broadcasts_no_vectors(ratings, capsys):
         side.collect()
         side.explain()
     assert "BroadcastExchange" not in capsys.readouterr().out
+
+
+def test_settings_too_wide_for_the_tasks_take_turns_rather_than_shuffle_vectors(spark, ratings, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(least_squares, "LARGEST_BLOCK", 1000 // cores)
+    monkeypatch.setattr(bundles, "BYTES_PER_TASK", 1_700_000 // cores)
+    monkeypatch.setattr(bundles, "READINGS_PER_SHIPMENT", cores / 4)
+    trainer, fitted = Trainer(ratings, "plays"), []
+    assert len(trainer.half_rounds) == 2
+
+    def fit():
+        fitted.extend(setting for fits in trainer.fit_together(SETTINGS) for setting in fits.starts)
+
+    assert moved(spark, "shuffleBytesWritten", fit) == 0
+    assert fitted == SETTINGS
