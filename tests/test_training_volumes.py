@@ -176,3 +176,30 @@ def test_settings_too_wide_for_the_tasks_take_turns_rather_than_shuffle_vectors(
 
     assert moved(spark, "shuffleBytesWritten", fit) == 0
     assert fitted == SETTINGS
+
+
+def test_a_settings_model_is_read_without_the_vectors_of_the_others(ratings, monkeypatch):
+    unpack = bundles.from_bundles
+
+    def only_narrow(batch):
+        ids, matrix = unpack(batch)
+        if matrix.shape[1] > 10:
+            raise MemoryError(f"vectors of {matrix.shape[1]} numbers")
+        return ids, matrix
+
+    fits = next(Trainer(ratings, "plays").fit_together(SETTINGS))
+    true = [{idx: vector[20:30] for idx, vector in side.collect()} for side in (fits.joint.users, fits.joint.songs)]
+    monkeypatch.setattr(bundles, "from_bundles", only_narrow)
+    model = fits.model(SETTINGS[2])
+    assert [dict(model.users.collect()), dict(model.songs.collect())] == true
+
+
+def test_no_task_of_a_half_round_holds_twice_the_ratings_of_another(spark, monkeypatch):
+    monkeypatch.setattr(least_squares, "LARGEST_BLOCK", 1000)
+    count = 1000 * (spark.sparkContext.defaultParallelism + 1)
+    positives = spark.range(count).selectExpr("id AS user_idx", "0L AS song_idx", "1D AS strength")
+    songs = spark.range(1).select(F.col("id").alias("song_idx"), F.lit([1.0]).alias("features"))
+    solved = least_squares.HalfRound(positives, "user_idx").solve(songs, Setting(1))
+    sizes = [size for _, size in solved.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    assert sum(sizes) == count
+    assert max(sizes) < 1.3 * min(sizes)
