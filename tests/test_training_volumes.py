@@ -203,3 +203,24 @@ def test_no_task_of_a_half_round_holds_twice_the_ratings_of_another(spark, monke
     sizes = [size for _, size in solved.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
     assert sum(sizes) == count
     assert max(sizes) < 1.3 * min(sizes)
+
+
+def test_not_every_round_writes_user_vectors(spark):
+    n_users = 20_000
+    plays = spark.range(n_users).selectExpr("id AS user_idx", "id % 20 AS song_idx", "id + 1 AS plays")
+    trainer = Trainer(plays, "plays")
+    kept_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    assert moved(spark, "bytesWritten", lambda: trainer.fit(Setting(10, rounds=5))) < 3.5 * 80 * n_users
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= kept_before
+
+
+def test_cached_rounds_solve_each_vector_once(spark, ratings, monkeypatch):
+    solve, n_solved = least_squares._solutions, spark.sparkContext.accumulator(0)
+
+    def counted(setting, gram, equations):
+        n_solved.add(len(equations))
+        return solve(setting, gram, equations)
+
+    monkeypatch.setattr(least_squares, "_solutions", counted)
+    model = Trainer(ratings, "plays").fit(Setting(2, rounds=4))
+    assert n_solved.value == 4 * (model.users.count() + model.songs.count())
