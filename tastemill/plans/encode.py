@@ -18,7 +18,7 @@ from tastemill.sources.records import (
     rejected_lines,
     stripped,
 )
-from tastemill.sources.scratch import stage
+from tastemill.sources.scratch import release, stage
 from tastemill.sources.store import Version, publish
 from tastemill.sources.text_files import TextSource, read_lines, write_lines
 
@@ -29,11 +29,13 @@ def encode_play_files(
     """Publish the dictionaries ``users`` and ``songs``, the indexed ``triplets`` and a ``quarantine``."""
     with publish(spark, output_path, mode) as output:
         checked = check_triplet_lines(read_lines(spark, source), separator)
-        checked = stage(keeping_only_if_rejected(checked, "line"))
+        # With a user's rows side by side, the long ids compress in the stored table and in its shuffles.
+        checked = stage(keeping_only_if_rejected(checked, "line").sortWithinPartitions("user_id"))
         triplets = accepted(checked).select("user_id", "song_id", "plays")
         dictionaries = build_dictionaries(triplets)
         encoded = dictionaries.encode(triplets).select("user_idx", "user_id", "song_id", "plays", "song_idx")
         output.write_all(**dictionaries._asdict(), triplets=encoded, quarantine=rejected_lines(checked))
+        release(checked)
     return output
 
 

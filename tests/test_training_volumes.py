@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tastemill.operators import bundles, crossing, least_squares
 from tastemill.operators.factors import Setting
+from tastemill.operators.ratings import TRAINING, in_set, with_set_name
 from tastemill.operators.training import Trainer
 from tastemill.plans import train
 from tastemill.plans.encode import encode_play_files
@@ -224,3 +225,13 @@ def test_cached_rounds_solve_each_vector_once(spark, ratings, monkeypatch):
     monkeypatch.setattr(least_squares, "_solutions", counted)
     model = Trainer(ratings, "plays").fit(Setting(2, rounds=4))
     assert n_solved.value == 4 * (model.users.count() + model.songs.count())
+
+
+def test_the_best_model_is_stored_with_its_zeros_without_shuffling_vectors(spark, tmp_path):
+    plays = spark.range(20_000).selectExpr("id DIV 2 AS user_idx", "id % 21 AS song_idx", "id * (id % 2) AS plays")
+    search = GridSearch(plays, "plays", [Setting(40, rounds=1)], str(tmp_path))
+    assert moved(spark, "shuffleBytesWritten", search.run) < 100 * 6000
+
+    liking = with_set_name(plays).where(in_set(TRAINING)).groupBy("user_idx").agg(F.max("plays") > 0)
+    stored = search.best_model().users.collect()
+    assert sorted((idx, any(vector)) for idx, vector in stored) == sorted(liking.collect())
