@@ -12,7 +12,7 @@ from tastemill.operators.joins import Side
 from tastemill.operators.plays import LIKING_PLAYS, PAIR, complete_triplets, preference, threshold_counts
 from tastemill.operators.ratings import INDEX_PAIR
 from tastemill.operators.recommendations import LIST_LENGTH, top_songs
-from tastemill.operators.training import folded_in
+from tastemill.operators.training import FixedSongs
 from tastemill.sources.merged_table import MergedTable, adding_up_by
 from tastemill.sources.records import (
     accepted,
@@ -92,19 +92,21 @@ def refresh_lists(feed: Feed, output_path: str, songs: DataFrame, setting: Setti
     """Keep every listener's ``n`` best unplayed songs while tuple-text lines arrive and the ``songs`` vectors stay.
 
     A batch is first added to the play totals. Then only its own listeners have their vectors solved
-    and their lists replaced. A listener who likes none of the songs has no list.
+    and their lists replaced. A listener who likes none of the songs has no list. What depends on the
+    songs alone is worked out once, for all batches.
     """
     totals = MergedTable(feed.spark, f"{output_path}/totals", _TOTALS_SCHEMA, adding_up_by(*INDEX_PAIR))
     lists = MergedTable(feed.spark, f"{output_path}/lists", _LISTS_SCHEMA, _newest_lists)
+    fixed, prepared = FixedSongs(songs, setting), {}
 
     def commit(label: str, lines: DataFrame) -> None:
         with staged(keeping_only_if_rejected(check_encoded_lines(lines), "line")) as checked:
             totals.merge(label, accepted(checked).select(*INDEX_PAIR, "plays"), quarantine=rejected_lines(checked))
             affected = Side.of(accepted(checked).select("user_idx").distinct())
         with staged(affected.onto(totals.read(), "user_idx", "semi")) as records:
-            model = folded_in(songs, records, setting)
+            model = fixed.with_listeners(records.where(preference(F.col("plays")) == 1))
             entry = F.struct("rank", "song_idx", "score")
-            found = top_songs(model, records, n, decimals=TIE_DECIMALS).groupBy("user_idx")
+            found = top_songs(model, records, n, decimals=TIE_DECIMALS, prepared=prepared).groupBy("user_idx")
             renewed = affected.rows.join(found.agg(F.collect_list(entry).alias("songs")), "user_idx", "left")
             lists.merge(label, renewed.withColumn("batch", F.lit(len(lists.store.versions))))
         release(affected.rows, model.users)

@@ -7,10 +7,13 @@ import pytest
 
 from tastemill.kernels import selection
 from tastemill.operators import regions, similarity, tiles, top_matches
+from tastemill.operators.factors import Setting
 from tastemill.operators.recommendations import closest_songs
 from tastemill.operators.vector_table import VectorTable
 from tastemill.sources.scratch import stage
 from tastemill.sources.tables import SCHEMAS
+from tastemill.streaming.feeds import Feed
+from tastemill.streaming.plays import refresh_lists
 from tests import brute_force as brute
 from tests.counters import moved, shuffle_files
 
@@ -114,3 +117,40 @@ def test_stored_blocks_keep_the_last_term_of_a_wide_vocabulary(table, width):
     rows = ((key, {"indices": [term], "values": [1.0]}) for key, term in enumerate([width - 1, 0, width - 1]))
     stored = table(rows, "key bigint, vector struct<indices array<int>, values array<double>>")
     assert similarity.similar_pairs(VectorTable.of(stored, "key", width), 0.5).collect() == [(0, 2, 1.0)]
+
+
+def test_later_batches_of_a_stream_do_not_read_the_song_vectors_again(spark, table, tmp_path):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    songs = stage(table(enumerate(np.random.default_rng(2).random((30, 2))), SCHEMAS["song_factors"]))
+    songs, inbox = songs.mapInArrow(counted, songs.schema), tmp_path / "inbox"
+    inbox.mkdir()
+
+    def songs_read_for(*users):
+        for user in users:
+            (inbox / f"{user}.txt").write_text(f"(({user}, 'u{user},s1,3'), 1)\n")
+        before, feed = n_read.value, Feed(spark, str(inbox), files_per_batch=1, file_format="text")
+        assert refresh_lists(feed, f"{tmp_path}/out", songs, Setting(2)).count() == 20 * max(users)
+        return n_read.value - before
+
+    assert songs_read_for(1) == songs_read_for(2, 3) > 0
+
+
+def test_a_divided_catalogue_serves_later_queries_too(table, monkeypatch):
+    for name, value in {"FEW_ITEMS": 0, "FEW_QUERIES": 0, "REGION_SIZE": 50}.items():
+        monkeypatch.setattr(top_matches, name, value)
+    random, prepared = np.random.default_rng(3), {}
+    items = random.integers(-4, 5, (300, 3)).astype(float)
+    stored = stage(table(enumerate(items), "item bigint, vector array<double>"))
+    excluded = table([(query, query) for query in range(20)], "query bigint, item bigint")
+    for queries in random.integers(1, 5, (2, 20, 3)) * random.choice([-1.0, 1.0], (2, 20, 3)):
+        asking = table(enumerate(queries), "query bigint, vector array<double>")
+        found = top_matches.best_matches(asking, stored, excluded, 3, 4, prepared=prepared).collect()
+        true = brute.top_lists(np.where(np.eye(20, 300), -np.inf, queries @ items.T), np.arange(300), 4, None)
+        assert [row.item for row in sorted(found, key=lambda row: (row.query, row.rank))] == np.ravel(true).tolist()
+        monkeypatch.setattr(regions.Catalogue, "divided", None)
