@@ -235,3 +235,18 @@ def test_the_best_model_is_stored_with_its_zeros_without_shuffling_vectors(spark
     liking = with_set_name(plays).where(in_set(TRAINING)).groupBy("user_idx").agg(F.max("plays") > 0)
     stored = search.best_model().users.collect()
     assert sorted((idx, any(vector)) for idx, vector in stored) == sorted(liking.collect())
+
+
+def test_a_task_hands_in_only_the_upper_half_of_each_settings_own_matrix(table, monkeypatch):
+    add_up, shapes = least_squares.sum_over_tasks, []
+
+    def watched(rows, addends, shape, tasks):
+        shapes.append(shape)
+        return add_up(rows, addends, shape, tasks=tasks)
+
+    monkeypatch.setattr(least_squares, "sum_over_tasks", watched)
+    matrix = np.random.default_rng(1).integers(-9, 9, (50, 15)).astype(float)
+    vectors = bundles.bundled(table(enumerate(matrix), SCHEMAS["song_factors"]), "song_idx", 15)
+    grams, count = least_squares._grams(vectors, [10, 5])
+    assert [gram.tolist() for gram in grams] == [(own.T @ own).tolist() for own in (matrix[:, :10], matrix[:, 10:])]
+    assert (count, shapes) == (50, [(55 + 15 + 1,)])
